@@ -12,7 +12,7 @@ from kerbside.plans.batch_run import OutputFolders, run_batch
 from kerbside.plans.dashboard import Dashboard
 from kerbside.sources.json_files import read_file_contents
 from kerbside.sources.results import write_table
-from kerbside.streaming.ingest import start_file_ingest
+from kerbside.streaming.ingest import ingest_arriving_files
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -63,8 +63,7 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Append the JSON files that have not been seen yet to the cleaned table."""
     cleaned = OutputFolders.under(arguments.output).cleaned
     progress = f"{arguments.output}/checkpoint"
-    stream = start_file_ingest(spark, arguments.input, cleaned, progress, interval=arguments.interval)
-    stream.awaitTermination()
+    ingest_arriving_files(spark, arguments.input, cleaned, progress, interval=arguments.interval)
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:

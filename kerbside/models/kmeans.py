@@ -50,15 +50,19 @@ class Fit:
     clusters: list[Cluster]
 
 
+def weighted_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Equal rows merged into one point with their count, kept for the many passes of a fit."""
+    return checkpoint(count_by(rows, *features))
+
+
 def fit_kmeans(
-    rows: DataFrame, features: Sequence[str], k: int, *, seed: int = 1, min_rows: int = 1
+    points: DataFrame, features: Sequence[str], k: int, *, seed: int = 1, min_rows: int = 1
 ) -> Fit | None:
-    """Fit ``k`` clusters to rows with finite features; None with fewer than ``min_rows`` rows.
+    """Fit ``k`` clusters to finite `weighted_points`; None if they stand for under ``min_rows``.
 
-    Equal rows are merged into one weighted point, which leaves the objective as it is. MLlib's
-    seeding depends on how points are laid out, so they are partitioned and sorted by value alone.
+    MLlib's seeding depends on how the points are laid out, so they are partitioned and sorted by
+    their values alone.
     """
-    points = checkpoint(count_by(rows, *features))
     distinct, total = points.agg(F.count("*"), F.sum(TOTAL)).first()
     if not distinct or total < min_rows:
         return None
@@ -67,7 +71,7 @@ def fit_kmeans(
     laid_out = points.repartition(partitions, *features).sortWithinPartitions(*features)
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(laid_out)
     for effort in _EFFORTS:
-        model = KMeans(k=k, seed=seed, weightCol=TOTAL, **effort).fit(vectors)
+        model = KMeans(k=k, seed=seed, weightCol=TOTAL, solver="row", **effort).fit(vectors)
         clusters = _clusters(points, features, model)
         if len(clusters) == min(k, distinct) and _has_settled(clusters):
             break

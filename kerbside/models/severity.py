@@ -1,26 +1,32 @@
-"""Severity predicted from type, vehicle, place and hour, to fill in where it is missing."""
+"""Severity predicted from type, vehicle, hour and place, to fill in where it is missing.
+
+The model is additive and fitted in stages. It starts from the overall mean, and each stage learns
+one effect per level of its factor from what the earlier stages left unexplained. An effect is
+shrunk towards zero by how much of it may be chance (empirical Bayes), so a rare level, or a factor
+that does not matter, adds next to no noise. Effects stay in DataFrames, so every level has its own,
+however many types or locations there are.
+"""
+
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
-from kerbside.operators.counts import count_by
-from kerbside.operators.ranking import busiest_first, top_per_group
-from kerbside.schema import SEVERITY_SCALE, TOTAL, UNKNOWN
+from kerbside.operators.skew import join_lookup
+from kerbside.schema import SEVERITY_SCALE
 from kerbside.sources.workspace import checkpoint
 
-_FACTORS = ("_type", "_vehicle", "_place", "_hour")
+# The columns of each factor, in the order in which the factors are fitted.
+_FACTORS = (("violation_type",), ("vehicle_type", "_hour"), ("location",))
+
 
-# The most frequent levels of a factor get an effect of their own, and all others share one. That
-# bounds the model, so that it is solved in one pass and applied without a join.
-_OWN_LEVELS = 100
-_MIN_LEVEL_ROWS = 5
+@dataclass(frozen=True)
+class SeverityModel:
+    """The mean severity, and for each factor a table with the ``_effect`` of each ``_level``."""
 
-# Ridge penalty: each effect is pulled towards zero as if by this many extra rows.
-_PRIOR_ROWS = 3.0
+    mean: float
+    effects: tuple[DataFrame, ...] = ()
 
 
 def is_graded() -> Column:
@@ -28,56 +34,63 @@ def is_graded() -> Column:
     return F.coalesce(F.col("severity").between(*SEVERITY_SCALE), F.lit(False))
 
 
-def fit_severity(violations: DataFrame) -> PipelineModel | None:
-    """A ridge regression on the graded rows, one effect per level; None if no row is graded."""
-    graded = _with_factors(violations.where(is_graded()))
-    examples = checkpoint(count_by(graded, *_FACTORS, "severity"))
-    rows = count_by(examples).first()[TOTAL]
-    if not rows:
+def fit_severity(violations: DataFrame) -> SeverityModel | None:
+    """Learn from the graded rows, in one pass per factor; None if no row is graded."""
+    graded = violations.where(is_graded())
+    mean = graded.agg(F.avg("severity")).first()[0]
+    if mean is None:
         return None
-
-    indexes = [f"{factor}_index" for factor in _FACTORS]
-    vectors = [f"{factor}_vector" for factor in _FACTORS]
-    indexers = [
-        StringIndexerModel.from_labels(levels, factor, index, handleInvalid="keep")
-        for levels, factor, index in zip(_frequent_levels(examples), _FACTORS, indexes)
-    ]
-    stages = [
-        *indexers,
-        OneHotEncoder(inputCols=indexes, outputCols=vectors, dropLast=False),
-        VectorAssembler(inputCols=vectors, outputCol="features"),
-        LinearRegression(
-            labelCol="severity",
-            weightCol=TOTAL,
-            solver="normal",
-            regParam=_PRIOR_ROWS / rows,
-            standardization=False,
-        ),
-    ]
-    return Pipeline(stages=stages).fit(examples)
-
-
-def with_predicted_severity(violations: DataFrame, model: PipelineModel | None) -> DataFrame:
+    model = SeverityModel(mean)
+    residual = F.col("severity") - F.col("_estimate")
+    for factor in _FACTORS:
+        levels = (
+            _with_estimate(graded, model)
+            .groupBy(_level(factor).alias("_level"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.avg(residual).alias("offset"),
+                F.var_pop(residual).alias("variance"),
+            )
+        )
+        model = SeverityModel(mean, (*model.effects, _shrunk(checkpoint(levels))))
+    return model
+
+
+def with_predicted_severity(violations: DataFrame, model: SeverityModel | None) -> DataFrame:
     """Add ``predicted_severity``, which lies on the scale, or is null without a model."""
     if model is None:
         return violations.withColumn("predicted_severity", F.lit(None).cast("double"))
     lowest, highest = map(F.lit, SEVERITY_SCALE)
-    on_scale = F.least(F.greatest("prediction", lowest), highest).alias("predicted_severity")
-    return model.transform(_with_factors(violations)).select(*violations.columns, on_scale)
-
-
-def _with_factors(violations: DataFrame) -> DataFrame:
-    def canonical(name: str) -> Column:
-        text = F.lower(F.trim(name, F.lit(" \t\N{NO-BREAK SPACE}")))
-        return F.when(text != "", text).otherwise(UNKNOWN)
-
-    texts = map(canonical, ("violation_type", "vehicle_type", "location"))
-    hour = clock.hour_of_day("timestamp").cast("string")
-    return violations.withColumns(dict(zip(_FACTORS, [*texts, hour], strict=True)))
-
-
-def _frequent_levels(examples: DataFrame) -> list[list[str]]:
-    counted = count_by(examples.unpivot(TOTAL, list(_FACTORS), "factor", "level"), "factor", "level")
-    leaders = top_per_group(counted, ["factor"], busiest_first("level"), _OWN_LEVELS, "nth")
-    kept = leaders.where((F.col(TOTAL) >= _MIN_LEVEL_ROWS) | (F.col("nth") == 1)).collect()
-    return [sorted(row["level"] for row in kept if row["factor"] == name) for name in _FACTORS]
+    on_scale = F.least(F.greatest("_estimate", lowest), highest).alias("predicted_severity")
+    return _with_estimate(violations, model).select(*violations.columns, on_scale)
+
+
+def _with_estimate(violations: DataFrame, model: SeverityModel) -> DataFrame:
+    plain = violations.withColumn("_hour", clock.hour_of_day("timestamp"))
+    rows = plain.withColumn("_estimate", F.lit(model.mean))
+    for factor, effects in zip(_FACTORS, model.effects):
+        keyed, census = (frame.withColumn("_level", _level(factor)) for frame in (rows, plain))
+        rows = (
+            join_lookup(keyed, effects, ["_level"], "left", census=census)
+            .withColumn("_estimate", F.expr("_estimate + coalesce(_effect, 0)"))
+            .drop("_level", "_effect")
+        )
+    return rows
+
+
+def _level(factor: tuple[str, ...]) -> Column:
+    """A key of fixed width, for which null is a value like any other."""
+    return F.xxhash64(*factor)
+
+
+def _shrunk(levels: DataFrame) -> DataFrame:
+    """Each level's ``offset``, times the part of it that chance is not expected to explain."""
+    noise, spread, levels_per_row = levels.selectExpr(
+        "sum(rows * variance) / greatest(sum(rows - 1), 1)",
+        "sum(rows * offset * offset) / sum(rows)",
+        "count(*) / sum(rows)",
+    ).first()
+    signal = spread - noise * levels_per_row
+    trust = signal / (signal + noise / F.col("rows"))
+    effects = levels.select("_level", (trust * F.col("offset")).alias("_effect"))
+    return effects.where(F.lit(signal > 0))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import parsing
-from kerbside.schema import FIELDS, UNKNOWN
+from kerbside.schema import UNKNOWN
 
 PARSERS = {
     "timestamp": parsing.parse_timestamp,

@@ -116,13 +116,22 @@ def violation_cube(violations: DataFrame) -> DataFrame:
     """Violations and distinct locations for every filter on type, vehicle, severity and day type.
 
     ``rolled_up`` has a bit for each dimension that a row leaves free: 8, 4, 2 and 1 in that order.
-    Rows are counted once at the finest grain before the cube multiplies them by sixteen.
+    Rows are counted once at the finest grain. Each location's counts are then rolled up where they
+    lie, so the sixteen roll-ups of every location are never shuffled.
     """
     dimensions = ["violation_type", "vehicle_type", "severity", "day_type"]
     finest = count_by(violations.select("*", time_feature("day_type")), "location", *dimensions)
-    cube = finest.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum(TOTAL).alias(TOTAL),
-        F.count_distinct("location").alias("location_count"),
+    kept = {
+        name: F.expr(f"if(getbit(rolled_up, {bit}) = 0, {name}, NULL)")
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    roll_ups = (
+        finest.repartition("location")
+        .withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
+        .withColumns(kept)
+    )
+    return (
+        count_by(roll_ups, "location", "rolled_up", *dimensions)
+        .groupBy("rolled_up", *dimensions)
+        .agg(F.sum(TOTAL).alias(TOTAL), F.count("*").alias("location_count"))
     )
-    return cube.select("rolled_up", *dimensions, TOTAL, "location_count")

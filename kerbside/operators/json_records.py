@@ -6,10 +6,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from kerbside.functions.parsing import evaluated_once
 from kerbside.operators.cleaning import rejection_reasons
-from kerbside.schema import FIELDS, JSON_KEYS, JSON_RECORD
-
-# Spark accepts 'single quotes' and a bare NaN unless told otherwise.
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from kerbside.schema import FIELDS, JSON_KEYS, JSON_RECORD, STANDARD_JSON
 
 _BYTE_ORDER_MARK = "\ufeff"
 

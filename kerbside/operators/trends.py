@@ -88,33 +88,21 @@ def violation_bursts(
 ) -> DataFrame:
     """Runs of violations at one known location, each at most ``max_gap_seconds`` after the last.
 
-    Time is cut into slots as long as the gap. A run cannot break inside a slot, so only the first
-    and last time of each slot need to be put in order.
+    Time is cut into slots as long as the gap. A run cannot break inside a slot, so only one span
+    of time per slot and type needs to be put in order, however many violations it holds.
     """
     gap_micros = max_gap_seconds * 1_000_000
-    key = ["location", "slot"]
-    slot_types = (
+    micros = F.unix_micros("timestamp")
+    spans = (
         violations.where(F.col("location") != UNKNOWN)
-        .withColumn("micros", F.unix_micros("timestamp"))
-        .withColumn("slot", F.col("micros") - F.pmod("micros", max(gap_micros, 1)))
-        .groupBy(*key, "violation_type")
-    )
-    span = [F.min("micros").alias("first"), F.max("micros").alias("last")]
-    parts = slot_types.agg(*span, F.count("*").alias(TOTAL))
-
-    whole_span = [F.min("first").alias("first"), F.max("last").alias("last")]
-    slots = parts.groupBy(*key).agg(*whole_span, F.sum(TOTAL).alias(TOTAL))
-    timeline = Window.partitionBy("location").orderBy("slot")
-    continues = F.col("first") - F.lag("last").over(timeline) <= gap_micros
-    in_bursts = (
-        slots.withColumn("opens", F.when(continues, None).otherwise(F.col("first")))
-        .withColumn("run", F.max("opens").over(timeline))
-        .withColumn("run_total", F.sum(TOTAL).over(Window.partitionBy("location", "run")))
-        .where(F.col("run_total") >= min_violations)
-        .select(*key, "run")
+        .groupBy("location", micros - F.pmod(micros, max(gap_micros, 1)), "violation_type")
+        .agg(F.min(micros).alias("first"), F.max(micros).alias("last"), F.count("*").alias(TOTAL))
     )
+    timeline = Window.partitionBy("location").orderBy("first", "violation_type")
+    latest_before = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        parts.join(in_bursts, key)
+        spans.withColumn("follows_a_gap", F.col("first") - latest_before > gap_micros)
+        .withColumn("run", F.count_if("follows_a_gap").over(timeline))
         .groupBy("location", "run")
         .agg(
             F.timestamp_micros(F.min("first")).alias("burst_start"),
@@ -122,5 +110,6 @@ def violation_bursts(
             F.sum(TOTAL).alias(TOTAL),
             F.count_distinct("violation_type").alias("type_count"),
         )
+        .where(F.col(TOTAL) >= min_violations)
         .drop("run")
     )

@@ -1,12 +1,13 @@
 """From the cleaned table to the stored results. Each job returns its tables, read back, by name."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.functions import clock, grid
+from kerbside.functions import clock
 from kerbside.functions.outliers import OutlierRule
-from kerbside.models.geo_clusters import cluster_density
+from kerbside.models import geo_clusters
 from kerbside.operators import counts, hotspots, tally
 from kerbside.operators.ranking import busiest_first
 from kerbside.schema import POINT
@@ -44,25 +45,38 @@ def run_advanced_analysis(
         return _write_time_results(violations, results_folder)
 
     rule = OutlierRule(deviations)
-    points = checkpoint(counts.count_by(violations.where(grid.has_point()), *POINT))
-    by_time, by_cell, by_cluster = run_together(
+    by_time, by_place = run_together(
         spark,
         lambda: _write_time_results(violations, results_folder),
-        lambda: write_grid_results(points, results_folder, rule),
-        lambda: write_results(
-            {"kmeans_cluster_density": cluster_density(points, clusters)}, results_folder
-        ),
+        lambda: _write_map_results(violations, results_folder, rule, clusters),
     )
-    return by_time | by_cell | by_cluster
+    return by_time | by_place
 
 
 def write_grid_results(
     violations: DataFrame, results_folder: str, rule: OutlierRule
 ) -> dict[str, DataFrame]:
     """Replace the grid counts, and then the hotspots, which are taken from the stored counts."""
-    stored = write_results({"geo_grid_counts": hotspots.geo_grid_counts(violations)}, results_folder)
-    hot = hotspots.hot_cells(stored["geo_grid_counts"], rule).orderBy(*busiest_first("geo_grid_cell"))
-    return stored | write_results({"significant_hotspots": hot}, results_folder)
+    cells = hotspots.geo_grid_counts(violations)
+    stored = write_results({"geo_grid_counts": cells}, results_folder)
+    hot = hotspots.hot_cells(stored["geo_grid_counts"], rule)
+    in_order = hot.orderBy(*busiest_first("geo_grid_cell"))
+    return stored | write_results({"significant_hotspots": in_order}, results_folder)
+
+
+def _write_map_results(
+    violations: DataFrame, results_folder: str, rule: OutlierRule, clusters: int
+) -> dict[str, DataFrame]:
+    points = geo_clusters.map_points(violations)
+
+    def write_clusters() -> dict[str, DataFrame]:
+        density = geo_clusters.cluster_density(points, clusters)
+        return write_results({"kmeans_cluster_density": density}, results_folder)
+
+    by_cell, by_cluster = run_together(
+        points.sparkSession, partial(write_grid_results, points, results_folder, rule), write_clusters
+    )
+    return by_cell | by_cluster
 
 
 def _write_time_results(violations: DataFrame, results_folder: str) -> dict[str, DataFrame]:

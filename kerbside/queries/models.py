@@ -19,14 +19,15 @@ HOLDOUT_START = dt.date(2025, 2, 17)
 
 def kmeans_cluster_density(spark: SparkSession, tables: str) -> DataFrame:
     """Five geographic clusters, with their centres and the number of violations in each."""
-    return geo_clusters.cluster_density(read_table(spark, tables, "violations"))
+    points = geo_clusters.map_points(read_table(spark, tables, "violations"))
+    return geo_clusters.cluster_density(points)
 
 
 def kmeans_score_new_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Each new record's cluster, by a model that was learned from the history, saved and loaded."""
     history, raw = read_tables(spark, tables, "violations", "raw_violations")
     model = None
-    if fit := geo_clusters.fit_geo_clusters(history):
+    if fit := geo_clusters.fit_geo_clusters(geo_clusters.map_points(history)):
         path = new_workspace(spark, "cluster-model")
         fit.model.save(path)
         model = KMeansModel.load(path)

@@ -25,7 +25,7 @@ def stream_ingest_files(spark: SparkSession, tables: str) -> DataFrame:
     folder = new_workspace(spark, "stream-ingest")
     watched, cleaned = f"{folder}/landing", f"{folder}/cleaned"
     landing.restore_files(read_table(spark, tables, "violation_files"), watched)
-    ingest.start_file_ingest(spark, watched, cleaned, f"{folder}/checkpoint").awaitTermination()
+    ingest.ingest_arriving_files(spark, watched, cleaned, f"{folder}/checkpoint")
     return spark.read.schema(CLEANED).parquet(cleaned)
 
 

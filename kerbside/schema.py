@@ -21,6 +21,9 @@ JSON_KEYS = (
 FIELDS = tuple(key.lower() for key in JSON_KEYS)
 JSON_RECORD = StructType([StructField(key, StringType()) for key in JSON_KEYS])
 
+# Spark's JSON reader accepts 'single quotes' and a bare NaN unless it is given these options.
+STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 CLEANED = (
     "violation_id string, timestamp timestamp, location string, violation_type string, "
     "vehicle_type string, severity int, latitude double, longitude double"

@@ -1,10 +1,12 @@
 """Readers for delivered JSON: whole-file uploads and line-delimited feeds."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.operators.json_records import STANDARD_JSON
-from kerbside.schema import FIELDS, JSON_RECORD
+from kerbside.schema import FIELDS, JSON_RECORD, STANDARD_JSON
 
 # In permissive mode a damaged file would yield some of its records, with fields missing.
 _WHOLE_FILES = {**STANDARD_JSON, "multiLine": "true", "mode": "DROPMALFORMED"}
@@ -35,3 +37,26 @@ def read_file_contents(spark: SparkSession, path: str) -> DataFrame:
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, unchanged, in the column ``payload``."""
     return spark.read.text(path, lineSep="\n").toDF("payload")
+
+
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Within the block, let each task look up and read thousands of files instead of a few.
+
+    Spark counts a file as at least 4 MB, so a task would read 32 uploads and write a tiny Parquet
+    file, and a stream would start one task to look up each file. The user's own settings stay.
+    """
+    tuning = {
+        "spark.sql.files.openCostInBytes": 32 * 2**10,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": (
+            spark.sparkContext.defaultParallelism
+        ),
+    }
+    unset = [name for name in tuning if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, tuning[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

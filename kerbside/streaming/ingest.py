@@ -1,31 +1,32 @@
 """Cleaned tables kept current from arriving files and deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.cleaning import clean
 from kerbside.operators.counts import union_all
 from kerbside.operators.versions import latest_deliveries
 from kerbside.schema import CLEANED, FIELDS
-from kerbside.sources.json_files import watch_json_files
+from kerbside.sources import json_files
 from kerbside.streaming.runner import StreamJob, start_stream
 
 
-def start_file_ingest(
+def ingest_arriving_files(
     spark: SparkSession,
     input_path: str,
     cleaned_path: str,
     checkpoint: str,
     *,
     interval: str | None = None,
-) -> StreamingQuery:
+) -> None:
     """Append the cleaned records of each JSON file that lands in a folder to a Parquet table.
 
-    Spark's file sink logs the files of each finished batch, and readers see no others.
+    Returns when the stream ends; see `start_stream` for the interval. Spark's file sink logs the
+    files of each finished batch, and readers see no others.
     """
-    records = clean(watch_json_files(spark, input_path))
+    records = clean(json_files.watch_json_files(spark, input_path))
     writer = records.writeStream.format("parquet").option("path", cleaned_path)
-    return start_stream(writer, checkpoint, interval)
+    with json_files.tuned_for_small_files(spark):
+        start_stream(writer, checkpoint, interval).awaitTermination()
 
 
 class LatestViolations(StreamJob):
