@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -10,20 +11,45 @@ from kerbside.operators.json_records import audit_files
 from kerbside.plans import analysis, ingest
 from kerbside.plans.batch_run import OutputFolders, run_batch
 from kerbside.plans.dashboard import Dashboard
+from kerbside.plans.detection import run_detection
+from kerbside.queries.catalogue import QUERIES
 from kerbside.sources.json_files import read_file_contents
 from kerbside.sources.results import write_table
-from kerbside.streaming.ingest import ingest_arriving_files
+from kerbside.sources.tables import read_table, stream_table, table_path
+from kerbside.streaming import counters
+from kerbside.streaming.centres import MovingCentres
+from kerbside.streaming.ingest import LatestViolations, ingest_arriving_files
+from kerbside.streaming.surges import LocationSurges
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+# Each streaming job, and the input table that it follows.
+_STREAMS = {
+    "standard": (counters.StandardResults, "violation_lines"),
+    "quality": (counters.QualityCounters, "violation_lines"),
+    "hotspots": (counters.Hotspots, "raw_violations"),
+    "windows": (counters.WindowCounts, "raw_violations"),
+    "latest": (LatestViolations, "raw_violations"),
+    "surges": (LocationSurges, "raw_violations"),
+    "centres": (MovingCentres, "raw_violations"),
+    "vehicles": (counters.DetectedVehicles, "detections"),
+}
+
 _OPTIONS = {
     "input": {"help": "a JSON file or a folder of them"},
     "output": {"help": "the folder for the cleaned table and the results"},
+    "tables": {"help": "the folder of input tables, such as violations.parquet"},
+    "pictures": {"help": "a camera picture or a folder of them"},
+    "model": {"help": "the object detector, as an ONNX file"},
+    "job": {"choices": _STREAMS},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'queries'"},
+    "--save": {"metavar": "PATH", "help": "write the result to this Parquet folder"},
+    "--confidence": {"type": float, "default": 0.25, "help": "the least score of an object"},
     "--top": {"type": int, "default": 10, "help": "how many top locations to keep"},
     "--clusters": {"type": int, "default": 5, "help": "how many geographic clusters to fit"},
     "--deviations": {"type": float, "default": 3.0, "help": "deviations that make a hotspot"},
     "--interval": {"help": "go on for ever at this pace, such as '1 minute'"},
-    "--rows": {"type": int, "default": 24, "help": "how many rows of each panel to print"},
+    "--rows": {"type": int, "default": 24, "help": "how many rows of each table to print"},
 }
 
 
@@ -32,7 +58,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
-    arguments.command(SparkSession.builder.appName("kerbside").getOrCreate(), arguments)
+    builder = SparkSession.builder.appName("kerbside").config("spark.ui.enabled", "false")
+    arguments.command(SparkSession.getActiveSession() or builder.getOrCreate(), arguments)
     return 0
 
 
@@ -69,7 +96,7 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the state and the yield of each JSON file, and print how many are in which state."""
     audit = audit_files(read_file_contents(spark, arguments.input))
-    write_table(audit, f"{arguments.output}/file_audit.parquet").groupBy("status").count().show()
+    write_table(audit, table_path(arguments.output, "file_audit")).groupBy("status").count().show()
 
 
 def _standard(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -99,6 +126,37 @@ def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
     shown.orderBy("panel", "sort_position").show(5 * arguments.rows, truncate=60)
 
 
+def _detect(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Write the objects in camera pictures, and each picture's list of vehicles."""
+    paths = arguments.pictures, arguments.model, arguments.output
+    run_detection(spark, *paths, min_confidence=arguments.confidence)
+
+
+def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Start or resume a streaming job on the files that its input table gains."""
+    create, source = _STREAMS[arguments.job]
+    if create is counters.DetectedVehicles:
+        create = partial(create, read_images=partial(read_table, spark, arguments.tables, "images"))
+    job = create(spark, f"{arguments.output}/{arguments.job}")
+    rows = stream_table(spark, arguments.tables, source)
+    job.start(rows, interval=arguments.interval).awaitTermination()
+    job.read().show(arguments.rows, truncate=60)
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a ready-made query over a folder of input tables and print its first rows."""
+    result = QUERIES[arguments.name](spark, arguments.tables)
+    if arguments.save:
+        result = write_table(result, arguments.save)
+    result.show(arguments.rows, truncate=60)
+
+
+def _queries(_spark: SparkSession, _arguments: argparse.Namespace) -> None:
+    """List the ready-made queries and what each is for."""
+    for name, query in QUERIES.items():
+        print(f"{name:32} {query.__doc__}")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -117,4 +175,8 @@ def _parser() -> argparse.ArgumentParser:
     add("standard", _standard, "output", "--top")
     add("advanced", _advanced, "output", "--clusters", "--deviations")
     add("dashboard", _dashboard, "output", "--top", "--rows")
+    add("detect", _detect, "pictures", "model", "output", "--confidence")
+    add("stream", _stream, "job", "tables", "output", "--interval", "--rows")
+    add("query", _query, "name", "tables", "--save", "--rows")
+    add("queries", _queries)
     return parser

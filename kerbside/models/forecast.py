@@ -27,7 +27,7 @@ _WEEKDAY_PRIOR = 10.0
 def forecast_daily_counts(
     violations: DataFrame, start: dt.date, days: int = 14, *, lookback_weeks: int = 4
 ) -> DataFrame:
-    """``predicted_violations`` for ``days`` days from ``start``, at every location seen before it."""
+    """``predicted_violations`` for ``days`` days from ``start``, at each location seen before."""
     lookback = 7 * lookback_weeks
     histories = checkpoint(_recent_histories(violations, start, lookback))
     factors = F.lit(_weekday_factors(histories))
@@ -52,14 +52,15 @@ def with_actuals(forecast: DataFrame, violations: DataFrame) -> DataFrame:
 
 
 def _recent_histories(violations: DataFrame, start: dt.date, lookback: int) -> DataFrame:
-    """Per location, a map ``counts`` from a day's age, 1 for the day before, to its clipped count."""
+    """Per location, a map ``counts`` from the days before ``start`` to their clipped counts."""
     age = F.datediff(F.lit(start), clock.date_of("timestamp"))
     earlier = violations.where(F.col("timestamp") < clock.midnight(start))
     daily = count_by(earlier, "location", F.when(age <= lookback, age).alias("age"))
 
     is_recent = F.isnotnull("age")
+    recent_days = F.collect_list(F.when(is_recent, F.struct("age", TOTAL)))  # at most lookback
     histories = daily.groupBy("location").agg(
-        F.map_from_entries(F.collect_list(F.when(is_recent, F.struct("age", TOTAL)))).alias("counts"),
+        F.map_from_entries(recent_days).alias("counts"),
         F.median(F.when(is_recent, F.col(TOTAL))).alias("usual"),
     )
     plausible = 1.5 * F.col("usual") + 3 * F.sqrt("usual")

@@ -68,5 +68,5 @@ def clusters_by_type(violations: DataFrame, k: int = 5, *, seed: int = 1) -> Dat
 
 
 def k_sweep(violations: DataFrame, ks: Sequence[int] = range(2, 9), *, seed: int = 1) -> DataFrame:
-    """The clusters and the ``total_cost`` for each k, from which to choose the number of clusters."""
+    """The clusters and the ``total_cost`` for each k, to choose the number of clusters by."""
     return fit_many(violations, F.lit(""), ks, seed=seed).drop("group", "group_violations")

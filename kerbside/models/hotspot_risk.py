@@ -27,6 +27,9 @@ _SCHEMA = (
 # A week with less than this share of a typical row's week is put down to wrong clocks.
 _STRAY_WEEK_SHARE = 0.05
 
+# Beyond this load a cell is as hot as it gets, so that a few giants do not steer the fit.
+_FULL_LOAD = 2.0
+
 
 def observed_weeks(violations: DataFrame) -> tuple[dt.date, dt.date] | None:
     """The Mondays of the first and last week of real observation; None without located rows."""
@@ -68,7 +71,8 @@ def _cell_histories(violations: DataFrame, rule: OutlierRule) -> DataFrame:
     """
     cells = hotspots.cell_counts(violations, time_feature("week_start"))
     lag, is_hot = F.col("lag"), hotspots.is_hot()
-    load = F.when(lag > 0, F.sqrt(F.least(F.col(TOTAL) / F.greatest("cutoff", F.lit(1)), F.lit(4.0))))
+    share_of_cutoff = F.col(TOTAL) / F.greatest("cutoff", F.lit(1))
+    load = F.when(lag > 0, F.least(F.sqrt(share_of_cutoff), F.lit(_FULL_LOAD)))
     occupied_weeks = F.count_if(lag > 0)
     loads = {
         "last_load": F.max(F.when(lag == 1, load)),

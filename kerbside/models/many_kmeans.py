@@ -6,7 +6,7 @@ centres stay in a DataFrame, so neither the number of groups nor the size of one
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ from kerbside.sources.workspace import checkpoint
 log = logging.getLogger(__name__)
 
 
-def fit_many(violations: DataFrame, group: Column, ks: Sequence[int], *, seed: int = 1) -> DataFrame:
+def fit_many(
+    violations: DataFrame, group: Column, ks: Sequence[int], *, seed: int = 1
+) -> DataFrame:
     """One model per value of the text ``group`` and per k in ``ks``, as `refine` reports them."""
     finite = violations.where(has_finite_point())
     points = checkpoint(count_by(finite, group.alias("group"), *POINT))
@@ -65,7 +67,7 @@ def refine(points: DataFrame, models: DataFrame, max_k: int, *, max_passes: int
 
 
 def _lloyd_pass(points: DataFrame, models: DataFrame, max_k: int) -> DataFrame:
-    """Per model, its non-empty ``clusters`` under the present centres and whether it has settled."""
+    """Per model, its non-empty ``clusters`` under its centres, and whether it has settled."""
     weight, distance = F.col(TOTAL), F.col("squared_distance")
     candidates = [[f"get(centres, {index}).{name}" for name in POINT] for index in range(max_k)]
     centre = F.get("centres", "prediction")
@@ -102,5 +104,5 @@ def _next_centres() -> Column:
     return F.slice(F.concat(means, F.col("clusters.farthest")), 1, F.col("wanted"))
 
 
-def _point(coordinate) -> Column:
+def _point(coordinate: Callable[[str], Column]) -> Column:
     return F.struct(*[coordinate(name).alias(name) for name in POINT])

@@ -23,7 +23,7 @@ _MAX_STEPS = 50
 
 
 def seed_centres(points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
-    """One row per text ``group`` and ``k``, with k ``centres``, or one per point if there are fewer.
+    """One row per text ``group`` and ``k``, with k ``centres`` if it has that many points.
 
     The sample is weighted by the points' counts (Efraimidis and Spirakis, 2006) and drawn by hash,
     so it depends on neither the order nor the partitioning of the rows.

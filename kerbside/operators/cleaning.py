@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import parsing
-from kerbside.schema import UNKNOWN
+from kerbside.schema import POINT, UNKNOWN
 
 PARSERS = {
     "timestamp": parsing.parse_timestamp,
@@ -19,10 +19,13 @@ PARSERS = {
 }
 
 
-def normalise(raw: DataFrame, *, extra_time_formats: Sequence[str] = ()) -> DataFrame:
+def normalise(
+    raw: DataFrame, *, extra_time_formats: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
     """Trim and type the eight fields of every row; other columns pass through.
 
-    Blank text and values that do not parse become null, and a missing location ``Unknown``.
+    Blank text and values that do not parse become null, and a missing location ``Unknown``. With
+    ``strict``, a severity or coordinate that is no number fails the job instead.
     """
     time = parsing.parse_timestamp(F.trim("timestamp"), extra_time_formats)
     return raw.withColumn("timestamp", parsing.evaluated_once(time)).withColumns(
@@ -31,19 +34,21 @@ def normalise(raw: DataFrame, *, extra_time_formats: Sequence[str] = ()) -> Data
             "location": F.coalesce(parsing.blank_to_null("location"), F.lit(UNKNOWN)),
             "violation_type": parsing.blank_to_null("violation_type"),
             "vehicle_type": parsing.blank_to_null("vehicle_type"),
-            **{name: PARSERS[name](raw[name]) for name in ("severity", "latitude", "longitude")},
+            **{name: _number(name, strict) for name in ("severity", *POINT)},
         }
     )
 
 
 def is_complete() -> Column:
     """Whether a normalised row has what every analysis needs: an id, a type and a time."""
-    return F.expr("violation_id IS NOT NULL AND violation_type IS NOT NULL AND timestamp IS NOT NULL")
+    return F.isnotnull("violation_id") & F.isnotnull("violation_type") & F.isnotnull("timestamp")
 
 
-def clean(raw: DataFrame, *, extra_time_formats: Sequence[str] = ()) -> DataFrame:
+def clean(
+    raw: DataFrame, *, extra_time_formats: Sequence[str] = (), strict: bool = False
+) -> DataFrame:
     """The complete rows of `normalise`. Repeated rows stay."""
-    return normalise(raw, extra_time_formats=extra_time_formats).where(is_complete())
+    return normalise(raw, extra_time_formats=extra_time_formats, strict=strict).where(is_complete())
 
 
 def rejection_reasons(violation_id: Column, violation_type: Column, timestamp: Column) -> Column:
@@ -63,3 +68,11 @@ def rejected(raw: DataFrame) -> DataFrame:
     """The rows that `clean` drops, unchanged, with their ``reasons``."""
     reasons = rejection_reasons(raw["violation_id"], raw["violation_type"], raw["timestamp"])
     return raw.withColumn("reasons", reasons).where(F.col("reasons") != "")
+
+
+def _number(name: str, strict: bool) -> Column:
+    value = PARSERS[name](F.col(name))
+    if not strict:
+        return value
+    failure = F.raise_error(F.concat(F.lit(f"{name} is not a number: "), name))
+    return F.when(parsing.blank_to_null(name).isNotNull(), F.coalesce(value, failure))

@@ -70,13 +70,12 @@ def type_daytype_counts(violations: DataFrame) -> DataFrame:
 
 def window_counts_by(violations: DataFrame, key: Column | str, width_hours: int = 3) -> DataFrame:
     """One row per key, with a count column for every window of the day, zeros included."""
-    windowed = violations.withColumn("_window", F.floor(clock.hour_of_day("timestamp") / width_hours))
-    return windowed.groupBy(key).agg(
-        *[
-            F.sum(F.when(F.col("_window") == index, weight(violations)).otherwise(0)).alias(label)
-            for index, label in enumerate(clock.window_labels(width_hours))
-        ]
-    )
+    window = F.floor(clock.hour_of_day("timestamp") / width_hours)
+    columns = [
+        F.sum(F.when(F.col("_window") == index, weight(violations)).otherwise(0)).alias(label)
+        for index, label in enumerate(clock.window_labels(width_hours))
+    ]
+    return violations.withColumn("_window", window).groupBy(key).agg(*columns)
 
 
 def type_window_crosstab(violations: DataFrame, width_hours: int = 3) -> DataFrame:
@@ -117,21 +116,35 @@ def violation_cube(violations: DataFrame) -> DataFrame:
 
     ``rolled_up`` has a bit for each dimension that a row leaves free: 8, 4, 2 and 1 in that order.
     Rows are counted once at the finest grain. Each location's counts are then rolled up where they
-    lie, so the sixteen roll-ups of every location are never shuffled.
+    lie, so its roll-ups are never shuffled. The day types travel as two counters until the end.
     """
-    dimensions = ["violation_type", "vehicle_type", "severity", "day_type"]
-    finest = count_by(violations.select("*", time_feature("day_type")), "location", *dimensions)
-    kept = {
-        name: F.expr(f"if(getbit(rolled_up, {bit}) = 0, {name}, NULL)")
-        for bit, name in enumerate(reversed(dimensions))
-    }
-    roll_ups = (
+    bits = {"violation_type": 8, "vehicle_type": 4, "severity": 2}
+    is_weekend = clock.is_weekend("timestamp")
+    finest = violations.groupBy("location", *bits).agg(
+        F.count_if(~is_weekend).alias("weekday"), F.count_if(is_weekend).alias("weekend")
+    )
+    rolled_up, weekday, weekend = F.col("rolled_up"), F.col("weekday"), F.col("weekend")
+    fixed = {name: F.when(rolled_up.bitwiseAND(bits[name]) == 0, F.col(name)) for name in bits}
+    per_location = (
         finest.repartition("location")
-        .withColumn("rolled_up", F.expr(f"explode(sequence(0, {2 ** len(dimensions) - 1}))"))
-        .withColumns(kept)
+        .withColumn("rolled_up", F.explode(F.lit(list(range(0, 16, 2)))))
+        .withColumns(fixed)
+        .groupBy("location", "rolled_up", *bits)
+        .agg(F.sum(weekday).alias("weekday"), F.sum(weekend).alias("weekend"))
     )
+
+    def totals(day_type: str | None, rows: Column) -> Column:
+        return F.struct(
+            F.lit(day_type).alias("day_type"),
+            F.sum(rows).alias(TOTAL),
+            F.count_if(rows > 0).alias("location_count"),
+        )
+
+    days = totals("Weekday", weekday), totals("Weekend", weekend), totals(None, weekday + weekend)
     return (
-        count_by(roll_ups, "location", "rolled_up", *dimensions)
-        .groupBy("rolled_up", *dimensions)
-        .agg(F.sum(TOTAL).alias(TOTAL), F.count("*").alias("location_count"))
+        per_location.groupBy("rolled_up", *bits)
+        .agg(F.array(*days).alias("days"))
+        .select("rolled_up", *bits, F.inline("days"))
+        .where(F.col(TOTAL) > 0)
+        .withColumn("rolled_up", rolled_up + F.isnull("day_type").cast("int"))
     )

@@ -81,7 +81,9 @@ def _points_in_cells(violations: DataFrame, reach: float) -> DataFrame:
     return checkpoint(points.withColumn("position", sphere.position()).withColumn("cell", cell))
 
 
-def _mark_core_points(points: DataFrame, reach: float, min_violations: int, crowd: int) -> DataFrame:
+def _mark_core_points(
+    points: DataFrame, reach: float, min_violations: int, crowd: int
+) -> DataFrame:
     """Add ``is_core``, and ``is_crowded`` for core points that share a cell with many others."""
     full_cells = (
         points.groupBy("cell")

@@ -101,6 +101,21 @@ def detector_fallback_rates(
     )
 
 
+def detector_reruns(detections: DataFrame, classes: Classes = VEHICLE_CLASSES) -> DataFrame:
+    """Images with exactly repeated boxes, and how many vehicles the repeats add to the counts."""
+    copies = with_vehicle_type(count_by(detections, *detections.columns), classes)
+    surplus = F.when(F.isnotnull("vehicle_type"), F.col(TOTAL) - 1).otherwise(0)
+    return (
+        copies.where(F.col(TOTAL) > 1)
+        .groupBy("image_id")
+        .agg(
+            F.max(TOTAL).alias("runs"),
+            F.sum(F.col(TOTAL) - 1).alias("surplus_boxes"),
+            F.sum(surplus).alias("surplus_vehicles"),
+        )
+    )
+
+
 def vehicle_evidence(
     deliveries: DataFrame, detections: DataFrame, classes: Classes = VEHICLE_CLASSES
 ) -> DataFrame:

@@ -19,7 +19,9 @@ from kerbside.schema import POINT, TOTAL
 from kerbside.sources.workspace import checkpoint
 
 
-def cell_counts(violations: DataFrame, *by: Column | str, decimals: int = GRID_DECIMALS) -> DataFrame:
+def cell_counts(
+    violations: DataFrame, *by: Column | str, decimals: int = GRID_DECIMALS
+) -> DataFrame:
     """Violations with both coordinates, counted per cell and any further keys."""
     located = violations.where(grid.has_point()).withColumns(grid.cell_columns(decimals))
     return count_by(located, *by, *CELL)
@@ -160,7 +162,9 @@ def hotspot_persistence(violations: DataFrame, rule: OutlierRule = THREE_SIGMA)
     return history.select(grid.cell_label(), *history.drop(*CELL).columns)
 
 
-def hotspot_changes(stored: DataFrame, new: DataFrame, rule: OutlierRule = THREE_SIGMA) -> DataFrame:
+def hotspot_changes(
+    stored: DataFrame, new: DataFrame, rule: OutlierRule = THREE_SIGMA
+) -> DataFrame:
     """Hotspots of either set of violations: ``lasting`` in both, ``faded`` or ``new``."""
     before = cell_counts(stored).withColumnRenamed(TOTAL, "stored_violations")
     after = cell_counts(new).withColumnRenamed(TOTAL, "new_violations")
@@ -168,9 +172,10 @@ def hotspot_changes(stored: DataFrame, new: DataFrame, rule: OutlierRule = THREE
         after.withColumn("is_hot", stands_out(after, rule, "new_violations")), list(CELL), "full"
     )
     was_hot, now_hot = F.col("was_hot"), F.col("is_hot")
+    status = F.when(was_hot & now_hot, "lasting").when(was_hot, "faded").otherwise("new")
     return cells.where(was_hot | now_hot).select(
         grid.cell_label(),
         F.coalesce("stored_violations", F.lit(0)).alias("stored_violations"),
         F.coalesce("new_violations", F.lit(0)).alias("new_violations"),
-        F.when(was_hot & now_hot, "lasting").when(was_hot, "faded").otherwise("new").alias("status"),
+        status.alias("status"),
     )

@@ -18,7 +18,8 @@ from kerbside.sources.workspace import checkpoint
 def top_locations_per_type(violations: DataFrame, n: int = 10) -> DataFrame:
     """Each type's ``n`` busiest locations, with their share of all violations of the type."""
     pairs = count_by(violations, "violation_type", "location")
-    leaders = top_per_group(pairs, ["violation_type"], busiest_first("location"), n, "location_rank")
+    order = busiest_first("location")
+    leaders = top_per_group(pairs, ["violation_type"], order, n, "location_rank")
     totals = count_by(pairs, "violation_type").withColumnRenamed(TOTAL, "type_total")
     return leaders.join(totals, "violation_type").select(
         "violation_type",
@@ -42,7 +43,9 @@ def location_profiles(violations: DataFrame) -> DataFrame:
         (F.count_if(clock.is_weekend("timestamp")) / F.count("*")).alias("weekend_share"),
         _median_severity().alias("median_severity"),
     )
-    ids = violations.groupBy("location").agg(F.count_distinct("violation_id").alias("violation_ids"))
+    ids = violations.groupBy("location").agg(
+        F.count_distinct("violation_id").alias("violation_ids")
+    )
     habits = (
         value_counts(
             violations.select("*", time_feature("violation_hour")),

@@ -16,8 +16,12 @@ from kerbside.operators.counts import union_all
 from kerbside.operators.skew import join_lookup
 from kerbside.sources.workspace import checkpoint
 
+# The number of points in a cube from which they are searched as boxes.
 CROWD = 64
 
+# Wider cubes mean fewer copies of a row to shuffle but more pairs to test, which is much cheaper.
+_CUBE_REACHES = 4
+
 # A power of two, so that smaller cubes nest in larger ones exactly.
 _SPLIT = 4
 
@@ -28,7 +32,7 @@ def pairs_within(rows: DataFrame, sparse: DataFrame, reach_m: float) -> DataFram
     ``sparse`` must have a bounded number of rows in any cube as wide as the reach. ``rows`` may
     crowd without limit.
     """
-    side = 2 * reach_m
+    side = _CUBE_REACHES * reach_m
     others = sparse.select(F.struct("*").alias("other"))
     reachable = _with_cubes_near(others, "other.position", "other.position", reach_m, side)
     pairs = join_lookup(rows.withColumn("cube", _cube(side)), reachable, ["cube"])
@@ -49,8 +53,9 @@ def nearest_candidates(
     if crowded.isEmpty():
         return pairs_within(points, targets, reach_m)
 
-    scattered = join_lookup(placed, crowded.select("box"), ["box"], "left_anti").drop("box")
-    packed = checkpoint(join_lookup(placed, crowded.select("box"), ["box"], "left_semi").drop("box"))
+    sized = checkpoint(join_lookup(placed, crowded.select("box", "size"), ["box"], "left"))
+    scattered = sized.where(F.isnull("size")).select(*targets.columns)
+    packed = sized.where(F.isnotnull("size")).select(*targets.columns)
     found = [pairs_within(points, scattered, reach_m)]
 
     near = _with_cubes_near(crowded, "low", "high", reach_m, side)
@@ -118,8 +123,9 @@ def touching_groups(points: DataFrame, reach_m: float) -> DataFrame:
         boxes = checkpoint(_boxes(points.withColumns({"parent": parent, "box": box}), ["parent"]))
         pairs, parent = undecided, box
         for end in ("one", "other"):
-            children = boxes.select(F.col("parent").alias(f"{end}_parent"), F.struct("*").alias(end))
-            pairs = join_lookup(pairs, children, [f"{end}_parent"])
+            key = f"{end}_parent"
+            children = boxes.select(F.col("parent").alias(key), F.struct("*").alias(end))
+            pairs = join_lookup(pairs, children, [key])
 
 
 def _cube(side: float) -> Column:
@@ -127,7 +133,9 @@ def _cube(side: float) -> Column:
     return F.xxhash64(*[F.expr(f"floor(position.{axis} / {side}D)") for axis in AXES])
 
 
-def _with_cubes_near(rows: DataFrame, low: str, high: str, reach_m: float, side: float) -> DataFrame:
+def _with_cubes_near(
+    rows: DataFrame, low: str, high: str, reach_m: float, side: float
+) -> DataFrame:
     """Repeat each row for every ``cube`` that comes within reach of its box along all axes."""
     indexes = [f"_{axis}" for axis in AXES]
     for axis, index in zip(AXES, indexes):

@@ -1,12 +1,17 @@
-"""How much of a delivery survives cleaning, and what is lost on the way."""
+"""How much of a delivery survives cleaning, what is lost on the way, and what slips through."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbside.functions import clock
 from kerbside.functions.grid import has_point
 from kerbside.functions.parsing import blank_to_null
 from kerbside.operators.cleaning import PARSERS, is_complete, normalise
-from kerbside.schema import FIELDS
+from kerbside.operators.counts import count_by
+from kerbside.operators.ranking import busiest_first
+from kerbside.schema import FIELDS, TOTAL
+
+_LABELS = ("location", "violation_type", "vehicle_type")
 
 
 def quality_counters() -> list[Column]:
@@ -47,3 +52,46 @@ def field_quality_profile(raw: DataFrame) -> DataFrame:
         (F.col("filled") - F.col("usable_count")).alias("unparsable_count"),
         "usable_count",
     )
+
+
+def label_variants(violations: DataFrame) -> DataFrame:
+    """Labels that differ from a commoner one only in case, white space or Unicode form.
+
+    Cleaning keeps such spellings apart, so each takes violations away from its usual spelling in
+    every count. Only the distinct spellings of one label meet in a window.
+    """
+    labels = violations.unpivot([], _LABELS, "field_name", "spelling").dropna()
+    spaced = F.trim(F.regexp_replace("spelling", r"[\s\xA0]+", " "))
+    alike = Window.partitionBy("field_name", F.collate(spaced, "UNICODE_CI"))
+    commonest_first = alike.orderBy(*busiest_first("spelling"))
+    return (
+        count_by(labels, "field_name", "spelling")
+        .select(
+            "*",
+            F.first("spelling").over(commonest_first).alias("usual_spelling"),
+            F.first(TOTAL).over(commonest_first).alias("usual_violations"),
+        )
+        .where(F.col("spelling") != F.col("usual_spelling"))
+    )
+
+
+def clock_faults(
+    deliveries: DataFrame, *, max_lead_seconds: int = 300, max_age_days: int = 365
+) -> DataFrame:
+    """Locations with cleaned records dated after their own arrival, or implausibly long before.
+
+    Such times are well-formed, so cleaning keeps them. ``last_fault_at`` is the latest arrival of
+    one, which tells a clock that is still wrong from one that has been set.
+    """
+    delay = clock.seconds_between("timestamp", "received_at")
+    is_ahead, is_behind = delay < -max_lead_seconds, delay > max_age_days * clock.DAY
+    return (
+        deliveries.groupBy("location")
+        .agg(
+            F.count("*").alias(TOTAL),
+            F.count_if(is_ahead).alias("future_violations"),
+            F.count_if(is_behind).alias("ancient_violations"),
+            F.max(F.when(is_ahead | is_behind, F.col("received_at"))).alias("last_fault_at"),
+        )
+        .where(F.isnotnull("last_fault_at"))
+    )

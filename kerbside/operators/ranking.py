@@ -39,7 +39,7 @@ def with_running_total(
 
     Rows are cut into ordered slices of even size. Only the totals of its slices meet in a group's
     task; each slice then sums its own rows from where the slices before it ended. Keys must not be
-    null.
+    null, and ``order`` should leave no ties, because tied rows share a slice.
     """
     # The cut points come from a sample, so both uses of the slices must see the same evaluation.
     sliced = checkpoint(

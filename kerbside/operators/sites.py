@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import grid, sphere
 from kerbside.operators.counts import count_by, location_counts
 from kerbside.operators.proximity import CROWD, nearest_candidates
-from kerbside.operators.ranking import weighted_median, with_running_total
+from kerbside.operators.ranking import busiest, weighted_median, with_running_total
 from kerbside.operators.skew import join_lookup
 from kerbside.schema import POINT, TOTAL, UNKNOWN
 from kerbside.sources.workspace import checkpoint
@@ -76,24 +76,20 @@ def site_coordinate_audit(
     """Per site, how far its violations lie from the registered point: the exact median distance
     and the number beyond ``far_m``. Both are null where there is no distance to measure.
     """
-    valid_point = {name: F.when(grid.has_valid_point(), F.col(name)) for name in POINT}
-    spots = count_by(violations.withColumns(valid_point), "location", *POINT)
-    register = sites.withColumns(valid_point).select("location", F.struct(*POINT).alias("site"))
+    spots = count_by(_invalid_points_as_null(violations), "location", *POINT)
+    register = _invalid_points_as_null(sites).select("location", F.struct(*POINT).alias("site"))
 
     distance, rows = F.col("distance"), F.col(TOTAL)
     measured = join_lookup(spots, register, ["location"], census=violations).select(
-        "location",
-        TOTAL,
-        F.isnotnull("latitude").alias("is_located"),
-        _distance_to("site").alias("distance"),
+        *spots.columns, _distance_to("site").alias("distance")
     )
     weight = F.when(distance.isNotNull(), rows).otherwise(0)
     audited = (
-        with_running_total(measured, ["location"], ["distance"], weight)
+        with_running_total(measured, ["location"], ["distance", *POINT], weight)
         .groupBy("location")
         .agg(
             F.sum(rows).alias(TOTAL),
-            F.sum(F.when(F.col("is_located"), rows)).alias("located_violations"),
+            F.sum(F.when(grid.has_point(), rows)).alias("located_violations"),
             weighted_median("distance").alias("median_distance_m"),
             F.sum((distance > far_m).cast("long") * rows).alias("far_violations"),
         )
@@ -102,5 +98,26 @@ def site_coordinate_audit(
     return every_site.fillna(0, [TOTAL, "located_violations"])
 
 
+def unregistered_sites(violations: DataFrame, sites: DataFrame) -> DataFrame:
+    """Known locations that the register lacks, each with the valid point most often reported there.
+
+    They are found from the location column alone, and only their rows are counted by point.
+    """
+    named = location_counts(violations.where(F.col("location") != UNKNOWN)).drop(TOTAL)
+    missing = checkpoint(named.join(sites, "location", "left_anti"))
+    rows = _invalid_points_as_null(join_lookup(violations, missing, ["location"], "left_semi"))
+    return (
+        count_by(rows, "location", *POINT)
+        .withColumn("point", F.when(grid.has_point(), F.struct(*POINT)))
+        .groupBy("location")
+        .agg(F.sum(TOTAL).alias(TOTAL), busiest("point").alias("usual"))
+        .select("location", TOTAL, "usual.*")
+    )
+
+
+def _invalid_points_as_null(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.when(grid.has_valid_point(), F.col(name)) for name in POINT})
+
+
 def _distance_to(site: str) -> Column:
     return sphere.great_circle_m(*POINT, f"{site}.latitude", f"{site}.longitude")

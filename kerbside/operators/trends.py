@@ -50,6 +50,39 @@ def location_daily_spikes(violations: DataFrame, rule: OutlierRule = THREE_SIGMA
     )
 
 
+def location_outages(violations: DataFrame, *, min_expected: float = 10.0) -> DataFrame:
+    """Stretches of whole days in which a known location was silent though it should not have been.
+
+    ``expected_violations`` is the location's usual share of what all locations reported meanwhile,
+    so quiet days and stray dates raise no alarm. By chance alone a location stays silent with a
+    probability of e to the minus that number. ``next_seen`` is null if it never reported again.
+    """
+    days = checkpoint(count_by(violations, "location", time_feature("violation_date")))
+    later_days = Window.orderBy(F.desc("violation_date"))
+    calendar = count_by(days, "violation_date").select(
+        "violation_date",
+        F.sum(TOTAL).over(later_days).alias("rows_from"),
+        (F.sum(TOTAL).over(later_days) - F.col(TOTAL)).alias("rows_after"),
+        F.sum(TOTAL).over(Window.partitionBy()).alias("all_rows"),
+    )
+
+    history = Window.partitionBy("location")
+    timeline = history.orderBy("violation_date")
+    meanwhile = F.col("rows_after") - F.lead("rows_from", default=0).over(timeline)
+    expected = F.sum(TOTAL).over(history).cast("double") * meanwhile / F.col("all_rows")
+    return (
+        join_lookup(days, checkpoint(calendar), ["violation_date"])
+        .where(F.col("location") != UNKNOWN)
+        .select(
+            "location",
+            F.col("violation_date").alias("last_seen"),
+            F.lead("violation_date").over(timeline).alias("next_seen"),
+            expected.alias("expected_violations"),
+        )
+        .where(F.col("expected_violations") >= min_expected)
+    )
+
+
 def weekly_top_locations(violations: DataFrame, n: int = 10) -> DataFrame:
     """Each week's ``n`` busiest locations, with their rank and count in the week before.
 

@@ -73,9 +73,8 @@ def _write_map_results(
         density = geo_clusters.cluster_density(points, clusters)
         return write_results({"kmeans_cluster_density": density}, results_folder)
 
-    by_cell, by_cluster = run_together(
-        points.sparkSession, partial(write_grid_results, points, results_folder, rule), write_clusters
-    )
+    write_cells = partial(write_grid_results, points, results_folder, rule)
+    by_cell, by_cluster = run_together(points.sparkSession, write_cells, write_clusters)
     return by_cell | by_cluster
 
 

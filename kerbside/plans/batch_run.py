@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.plans import analysis
+from kerbside.plans.analysis import run_advanced_analysis, run_standard_analysis
 from kerbside.plans.ingest import IngestReport, ingest_json_files
+from kerbside.sources.tables import table_path
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +23,8 @@ class OutputFolders:
     @classmethod
     def under(cls, folder: str) -> "OutputFolders":
         """The usual layout within one folder."""
-        return cls(f"{folder}/cleaned_violations.parquet", f"{folder}/standard", f"{folder}/advanced")
+        cleaned = table_path(folder, "cleaned_violations")
+        return cls(cleaned, f"{folder}/standard", f"{folder}/advanced")
 
 
 @dataclass(frozen=True)
@@ -53,12 +55,12 @@ def run_batch(
 
     standard, failure = {}, None
     try:
-        standard = analysis.run_standard_analysis(spark, output.cleaned, output.standard, top_n=top_n)
+        standard = run_standard_analysis(spark, output.cleaned, output.standard, top_n=top_n)
     except Exception as error:
         log.exception("the standard analysis failed; going on with the advanced one")
         failure = error
 
-    advanced = analysis.run_advanced_analysis(
+    advanced = run_advanced_analysis(
         spark, output.cleaned, output.advanced, clusters=clusters, deviations=deviations
     )
     return BatchReport(ingest, standard | advanced, failure)

@@ -15,7 +15,8 @@ from kerbside.schema import CLEANED, FIELDS
 def load_delivery(violations: DataFrame, path: str, delivery: str) -> None:
     """Add cleaned violations to their days, under a name that identifies this delivery."""
     (
-        violations.select(*FIELDS, time_feature("violation_date"), F.lit(delivery).alias("delivery"))
+        violations.select(*FIELDS, time_feature("violation_date"))
+        .withColumn("delivery", F.lit(delivery))
         # Unlike repartition, rebalance splits a crowded day between tasks and merges quiet ones.
         .hint("rebalance", "violation_date")
         .write.partitionBy("violation_date", "delivery")
@@ -26,5 +27,5 @@ def load_delivery(violations: DataFrame, path: str, delivery: str) -> None:
 
 
 def read_day_table(spark: SparkSession, path: str) -> DataFrame:
-    """The table with its ``violation_date`` and ``delivery``; filters on them skip whole folders."""
+    """The table with ``violation_date`` and ``delivery``; filters on them skip whole folders."""
     return spark.read.schema(f"{CLEANED}, violation_date date, delivery string").parquet(path)

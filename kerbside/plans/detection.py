@@ -1,0 +1,31 @@
+"""From a folder of camera pictures to the detector's boxes and the vehicles in each picture."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbside.operators.detections import image_vehicle_pools
+from kerbside.sources.results import write_results
+from kerbside.vision.detector import detect_objects, read_model
+from kerbside.vision.pictures import read_pictures
+
+
+def run_detection(
+    spark: SparkSession,
+    pictures_path: str,
+    model_path: str,
+    results_folder: str,
+    *,
+    min_confidence: float = 0.25,
+) -> dict[str, DataFrame]:
+    """Replace ``detections``, ``vehicle_pools`` and ``picture_files``, and return them read back.
+
+    Each picture is decoded and searched once. A missing folder or model raises before anything is
+    written. A damaged picture fails nothing: it has no boxes, and so gets the default vehicles.
+    """
+    pictures, model = read_pictures(spark, pictures_path), read_model(spark, model_path)
+    boxes = detect_objects(pictures, model, min_confidence=min_confidence)
+    stored = write_results({"detections": boxes}, results_folder)
+    derived = {
+        "vehicle_pools": image_vehicle_pools(pictures, stored["detections"]),
+        "picture_files": pictures.select("image_id", "path"),
+    }
+    return stored | write_results(derived, results_folder)

@@ -44,7 +44,7 @@ class IncrementalResults:
 
 
 def split_by_arrival(deliveries: DataFrame, borders: Sequence[dt.datetime]) -> list[DataFrame]:
-    """One batch for each two consecutive borders: received at the first or later, before the next."""
+    """The deliveries received from each border up to, but not including, the next one."""
     received = F.col("received_at")
     return [
         deliveries.where((received >= start) & (received < end))

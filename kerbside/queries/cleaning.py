@@ -103,3 +103,36 @@ REPEATED_ID_AUDIT_SQL = f"""
         count(DISTINCT ({sql.EIGHT_FIELDS})) AS version_count,
         min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp
     FROM {sql.VIOLATIONS} GROUP BY violation_id HAVING row_count > 1"""
+
+
+def label_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Stray spellings of locations, types and vehicles, which split their counts."""
+    return quality.label_variants(read_table(spark, tables, "violations"))
+
+
+LABEL_VARIANTS_SQL = r"""
+    SELECT field_name, spelling, count(*) AS total_violations,
+        first(spelling) OVER alike AS usual_spelling, max(count(*)) OVER alike AS usual_violations
+    FROM (
+        UNPIVOT violations ON location, violation_type, vehicle_type
+        INTO NAME field_name VALUE spelling)
+    GROUP BY field_name, spelling
+    WINDOW alike AS (
+        PARTITION BY field_name,
+            lower(nfc_normalize(trim(regexp_replace(spelling, '[\s\xA0]+', ' ', 'g'))))
+        ORDER BY count(*) DESC, spelling)
+    QUALIFY spelling <> usual_spelling"""
+
+
+def clock_faults(spark: SparkSession, tables: str) -> DataFrame:
+    """Locations whose deliveries are dated in the future or over a year back: wrong clocks."""
+    return quality.clock_faults(cleaning.clean(read_table(spark, tables, "raw_violations")))
+
+
+CLOCK_FAULTS_SQL = f"""
+    SELECT location, count(*) AS total_violations,
+        count(*) FILTER (delay < -300) AS future_violations,
+        count(*) FILTER (delay > 365 * 86400) AS ancient_violations,
+        max(received_at) FILTER (delay NOT BETWEEN -300 AND 365 * 86400) AS last_fault_at
+    FROM (SELECT *, floor(epoch(received_at - timestamp)) AS delay FROM {sql.DELIVERIES})
+    GROUP BY location HAVING future_violations + ancient_violations > 0"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kerbside.operators import detections
 from kerbside.operators.cleaning import clean
 from kerbside.queries.shared_sql import DELIVERIES, IMAGES, VEHICLES
-from kerbside.sources.tables import read_tables
+from kerbside.sources.tables import read_table, read_tables
 
 
 def image_vehicle_pools(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,6 +48,18 @@ DETECTOR_FALLBACK_RATES_SQL = f"""
     GROUP BY location"""
 
 
+def detector_reruns(spark: SparkSession, tables: str) -> DataFrame:
+    """Images that went through the detector more than once, which inflates the traffic counts."""
+    return detections.detector_reruns(read_table(spark, tables, "detections"))
+
+
+DETECTOR_RERUNS_SQL = """
+    SELECT image_id, max(nth) AS runs, count(*) AS surplus_boxes,
+        count(*) FILTER (class_id IN (2, 3, 5, 7)) AS surplus_vehicles
+    FROM (SELECT *, row_number() OVER (PARTITION BY box) AS nth FROM detections AS box)
+    WHERE nth > 1 GROUP BY image_id"""
+
+
 def vehicle_evidence_check(spark: SparkSession, tables: str) -> DataFrame:
     """Each delivered record's vehicle type, checked against the image that it came from."""
     raw, boxes = read_tables(spark, tables, "raw_violations", "detections")
@@ -60,7 +72,9 @@ VEHICLE_EVIDENCE_CHECK_SQL = f"""
         CASE WHEN image_id IS NULL THEN 'no_image'
             WHEN count(seen.vehicle_type) = 0 THEN 'no_vehicle_seen'
             WHEN matching_boxes > 0 THEN 'confirmed' ELSE 'unconfirmed' END AS verdict
-    FROM (SELECT DISTINCT record_id, violation_id, image_id, vehicle_type FROM {DELIVERIES}) AS record
+    FROM (
+        SELECT DISTINCT record_id, violation_id, image_id, vehicle_type FROM {DELIVERIES}
+    ) AS record
     LEFT JOIN {VEHICLES} AS seen USING (image_id)
     GROUP BY 1, 2, 3, 4"""
 

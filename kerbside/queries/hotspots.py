@@ -97,8 +97,8 @@ HOTSPOT_PERSISTENCE_SQL = f"""
         SELECT geo_grid_cell, week_start FROM {sql.cells(VIOLATIONS, "week_start")} WHERE is_hot),
     streaks AS (
         SELECT *, 1::BIGINT AS weeks FROM hot
-        UNION ALL SELECT hot.*, weeks + 1 FROM streaks JOIN hot
-            ON hot.geo_grid_cell = streaks.geo_grid_cell AND hot.week_start = streaks.week_start + 7)
+        UNION ALL SELECT hot.*, weeks + 1 FROM streaks JOIN hot USING (geo_grid_cell)
+        WHERE hot.week_start = streaks.week_start + 7)
     SELECT geo_grid_cell, count(DISTINCT week_start) AS hot_weeks, min(week_start) AS first_week,
         max(week_start) AS last_week, max(weeks) AS longest_streak
     FROM streaks GROUP BY ALL"""
@@ -155,7 +155,8 @@ VIOLATION_ZONES_SQL = f"""
     reach AS (
         SELECT * FROM links
         UNION SELECT reach.here, links.there FROM reach JOIN links ON links.here = reach.there)
-    SELECT a.geo_grid_cell, a.total_violations, first(b.geo_grid_cell ORDER BY b.y, b.x) AS zone_cell,
+    SELECT a.geo_grid_cell, a.total_violations,
+        first(b.geo_grid_cell ORDER BY b.y, b.x) AS zone_cell,
         count(*) AS zone_size, sum(b.total_violations)::BIGINT AS zone_violations
     FROM reach JOIN busy AS a ON a.geo_grid_cell = here JOIN busy AS b ON b.geo_grid_cell = there
     GROUP BY ALL"""
@@ -176,7 +177,8 @@ DENSITY_CLUSTERS_SQL = f"""
         FROM points AS a JOIN points AS b
             ON b.latitude BETWEEN a.latitude - 0.0005 AND a.latitude + 0.0005
         WHERE {sql.metres("a", "b")} <= 50),
-    core AS MATERIALIZED (SELECT here AS id FROM near GROUP BY ALL HAVING sum(total_violations) >= 20),
+    core AS MATERIALIZED (
+        SELECT here AS id FROM near GROUP BY ALL HAVING sum(total_violations) >= 20),
     to_core AS MATERIALIZED (SELECT here, there FROM near SEMI JOIN core ON there = id),
     reach AS (
         SELECT here AS origin, here AS id FROM to_core GROUP BY here HAVING min(there) = here

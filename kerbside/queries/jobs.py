@@ -35,9 +35,10 @@ INGEST_JSON_FILES_SQL = f"SELECT {sql.EIGHT_FIELDS} FROM {sql.cleaned(sql.FILE_R
 def ingest_json_lines(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned table made from the feed, which is first restored as line-delimited files."""
     folder = new_workspace(spark, "ingest-lines")
-    landing.restore_lines(read_table(spark, tables, "violation_lines"), f"{folder}/landing")
-    ingest.ingest_json_lines(spark, f"{folder}/landing", f"{folder}/cleaned", f"{folder}/quarantine")
-    return read_cleaned(spark, f"{folder}/cleaned")
+    feed, cleaned = f"{folder}/landing", f"{folder}/cleaned"
+    landing.restore_lines(read_table(spark, tables, "violation_lines"), feed)
+    ingest.ingest_json_lines(spark, feed, cleaned, f"{folder}/quarantine")
+    return read_cleaned(spark, cleaned)
 
 
 INGEST_JSON_LINES_SQL = f"SELECT {sql.EIGHT_FIELDS} FROM {sql.cleaned(sql.LINE_RECORDS)}"
@@ -96,7 +97,8 @@ FULL_BATCH_RUN_SQL = f"""
     UNION ALL SELECT 'type_3hr_crosstab', count(DISTINCT violation_type), count(*) FROM kept
     UNION ALL SELECT 'type_daytype_counts', count(DISTINCT (violation_type, day_type)), count(*)
         FROM kept
-    UNION ALL SELECT 'geo_grid_counts', count(DISTINCT geo_grid_cell), count(geo_grid_cell) FROM kept
+    UNION ALL SELECT 'geo_grid_counts', count(DISTINCT geo_grid_cell), count(geo_grid_cell)
+        FROM kept
     UNION ALL SELECT 'significant_hotspots', count(*), coalesce(sum(total_violations), 0)::BIGINT
         FROM {sql.cells("kept")} WHERE is_hot
     UNION ALL SELECT 'kmeans_cluster_density', NULL, if(count(*) >= 5, count(*), 0) FROM kept
@@ -104,7 +106,7 @@ FULL_BATCH_RUN_SQL = f"""
 
 
 def dashboard_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    """The dashboard's headline from stored results: the total, the top type and the top location."""
+    """The dashboard's headline from stored results: the total, top type and top location."""
     folder = new_workspace(spark, "dashboard")
     analysis.run_standard_analysis(spark, table_path(tables, "violations"), folder)
     return Dashboard(spark, folder, folder).headline()

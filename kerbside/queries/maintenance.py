@@ -38,7 +38,7 @@ UPSERT_VIOLATIONS_SQL = f"""
 
 
 def incremental_result_merge(spark: SparkSession, tables: str) -> DataFrame:
-    """Five results after the deliveries have been added to the history's counts in three batches."""
+    """Five results after the deliveries are added to the history's counts in three batches."""
     history, raw = read_tables(spark, tables, "violations", "raw_violations")
     batches = incremental.split_by_arrival(clean(raw), incremental.even_borders(raw, batches=3))
     results = incremental.IncrementalResults(spark, new_workspace(spark, "incremental"))

@@ -55,7 +55,8 @@ def type_3hr_crosstab(spark: SparkSession, tables: str) -> DataFrame:
 
 
 TYPE_3HR_CROSSTAB_SQL = f"""
-    PIVOT (SELECT violation_type AS violation_type_time_window_3hr, time_window_3hr FROM {VIOLATIONS})
+    PIVOT (
+        SELECT violation_type AS violation_type_time_window_3hr, time_window_3hr FROM {VIOLATIONS})
     ON time_window_3hr IN ('0', '12', '15', '18', '21', '3', '6', '9') USING count(*)"""
 
 
@@ -78,7 +79,8 @@ WEEKDAY_HOUR_HEATMAP_SQL = f"""
         SELECT violation_type,
             unnest(['Mon', 'Tue', 'Wed', 'Thu', 'Fri', 'Sat', 'Sun']) AS violation_dayofweek
         FROM (SELECT DISTINCT violation_type FROM violations))
-    SELECT violation_type, violation_dayofweek, violation_hour, count(timestamp) AS total_violations,
+    SELECT violation_type, violation_dayofweek, violation_hour,
+        count(timestamp) AS total_violations,
         total_violations / sum(total_violations) OVER (PARTITION BY violation_type) AS share
     FROM (SELECT *, unnest(range(24))::INTEGER AS violation_hour FROM days)
     LEFT JOIN {VIOLATIONS} USING (violation_type, violation_dayofweek, violation_hour)
@@ -138,7 +140,8 @@ def type_window_association(spark: SparkSession, tables: str) -> DataFrame:
 
 
 TYPE_WINDOW_ASSOCIATION_SQL = f"""
-    WITH seen AS (SELECT violation_type, time_window_3hr, count(*) AS n FROM {VIOLATIONS} GROUP BY ALL),
+    WITH seen AS (
+        SELECT violation_type, time_window_3hr, count(*) AS n FROM {VIOLATIONS} GROUP BY ALL),
     windows AS (SELECT time_window_3hr, sum(n) AS of_window FROM seen GROUP BY ALL),
     pairs AS (
         SELECT *, unnest((SELECT list(time_window_3hr) FROM windows)) AS time_window_3hr

@@ -66,7 +66,7 @@ def typed_field(name: str) -> str:
     if name not in shapes:
         return text
     shape, data_type = shapes[name]
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN try_cast({text} AS {data_type}) END"
+    return f"if(regexp_full_match({text}, '{shape}'), try_cast({text} AS {data_type}), NULL)"
 
 
 def typed(raw: str) -> str:
@@ -116,7 +116,9 @@ def standard_results(rows: str) -> str:
 
 
 VIOLATIONS = featured(f"(SELECT * REPLACE ({utc('timestamp')} AS timestamp) FROM violations)")
-DELIVERIES = cleaned(f"(SELECT * REPLACE ({utc('received_at')} AS received_at) FROM raw_violations)")
+DELIVERIES = cleaned(
+    f"(SELECT * REPLACE ({utc('received_at')} AS received_at) FROM raw_violations)"
+)
 
 _RECORD_FIELDS = ", ".join(f"record ->> '{key}' AS {key.lower()}" for key in JSON_KEYS)
 

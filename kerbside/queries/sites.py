@@ -59,3 +59,19 @@ SITE_COORDINATE_AUDIT_SQL = f"""
         SELECT location, median(distance) AS median_distance_m,
             count(*) FILTER (distance > 500) AS far_violations
         FROM distances GROUP BY ALL) USING (location)"""
+
+
+def unregistered_sites(spark: SparkSession, tables: str) -> DataFrame:
+    """Locations that violations name but the register lacks, with a position to enter for each."""
+    return sites.unregistered_sites(*read_tables(spark, tables, "violations", "sites"))
+
+
+UNREGISTERED_SITES_SQL = f"""
+    SELECT location, count(*) AS total_violations, usual.latitude, usual.longitude
+    FROM violations ANTI JOIN sites USING (location)
+    LEFT JOIN (
+        SELECT location, latitude, longitude FROM violations WHERE {VALID_POINT} GROUP BY 1, 2, 3
+        QUALIFY row_number() OVER (
+            PARTITION BY location ORDER BY count(*) DESC, latitude, longitude) = 1
+    ) AS usual USING (location)
+    WHERE location <> 'Unknown' GROUP BY ALL"""

@@ -43,4 +43,5 @@ def _long_form(name: str, table: DataFrame) -> DataFrame:
     elif name == "kmeans_cluster_density":
         table = table.groupBy(F.lit(_ALL).alias(first)).agg(F.sum("violation_count").alias(TOTAL))
     sub_label = F.col(table.columns[1]) if len(table.columns) == 3 else F.lit(_ALL)
-    return table.select(F.col(first).cast("string").alias("label"), sub_label.alias("sub_label"), TOTAL)
+    label = F.col(first).cast("string")
+    return table.select(label.alias("label"), sub_label.alias("sub_label"), TOTAL)

@@ -104,7 +104,8 @@ STREAM_LOCATION_SURGES_SQL = f"""
         SELECT *, time_bucket(INTERVAL 15 MINUTES, timestamp)
             - to_minutes(unnest([0, 15, 30, 45])) AS window_start
         FROM {sql.DELIVERIES}
-        WHERE location <> 'Unknown' AND received_at BETWEEN timestamp AND timestamp + INTERVAL 1 HOUR)
+        WHERE location <> 'Unknown'
+            AND received_at BETWEEN timestamp AND timestamp + INTERVAL 1 HOUR)
     GROUP BY ALL HAVING total_violations >= 5"""
 
 

@@ -13,7 +13,8 @@ def daily_type_trend(spark: SparkSession, tables: str) -> DataFrame:
 
 
 DAILY_TYPE_TREND_SQL = f"""
-    WITH days AS (SELECT violation_type, violation_date, count(*) AS n FROM {VIOLATIONS} GROUP BY ALL)
+    WITH days AS (
+        SELECT violation_type, violation_date, count(*) AS n FROM {VIOLATIONS} GROUP BY ALL)
     SELECT violation_type, today.violation_date, today.n AS total_violations,
         sum(past.n) FILTER (today.violation_date - past.violation_date < 7) / 7 AS average_7d,
         today.n - coalesce(max(past.n) FILTER (today.violation_date - past.violation_date = 7), 0)
@@ -37,6 +38,27 @@ LOCATION_DAILY_SPIKES_SQL = f"""
     WHERE is_hot AND cell_count > 10 AND stddev_violations > 0"""
 
 
+def location_outages(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which a location reported nothing against all odds, as when its camera is down."""
+    return trends.location_outages(read_table(spark, tables, "violations"))
+
+
+LOCATION_OUTAGES_SQL = f"""
+    WITH days AS MATERIALIZED {_LOCATION_DAYS},
+    silences AS (
+        SELECT location, violation_date AS last_seen,
+            lead(violation_date) OVER (PARTITION BY location ORDER BY violation_date) AS next_seen,
+            sum(total_violations) OVER (PARTITION BY location) AS own_rows
+        FROM days WHERE location <> 'Unknown')
+    SELECT * FROM (
+        SELECT location, last_seen, next_seen, own_rows * (
+            SELECT sum(total_violations) FROM days
+            WHERE violation_date > last_seen AND violation_date < coalesce(next_seen, 'infinity')
+        ) / (SELECT count(*) FROM violations) AS expected_violations
+        FROM silences)
+    WHERE expected_violations >= 10"""
+
+
 def weekly_top_locations(spark: SparkSession, tables: str) -> DataFrame:
     """Each week's ten worst locations and where they stood the week before."""
     return trends.weekly_top_locations(read_table(spark, tables, "violations"))

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from kerbside.schema import INPUT_TABLES
 
+# By default a file stream passes over any file that is dated a week before the newest one, as a
+# late upload is when it is moved into the folder with its time stamp.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the named table lies. It may be one Parquet file or a folder of them."""
@@ -30,7 +34,7 @@ def stream_table(
 
     With ``batch_bytes=None`` each micro-batch takes all files that are waiting.
     """
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**FILES_OF_ANY_AGE)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # Written as a glob, the path may be one file as well as a folder of files.

@@ -83,7 +83,9 @@ class QualityCounters(CountingJob):
 class WindowCounts(CountingJob):
     """Violations per type and 3-hour window of event time, and how many came after its end."""
 
-    schema = f"window_start timestamp, violation_type string, {TOTAL} bigint, late_violations bigint"
+    schema = (
+        f"window_start timestamp, violation_type string, {TOTAL} bigint, late_violations bigint"
+    )
     keys = ("window_start", "violation_type")
 
     def summarise(self, batch: DataFrame) -> DataFrame:

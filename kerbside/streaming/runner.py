@@ -20,7 +20,7 @@ from kerbside.sources.tables import literal_table, table_path
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
-    """Run a stream every ``interval``, such as ``"1 minute"``, or else until its backlog is done."""
+    """Run a stream every ``interval``, such as ``"1 minute"``, or else until it catches up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 

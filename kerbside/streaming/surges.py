@@ -1,5 +1,8 @@
 """Live alerts for locations that collect many violations within a sliding hour."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +36,7 @@ class LocationSurges(StreamJob):
         super().__init__(spark, folder)
         self._min_violations = min_violations
         self._live_seconds = live_seconds
-        self._disorder_seconds = disorder_seconds
+        self._watermark_delay = f"{live_seconds + disorder_seconds + 1} seconds"
 
     def prepare(self, source: DataFrame) -> DataFrame:
         delay_micros = F.unix_micros("received_at") - F.unix_micros("timestamp")
@@ -41,8 +44,8 @@ class LocationSurges(StreamJob):
         # Filtering comes first, or one wrong clock would move the watermark years ahead.
         live = clean(source).where(is_live & (F.col("location") != UNKNOWN))
         return (
-            live.select("record_id", "timestamp", "location")
-            .withWatermark("timestamp", f"{self._live_seconds + self._disorder_seconds + 1} seconds")
+            _without_nearby_copies(live.select("record_id", "timestamp", "location"))
+            .withWatermark("timestamp", self._watermark_delay)
             .dropDuplicates(["record_id", "timestamp"])
             .groupBy("location", F.window("timestamp", "1 hour", "15 minutes"))
             .agg(F.count("*").alias(TOTAL))
@@ -52,3 +55,18 @@ class LocationSurges(StreamJob):
 
     def merge(self, parts: list[DataFrame]) -> DataFrame:
         return union_all(parts).groupBy("location", "window_start").agg(F.max(TOTAL).alias(TOTAL))
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Merge equal rows that are read together.
+
+    On a stream, ``dropDuplicates`` shuffles every copy first, so a sender that is stuck resending
+    one record would flood a single task.
+    """
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return rows.mapInArrow(merge_copies, rows.schema)

@@ -1,0 +1 @@
+"""Camera pictures, and the object detector that turns them into the table of classed boxes."""

@@ -1,0 +1,146 @@
+"""A pretrained object detector, run on each picture in the task that reads it.
+
+The model is an ONNX file in the usual layout of single-stage detectors. It takes
+``[1, 3, height, width]`` of red, green and blue between 0 and 1, and gives
+``[1, 4 + classes, candidates]``: each candidate's centre and size in pixels, then its class scores.
+Pixels are never shuffled, and only the executors need ``onnxruntime``.
+"""
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbside.schema import INPUT_TABLES
+
+# Tasks receive this module's functions as code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MAX_MODEL_BYTES = 512 * 2**20
+
+# The input size of a model that leaves it open, and the grey that such models see as padding.
+_USUAL_INPUT_PIXELS = 640
+_PADDING_GREY = 114
+
+_BOX_COLUMNS = ("box_x", "box_y", "box_width", "box_height")
+
+
+def read_model(spark: SparkSession, path: str) -> bytes:
+    """The contents of one model file, from any file system that Spark can read."""
+    files = spark.read.format("binaryFile").load(path)
+    sizes = [file.length for file in files.select("length").take(2)]
+    if len(sizes) != 1 or sizes[0] > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} must be one file of at most {MAX_MODEL_BYTES} bytes")
+    return bytes(files.first().content)
+
+
+def detect_objects(
+    pictures: DataFrame, model: bytes, *, min_confidence: float = 0.25, max_overlap: float = 0.7
+) -> DataFrame:
+    """One row per object in the `kerbside.vision.pictures.PICTURES`, laid out as ``detections``.
+
+    Of two boxes of one class whose intersection is more than ``max_overlap`` of their union, only
+    the more confident one is an object. A picture without pixels has no objects.
+    """
+    if len(model) > MAX_MODEL_BYTES:
+        raise ValueError(f"the model must have at most {MAX_MODEL_BYTES} bytes")
+    spark = pictures.sparkSession
+    shared_model = spark.sparkContext.broadcast(model)
+    threads = int(spark.conf.get("spark.task.cpus", "1"))
+
+    def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = _Network(shared_model.value, threads, min_confidence, max_overlap)
+        for batch in filter(len, batches):
+            found = [network.objects(_colours(picture)) for picture in batch.to_pylist()]
+            classes, confidences, boxes = map(np.concatenate, zip(*found))
+            image_ids = np.repeat(batch["image_id"], [len(objects[0]) for objects in found])
+            columns = {"image_id": image_ids, "class_id": classes, "confidence": confidences}
+            yield pa.record_batch(columns | dict(zip(_BOX_COLUMNS, boxes.T)))
+
+    decoded = pictures.where(F.isnotnull("pixels")).select("image_id", "width", "height", "pixels")
+    return decoded.mapInArrow(detect, INPUT_TABLES["detections"])
+
+
+class _Network:
+    """The model, loaded once for all pictures of a task."""
+
+    def __init__(self, model: bytes, threads: int, min_confidence: float, max_overlap: float):
+        import onnxruntime
+
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = threads
+        self._session = onnxruntime.InferenceSession(model, options)
+        self._input = self._session.get_inputs()[0]
+        self._size = [n if isinstance(n, int) else _USUAL_INPUT_PIXELS for n in self._input.shape]
+        self._min_confidence = min_confidence
+        self._max_overlap = max_overlap
+
+    def objects(self, colours: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The classes, confidences and boxes (left, top, width, height) in one picture."""
+        canvas, scale, margins = letterbox(colours, *self._size[2:])
+        planes = canvas.transpose(2, 0, 1)[None] / np.float32(255)
+        candidates = self._session.run(None, {self._input.name: planes})[0][0]
+        candidates = candidates[:, candidates[4:].max(axis=0) >= self._min_confidence].T
+
+        centres, sizes, scores = candidates[:, :2], candidates[:, 2:4], candidates[:, 4:]
+        corners = np.stack([centres - sizes / 2, centres + sizes / 2])
+        classes, confidences = scores.argmax(axis=1).astype(np.int32), scores.max(axis=1)
+        kept = _unrivalled(*corners, classes, confidences, self._max_overlap)
+
+        picture_size = colours.shape[1::-1]
+        low, high = np.rint((corners[:, kept] - margins) / scale).clip(0, picture_size)
+        boxes = np.hstack([low, high - low]).astype(np.int32)
+        return classes[kept], confidences[kept].astype(float), boxes
+
+
+def letterbox(
+    colours: np.ndarray, height: int, width: int
+) -> tuple[np.ndarray, float, tuple[int, int]]:
+    """A picture scaled into the middle of a grey canvas, the scale, and the left and top margin."""
+    scale = min(height / colours.shape[0], width / colours.shape[1])
+    for axis in (0, 1):
+        colours = _resized(colours, axis, max(1, round(colours.shape[axis] * scale)))
+    rows, columns = colours.shape[:2]
+    left, top = (width - columns) // 2, (height - rows) // 2
+    canvas = np.full((height, width, 3), _PADDING_GREY, np.float32)
+    canvas[top : top + rows, left : left + columns] = colours
+    return canvas, scale, (left, top)
+
+
+def _colours(picture: dict) -> np.ndarray:
+    """A row's pixels as ``[height, width, 3]`` of red, green and blue."""
+    shape = picture["height"], picture["width"], -1
+    pixels = np.frombuffer(picture["pixels"], np.uint8).reshape(shape)
+    return pixels.repeat(3, axis=2) if pixels.shape[2] == 1 else pixels[..., 2::-1]
+
+
+def _resized(colours: np.ndarray, axis: int, size: int) -> np.ndarray:
+    """Linear interpolation along one axis."""
+    old = colours.shape[axis]
+    if size == old:
+        return colours
+    sources = ((np.arange(size, dtype=np.float32) + 0.5) * old / size - 0.5).clip(0, old - 1)
+    before = colours.take(np.floor(sources).astype(int), axis)
+    after = colours.take(np.ceil(sources).astype(int), axis)
+    weights = np.expand_dims(sources % 1, (1 - axis, 2))
+    return before * (1 - weights) + after * weights
+
+
+def _unrivalled(
+    low: np.ndarray, high: np.ndarray, classes: np.ndarray, confidences: np.ndarray, overlap: float
+) -> list[int]:
+    """Non-maximum suppression: the boxes that no kept, better box of their class overlaps."""
+    areas = (high - low).prod(axis=1)
+    kept, waiting = [], np.argsort(-confidences, kind="stable")
+    while len(waiting):
+        best, rest = waiting[0], waiting[1:]
+        sides = np.minimum(high[best], high[rest]) - np.maximum(low[best], low[rest])
+        shared = sides.clip(min=0).prod(axis=1)
+        is_apart = shared <= overlap * (areas[best] + areas[rest] - shared)
+        kept.append(best)
+        waiting = rest[is_apart | (classes[rest] != classes[best])]
+    return kept

@@ -1,0 +1,27 @@
+"""Camera pictures as rows."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Pixels run row by row from the top left, as grey, blue-green-red or blue-green-red-alpha bytes.
+PICTURES = "image_id bigint, width int, height int, pixels binary"
+
+
+def read_pictures(spark: SparkSession, path: str) -> DataFrame:
+    """The JPEG, PNG, BMP and GIF files under a path, decoded to `PICTURES`, with their ``path``.
+
+    A file named by a number, such as ``1042.jpg``, has that ``image_id``, and any other a hash of
+    its path. A file that cannot be decoded has a row without pixels. Files are opened only by
+    queries that use their size or pixels.
+    """
+    files = spark.read.format("image").option("recursiveFileLookup", "true").load(path)
+    file_path = F.col("_metadata.file_path")
+    number = F.regexp_extract(file_path, r"/(\d+)\.\w+\z", 1).try_cast("bigint")
+    is_decoded = F.col("image.width") > 0
+    return files.select(
+        F.coalesce(number, F.xxhash64(file_path)).alias("image_id"),
+        F.when(is_decoded, F.col("image.width")).alias("width"),
+        F.when(is_decoded, F.col("image.height")).alias("height"),
+        F.when(is_decoded, F.col("image.data")).alias("pixels"),
+        file_path.alias("path"),
+    )

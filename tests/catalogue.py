@@ -1,19 +1,11 @@
-"""Every ready-made query, found by looking through `kerbside.queries`."""
+"""The SQL statement beside each query that has one."""
 
-import importlib
 import inspect
-import pkgutil
 
-import kerbside.queries
+from kerbside.queries.catalogue import QUERIES
 
-QUERIES = {}
-STATEMENTS = {}
-
-for _found in pkgutil.iter_modules(kerbside.queries.__path__, "kerbside.queries."):
-    _module = importlib.import_module(_found.name)
-    for _name, _function in inspect.getmembers(_module, inspect.isfunction):
-        _parameters = list(inspect.signature(_function).parameters)
-        if _function.__module__ == _found.name and _parameters[:2] == ["spark", "tables"]:
-            QUERIES[_name] = _function
-            if _statement := getattr(_module, f"{_name.upper()}_SQL", None):
-                STATEMENTS[_name] = _statement
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}

@@ -108,7 +108,8 @@ def _deliveries(dice: random.Random) -> list[dict]:
 def _record(dice: random.Random) -> str:
     fields = _text_fields(dice, at(hours=dice.randrange(200)))
     typed = {"Violation_ID": 17, "Severity": True, "Latitude": 10.25, "location": "ignored"}
-    return json_record(**fields | dice.choice([{}, {}, {}, typed, {"Device": {"Location": "mast"}}]))
+    nested = {"Device": {"Location": "mast"}}
+    return json_record(**fields | dice.choice([{}, {}, {}, typed, nested]))
 
 
 def _files(dice: random.Random) -> list[dict]:
@@ -125,7 +126,7 @@ def _files(dice: random.Random) -> list[dict]:
 def _lines(dice: random.Random) -> list[dict]:
     one = json_record()
     payloads = [_record(dice) for _ in range(120)]
-    payloads += [None, "", "  ", "{}", "42", "ping", one[:-1], f" {one} ", f"[{one}]", f"{one}{one}"]
+    payloads += [None, "", "  ", "{}", "42", "ping", one[:-1], f" {one} ", f"[{one}]", one + one]
     dice.shuffle(payloads)
     return [
         {"line_id": number, "received_at": at(minutes=3 * number), "payload": payload}

@@ -1,8 +1,9 @@
-"""Each query against its SQL statement, and the shape of its plan."""
+"""Each query against its SQL statement."""
 
 import pytest
 
-from tests.catalogue import QUERIES, STATEMENTS
+from kerbside.queries.catalogue import QUERIES
+from tests.catalogue import STATEMENTS
 from tests.compare import assert_matches_sql
 
 
