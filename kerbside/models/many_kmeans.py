@@ -36,17 +36,17 @@ def fit_many(
 def refine(points: DataFrame, models: DataFrame, max_k: int, *, max_passes: int = 100) -> DataFrame:
     """Move the ``centres`` of each model (``group``, ``k``) until they settle on all its points.
 
-    Returns one row per cluster, with its centre and ``violation_count``, and its model's
-    ``group_violations`` and ``total_cost``.
+    ``points`` are read once per pass and should be a checkpoint. Returns one row per cluster, with
+    its centre and ``violation_count``, and its model's ``group_violations`` and ``total_cost``.
     """
-    settled, moving = [], checkpoint(models)
+    settled, moving = [], checkpoint(models.withColumn("wanted", F.size("centres")))
     for _ in range(max_passes):
         state = checkpoint(_lloyd_pass(points, moving, max_k))
         unsettled = state.where(~F.col("has_settled"))
         settled.append(state.where("has_settled"))
         if unsettled.isEmpty():
             break
-        moving = unsettled.select("group", "k", _next_centres().alias("centres"))
+        moving = unsettled.select("group", "k", "wanted", _next_centres().alias("centres"))
     else:
         log.warning("some k-means models still moved after %d passes", max_passes)
         settled.append(unsettled)
@@ -74,7 +74,7 @@ def _lloyd_pass(points: DataFrame, models: DataFrame, max_k: int) -> DataFrame:
     clusters = (
         join_lookup(points, models, ["group"])
         .withColumns(nearest_centre(POINT, candidates))
-        .groupBy("group", "k", F.size("centres").alias("wanted"), "prediction")
+        .groupBy("group", "k", "wanted", "prediction")
         .agg(
             F.sum(weight).alias("size"),
             F.sum(weight * distance).alias("cost"),

@@ -1,8 +1,10 @@
 """Records from JSON that is held in a column: feed lines and the contents of uploaded files."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from kerbside.functions.parsing import evaluated_once
 from kerbside.operators.cleaning import rejection_reasons
@@ -10,6 +12,9 @@ from kerbside.schema import FIELDS, JSON_KEYS, JSON_RECORD, STANDARD_JSON
 
 _BYTE_ORDER_MARK = "\ufeff"
 
+# Text that no delivery can contain.
+_MARK = f"end{secrets.token_hex(8)}"
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null or only JSON white space."""
@@ -21,10 +26,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A record is exactly one well-formed JSON object. All fields of any other line are null.
     """
-    parsed = _with_sole_value(lines, F.col("payload"), JSON_RECORD, "_record")
-    record = F.col("_record")
+    parsed = _with_records(lines, _in_brackets(F.col("payload")), "_records")
+    record = F.when(F.size("_records") == 1, F.get("_records", 0))
     fields = {field: record[key] for field, key in zip(FIELDS, JSON_KEYS)}
-    return parsed.withColumns({"is_record": record.isNotNull(), **fields}).drop("_record")
+    return parsed.withColumns({"is_record": record.isNotNull(), **fields}).drop("_records")
 
 
 def audit_files(uploads: DataFrame) -> DataFrame:
@@ -35,8 +40,8 @@ def audit_files(uploads: DataFrame) -> DataFrame:
     """
     content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     is_array = content.rlike(r"\A[ \t\r\n]*\[")
-    as_array = F.when(is_array, content).otherwise(F.concat(F.lit("["), content, F.lit("]")))
-    parsed = _with_sole_value(uploads, as_array, ArrayType(JSON_RECORD), "whole")
+    as_array = F.when(is_array, content).otherwise(_in_brackets(content))
+    parsed = _with_records(uploads, as_array, "whole")
 
     is_whole = F.col("whole").isNotNull() & (is_array | (F.size("whole") == 1))
     first_value = F.when(is_whole, F.col("whole")).otherwise(_leading_records(content))
@@ -68,21 +73,24 @@ def _is_kept(record: Column) -> Column:
     return rejection_reasons(*fields) == ""
 
 
-def _with_sole_value(rows: DataFrame, text: Column, data_type: DataType, name: str) -> DataFrame:
-    """Add the parsed ``text`` as a column, null unless it is exactly one well-formed JSON value.
+def _with_records(rows: DataFrame, text: Column, name: str) -> DataFrame:
+    """Add the records in ``text`` as a column, null unless it is exactly one well-formed array.
 
     ``from_json`` ignores whatever follows the first value and salvages parts of a damaged one.
-    Inside an envelope, trailing text breaks the parse or hides the end mark, and damage is flagged.
+    Inside an envelope, trailing text displaces the end mark, and damage is flagged.
     """
-    envelope_type = (
-        StructType().add("values", ArrayType(data_type)).add("end", "boolean").add("bad", "string")
-    )
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
-    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "bad"}
-    parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, envelope_type, options)))
-    envelope = F.col(name)
-    is_sole = envelope["bad"].isNull() & envelope["end"] & (F.size(envelope["values"]) == 1)
-    return parsed.withColumn(name, F.when(is_sole, F.get(envelope["values"], 0)))
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',[{{"Location":"{_MARK}"}}]]}}'))
+    layout = StructType().add(_MARK, ArrayType(ArrayType(JSON_RECORD))).add("damage", "string")
+    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "damage"}
+    parsed = rows.withColumn(name, evaluated_once(F.from_json(wrapped, layout, options)))
+
+    arrays = F.col(name)[_MARK]
+    is_marked = F.get(F.get(arrays, 1), 0)["Location"] == _MARK
+    return parsed.withColumn(name, F.when(F.isnull(f"{name}.damage") & is_marked, F.get(arrays, 0)))
+
+
+def _in_brackets(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
 
 
 def _leading_records(content: Column) -> Column:

@@ -12,7 +12,7 @@ from kerbside.operators import hotspots
 from kerbside.operators.features import time_feature
 from kerbside.schema import TOTAL
 
-# 2^14 registers take 8 KB and give a standard error of 0.8%.
+# 2^14 registers take 16 KB and give a standard error of 0.8%.
 _REGISTER_BITS = 14
 _DISTINCT = ("violation_ids", "locations", "cells")
 

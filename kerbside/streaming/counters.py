@@ -14,7 +14,6 @@ from kerbside.operators.json_records import parse_lines
 from kerbside.operators.quality import quality_counters
 from kerbside.operators.ranking import busiest_first
 from kerbside.schema import TOTAL
-from kerbside.sources.results import write_results
 from kerbside.streaming.runner import CountingJob, StreamJob
 
 

@@ -1,6 +1,8 @@
 """Compare results of Spark, DuckDB and plain Python as bags of rows."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 from pathlib import Path
 
@@ -50,6 +52,13 @@ def assert_matches_sql(result: DataFrame, tables: str, statement: str) -> None:
     assert_same_rows(actual, expected)
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text; after an action, the one that Spark ended up running."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -11,7 +11,7 @@ from tests.rows import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -19,6 +19,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.crossJoin.enabled", "false")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Results are in UTC whatever the session says, so the tests run in an awkward zone.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .getOrCreate()
@@ -42,6 +44,12 @@ def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["odd_tables", "sample_tables"])
+def tables(request):
+    """Runs a test on the odd rows and on the sample."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def make_tables(tmp_path):
     """Writes the given rows as a new folder of input tables; tables not named are empty."""

@@ -9,9 +9,9 @@ from tests.rows import at, delivery, json_record, located, violation
 NAN, INF = math.nan, math.inf
 
 # The last two names sort differently by code point than by UTF-16 unit.
-LOCATIONS = ["Mill Road", "mill road", "Unknown", "All", "", "\t", "Café", "Café"]
+LOCATIONS = ["Mill Road", "mill road", "Unknown", "All", "", "\t", "Café", "Cafe\u0301"]
 LOCATIONS += ["x" * 2_000, *(f"Site {number}" for number in range(5)), "Ａ", "\U0001f6a6"]
-TYPES = ["Signal Jump", "Signal Jump", "signal jump", "Wrong Way", "Wrong Way ", "\t", "null"]
+TYPES = ["Signal Jump", "Signal Jump", "signal jump", "Wrong Way", "Wrong Way\u00a0", "\t", "null"]
 VEHICLES = ["Car", "Car", "Bus", "Truck", "Motorcycle", "car", None]
 POINTS = [
     (10.0, 20.0),

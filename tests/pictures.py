@@ -1,0 +1,47 @@
+"""Picture files and a trivial detector, both made up for the tests."""
+
+import struct
+
+import numpy as np
+
+
+def bitmap(width: int, height: int, colour: tuple[int, int, int] = (0, 0, 0)) -> bytes:
+    """A BMP file filled with one colour, given as red, green and blue."""
+    row = bytes(colour[::-1]) * width
+    pixels = (row + bytes(-len(row) % 4)) * height
+    header = struct.pack("<2sI4xIIiiHH24x", b"BM", 54 + len(pixels), 54, 40, width, height, 1, 24)
+    return header + pixels
+
+
+def constant_detector(candidates: list[tuple]) -> bytes:
+    """An ONNX model for 100 by 100 pixels that sees the same candidates in every picture.
+
+    A candidate is its centre's x and y, its width and height, its class and its score.
+    """
+    output = np.zeros((1, 4 + 8, len(candidates)), "<f4")
+    for number, (*box, class_id, score) in enumerate(candidates):
+        output[0, [0, 1, 2, 3, 4 + class_id], number] = *box, score
+
+    def port(name, shape):
+        dimensions = b"".join(_field(1, _field(1, size)) for size in shape)
+        return _field(1, name) + _field(2, _field(1, _field(1, 1) + _field(2, dimensions)))
+
+    shape = b"".join(_field(1, size) for size in output.shape)
+    graph = (
+        _field(1, _field(1, b"fixed") + _field(2, b"candidates") + _field(4, b"Identity"))
+        + _field(5, shape + _field(2, 1) + _field(8, b"fixed") + _field(9, output.tobytes()))
+        + _field(11, port(b"picture", (1, 3, 100, 100)))
+        + _field(12, port(b"candidates", output.shape))
+    )
+    return _field(1, 8) + _field(7, graph) + _field(8, _field(2, 13))
+
+
+def _field(number: int, value: int | bytes) -> bytes:
+    """One field of a protobuf message."""
+    if isinstance(value, int):
+        return _varint(number << 3) + _varint(value)
+    return _varint(number << 3 | 2) + _varint(len(value)) + value
+
+
+def _varint(number: int) -> bytes:
+    return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + _varint(number >> 7)

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -78,6 +79,14 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def read_rows(tables: str, name: str = "violations") -> pd.DataFrame:
+    """An input table in pandas, with times as plain UTC."""
+    table = pq.read_table(Path(tables, f"{name}.parquet")).to_pandas()
+    for column in table.select_dtypes("datetimetz"):
+        table[column] = table[column].dt.tz_convert(None)
+    return table
+
+
 def write_files(folder: Path, contents: list[str]) -> str:
     folder.mkdir(parents=True, exist_ok=True)
     for number, content in enumerate(contents, start=len(list(folder.iterdir()))):

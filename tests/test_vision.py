@@ -1,0 +1,66 @@
+"""From picture files to boxes and vehicles."""
+
+import numpy as np
+import pytest
+
+from kerbside.plans.detection import run_detection
+from kerbside.vision import detector
+from kerbside.vision.pictures import PICTURES, read_pictures
+from tests.compare import assert_same_rows
+from tests.pictures import bitmap, constant_detector
+
+
+def test_pictures_are_decoded_and_numbered(spark, tmp_path):
+    (tmp_path / "north").mkdir()
+    (tmp_path / "north/17.bmp").write_bytes(bitmap(2, 1, (1, 2, 3)))
+    (tmp_path / "18.jpg").write_text("made up, and not a picture")
+    (tmp_path / "gate.bmp").write_bytes(bitmap(1, 1))
+    found = {row.image_id: row[1:4] for row in read_pictures(spark, str(tmp_path)).collect()}
+    assert found.pop(17) == (2, 1, bytes([3, 2, 1] * 2))
+    assert found.pop(18) == (None, None, None)
+    assert list(found.values()) == [(1, 1, bytes(3))]
+
+
+def test_letterbox_scales_evenly_and_pads_with_grey():
+    ramp = np.broadcast_to(np.arange(0, 80, 10, dtype=np.uint8)[:, None], (4, 8, 3))
+    canvas, scale, margins = detector.letterbox(ramp, 4, 4)
+    assert (scale, margins) == (0.5, (0, 1))
+    assert canvas[..., 0].tolist() == [[114] * 4, [5, 25, 45, 65], [5, 25, 45, 65], [114] * 4]
+
+
+def test_boxes_are_thinned_out_and_given_in_the_pixels_of_the_picture(spark):
+    car, same_car = (50, 50, 20, 10, 2, 0.75), (51, 50, 20, 10, 2, 0.5)
+    truck_behind, doubtful = (50, 50, 20, 10, 7, 0.25), (10, 50, 4, 4, 2, 0.125)
+    leaving = (100, 25, 10, 10, 2, 0.5)
+    model = constant_detector([same_car, car, truck_behind, doubtful, leaving])
+    rows = [(channels, 400, 200, bytes(400 * 200 * channels)) for channels in (1, 3, 4)]
+    pictures = spark.createDataFrame([*rows, (9, None, None, None)], PICTURES).coalesce(1)
+
+    objects = [(2, 0.75, 160, 80, 80, 40), (7, 0.25, 160, 80, 80, 40), (2, 0.5, 380, 0, 20, 20)]
+    assert_same_rows(
+        detector.detect_objects(pictures, model),
+        [(image_id, *found) for image_id in (1, 3, 4) for found in objects],
+    )
+    assert detector.detect_objects(pictures, model, min_confidence=0.9).collect() == []
+
+
+def test_a_damaged_picture_gets_the_default_vehicles(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/1.bmp").write_bytes(bitmap(30, 20))
+    (tmp_path / "in/2.bmp").write_bytes(bitmap(30, 20)[:20])
+    model = tmp_path / "model.onnx"
+    model.write_bytes(constant_detector([(50, 50, 9, 9, 5, 1.0), (20, 50, 9, 9, 0, 1.0)]))
+
+    stored = run_detection(spark, f"{tmp_path}/in", str(model), f"{tmp_path}/out")
+    assert stored["detections"].count() == stored["picture_files"].count() == 2
+    assert_same_rows(
+        stored["vehicle_pools"],
+        [(1, "Bus", True), (2, "Car", False), (2, "Truck", False), (2, "Motorcycle", False)],
+    )
+
+
+def test_a_model_too_large_to_broadcast_is_not_read(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(detector, "MAX_MODEL_BYTES", 10)
+    (tmp_path / "model.onnx").write_bytes(bytes(11))
+    with pytest.raises(ValueError, match="at most 10 bytes"):
+        detector.read_model(spark, f"{tmp_path}/model.onnx")
