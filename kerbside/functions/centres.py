@@ -10,7 +10,9 @@ Centre = Sequence[float | str]
 
 def squared_distance(features: Sequence[str], centre: Centre) -> Column:
     """From a row's feature columns to a centre, whose coordinates are numbers or SQL."""
-    return F.expr(_squared_distance(features, centre))
+    values = [value if isinstance(value, str) else f"double('{value}')" for value in centre]
+    offsets = [f"`{name}` - {value}" for name, value in zip(features, values, strict=True)]
+    return F.expr(" + ".join(f"pow({offset}, 2)" for offset in offsets))
 
 
 def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> dict[str, Column]:
@@ -18,13 +20,7 @@ def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> dict[s
 
     Ties go to the earlier centre, and a centre with null coordinates is never chosen.
     """
-    distances = [_squared_distance(features, centre) for centre in centres]
-    least = f"least({', '.join(distances)}, NULL)"
-    number = f"int(array_position(array({', '.join(distances)}), {least})) - 1"
-    return {"prediction": F.expr(number), "squared_distance": F.expr(least)}
-
-
-def _squared_distance(features: Sequence[str], centre: Centre) -> str:
-    values = [value if isinstance(value, str) else f"double('{value}')" for value in centre]
-    offsets = [f"(`{name}` - {value})" for name, value in zip(features, values, strict=True)]
-    return " + ".join(f"{offset} * {offset}" for offset in offsets)
+    distances = F.array(*[squared_distance(features, centre) for centre in centres])
+    least = F.array_min(distances)
+    number = (F.array_position(distances, least) - 1).cast("int")
+    return {"prediction": number, "squared_distance": least}

@@ -8,6 +8,7 @@ likelihood.
 """
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,74 +28,76 @@ _WEEKDAY_PRIOR = 10.0
 def forecast_daily_counts(
     violations: DataFrame, start: dt.date, days: int = 14, *, lookback_weeks: int = 4
 ) -> DataFrame:
-    """``predicted_violations`` for ``days`` days from ``start``, at each location seen before."""
-    lookback = 7 * lookback_weeks
-    histories = checkpoint(_recent_histories(violations, start, lookback))
+    """``predicted_violations`` for ``days`` days from ``start``, at each location seen before.
+
+    Rows from ``start`` on play no part in the forecast. They are its ``actual_violations``.
+    """
+    lookback, day = 7 * lookback_weeks, F.col("day")
+    dated = violations.withColumn("day", F.datediff(clock.date_of("timestamp"), F.lit(start)))
+    histories = checkpoint(
+        dated.groupBy("location")
+        .agg(
+            F.bool_or(day < 0).alias("is_known"),
+            _daily_counts(range(-1, -lookback - 1, -1)).alias("counts"),
+            _daily_counts(range(days)).alias("actuals"),
+        )
+        .where("is_known")
+        .transform(_clipped)
+    )
     factors = F.lit(_weekday_factors(histories))
-
-    ahead = F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead")
     return (
         _levels(histories, factors, lookback)
-        .select("*", ahead)
+        .join(histories, "location")
+        .select("location", "level", F.posexplode("actuals").alias("day", "actual_violations"))
         .select(
             "location",
-            F.date_add(F.lit(start), "ahead").alias("forecast_date"),
-            (F.col("level") * factors[F.col("ahead") % 7]).alias("predicted_violations"),
+            F.date_add(F.lit(start), day).alias("forecast_date"),
+            (F.col("level") * factors[day % 7]).alias("predicted_violations"),
+            "actual_violations",
         )
     )
 
 
-def with_actuals(forecast: DataFrame, violations: DataFrame) -> DataFrame:
-    """Add the ``actual_violations`` of each location and forecast date."""
-    actual = count_by(violations, "location", clock.date_of("timestamp").alias("forecast_date"))
-    compared = forecast.join(actual, ["location", "forecast_date"], "left")
-    return compared.fillna(0, [TOTAL]).withColumnRenamed(TOTAL, "actual_violations")
+def _daily_counts(days: Iterable[int]) -> Column:
+    return F.array(*[F.expr(f"count_if(day = {day})") for day in days])
 
 
-def _recent_histories(violations: DataFrame, start: dt.date, lookback: int) -> DataFrame:
-    """Per location, a map ``counts`` from the days before ``start`` to their clipped counts."""
-    age = F.datediff(F.lit(start), clock.date_of("timestamp"))
-    earlier = violations.where(F.col("timestamp") < clock.midnight(start))
-    daily = count_by(earlier, "location", F.when(age <= lookback, age).alias("age"))
-
-    is_recent = F.isnotnull("age")
-    recent_days = F.collect_list(F.when(is_recent, F.struct("age", TOTAL)))  # at most lookback
-    histories = daily.groupBy("location").agg(
-        F.map_from_entries(recent_days).alias("counts"),
-        F.median(F.when(is_recent, F.col(TOTAL))).alias("usual"),
+def _clipped(histories: DataFrame) -> DataFrame:
+    """Limit the ``counts`` to what is plausible beside the median day with any violations."""
+    middle, usual = (F.size("active") / 2).cast("int"), F.col("usual")
+    median = (F.get("active", middle) + F.get(F.reverse("active"), middle)) / 2
+    return (
+        histories.withColumn("active", F.sort_array(F.array_remove("counts", 0)))
+        .withColumn("usual", median)
+        .withColumn("plausible", 1.5 * usual + 3 * F.sqrt(usual))
+        .withColumn("counts", F.transform("counts", lambda count: F.least(count, "plausible")))
+        .select(*histories.columns)
     )
-    plausible = 1.5 * F.col("usual") + 3 * F.sqrt("usual")
-    clipped = F.transform_values("counts", lambda _, count: F.least(count, plausible))
-    return histories.select("location", clipped.alias("counts"))
+
+
+def _past_days(histories: DataFrame) -> DataFrame:
+    """One row per location and day of its history. ``age`` is 1 for the day before the forecast."""
+    days = histories.select("location", F.posexplode("counts").alias("age", TOTAL))
+    return days.withColumn("age", F.col("age") + 1).withColumn("weekday", F.pmod(-F.col("age"), 7))
 
 
 def _weekday_factors(histories: DataFrame) -> list[float]:
     """Each weekday's volume relative to the mean, from the first forecast day onwards."""
-    days = histories.select(F.explode("counts").alias("age", "count"))
-    totals = dict(days.groupBy(F.pmod(-F.col("age"), 7)).agg(F.sum("count")).collect())
+    totals = dict(count_by(_past_days(histories), "weekday").collect())
     volumes = [totals.get(weekday, 0.0) + _WEEKDAY_PRIOR for weekday in range(7)]
     return [7 * volume / sum(volumes) for volume in volumes]
 
 
 def _levels(histories: DataFrame, factors: Column, lookback: int) -> DataFrame:
     """Per location, the expected count of an average day from now on."""
-    age = F.col("age")
-    days = (
-        histories.repartition("location")
-        .select("*", F.explode(F.sequence(F.lit(1), F.lit(lookback))).alias("age"))
-        .select(
-            "location",
-            age,
-            F.coalesce(F.try_element_at("counts", age), F.lit(0.0)).alias("count"),
-            factors[F.pmod(-age, 7)].alias("exposure"),
-        )
-    )
+    days = _past_days(histories.repartition("location"))
     whole = Window.partitionBy("location")
-    count, exposure = (F.sum(name).over(whole.orderBy(age)) for name in ("count", "exposure"))
-    before = _log_likelihood(F.sum("count").over(whole) - count, lookback - exposure)
-    score = _log_likelihood(count, exposure) + F.when(
-        age < lookback, before - _CHANGE_PENALTY
-    ).otherwise(0.0)
+    count = F.sum(TOTAL).over(whole.orderBy("age"))
+    exposure = F.sum(factors[F.col("weekday")]).over(whole.orderBy("age"))
+
+    before = _log_likelihood(F.sum(TOTAL).over(whole) - count, lookback - exposure)
+    change = F.when(F.col("age") < lookback, before - _CHANGE_PENALTY).otherwise(0.0)
+    score = _log_likelihood(count, exposure) + change
     changes = days.select("location", (count / exposure).alias("rate"), score.alias("score"))
 
     weighted = changes.withColumn("odds", F.exp(F.col("score") - F.max("score").over(whole)))

@@ -6,7 +6,7 @@ from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.grid import has_finite_point, has_point
+from kerbside.functions.grid import has_finite_point
 from kerbside.models import kmeans
 from kerbside.models.many_kmeans import fit_many
 from kerbside.schema import POINT
@@ -17,22 +17,17 @@ DENSITY_SCHEMA = (
 )
 
 
-def map_points(violations: DataFrame) -> DataFrame:
-    """Each distinct pair of coordinates, with its number of violations."""
-    return kmeans.weighted_points(violations.where(has_point()), POINT)
+def fit_geo_clusters(violations: DataFrame, k: int = 5, *, seed: int = 1) -> kmeans.Fit | None:
+    """Cluster the violations with finite coordinates; None if there are fewer than ``k``."""
+    return kmeans.fit_kmeans(violations.where(has_finite_point()), POINT, k, seed=seed, min_rows=k)
 
 
-def fit_geo_clusters(points: DataFrame, k: int = 5, *, seed: int = 1) -> kmeans.Fit | None:
-    """Cluster the finite `map_points`; None if they hold fewer than ``k`` violations."""
-    return kmeans.fit_kmeans(points.where(has_finite_point()), POINT, k, seed=seed, min_rows=k)
-
-
-def cluster_density(points: DataFrame, k: int = 5, *, seed: int = 1) -> DataFrame:
-    """The size and centre of each cluster of `map_points`, largest first; empty without a fit."""
-    fit = fit_geo_clusters(points, k, seed=seed)
+def cluster_density(violations: DataFrame, k: int = 5, *, seed: int = 1) -> DataFrame:
+    """The size and centre of each cluster, largest first; empty without a fit."""
+    fit = fit_geo_clusters(violations, k, seed=seed)
     clusters = sorted(fit.clusters if fit else [], key=lambda cluster: -cluster.size)
     rows = [(cluster.prediction, cluster.size, *cluster.centre) for cluster in clusters]
-    return literal_table(points.sparkSession, rows, DENSITY_SCHEMA)
+    return literal_table(violations.sparkSession, rows, DENSITY_SCHEMA)
 
 
 def with_cluster(violations: DataFrame, model: KMeansModel | None) -> DataFrame:

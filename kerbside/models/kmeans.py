@@ -1,9 +1,16 @@
-"""One k-means model, fitted by MLlib so that the same rows always give the same clusters."""
+"""One k-means model, fitted by MLlib so that the same rows always give the same clusters.
+
+MLlib reads its input dozens of times. So nearby rows are first pooled at their mean, which changes
+nothing unless a pool lies across the border of a cluster. The model is then checked against every
+single row. Only if it has not settled on those is it fitted again, on finer pools and at last on
+the distinct points themselves.
+"""
 
 import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
@@ -20,15 +27,24 @@ log = logging.getLogger(__name__)
 # A fit has settled when moving every centre to its mean would save less than this part of the cost.
 SETTLED_GAIN = 0.002
 
-_POINTS_PER_PARTITION = 200_000
+# The width of a pool and MLlib's settings, its defaults first. Their two seeding steps can be used
+# up by far outliers, which leaves clusters empty, and their tolerance is in absolute units.
+_ATTEMPTS = (
+    (1e-2, {"initSteps": 2, "maxIter": 20, "tol": 1e-4}),
+    (1e-4, {"initSteps": 5, "maxIter": 100, "tol": 1e-6}),
+    (0.0, {"initSteps": 12, "maxIter": 200, "tol": 0.0}),
+)
+
+# Splitting a cluster usually saves at least this part of its cost. A centre that saves less than
+# that part of the worst cluster's cost is wasted.
+_WASTED_SHARE = 0.1
+_MAX_SEEDINGS = 8
+
+_POOLS_PER_PARTITION = 200_000
 _MAX_PARTITIONS = 50_000
 
-# MLlib's defaults come first. Their two seeding steps can be used up by far outliers, which leaves
-# clusters empty, and their tolerance is in absolute units.
-_EFFORTS = (
-    {"initSteps": 2, "maxIter": 20, "tol": 1e-4},
-    {"initSteps": 12, "maxIter": 200, "tol": 0.0},
-)
+# Pool means are rounded to this step, because their last bits depend on the order of the rows.
+_MEAN_STEP = 2.0**-24
 
 
 @dataclass(frozen=True)
@@ -49,35 +65,31 @@ class Fit:
     model: KMeansModel
     clusters: list[Cluster]
 
-
-def weighted_points(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Equal rows merged into one point with their count, kept for the many passes of a fit."""
-    return checkpoint(count_by(rows, *features))
+    @property
+    def cost(self) -> float:
+        """The summed squared distance of all rows to their centres."""
+        return sum(cluster.cost for cluster in self.clusters)
 
 
 def fit_kmeans(
-    points: DataFrame, features: Sequence[str], k: int, *, seed: int = 1, min_rows: int = 1
+    rows: DataFrame, features: Sequence[str], k: int, *, seed: int = 1, min_rows: int = 1
 ) -> Fit | None:
-    """Fit ``k`` clusters to finite `weighted_points`; None if they stand for under ``min_rows``.
-
-    MLlib's seeding depends on how the points are laid out, so they are partitioned and sorted by
-    their values alone.
-    """
-    distinct, total = points.agg(F.count("*"), F.sum(TOTAL)).first()
-    if not distinct or total < min_rows:
-        return None
-
-    partitions = min(math.ceil(distinct / _POINTS_PER_PARTITION), _MAX_PARTITIONS)
-    laid_out = points.repartition(partitions, *features).sortWithinPartitions(*features)
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(laid_out)
-    for effort in _EFFORTS:
-        model = KMeans(k=k, seed=seed, weightCol=TOTAL, solver="row", **effort).fit(vectors)
-        clusters = _clusters(points, features, model)
-        if len(clusters) == min(k, distinct) and _has_settled(clusters):
+    """Fit ``k`` clusters to rows with finite features; None with fewer than ``min_rows`` rows."""
+    points = rows.select(*features)
+    for width, settings in _ATTEMPTS:
+        pools = checkpoint(_pooled(points, width))
+        pool_count, row_count = pools.agg(F.count("*"), F.sum(TOTAL)).first()
+        if not pool_count or row_count < min_rows:
+            return None
+        if width and pool_count <= k:
+            continue
+        learner = KMeans(k=k, seed=seed, weightCol=TOTAL, solver="row", **settings)
+        fit = _best_fit(learner, _as_vectors(pools, features, pool_count), points)
+        if len(fit.clusters) == min(k, pool_count) and _has_settled(fit):
             break
     else:
         log.warning("k-means did not settle on %d clusters; keeping its last state", k)
-    return Fit(model, clusters)
+    return fit
 
 
 def centres_of(model: KMeansModel) -> list[tuple[float, ...]]:
@@ -90,16 +102,39 @@ def assign(rows: DataFrame, features: Sequence[str], model: KMeansModel) -> Data
     return rows.withColumns(nearest_centre(features, centres_of(model)))
 
 
-def _clusters(points: DataFrame, features: Sequence[str], model: KMeansModel) -> list[Cluster]:
-    weight = F.col(TOTAL)
+def _pooled(points: DataFrame, width: float) -> DataFrame:
+    """The mean and the number of the points in each cube of this width; equal points for 0."""
+    if not width:
+        return count_by(points, *points.columns)
+    cube = [F.rint(F.col(name) / width) for name in points.columns]
+    means = [(F.rint(F.avg(name) / _MEAN_STEP) * _MEAN_STEP).alias(name) for name in points.columns]
+    return points.groupBy(*cube).agg(*means, F.count("*").alias(TOTAL))[[*points.columns, TOTAL]]
+
+
+def _as_vectors(pools: DataFrame, features: Sequence[str], pool_count: int) -> DataFrame:
+    """MLlib's input. Its seeding depends on the layout, so only the values decide that."""
+    partitions = min(math.ceil(pool_count / _POOLS_PER_PARTITION), _MAX_PARTITIONS)
+    laid_out = pools.repartition(partitions, *features).sortWithinPartitions(*pools.columns)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    return checkpoint(assembler.transform(laid_out).select("features", TOTAL))
+
+
+def _best_fit(learner: KMeans, vectors: DataFrame, points: DataFrame) -> Fit:
+    """Fit, and go on to the next seed for as long as a centre is wasted."""
+    fits, first_seed = [], learner.getSeed()
+    for seed in range(first_seed, first_seed + _MAX_SEEDINGS):
+        model = learner.fit(vectors, {learner.seed: seed})
+        fits.append(Fit(model, _clusters(points, model)))
+        if not _wastes_a_centre(fits[-1]):
+            break
+    return min(fits, key=lambda fit: fit.cost)
+
+
+def _clusters(points: DataFrame, model: KMeansModel) -> list[Cluster]:
     summary = (
-        assign(points, features, model)
+        assign(points, points.columns, model)
         .groupBy("prediction")
-        .agg(
-            F.sum(weight),
-            F.array(*[F.sum(weight * F.col(name)) / F.sum(weight) for name in features]),
-            F.sum(weight * F.col("squared_distance")),
-        )
+        .agg(F.count("*"), F.array(*map(F.avg, points.columns)), F.sum("squared_distance"))
     )
     centres = centres_of(model)
     return [
@@ -108,10 +143,19 @@ def _clusters(points: DataFrame, features: Sequence[str], model: KMeansModel) ->
     ]
 
 
-def _has_settled(clusters: Sequence[Cluster]) -> bool:
+def _has_settled(fit: Fit) -> bool:
     gain = 0.0
-    for cluster in clusters:
+    for cluster in fit.clusters:
         shift = math.dist(cluster.centre, cluster.mean)
-        if shift > 1e-12 * math.hypot(*cluster.centre):
+        if shift > 1e-9 * math.hypot(*cluster.centre):  # anything less is rounding in the sums
             gain += cluster.size * shift * shift
-    return gain <= SETTLED_GAIN * sum(cluster.cost for cluster in clusters)
+    return gain <= SETTLED_GAIN * fit.cost
+
+
+def _wastes_a_centre(fit: Fit) -> bool:
+    """Whether merging two clusters would cost less than splitting the worst one should save."""
+    negligible = _WASTED_SHARE * max(cluster.cost for cluster in fit.clusters)
+    return any(
+        math.dist(a.mean, b.mean) < math.sqrt(negligible * (1 / a.size + 1 / b.size))
+        for a, b in combinations(fit.clusters, 2)
+    )

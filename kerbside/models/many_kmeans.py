@@ -39,14 +39,14 @@ def refine(points: DataFrame, models: DataFrame, max_k: int, *, max_passes: int
     ``points`` are read once per pass and should be a checkpoint. Returns one row per cluster, with
     its centre and ``violation_count``, and its model's ``group_violations`` and ``total_cost``.
     """
-    settled, moving = [], checkpoint(models.withColumn("wanted", F.size("centres")))
+    settled, moving = [], checkpoint(models)
     for _ in range(max_passes):
         state = checkpoint(_lloyd_pass(points, moving, max_k))
         unsettled = state.where(~F.col("has_settled"))
         settled.append(state.where("has_settled"))
         if unsettled.isEmpty():
             break
-        moving = unsettled.select("group", "k", "wanted", _next_centres().alias("centres"))
+        moving = unsettled.select("group", "k", _next_centres().alias("centres"))
     else:
         log.warning("some k-means models still moved after %d passes", max_passes)
         settled.append(unsettled)
@@ -69,12 +69,13 @@ def refine(points: DataFrame, models: DataFrame, max_k: int, *, max_passes: int
 def _lloyd_pass(points: DataFrame, models: DataFrame, max_k: int) -> DataFrame:
     """Per model, its non-empty ``clusters`` under its centres, and whether it has settled."""
     weight, distance = F.col(TOTAL), F.col("squared_distance")
-    candidates = [[f"get(centres, {index}).{name}" for name in POINT] for index in range(max_k)]
-    centre = F.get("centres", "prediction")
+    axes = {f"{name}s": F.col("centres")[name] for name in POINT}
+    candidates = [[f"get({axis}, {index})" for axis in axes] for index in range(max_k)]
+    centre = {name: F.get(axis, "prediction") for name, axis in zip(POINT, axes)}
     clusters = (
-        join_lookup(points, models, ["group"])
+        join_lookup(points, models.withColumns(axes).drop("centres"), ["group"])
         .withColumns(nearest_centre(POINT, candidates))
-        .groupBy("group", "k", "wanted", "prediction")
+        .groupBy("group", "k", "prediction")
         .agg(
             F.sum(weight).alias("size"),
             F.sum(weight * distance).alias("cost"),
@@ -86,9 +87,9 @@ def _lloyd_pass(points: DataFrame, models: DataFrame, max_k: int) -> DataFrame:
         )
     )
     gain = F.sum(F.col("size") * F.hypot("shift.latitude", "shift.longitude") ** 2)
-    is_full = (F.count("*") == F.col("wanted")) | (F.sum("cost") == 0)
+    is_full = (F.count("*") == F.col("k")) | (F.sum("cost") == 0)
     cluster = F.struct("cost", "prediction", "size", "centre", "shift", "farthest")
-    return clusters.groupBy("group", "k", "wanted").agg(
+    return clusters.groupBy("group", "k").agg(
         F.sort_array(F.collect_list(cluster), asc=False).alias("clusters"),
         F.sum("size").alias("group_violations"),
         F.sum("cost").alias("total_cost"),
@@ -97,11 +98,11 @@ def _lloyd_pass(points: DataFrame, models: DataFrame, max_k: int) -> DataFrame:
 
 
 def _next_centres() -> Column:
-    """The clusters' means. An empty cluster restarts at the farthest point of a costly one."""
+    """The clusters' means. A missing cluster starts at the farthest point of a costly one."""
     means = F.transform(
         "clusters", lambda each: _point(lambda name: each["centre"][name] + each["shift"][name])
     )
-    return F.slice(F.concat(means, F.col("clusters.farthest")), 1, F.col("wanted"))
+    return F.slice(F.concat(means, F.col("clusters.farthest")), 1, F.col("k"))
 
 
 def _point(coordinate: Callable[[str], Column]) -> Column:

@@ -29,8 +29,7 @@ def location_rhythm_clusters(
         .where(F.col(TOTAL) >= min_violations)
         .withColumns({window: F.col(window) / F.col(TOTAL) for window in windows})
     )
-    points = kmeans.weighted_points(profiles.select(*windows), windows)
-    fit = kmeans.fit_kmeans(points, windows, k, seed=seed)
+    fit = kmeans.fit_kmeans(profiles, windows, k, seed=seed)
     if fit is None:
         return literal_table(violations.sparkSession, [], _SCHEMA)
 

@@ -9,7 +9,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.operators.ranking import top_per_group
 from kerbside.schema import POINT, TOTAL
 
 # Tasks receive this module's functions as code, so executors need not have the package installed.
@@ -17,27 +16,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CENTRES_TYPE = "array<struct<latitude: double, longitude: double>>"
 
-_SAMPLE_SIZE = 1_000
+_SAMPLE_SIZE = 4_096
 _RESTARTS = 8
 _MAX_STEPS = 50
 
 
 def seed_centres(points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
-    """One row per text ``group`` and ``k``, with k ``centres`` if it has that many points.
+    """One row per text ``group`` and ``k``, with up to k ``centres``.
 
-    The sample is weighted by the points' counts (Efraimidis and Spirakis, 2006) and drawn by hash,
-    so it depends on neither the order nor the partitioning of the rows.
+    A group's points are dealt into piles. From each pile one is drawn, with a chance in proportion
+    to its count, to stand for all of it. Hashes do the dealing and drawing, so neither the order
+    nor the partitioning of the rows matters.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(*POINT, F.lit(seed)), 12) + 0.5) / 2**52
-    drawn = points.withColumn("draw", -F.log(uniform) / F.col(TOTAL))
-    sample = top_per_group(drawn, ["group"], [F.asc("draw"), *POINT], _SAMPLE_SIZE, "nth")
+    hashed = F.xxhash64(*POINT, F.lit(seed))
+    uniform = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52
+    sample = (
+        points.withColumn("draw", -F.log(uniform) / F.col(TOTAL))
+        .groupBy("group", F.pmod(hashed, _SAMPLE_SIZE).alias("pile"))
+        .agg(*[F.min_by(name, "draw").alias(name) for name in POINT], F.sum(TOTAL).alias(TOTAL))
+    )
 
     def seed_group(table: pa.Table) -> pa.Table:
-        table = table.sort_by("nth")
+        table = table.sort_by("pile")
         coordinates = np.column_stack([table[name].to_numpy() for name in POINT])
         weights = table[TOTAL].to_numpy().astype(float)
-        if len(table) == _SAMPLE_SIZE:
-            weights /= -np.expm1(-weights * table["draw"][-1].as_py())  # the chance of being drawn
         models = []
         for k in ks:
             centres = _best_centres(coordinates, weights, k, np.random.default_rng(seed))
@@ -71,7 +73,7 @@ def _settle(
 
     centres, members = points[chosen], None
     for _ in range(_MAX_STEPS):
-        distances = np.square(points[:, None] - centres).sum(axis=2)
+        distances = sum(np.subtract.outer(*axis) ** 2 for axis in zip(points.T, centres.T))
         if np.array_equal(members, members := distances.argmin(axis=1)):
             break
         shares = (members[:, None] == np.arange(k)) * weights[:, None]

@@ -85,7 +85,7 @@ def _mark_core_points(
     points: DataFrame, reach: float, min_violations: int, crowd: int
 ) -> DataFrame:
     """Add ``is_core``, and ``is_crowded`` for core points that share a cell with many others."""
-    full_cells = (
+    full_cells = checkpoint(
         points.groupBy("cell")
         .agg(F.sum(TOTAL).alias(TOTAL), (F.count("*") > crowd).alias("is_crowded"))
         .where(F.col(TOTAL) >= min_violations)
@@ -110,7 +110,7 @@ def _links(core: DataFrame, contacts: DataFrame, reach: float) -> DataFrame:
     links = contacts.where(F.col("core_cell") != F.col("cell")).select(
         F.col("core_cell").alias("source"), F.col("cell").alias("target")
     )
-    crowded = core.where("is_crowded").select("position", F.col("cell").alias("group"))
+    crowded = checkpoint(core.where("is_crowded").select("position", F.col("cell").alias("group")))
     return links if crowded.isEmpty() else links.unionByName(touching_groups(crowded, reach))
 
 
@@ -123,4 +123,4 @@ def _name_cells(core: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("cluster", F.coalesce("cluster", "cell"))
     )
     clusters = cells.groupBy("cluster").agg(F.min("least").alias("name"))
-    return checkpoint(join_lookup(cells, clusters, ["cluster"]).select("cell", "name"))
+    return checkpoint(join_lookup(cells, checkpoint(clusters), ["cluster"]).select("cell", "name"))

@@ -133,8 +133,16 @@ def violation_bursts(
     )
     timeline = Window.partitionBy("location").orderBy("first", "violation_type")
     latest_before = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = {
+        "follows_a_gap": F.col("first") - latest_before > gap_micros,
+        "precedes_a_gap": F.lead("first").over(timeline) - F.col("last") > gap_micros,
+    }
+    may_be_in_a_burst = (
+        ~F.col("follows_a_gap") | ~F.col("precedes_a_gap") | (F.col(TOTAL) >= min_violations)
+    )
     return (
-        spans.withColumn("follows_a_gap", F.col("first") - latest_before > gap_micros)
+        spans.withColumns(gaps)
+        .where(may_be_in_a_burst)
         .withColumn("run", F.count_if("follows_a_gap").over(timeline))
         .groupBy("location", "run")
         .agg(

@@ -36,21 +36,33 @@ def run_advanced_analysis(
 ) -> dict[str, DataFrame]:
     """Replace the crosstab, day-type counts, grid counts, hotspots and cluster density.
 
-    Each column of the cleaned table is read once. Without coordinate columns only the first two
-    results are written. Too few located rows give empty geographic results, never stale ones.
+    Without coordinate columns only the first two results are written. Too few located rows give
+    empty geographic results, never stale ones.
     """
     violations = read_cleaned(spark, cleaned_path)
     if not set(POINT) <= set(violations.columns):
         log.warning("%s has no coordinates, so there are no geographic results", cleaned_path)
-        return _write_time_results(violations, results_folder)
+        return write_time_results(violations, results_folder)
 
-    rule = OutlierRule(deviations)
-    by_time, by_place = run_together(
+    by_time, by_cell, by_cluster = run_together(
         spark,
-        lambda: _write_time_results(violations, results_folder),
-        lambda: _write_map_results(violations, results_folder, rule, clusters),
+        partial(write_time_results, violations, results_folder),
+        partial(write_grid_results, violations, results_folder, OutlierRule(deviations)),
+        partial(write_cluster_result, violations, results_folder, clusters),
     )
-    return by_time | by_place
+    return by_time | by_cell | by_cluster
+
+
+def write_time_results(violations: DataFrame, results_folder: str) -> dict[str, DataFrame]:
+    """Replace the crosstab and the day-type counts, both from one count by hour of the week."""
+    hour_of_week = clock.hour_of_week("timestamp").alias("timestamp")
+    rhythm = checkpoint(counts.count_by(violations, "violation_type", hour_of_week))
+    by_day_type = counts.type_daytype_counts(rhythm)
+    results = {
+        "type_3hr_crosstab": counts.type_window_crosstab(rhythm),
+        "type_daytype_counts": by_day_type.orderBy(*busiest_first("violation_type", "day_type")),
+    }
+    return write_results(results, results_folder)
 
 
 def write_grid_results(
@@ -64,26 +76,9 @@ def write_grid_results(
     return stored | write_results({"significant_hotspots": in_order}, results_folder)
 
 
-def _write_map_results(
-    violations: DataFrame, results_folder: str, rule: OutlierRule, clusters: int
+def write_cluster_result(
+    violations: DataFrame, results_folder: str, clusters: int
 ) -> dict[str, DataFrame]:
-    points = geo_clusters.map_points(violations)
-
-    def write_clusters() -> dict[str, DataFrame]:
-        density = geo_clusters.cluster_density(points, clusters)
-        return write_results({"kmeans_cluster_density": density}, results_folder)
-
-    write_cells = partial(write_grid_results, points, results_folder, rule)
-    by_cell, by_cluster = run_together(points.sparkSession, write_cells, write_clusters)
-    return by_cell | by_cluster
-
-
-def _write_time_results(violations: DataFrame, results_folder: str) -> dict[str, DataFrame]:
-    hour_of_week = clock.hour_of_week("timestamp").alias("timestamp")
-    rhythm = checkpoint(counts.count_by(violations, "violation_type", hour_of_week))
-    by_day_type = counts.type_daytype_counts(rhythm)
-    results = {
-        "type_3hr_crosstab": counts.type_window_crosstab(rhythm),
-        "type_daytype_counts": by_day_type.orderBy(*busiest_first("violation_type", "day_type")),
-    }
-    return write_results(results, results_folder)
+    """Replace the sizes and centres of the geographic clusters."""
+    density = geo_clusters.cluster_density(violations, clusters)
+    return write_results({"kmeans_cluster_density": density}, results_folder)

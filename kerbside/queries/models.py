@@ -19,15 +19,14 @@ HOLDOUT_START = dt.date(2025, 2, 17)
 
 def kmeans_cluster_density(spark: SparkSession, tables: str) -> DataFrame:
     """Five geographic clusters, with their centres and the number of violations in each."""
-    points = geo_clusters.map_points(read_table(spark, tables, "violations"))
-    return geo_clusters.cluster_density(points)
+    return geo_clusters.cluster_density(read_table(spark, tables, "violations"))
 
 
 def kmeans_score_new_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Each new record's cluster, by a model that was learned from the history, saved and loaded."""
     history, raw = read_tables(spark, tables, "violations", "raw_violations")
     model = None
-    if fit := geo_clusters.fit_geo_clusters(geo_clusters.map_points(history)):
+    if fit := geo_clusters.fit_geo_clusters(history):
         path = new_workspace(spark, "cluster-model")
         fit.model.save(path)
         model = KMeansModel.load(path)
@@ -67,10 +66,7 @@ def location_count_forecast(
 ) -> DataFrame:
     """Each location's daily violations forecast for two weeks, beside what then happened."""
     violations = read_table(spark, tables, "violations")
-    time, end = F.col("timestamp"), holdout_start + dt.timedelta(days)
-    happened = violations.where((time >= midnight(holdout_start)) & (time < midnight(end)))
-    predicted = forecast.forecast_daily_counts(violations, holdout_start, days)
-    return forecast.with_actuals(predicted, happened)
+    return forecast.forecast_daily_counts(violations, holdout_start, days)
 
 
 def next_week_hotspot_risk(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,9 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from kerbside.models import geo_clusters, kmeans, many_kmeans, rhythm
+from kerbside.models import geo_clusters, many_kmeans, rhythm
+from kerbside.operators.counts import count_by
 from kerbside.queries import models, shared_sql
 from kerbside.schema import POINT
+from kerbside.sources.workspace import checkpoint
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, located, read_rows, violation
 
@@ -51,13 +53,13 @@ def cost_of_local_optimum(points, clusters, k):
     assert [cluster.violation_count for cluster in clusters] == list(map(len, members))
 
     cost = distances.min(axis=1).sum()
-    assert sum(len(each) * each.var(axis=0).sum() for each in members) >= 0.99 * cost - 1e-9
+    assert sum(len(each) * each.var(axis=0).sum() for each in members) >= 0.99 * cost - 1e-18
     return cost
 
 
 @pytest.fixture
 def density(frame):
-    return lambda rows: geo_clusters.cluster_density(geo_clusters.map_points(frame(rows))).collect()
+    return lambda rows: geo_clusters.cluster_density(frame(rows)).collect()
 
 
 def test_cluster_density(spark, tables):
@@ -84,6 +86,12 @@ def test_ever_farther_outliers_leave_no_cluster_empty(density):
     cost_of_local_optimum(finite_points(rows), density(rows), 5)
 
 
+@pytest.mark.parametrize("spread", [0.02, 0.00002])
+def test_clusters_may_be_smaller_than_a_pool(density, spread):
+    rows = located(np.random.default_rng(3).uniform(10, 10 + spread, (300, 2)).tolist())
+    cost_of_local_optimum(finite_points(rows), density(rows), 5)
+
+
 def test_the_order_of_rows_does_not_change_the_clusters(density):
     rows = located(np.random.default_rng(2).uniform(0, 1, (300, 2)).tolist())
     assert density(rows) == density(rows[::-1])
@@ -131,7 +139,7 @@ def test_a_sweep_over_few_rows_stops_at_their_number(frame):
 
 def test_a_centre_that_attracts_no_point_starts_again(spark, frame):
     rows = located(around_towns([20] * 5))
-    points = kmeans.weighted_points(frame(rows).withColumn("group", F.lit("")), ["group", *POINT])
+    points = checkpoint(count_by(frame(rows), F.lit("").alias("group"), *POINT))
     far_off = "transform(array(0D, 1e3, 2e3), x -> struct(x AS latitude, x AS longitude))"
     start = spark.range(1).selectExpr("'' AS group", "3 AS k", f"{far_off} AS centres")
     cost_of_local_optimum(finite_points(rows), many_kmeans.refine(points, start, 3).collect(), 3)
