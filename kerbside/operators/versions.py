@@ -48,15 +48,16 @@ def with_merge_action(changes: DataFrame, stored: DataFrame) -> DataFrame:
 def overlay(parts: Sequence[DataFrame]) -> DataFrame:
     """Lay sets of changes over a table: an id's newest change replaces all its earlier rows.
 
-    ``parts`` are the table, which may repeat ids, and then the changes, oldest first.
+    ``parts`` are the table, which may repeat ids, and then the changes of `with_merge_action`,
+    oldest first. Only the few updates are looked up, because an insert has no earlier rows.
     """
     table, *changes = parts
     newest = changes[0]
     if len(changes) > 1:
         numbered = [part.withColumn("_part", F.lit(index)) for index, part in enumerate(changes)]
         newest = _newest(union_all(numbered), "_part").drop("_part")
-    changed_ids = union_all([part.select(*_ID) for part in changes])
-    return join_lookup(table, changed_ids, _ID, "left_anti").unionByName(newest)
+    updated = union_all(changes).where(F.col("merge_action") == "updated").select(*_ID)
+    return join_lookup(table, updated, _ID, "left_anti").unionByName(newest)
 
 
 def _newest(rows: DataFrame, *age: str) -> DataFrame:

@@ -42,7 +42,7 @@ HOTSPOT_THRESHOLDS_SQL = f"""
     SELECT grid_decimals, cell_count, mean_violations, stddev_violations, hotspot_threshold,
         count(*) FILTER (is_hot) AS hotspot_count,
         sum(if(is_hot, total_violations, 0))::BIGINT AS hotspot_violations
-    FROM {sql.judged(f"({_FIVE_GRIDS})", "grid_decimals")} GROUP BY ALL"""
+    FROM {sql.rated(f"({_FIVE_GRIDS})", "grid_decimals")} GROUP BY ALL"""
 
 
 def hotspots_by_type(spark: SparkSession, tables: str) -> DataFrame:
@@ -139,7 +139,7 @@ NEIGHBOURHOOD_HOTSPOTS_SQL = f"""
             sum(b.total_violations)::BIGINT AS neighbourhood_violations
         FROM occupied AS a JOIN occupied AS b ON {_TOUCHING} GROUP BY ALL)
     SELECT geo_grid_cell, total_violations, neighbourhood_violations
-    FROM {sql.judged("around", count="neighbourhood_violations")} WHERE is_hot"""
+    FROM {sql.rated("around", count="neighbourhood_violations")} WHERE is_hot"""
 
 
 def violation_zones(spark: SparkSession, tables: str) -> DataFrame:

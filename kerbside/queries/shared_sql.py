@@ -84,7 +84,7 @@ def cleaned(raw: str) -> str:
     return featured(f"(SELECT * FROM {typed(raw)} WHERE is_kept)")
 
 
-def judged(counts: str, by: str = "", count: str = "total_violations") -> str:
+def rated(counts: str, by: str = "", count: str = "total_violations") -> str:
     """Counts with their slice's statistics, and whether each ``is_hot``."""
     return f"""(
         SELECT *, count(*) OVER slice AS cell_count,
@@ -96,11 +96,11 @@ def judged(counts: str, by: str = "", count: str = "total_violations") -> str:
 
 
 def cells(rows: str, by: str = "") -> str:
-    """Featured violations counted per map cell and slice, and `judged`."""
+    """Featured violations counted per map cell and slice, and `rated`."""
     counts = f"""(
         SELECT {by and f"{by},"} geo_grid_cell, count(*) AS total_violations
         FROM {rows} WHERE geo_grid_cell IS NOT NULL GROUP BY ALL)"""
-    return judged(counts, by)
+    return rated(counts, by)
 
 
 def standard_results(rows: str) -> str:

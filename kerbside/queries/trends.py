@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import trends
-from kerbside.queries.shared_sql import VIOLATIONS, judged
+from kerbside.queries.shared_sql import VIOLATIONS, rated
 from kerbside.sources.tables import read_table
 
 
@@ -34,7 +34,7 @@ _LOCATION_DAYS = f"""(
 
 LOCATION_DAILY_SPIKES_SQL = f"""
     SELECT location, violation_date, total_violations, mean_violations, stddev_violations
-    FROM {judged(_LOCATION_DAYS, "location")}
+    FROM {rated(_LOCATION_DAYS, "location")}
     WHERE is_hot AND cell_count > 10 AND stddev_violations > 0"""
 
 

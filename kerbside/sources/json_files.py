@@ -1,4 +1,7 @@
-"""Readers for delivered JSON: whole-file uploads and line-delimited feeds."""
+"""Readers for delivered JSON: whole-file uploads and line-delimited feeds.
+
+A path may name one file or a folder, whose subfolders are read too.
+"""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,7 +13,12 @@ from kerbside.schema import FIELDS, JSON_RECORD, STANDARD_JSON
 from kerbside.sources.tables import FILES_OF_ANY_AGE
 
 # In permissive mode a damaged file would yield some of its records, with fields missing.
-_WHOLE_FILES = {**STANDARD_JSON, "multiLine": "true", "mode": "DROPMALFORMED"}
+_WHOLE_FILES = {
+    **STANDARD_JSON,
+    "multiLine": "true",
+    "mode": "DROPMALFORMED",
+    "recursiveFileLookup": "true",
+}
 
 
 def read_json_files(spark: SparkSession, path: str) -> DataFrame:
@@ -31,13 +39,13 @@ def watch_json_files(spark: SparkSession, path: str, *, batch_files: int = 100_0
 
 def read_file_contents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file that is not empty: its path as ``file_id`` and its text as ``content``."""
-    files = spark.read.text(path, wholetext=True)
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.select(F.col("_metadata.file_path").alias("file_id"), files.value.alias("content"))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, unchanged, in the column ``payload``."""
-    return spark.read.text(path, lineSep="\n").toDF("payload")
+    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).toDF("payload")
 
 
 @contextmanager

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from kerbside.sources import folders
 
+# File systems limit the size of a folder, and Spark lists many folders in parallel.
+_SUBFOLDERS = 100
+
 
 def restore_files(uploads: DataFrame, folder: str) -> int:
-    """Write each upload's ``content`` to ``<folder>/<file_id>.json``; return the number of files.
+    """Write each ``content`` to ``<folder>/<subfolder>/<file_id>.json``, and count the files.
 
     The tasks write the files themselves, because Spark's writers can neither name a file nor leave
     out its final line break. A file appears whole under its fixed name or not at all, so a retried
@@ -20,7 +23,8 @@ def restore_files(uploads: DataFrame, folder: str) -> int:
     """
     uri = folders.qualified(uploads.sparkSession, folder).replace("s3a://", "s3://", 1)
     file_system, path = FileSystem.from_uri(uri)
-    file_system.create_dir(path)
+    for subfolder in range(_SUBFOLDERS):
+        file_system.create_dir(f"{path}/{subfolder}")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draft = f"{path}/.draft-{uuid.uuid4().hex}"
@@ -28,7 +32,7 @@ def restore_files(uploads: DataFrame, folder: str) -> int:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
                 with file_system.open_output_stream(draft) as file:
                     file.write(content.as_buffer() if content.is_valid else b"")
-                file_system.move(draft, f"{path}/{file_id}.json")
+                file_system.move(draft, f"{path}/{file_id % _SUBFOLDERS}/{file_id}.json")
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = uploads.select("file_id", "content").mapInArrow(write, "files bigint")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from kerbside.functions import clock
 from kerbside.functions.grid import CELL
 from kerbside.functions.outliers import THREE_SIGMA, OutlierRule
-from kerbside.operators import cleaning, hotspots, tally
+from kerbside.operators import hotspots, tally
+from kerbside.operators.cleaning import clean, normalise
 from kerbside.operators.detections import hourly_vehicle_counts
 from kerbside.operators.json_records import parse_lines
 from kerbside.operators.quality import quality_counters
 from kerbside.operators.ranking import busiest_first
-from kerbside.schema import TOTAL
+from kerbside.schema import POINT, TOTAL
 from kerbside.streaming.runner import CountingJob, StreamJob
 
 
@@ -26,8 +27,11 @@ class StandardResults(StreamJob):
         super().__init__(spark, folder)
         self._top_n = top_n
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return clean(parse_lines(source)).select("timestamp", "location", "violation_type")
+
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return tally.tally(cleaning.clean(parse_lines(batch)))
+        return tally.tally(batch)
 
     def merge(self, parts: list[DataFrame]) -> DataFrame:
         return tally.merge(parts)
@@ -46,8 +50,11 @@ class Hotspots(CountingJob):
         super().__init__(spark, folder)
         self._rule = rule
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return clean(source).select(*POINT)
+
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return hotspots.cell_counts(cleaning.clean(batch))
+        return hotspots.cell_counts(batch)
 
     def derive(self, table: DataFrame) -> dict[str, DataFrame]:
         hot = hotspots.labelled(hotspots.hot_cells(table, self._rule))
@@ -65,7 +72,7 @@ class QualityCounters(CountingJob):
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         return (
-            cleaning.normalise(parse_lines(batch))
+            normalise(parse_lines(batch))
             .groupBy(clock.truncate("received_at", clock.HOUR).alias("arrival_hour"))
             .agg(F.count_if(~F.col("is_record")).alias("broken_lines"), *quality_counters())
             .select(
@@ -87,13 +94,14 @@ class WindowCounts(CountingJob):
     )
     keys = ("window_start", "violation_type")
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return clean(source).select("timestamp", "violation_type", "received_at")
+
     def summarise(self, batch: DataFrame) -> DataFrame:
         happened = clock.truncate("timestamp", 3 * clock.HOUR)
         arrived = clock.truncate("received_at", 3 * clock.HOUR)
-        return (
-            cleaning.clean(batch)
-            .groupBy(happened.alias("window_start"), "violation_type")
-            .agg(F.count("*").alias(TOTAL), F.count_if(arrived > happened).alias("late_violations"))
+        return batch.groupBy(happened.alias("window_start"), "violation_type").agg(
+            F.count("*").alias(TOTAL), F.count_if(arrived > happened).alias("late_violations")
         )
 
 
@@ -112,5 +120,11 @@ class DetectedVehicles(CountingJob):
         super().__init__(spark, folder)
         self._read_images = read_images
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return source.select("image_id", "class_id")
+
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return hourly_vehicle_counts(self._read_images(), batch)
+        # A batch is mostly about recent images, so its range of ids lets the scan skip the rest.
+        first, last = batch.agg(F.min("image_id"), F.max("image_id")).first()
+        images = self._read_images().where(F.col("image_id").between(first, last))
+        return hourly_vehicle_counts(images, batch)

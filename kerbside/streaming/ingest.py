@@ -38,8 +38,11 @@ class LatestViolations(StreamJob):
 
     schema = f"{CLEANED}, record_id bigint, received_at timestamp"
 
+    def prepare(self, source: DataFrame) -> DataFrame:
+        return clean(source).select(*FIELDS, "record_id", "received_at")
+
     def summarise(self, batch: DataFrame) -> DataFrame:
-        return latest_deliveries(clean(batch).select(*FIELDS, "record_id", "received_at"))
+        return latest_deliveries(batch)
 
     def merge(self, parts: list[DataFrame]) -> DataFrame:
         return latest_deliveries(union_all(parts))

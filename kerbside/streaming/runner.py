@@ -60,7 +60,7 @@ class StreamJob(ABC):
         }
 
     def prepare(self, source: DataFrame) -> DataFrame:
-        """The streaming part of the job."""
+        """The streaming part of the job. Only columns that are dropped here go unread."""
         return source
 
     def summarise(self, batch: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def test_uploads_are_restored_byte_for_byte(frame, tmp_path):
     rows = [{"file_id": number, "content": content} for number, content in contents.items()]
     folder = tmp_path / "landing zone"
     assert landing.restore_files(frame(rows, "violation_files"), str(folder)) == 3
-    assert {file.name: file.read_bytes() for file in folder.iterdir()} == {
+    assert {file.name: file.read_bytes() for file in folder.rglob("*.*")} == {
         f"{number}.json": (content or "").encode() for number, content in contents.items()
     }
 
