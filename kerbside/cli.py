@@ -42,7 +42,7 @@ _OPTIONS = {
     "pictures": {"help": "a camera picture or a folder of them"},
     "model": {"help": "the object detector, as an ONNX file"},
     "job": {"choices": _STREAMS},
-    "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'queries'"},
+    "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
     "--save": {"metavar": "PATH", "help": "write the result to this Parquet folder"},
     "--confidence": {"type": float, "default": 0.25, "help": "the least score of an object"},
     "--top": {"type": int, "default": 10, "help": "how many top locations to keep"},
@@ -151,18 +151,18 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     result.show(arguments.rows, truncate=60)
 
 
-def _queries(_spark: SparkSession, _arguments: argparse.Namespace) -> None:
-    """List the ready-made queries and what each is for."""
-    for name, query in QUERIES.items():
-        print(f"{name:32} {query.__doc__}")
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="kerbside", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Command, *options: str) -> None:
-        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Command, *options: str, epilog: str | None = None) -> None:
+        subparser = commands.add_parser(
+            name,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=epilog,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **_OPTIONS[option])
@@ -177,6 +177,6 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard, "output", "--top", "--rows")
     add("detect", _detect, "pictures", "model", "output", "--confidence")
     add("stream", _stream, "job", "tables", "output", "--interval", "--rows")
-    add("query", _query, "name", "tables", "--save", "--rows")
-    add("queries", _queries)
+    purposes = "\n".join(f"{name:32} {query.__doc__}" for name, query in QUERIES.items())
+    add("query", _query, "name", "tables", "--save", "--rows", epilog=purposes)
     return parser

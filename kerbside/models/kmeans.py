@@ -14,7 +14,7 @@ from itertools import combinations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.centres import nearest_centre
@@ -43,9 +43,6 @@ _MAX_SEEDINGS = 8
 _POOLS_PER_PARTITION = 200_000
 _MAX_PARTITIONS = 50_000
 
-# Pool means are rounded to this step, because their last bits depend on the order of the rows.
-_MEAN_STEP = 2.0**-24
-
 
 @dataclass(frozen=True)
 class Cluster:
@@ -107,8 +104,14 @@ def _pooled(points: DataFrame, width: float) -> DataFrame:
     if not width:
         return count_by(points, *points.columns)
     cube = [F.rint(F.col(name) / width) for name in points.columns]
-    means = [(F.rint(F.avg(name) / _MEAN_STEP) * _MEAN_STEP).alias(name) for name in points.columns]
-    return points.groupBy(*cube).agg(*means, F.count("*").alias(TOTAL))[[*points.columns, TOTAL]]
+    pools = points.groupBy(*cube).agg(*map(_steady_mean, points.columns), F.count("*").alias(TOTAL))
+    return pools.select(*points.columns, TOTAL)
+
+
+def _steady_mean(name: str) -> Column:
+    """The mean without its last bits, which depend on the order of rows, and without overflow."""
+    rounded = F.rint(F.avg(name) * 2**24) / 2**24
+    return F.least(F.greatest(rounded, F.min(name)), F.max(name)).alias(name)
 
 
 def _as_vectors(pools: DataFrame, features: Sequence[str], pool_count: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.plans.analysis import run_advanced_analysis, run_standard_analysis
 from kerbside.plans.ingest import IngestReport, ingest_json_files
+from kerbside.sources.results import run_together
 from kerbside.sources.tables import table_path
 
 log = logging.getLogger(__name__)
@@ -53,14 +54,17 @@ def run_batch(
     """
     ingest = ingest_json_files(spark, input_path, output.cleaned)
 
-    standard, failure = {}, None
-    try:
-        standard = run_standard_analysis(spark, output.cleaned, output.standard, top_n=top_n)
-    except Exception as error:
-        log.exception("the standard analysis failed; going on with the advanced one")
-        failure = error
+    def standard_analysis() -> tuple[dict[str, DataFrame], Exception | None]:
+        try:
+            return run_standard_analysis(spark, output.cleaned, output.standard, top_n=top_n), None
+        except Exception as error:
+            log.exception("the standard analysis failed; going on with the advanced one")
+            return {}, error
 
-    advanced = run_advanced_analysis(
-        spark, output.cleaned, output.advanced, clusters=clusters, deviations=deviations
-    )
+    def advanced_analysis() -> dict[str, DataFrame]:
+        return run_advanced_analysis(
+            spark, output.cleaned, output.advanced, clusters=clusters, deviations=deviations
+        )
+
+    (standard, failure), advanced = run_together(spark, standard_analysis, advanced_analysis)
     return BatchReport(ingest, standard | advanced, failure)

@@ -13,7 +13,6 @@ from kerbside.operators.cleaning import clean
 from kerbside.operators.counts import count_by
 from kerbside.schema import POINT, TOTAL
 from kerbside.sources.tables import literal_table
-from kerbside.sources.workspace import checkpoint
 from kerbside.streaming.runner import StreamJob
 
 # A centre whose share of all weight has faded below this is free to start again elsewhere.
@@ -52,11 +51,14 @@ class MovingCentres(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         # A batch builds on the stored centres, so one that is stored already must not move them.
-        if number != self.table.batch_count() - 1:
-            super().store(batch, number)
+        if number == self.table.batch_count() - 1:
+            return
+        try:
+            super().store(batch.persist(), number)
+        finally:
+            batch.unpersist()
 
     def summarise(self, batch: DataFrame) -> DataFrame:
-        batch = checkpoint(batch)
         now = batch.agg(F.max("arrival")).first()[0]
         if now is None:
             return self.read()
@@ -78,7 +80,7 @@ class MovingCentres(StreamJob):
         return parts[-1]
 
     def _seeded(self, points: DataFrame) -> dict[int, _Centre]:
-        seeds = seed_centres(checkpoint(points.withColumn("group", F.lit(""))), [self._k], seed=1)
+        seeds = seed_centres(points.withColumn("group", F.lit("")), [self._k], seed=1)
         return {number: _Centre(*seed) for number, seed in enumerate(seeds.first()["centres"])}
 
     def _revived(self, centres: dict[int, _Centre], points: DataFrame) -> dict[int, _Centre]:

@@ -64,5 +64,8 @@ def test_a_query_result_can_be_saved(spark, kerbside, odd_tables, tmp_path):
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), odd_tables, STATEMENTS["type_counts"])
 
 
-def test_every_query_is_listed_on_one_line(kerbside):
-    assert [line.split()[0] for line in kerbside("queries").splitlines()] == list(QUERIES)
+def test_help_lists_every_query_on_one_line(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    listed = capsys.readouterr().out.splitlines()[-len(QUERIES) :]
+    assert [line.split()[0] for line in listed] == list(QUERIES)

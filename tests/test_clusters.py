@@ -86,6 +86,11 @@ def test_ever_farther_outliers_leave_no_cluster_empty(density):
     cost_of_local_optimum(finite_points(rows), density(rows), 5)
 
 
+def test_coordinates_too_large_to_square_fail_nothing_and_still_count(density):
+    rows = located([*around_towns([20] * 5), (1.7e308, 1.7e308), (1.7e308, 1.7e308), (-1e300, 0.0)])
+    assert sum(cluster.violation_count for cluster in density(rows)) == len(rows)
+
+
 @pytest.mark.parametrize("spread", [0.02, 0.00002])
 def test_clusters_may_be_smaller_than_a_pool(density, spread):
     rows = located(np.random.default_rng(3).uniform(10, 10 + spread, (300, 2)).tolist())
