@@ -40,6 +40,7 @@ _ATTEMPTS = (
 _WASTED_SHARE = 0.1
 _MAX_SEEDINGS = 8
 
+_PORTIONS = 20_000
 _POOLS_PER_PARTITION = 200_000
 _MAX_PARTITIONS = 50_000
 
@@ -81,7 +82,8 @@ def fit_kmeans(
         if width and pool_count <= k:
             continue
         learner = KMeans(k=k, seed=seed, weightCol=TOTAL, solver="row", **settings)
-        fit = _best_fit(learner, _as_vectors(pools, features, pool_count), points)
+        vectors = _as_vectors(_in_portions(pools, row_count), features, pool_count)
+        fit = _best_fit(learner, vectors, points)
         if len(fit.clusters) == min(k, pool_count) and _has_settled(fit):
             break
     else:
@@ -114,6 +116,13 @@ def _steady_mean(name: str) -> Column:
     return F.least(F.greatest(rounded, F.min(name)), F.max(name)).alias(name)
 
 
+def _in_portions(pools: DataFrame, row_count: int) -> DataFrame:
+    """Split heavy pools, because MLlib's seeding ignores weights and would favour stray points."""
+    portions = F.ceil(F.col(TOTAL) / math.ceil(row_count / _PORTIONS))
+    shares = F.array_repeat(F.col(TOTAL) / portions, portions.cast("int"))
+    return pools.withColumn(TOTAL, F.explode(shares))
+
+
 def _as_vectors(pools: DataFrame, features: Sequence[str], pool_count: int) -> DataFrame:
     """MLlib's input. Its seeding depends on the layout, so only the values decide that."""
     partitions = min(math.ceil(pool_count / _POOLS_PER_PARTITION), _MAX_PARTITIONS)
