@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
+from kerbside.operators.counts import count_by, weight
 from kerbside.operators.skew import join_lookup
 from kerbside.schema import SEVERITY_SCALE
 from kerbside.sources.workspace import checkpoint
@@ -35,21 +36,26 @@ def is_graded() -> Column:
 
 
 def fit_severity(violations: DataFrame) -> SeverityModel | None:
-    """Learn from the graded rows, in one pass per factor; None if no row is graded."""
-    graded = violations.where(is_graded())
-    mean = graded.agg(F.avg("severity")).first()[0]
+    """Learn from the graded rows; None if there are none.
+
+    The rows are read twice. All factors but the location are fitted on one small table of counts.
+    """
+    graded = _with_hour(violations.where(is_graded()))
+    counts = checkpoint(count_by(graded, "violation_type", "vehicle_type", "_hour", "severity"))
+    mean = counts.agg(_mean(F.col("severity"), counts)).first()[0]
     if mean is None:
         return None
     model = SeverityModel(mean)
     residual = F.col("severity") - F.col("_estimate")
     for factor in _FACTORS:
+        rows = counts if set(factor) <= set(counts.columns) else graded
         levels = (
-            _with_estimate(graded, model)
+            _with_estimate(rows, model)
             .groupBy(_level(factor).alias("_level"))
             .agg(
-                F.count("*").alias("rows"),
-                F.avg(residual).alias("offset"),
-                F.var_pop(residual).alias("variance"),
+                F.sum(weight(rows)).alias("rows"),
+                _mean(residual, rows).alias("offset"),
+                _mean(residual**2, rows).alias("mean_square"),
             )
         )
         model = SeverityModel(mean, (*model.effects, _shrunk(checkpoint(levels))))
@@ -62,11 +68,18 @@ def with_predicted_severity(violations: DataFrame, model: SeverityModel | None)
         return violations.withColumn("predicted_severity", F.lit(None).cast("double"))
     lowest, highest = map(F.lit, SEVERITY_SCALE)
     on_scale = F.least(F.greatest("_estimate", lowest), highest).alias("predicted_severity")
-    return _with_estimate(violations, model).select(*violations.columns, on_scale)
+    return _with_estimate(_with_hour(violations), model).select(*violations.columns, on_scale)
+
+
+def _with_hour(violations: DataFrame) -> DataFrame:
+    return violations.withColumn("_hour", clock.hour_of_day("timestamp"))
+
+
+def _mean(value: Column, rows: DataFrame) -> Column:
+    return F.sum(value * weight(rows)) / F.sum(weight(rows))
 
 
-def _with_estimate(violations: DataFrame, model: SeverityModel) -> DataFrame:
-    plain = violations.withColumn("_hour", clock.hour_of_day("timestamp"))
+def _with_estimate(plain: DataFrame, model: SeverityModel) -> DataFrame:
     rows = plain.withColumn("_estimate", F.lit(model.mean))
     for factor, effects in zip(_FACTORS, model.effects):
         keyed, census = (frame.withColumn("_level", _level(factor)) for frame in (rows, plain))
@@ -86,7 +99,7 @@ def _level(factor: tuple[str, ...]) -> Column:
 def _shrunk(levels: DataFrame) -> DataFrame:
     """Each level's ``offset``, times the part of it that chance is not expected to explain."""
     noise, spread, levels_per_row = levels.selectExpr(
-        "sum(rows * variance) / greatest(sum(rows - 1), 1)",
+        "sum(rows * greatest(mean_square - offset * offset, 0)) / greatest(sum(rows - 1), 1)",
         "sum(rows * offset * offset) / sum(rows)",
         "count(*) / sum(rows)",
     ).first()

@@ -79,7 +79,7 @@ def heavy_locations(
     return (
         violations.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(fill.alias("sketch"), F.count("*").alias("rows"))
-        .groupBy(F.isnotnull("sketch"))
+        .groupBy(F.isnotnull("sketch"))  # one group, or none at all for an empty table
         .agg(merge.alias("sketch"), F.sum("rows").alias("input_rows"))
         .select(F.inline(leaders).alias("location", "approx_violations"), "input_rows")
         .where(F.col("approx_violations") >= reported_share * F.col("input_rows"))
