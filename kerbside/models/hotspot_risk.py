@@ -37,7 +37,7 @@ def observed_weeks(violations: DataFrame) -> tuple[dt.date, dt.date] | None:
     typical = weeks.agg(F.percentile(TOTAL, 0.5, F.col(TOTAL))).scalar()
     real = weeks.where(F.col(TOTAL) >= _STRAY_WEEK_SHARE * typical)
     first, last = real.agg(F.min("week_start"), F.max("week_start")).first()
-    return first and (first, last)
+    return None if first is None else (first, last)
 
 
 def next_week_hotspot_risk(violations: DataFrame, rule: OutlierRule = THREE_SIGMA) -> DataFrame:
@@ -49,14 +49,13 @@ def next_week_hotspot_risk(violations: DataFrame, rule: OutlierRule = THREE_SIGM
     span = observed_weeks(violations)
     if span is None:
         return literal_table(violations.sparkSession, [], _SCHEMA)
-    first, coming = span[0], span[1] + dt.timedelta(weeks=1)
+    first, last = span
+    coming = last + dt.timedelta(weeks=1)
     time = F.col("timestamp")
     observed = violations.where((time >= clock.midnight(first)) & (time < clock.midnight(coming)))
     histories = checkpoint(_cell_histories(observed, rule).where(F.col("week_start") <= coming))
 
-    examples = histories.where(
-        F.col("week_start").between(first + dt.timedelta(weeks=_LAGS), span[1])
-    )
+    examples = histories.where(F.col("week_start").between(first + dt.timedelta(weeks=_LAGS), last))
     scored = _with_risk(histories.where(F.col("week_start") == coming), examples)
     return scored.select(
         grid.cell_label(), "week_start", "last_week_violations", "recent_hot_weeks", "hotspot_risk"

@@ -1,6 +1,6 @@
 """One k-means model, fitted by MLlib so that the same rows always give the same clusters.
 
-MLlib reads its input dozens of times. So nearby rows are first pooled at their mean, which changes
+MLlib reads its input again and again. So nearby rows are first pooled at their mean, which changes
 nothing unless a pool lies across the border of a cluster. The model is then checked against every
 single row. Only if it has not settled on those is it fitted again, on finer pools and at last on
 the distinct points themselves.
@@ -40,7 +40,9 @@ _ATTEMPTS = (
 _WASTED_SHARE = 0.1
 _MAX_SEEDINGS = 8
 
+# About how many portions of equal weight MLlib's seeding gets to choose from.
 _PORTIONS = 20_000
+
 _POOLS_PER_PARTITION = 200_000
 _MAX_PARTITIONS = 50_000
 

@@ -69,20 +69,20 @@ def refine(points: DataFrame, models: DataFrame, max_k: int, *, max_passes: int
 def _lloyd_pass(points: DataFrame, models: DataFrame, max_k: int) -> DataFrame:
     """Per model, its non-empty ``clusters`` under its centres, and whether it has settled."""
     weight, distance = F.col(TOTAL), F.col("squared_distance")
+    size = F.sum(weight)
     axes = {f"{name}s": F.col("centres")[name] for name in POINT}
     candidates = [[f"get({axis}, {index})" for axis in axes] for index in range(max_k)]
     centre = {name: F.get(axis, "prediction") for name, axis in zip(POINT, axes)}
+    shift_to_mean = _point(lambda name: F.sum(weight * (F.col(name) - centre[name])) / size)
     clusters = (
         join_lookup(points, models.withColumns(axes).drop("centres"), ["group"])
         .withColumns(nearest_centre(POINT, candidates))
         .groupBy("group", "k", "prediction")
         .agg(
-            F.sum(weight).alias("size"),
+            size.alias("size"),
             F.sum(weight * distance).alias("cost"),
             _point(lambda name: F.first(centre[name])).alias("centre"),
-            _point(lambda name: F.sum(weight * (F.col(name) - centre[name])) / F.sum(weight)).alias(
-                "shift"
-            ),
+            shift_to_mean.alias("shift"),
             _point(lambda name: F.max_by(name, distance)).alias("farthest"),
         )
     )

@@ -74,7 +74,8 @@ def _settle(
     centres, members = points[chosen], None
     for _ in range(_MAX_STEPS):
         distances = sum(np.subtract.outer(*axis) ** 2 for axis in zip(points.T, centres.T))
-        if np.array_equal(members, members := distances.argmin(axis=1)):
+        previous, members = members, distances.argmin(axis=1)
+        if np.array_equal(members, previous):
             break
         shares = (members[:, None] == np.arange(k)) * weights[:, None]
         sizes = shares.sum(axis=0)[:, None]

@@ -36,10 +36,13 @@ def location_profiles(violations: DataFrame) -> DataFrame:
     The three aggregates read different columns and all end partitioned by location, so joining
     them takes no further shuffle.
     """
-    volume = violations.groupBy("location").agg(
+    by_hour = F.array(*[F.expr(f"count_if(violation_hour = {hour})") for hour in range(24)])
+    timed = violations.select("*", time_feature("violation_hour"))
+    volume = timed.groupBy("location").agg(
         F.count("*").alias(TOTAL),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
+        (F.array_position(by_hour, F.array_max(by_hour)) - 1).cast("int").alias("peak_hour"),
         (F.count_if(clock.is_weekend("timestamp")) / F.count("*")).alias("weekend_share"),
         _median_severity().alias("median_severity"),
     )
@@ -47,16 +50,11 @@ def location_profiles(violations: DataFrame) -> DataFrame:
         F.count_distinct("violation_id").alias("violation_ids")
     )
     habits = (
-        value_counts(
-            violations.select("*", time_feature("violation_hour")),
-            ["location"],
-            ["violation_type", "vehicle_type", "violation_hour"],
-        )
+        value_counts(violations, ["location"], ["violation_type", "vehicle_type"])
         .groupBy("location")
         .agg(
             busiest("violation_type").alias("top_violation_type"),
             busiest("vehicle_type").alias("top_vehicle_type"),
-            busiest("violation_hour").alias("peak_hour"),
         )
     )
     return (

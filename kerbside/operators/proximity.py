@@ -6,7 +6,7 @@ has many, they are never paired one by one: they are summarised as *boxes*, most
 by their bounds, and only the undecided ones are split into smaller boxes.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,42 +56,51 @@ def nearest_candidates(
     sized = checkpoint(join_lookup(placed, crowded.select("box", "size"), ["box"], "left"))
     scattered = sized.where(F.isnull("size")).select(*targets.columns)
     packed = sized.where(F.isnotnull("size")).select(*targets.columns)
-    found = [pairs_within(points, scattered, reach_m)]
 
     near = _with_cubes_near(crowded, "low", "high", reach_m, side)
     undecided = join_lookup(points.withColumn("cube", _cube(side)), near, ["cube"]).select(
         *points.columns, F.lit(reach_m).alias("bound"), F.col("box").alias("parent")
     )
+    from_crowds = _narrow_down(undecided, packed, side, slack_m)
+    return union_all([pairs_within(points, scattered, reach_m), *from_crowds])
+
+
+def _narrow_down(
+    undecided: DataFrame, targets: DataFrame, side: float, slack_m: float
+) -> Iterator[DataFrame]:
+    """Split the boxes in which a point's nearest target may lie, yielding those with one target.
+
+    A row of ``undecided`` is a point, the ``bound`` within which that target lies, and a ``parent``
+    box of the given side.
+    """
+    point = undecided.drop("bound", "parent").columns
+    is_in_bounds = F.col("gap") <= F.col("bound")
+    # Any target that a point has seen bounds the distance to its nearest one.
+    nearest_seen = F.min(straight_m("position", "other.position")).over(Window.partitionBy(*point))
     while not undecided.isEmpty():
-        parent, side = _cube(side), side / _SPLIT
-        members = packed.select("*", F.struct("*").alias("member"), parent.alias("parent"))
+        members = targets.select("*", F.struct("*").alias("member"), _cube(side).alias("parent"))
+        side /= _SPLIT
         boxes = _boxes(members.withColumn("box", _cube(side)), ["parent"], sample="member")
         boxes = checkpoint(boxes.withColumnRenamed("sample", "other"))
-
-        # Any target that a point has seen bounds the distance to its nearest one.
-        seen = straight_m("position", "other.position") + slack_m
-        bound = F.least("bound", F.min(seen).over(Window.partitionBy(*points.columns)))
         possible = checkpoint(
             join_lookup(undecided, boxes, ["parent"])
             .withColumn("gap", box_gap_m("position", "position", "low", "high"))
-            .where(F.col("gap") <= F.col("bound"))
-            .withColumn("bound", bound)
-            .where(F.col("gap") <= F.col("bound"))
-        )
-        found.append(possible.where(F.col("size") == 1).select(*points.columns, "other"))
-        undecided = possible.where(F.col("size") > 1).select(
-            *points.columns, "bound", F.col("box").alias("parent")
+            .where(is_in_bounds)
+            .withColumn("bound", F.least("bound", nearest_seen + slack_m))
+            .where(is_in_bounds)
+            .select(*point, "bound", F.col("box").alias("parent"), "size", "other")
         )
-    return union_all(found)
+        yield possible.where(F.col("size") == 1).select(*point, "other")
+        undecided = possible.where(F.col("size") > 1).drop("size", "other")
 
 
 def touching_groups(points: DataFrame, reach_m: float) -> DataFrame:
     """The pairs of groups (``source``, ``target``) that have points within a straight line.
 
     Points carry a bigint ``group``. Each group must be narrower than the reach, and only a bounded
-    number of groups may lie near any place. One pair of points in reach settles a pair of groups.
+    number of groups may lie near any place. A pair of boxes is ruled out if their bounds are out of
+    reach, and settles its pair of groups if their samples are in reach. The rest are split.
     """
-    side = reach_m
     whole = _boxes(points.withColumn("box", F.col("group")), [])
     whole = checkpoint(whole.withColumn("position", F.col("sample")))
     pairs = (
@@ -103,29 +112,33 @@ def touching_groups(points: DataFrame, reach_m: float) -> DataFrame:
     ends = ["source", "target"]
     may_touch = box_gap_m("one.low", "one.high", "other.low", "other.high") <= reach_m
     touches = straight_m("one.sample", "other.sample") <= reach_m
-    found, parent = [], F.col("group")
+    parents = [F.col(f"{end}.box").alias(f"{end}_parent") for end in ("one", "other")]
+    found, parent, side = [], F.col("group"), reach_m
     while True:
-        possible = checkpoint(
-            pairs.where(may_touch).select(
-                *ends,
-                F.col("one.box").alias("one_parent"),
-                F.col("other.box").alias("other_parent"),
-                touches.alias("touches"),
-            )
-        )
-        found.append(possible.where("touches").select(*ends).distinct())
+        possible = checkpoint(pairs.where(may_touch).select(*ends, *parents, touches.alias("sure")))
+        found.append(possible.where("sure").select(*ends).distinct())
         undecided = checkpoint(join_lookup(possible, found[-1], ends, "left_anti"))
         if undecided.isEmpty():
             return union_all(found)
 
+        # Only the points of undecided boxes are looked at again.
+        either = F.explode(F.array("one_parent", "other_parent")).alias("parent")
+        members, boxes = points.withColumn("parent", parent), undecided.select(either).distinct()
+        points = checkpoint(join_lookup(members, boxes, ["parent"], "left_semi"))
+
         side /= _SPLIT
-        box = F.xxhash64("group", _cube(side))
-        boxes = checkpoint(_boxes(points.withColumns({"parent": parent, "box": box}), ["parent"]))
-        pairs, parent = undecided, box
-        for end in ("one", "other"):
-            key = f"{end}_parent"
-            children = boxes.select(F.col("parent").alias(key), F.struct("*").alias(end))
-            pairs = join_lookup(pairs, children, [key])
+        parent = F.xxhash64("group", _cube(side))
+        children = checkpoint(_boxes(points.withColumn("box", parent), ["parent"]))
+        pairs = _pairs_of_children(undecided, children)
+
+
+def _pairs_of_children(pairs: DataFrame, children: DataFrame) -> DataFrame:
+    """For each pair of parent boxes, each child of the ``one`` with each child of the ``other``."""
+    for end in ("one", "other"):
+        key = f"{end}_parent"
+        keyed = children.select(F.col("parent").alias(key), F.struct("*").alias(end))
+        pairs = join_lookup(pairs, keyed, [key])
+    return pairs
 
 
 def _cube(side: float) -> Column:

@@ -17,15 +17,21 @@ _ID = ["violation_id"]
 def repeated_ids(violations: DataFrame) -> DataFrame:
     """Ids that are stored more than once; a ``version_count`` of 1 means plain copies.
 
-    Repeats are rare, so they are found from the id column alone, and only their rows are compared.
+    Repeats are rare, so only a hash of each id is shuffled, and only rows that share one are
+    compared in full.
     """
-    repeated = checkpoint(count_by(violations, *_ID).where(F.col(TOTAL) > 1).select(*_ID))
-    versions = count_by(join_lookup(violations, repeated, _ID, "left_semi"), *FIELDS)
-    return versions.groupBy(*_ID).agg(
-        F.sum(TOTAL).alias("row_count"),
-        F.count("*").alias("version_count"),
-        F.min("timestamp").alias("first_timestamp"),
-        F.max("timestamp").alias("last_timestamp"),
+    rows = violations.withColumn("_hash", F.xxhash64(*_ID))
+    shared = checkpoint(count_by(rows, "_hash").where(F.col(TOTAL) > 1).select("_hash"))
+    return (
+        count_by(join_lookup(rows, shared, ["_hash"], "left_semi"), *FIELDS)
+        .groupBy(*_ID)
+        .agg(
+            F.sum(TOTAL).alias("row_count"),
+            F.count("*").alias("version_count"),
+            F.min("timestamp").alias("first_timestamp"),
+            F.max("timestamp").alias("last_timestamp"),
+        )
+        .where(F.col("row_count") > 1)
     )
 
 
