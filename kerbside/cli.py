@@ -43,7 +43,7 @@ _OPTIONS = {
     "model": {"help": "the object detector, as an ONNX file"},
     "job": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
-    "--save": {"metavar": "PATH", "help": "write the result to this Parquet folder"},
+    "--save": {"metavar": "PATH", "help": "write the result to this new Parquet folder"},
     "--confidence": {"type": float, "default": 0.25, "help": "the least score of an object"},
     "--top": {"type": int, "default": 10, "help": "how many top locations to keep"},
     "--clusters": {"type": int, "default": 5, "help": "how many geographic clusters to fit"},
@@ -147,7 +147,8 @@ def _query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables and print its first rows."""
     result = QUERIES[arguments.name](spark, arguments.tables)
     if arguments.save:
-        result = write_table(result, arguments.save)
+        result.write.parquet(arguments.save)
+        result = spark.read.parquet(arguments.save)
     result.show(arguments.rows, truncate=60)
 
 

@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from kerbside.cli import main
 from kerbside.queries.catalogue import QUERIES
@@ -59,8 +60,10 @@ def test_stream(kerbside, odd_tables, tmp_path, job, column):
     assert column in kerbside("stream", job, odd_tables, tmp_path)
 
 
-def test_a_query_result_can_be_saved(spark, kerbside, odd_tables, tmp_path):
+def test_a_query_result_is_saved_only_to_a_new_folder(spark, kerbside, odd_tables, tmp_path):
     assert "Signal Jump" in kerbside("query", "type_counts", odd_tables, "--save", tmp_path / "out")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        kerbside("query", "hourly_counts", odd_tables, "--save", tmp_path)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/out"), odd_tables, STATEMENTS["type_counts"])
 
 

@@ -26,3 +26,17 @@ def test_copes_with_empty_tables(spark, empty_tables, name):
         assert_matches_sql(result, empty_tables, STATEMENTS[name])
     else:
         assert result.collect() == []
+
+
+@pytest.mark.parametrize("name", ["violation_zones", "site_coordinate_audit", "upsert_violations"])
+def test_does_not_depend_on_what_executors_hold(spark, odd_tables, as_if_large, name):
+    result = QUERIES[name](spark, odd_tables)
+    result.collect()
+
+    # What Spark does when it loses an executor, here the only one: forget its shuffles and caches.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+    assert_matches_sql(result, odd_tables, STATEMENTS[name])
