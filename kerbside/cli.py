@@ -7,13 +7,15 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from kerbside.operators.cleaning import clean
 from kerbside.operators.json_records import audit_files
-from kerbside.plans import analysis, ingest
+from kerbside.plans import analysis, day_table, ingest
 from kerbside.plans.batch_run import OutputFolders, run_batch
 from kerbside.plans.dashboard import Dashboard
 from kerbside.plans.detection import run_detection
+from kerbside.plans.upsert import ViolationStore
 from kerbside.queries.catalogue import QUERIES
-from kerbside.sources.json_files import read_file_contents
+from kerbside.sources.json_files import read_file_contents, read_json_files, tuned_for_small_files
 from kerbside.sources.results import write_table
 from kerbside.sources.tables import read_table, stream_table, table_path
 from kerbside.streaming import counters
@@ -41,6 +43,7 @@ _OPTIONS = {
     "tables": {"help": "the folder of input tables, such as violations.parquet"},
     "pictures": {"help": "a camera picture or a folder of them"},
     "model": {"help": "the object detector, as an ONNX file"},
+    "delivery": {"help": "a name for these files; loading it again doubles no row"},
     "job": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
     "--save": {"metavar": "PATH", "help": "write the result to this new Parquet folder"},
@@ -93,10 +96,26 @@ def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ingest_arriving_files(spark, arguments.input, cleaned, progress, interval=arguments.interval)
 
 
+def _append(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Add a delivery of JSON files to a cleaned table with one folder per day."""
+    with tuned_for_small_files(spark):
+        violations = clean(read_json_files(spark, arguments.input))
+        day_table.load_delivery(violations, f"{arguments.output}/by_day", arguments.delivery)
+
+
+def _upsert(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Merge the raw deliveries by id into a store that begins as a copy of the violations."""
+    store = ViolationStore(spark, f"{arguments.output}/by_id")
+    store.initialise(read_table(spark, arguments.tables, "violations"))
+    store.merge(clean(read_table(spark, arguments.tables, "raw_violations")))
+
+
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Write the state and the yield of each JSON file, and print how many are in which state."""
-    audit = audit_files(read_file_contents(spark, arguments.input))
-    write_table(audit, table_path(arguments.output, "file_audit")).groupBy("status").count().show()
+    with tuned_for_small_files(spark):
+        audit = audit_files(read_file_contents(spark, arguments.input))
+        stored = write_table(audit, table_path(arguments.output, "file_audit"))
+    stored.groupBy("status").count().show()
 
 
 def _standard(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -137,7 +156,9 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     create, source = _STREAMS[arguments.job]
     if create is counters.DetectedVehicles:
         create = partial(create, read_images=partial(read_table, spark, arguments.tables, "images"))
-    job = create(spark, f"{arguments.output}/{arguments.job}")
+    folders = OutputFolders.under(arguments.output)
+    on_dashboard = {"standard": folders.standard, "hotspots": folders.advanced}
+    job = create(spark, on_dashboard.get(arguments.job, f"{arguments.output}/{arguments.job}"))
     rows = stream_table(spark, arguments.tables, source)
     job.start(rows, interval=arguments.interval).awaitTermination()
     job.read().show(arguments.rows, truncate=60)
@@ -172,6 +193,8 @@ def _parser() -> argparse.ArgumentParser:
     add("ingest-files", _ingest_files, "input", "output")
     add("ingest-lines", _ingest_lines, "input", "output")
     add("watch", _watch, "input", "output", "--interval")
+    add("append", _append, "input", "output", "delivery")
+    add("upsert", _upsert, "tables", "output")
     add("audit", _audit, "input", "output")
     add("standard", _standard, "output", "--top")
     add("advanced", _advanced, "output", "--clusters", "--deviations")

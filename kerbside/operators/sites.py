@@ -77,7 +77,7 @@ def site_coordinate_audit(
     and the number beyond ``far_m``. Both are null where there is no distance to measure.
     """
     spots = count_by(_invalid_points_as_null(violations), "location", *POINT)
-    register = _invalid_points_as_null(sites).select("location", F.struct(*POINT).alias("site"))
+    register = _registered_points(sites)
 
     distance, rows = F.col("distance"), F.col(TOTAL)
     measured = join_lookup(spots, register, ["location"], census=violations).select(
@@ -98,6 +98,28 @@ def site_coordinate_audit(
     return every_site.fillna(0, [TOTAL, "located_violations"])
 
 
+def coordinate_faults(
+    violations: DataFrame, sites: DataFrame, *, far_m: float = 500.0
+) -> DataFrame:
+    """Violations per location and ``fault`` of their coordinates.
+
+    A point is ``missing``, ``not_finite``, ``zero`` (as from a receiver without a fix), ``swapped``
+    or else ``out_of_range``. It is swapped if it lies within ``far_m`` of its site only when
+    latitude and longitude change places.
+    """
+    mirrored = sphere.great_circle_m("longitude", "latitude", "site.latitude", "site.longitude")
+    fits_mirrored = (F.abs("longitude") <= 90) & (F.abs("latitude") <= 180) & (mirrored <= far_m)
+    fault = (
+        F.when(~grid.has_point(), "missing")
+        .when(~grid.has_finite_point(), "not_finite")
+        .when((F.col("latitude") == 0) & (F.col("longitude") == 0), "zero")
+        .when(fits_mirrored & (_distance_to("site") > far_m), "swapped")
+        .when(~grid.has_valid_point(), "out_of_range")
+    )
+    placed = join_lookup(violations, _registered_points(sites), ["location"], "left")
+    return count_by(placed, "location", fault.alias("fault")).where(F.isnotnull("fault"))
+
+
 def unregistered_sites(violations: DataFrame, sites: DataFrame) -> DataFrame:
     """Known locations that the register lacks, each with the valid point most often reported there.
 
@@ -119,5 +141,9 @@ def _invalid_points_as_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.when(grid.has_valid_point(), F.col(name)) for name in POINT})
 
 
+def _registered_points(sites: DataFrame) -> DataFrame:
+    return _invalid_points_as_null(sites).select("location", F.struct(*POINT).alias("site"))
+
+
 def _distance_to(site: str) -> Column:
     return sphere.great_circle_m(*POINT, f"{site}.latitude", f"{site}.longitude")

@@ -1,4 +1,4 @@
-"""Copies, corrections and conflicting versions of one violation."""
+"""Copies, corrections and conflicting versions of a violation or an upload."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.counts import count_by, union_all
+from kerbside.operators.json_records import is_blank
 from kerbside.operators.ranking import top_per_group
 from kerbside.operators.skew import join_lookup
 from kerbside.schema import FIELDS, TOTAL
@@ -35,6 +36,26 @@ def repeated_ids(violations: DataFrame) -> DataFrame:
     )
 
 
+def resent_files(uploads: DataFrame) -> DataFrame:
+    """Uploads with the same content as an earlier one, whose records are therefore counted again.
+
+    Only a digest of each file is shuffled. Blank files hold no records and are left out.
+    """
+    files = checkpoint(
+        uploads.where(~is_blank(F.col("content"))).select(
+            "file_id", "received_at", F.sha2("content", 256).alias("digest")
+        )
+    )
+    originals = checkpoint(
+        files.groupBy("digest")
+        .agg(F.min(F.struct("received_at", "file_id")).alias("first"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .select("digest", F.col("first.file_id").alias("original_file_id"))
+    )
+    repeats = join_lookup(files, originals, ["digest"]).drop("digest")
+    return repeats.where(F.col("file_id") != F.col("original_file_id"))
+
+
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per id, the whole row with the greatest ``received_at``, then the greatest ``record_id``."""
     return _newest(deliveries, "received_at", "record_id")

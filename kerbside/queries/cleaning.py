@@ -82,6 +82,18 @@ JSON_FILE_AUDIT_SQL = rf"""
     ) USING (file_id)"""
 
 
+def resent_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Uploads that repeat an earlier one, each with the id of the original."""
+    return versions.resent_files(read_table(spark, tables, "violation_files"))
+
+
+RESENT_FILES_SQL = rf"""
+    SELECT file_id, {sql.utc("received_at")} AS received_at,
+        first(file_id) OVER (PARTITION BY content ORDER BY received_at, file_id) AS original_file_id
+    FROM violation_files WHERE trim(content, e' \t\r\n') <> ''
+    QUALIFY file_id <> original_file_id"""
+
+
 def violation_features(spark: SparkSession, tables: str) -> DataFrame:
     """Every stored violation's hour, weekday, 3-hour window, day type and map cell."""
     return with_features(read_table(spark, tables, "violations")).drop(*FIELDS[2:])

@@ -61,6 +61,27 @@ SITE_COORDINATE_AUDIT_SQL = f"""
         FROM distances GROUP BY ALL) USING (location)"""
 
 
+def coordinate_faults(spark: SparkSession, tables: str) -> DataFrame:
+    """Per location, how many points are missing, not finite, zero, swapped or out of range."""
+    return sites.coordinate_faults(*read_tables(spark, tables, "violations", "sites"))
+
+
+COORDINATE_FAULTS_SQL = f"""
+    SELECT location, fault, count(*) AS total_violations FROM (
+        SELECT location, CASE
+            WHEN here.latitude IS NULL OR here.longitude IS NULL THEN 'missing'
+            WHEN NOT (isfinite(here.latitude) AND isfinite(here.longitude)) THEN 'not_finite'
+            WHEN here.latitude = 0 AND here.longitude = 0 THEN 'zero'
+            WHEN abs(mirror.latitude) <= 90 AND abs(mirror.longitude) <= 180
+                AND {metres("mirror", "site")} <= 500 AND {metres("here", "site")} > 500
+                THEN 'swapped'
+            WHEN abs(here.latitude) > 90 OR abs(here.longitude) > 180 THEN 'out_of_range'
+        END AS fault
+        FROM (SELECT *, {{latitude: longitude, longitude: latitude}} AS mirror FROM violations) here
+        LEFT JOIN (SELECT * FROM sites WHERE {VALID_POINT}) AS site USING (location))
+    WHERE fault IS NOT NULL GROUP BY ALL"""
+
+
 def unregistered_sites(spark: SparkSession, tables: str) -> DataFrame:
     """Locations that violations name but the register lacks, with a position to enter for each."""
     return sites.unregistered_sites(*read_tables(spark, tables, "violations", "sites"))

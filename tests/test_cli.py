@@ -4,6 +4,8 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from kerbside.cli import main
+from kerbside.plans.day_table import read_day_table
+from kerbside.plans.upsert import ViolationStore
 from kerbside.queries.catalogue import QUERIES
 from tests.catalogue import STATEMENTS
 from tests.compare import assert_matches_sql
@@ -44,6 +46,19 @@ def test_stages_run_one_by_one(spark, kerbside, tmp_path, ingest, analysis, resu
     assert stored.first().total_violations == 2
 
 
+def test_append(spark, kerbside, tmp_path):
+    uploads = write_files(tmp_path / "in", [json_record()])
+    for delivery in ("monday", "monday", "tuesday"):
+        kerbside("append", uploads, tmp_path, delivery)
+    assert read_day_table(spark, f"{tmp_path}/by_day").count() == 2
+
+
+def test_upsert(spark, kerbside, odd_tables, tmp_path):
+    kerbside("upsert", odd_tables, tmp_path)
+    stored = ViolationStore(spark, f"{tmp_path}/by_id").read()
+    assert_matches_sql(stored, odd_tables, STATEMENTS["upsert_violations"])
+
+
 def test_audit(kerbside, tmp_path):
     assert "malformed" in kerbside("audit", write_files(tmp_path / "in", ["[{"]), tmp_path / "out")
 
@@ -60,6 +75,13 @@ def test_stream(kerbside, odd_tables, tmp_path, job, column):
     assert column in kerbside("stream", job, odd_tables, tmp_path)
 
 
+def test_streams_feed_the_dashboard(kerbside, odd_tables, tmp_path):
+    for job in ("standard", "hotspots"):
+        kerbside("stream", job, odd_tables, tmp_path)
+    shown = kerbside("dashboard", tmp_path)
+    assert "hourly" in shown and "hotspots" in shown and "N/A" not in shown
+
+
 def test_a_query_result_is_saved_only_to_a_new_folder(spark, kerbside, odd_tables, tmp_path):
     assert "Signal Jump" in kerbside("query", "type_counts", odd_tables, "--save", tmp_path / "out")
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):

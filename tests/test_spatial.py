@@ -73,3 +73,11 @@ def test_nearest_sites_do_not_depend_on_what_counts_as_a_crowd(spark, make_table
     violations, register = read_tables(spark, tables, "violations", "sites")
     nearest = sites.nearest_site_for_unknown(violations, register, crowd=crowd)
     assert_matches_sql(nearest, tables, NEAREST_SITE_FOR_UNKNOWN_SQL)
+
+
+def test_a_point_is_swapped_only_if_that_explains_it(frame):
+    points = [(10.0, 120.0), (120.0, 10.001), (120.0, 50.0), (50.0, 50.0), (0.0, 0.0), (None, 1.0)]
+    found = sites.coordinate_faults(frame(located(points)), frame(located(points[:1]), "sites"))
+    assert_same_rows(
+        found, [("Mill Road", fault, 1) for fault in ("swapped", "out_of_range", "zero", "missing")]
+    )
