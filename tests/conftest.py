@@ -12,7 +12,6 @@ from tests.rows import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
@@ -22,7 +21,6 @@ def spark(tmp_path_factory):
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # The tests run thousands of tiny jobs, so planning and compiling take most of their time.
-        .config("spark.driver.extraJavaOptions", quick_compiler)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Results are in UTC whatever the session says, so the tests run in an awkward zone.
