@@ -61,8 +61,9 @@ GAP = Line("", 0)
 def strip_markup(page: str) -> list[Line]:
     """The page as lines: its blocks of text, and a `GAP` for each edge of a layout container.
 
-    Furniture such as menus and comments is markup like the rest, and only its edges remain. Links
-    add nothing to a line's length. Where the page marks its article, all else is furniture.
+    The edges of a container of several blocks count double. Furniture such as menus and comments is
+    markup like the rest, and only its edges remain. Links add nothing to a line's length. Where the
+    page marks its article, all else is furniture.
     """
     reader, position = _Reader(), 0
     for match in _MARKUP.finditer(page):
@@ -87,7 +88,7 @@ class _Element:
         self.is_header = tag == "header" or "header" in words
         self.is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
         self.is_furniture |= "hidden" in words
-        self.size = 0
+        self.size = self.blocks = 0
 
 
 class _Reader:
@@ -149,9 +150,9 @@ class _Reader:
         lines = []
         for block in self._blocks:
             if isinstance(block, _Element):
-                if not block.parent.is_furniture:
-                    inside = 0 < best_rank == block.parent.article_rank
-                    lines += [] if inside else [GAP] * (1 + (block.tag == "article"))
+                within_article = 0 < best_rank == block.parent.article_rank
+                if not (within_article or block.parent.is_furniture):
+                    lines += [GAP] * (2 if block.blocks > 1 else 1)
             elif line := _read_block(block, best_rank):
                 lines.append(line)
         return lines
@@ -159,12 +160,14 @@ class _Reader:
     def _end_block(self) -> None:
         if self._texts:
             self._blocks.append(self._texts)
+            self._texts[0][1].blocks += not all(text.isspace() for text, _ in self._texts)
             self._texts = []
 
     def _settle_flags(self) -> None:
         root, *elements = self._elements
         for element in reversed(elements):
             element.parent.size += element.size
+            element.parent.blocks += element.blocks
             element.parent.has_headline |= element.has_headline
         for element in elements:
             parent = element.parent

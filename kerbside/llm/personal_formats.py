@@ -138,7 +138,7 @@ def _standing_alone(pattern: str) -> re.Pattern:
     return re.compile(rf"(?<![^\W_])(?<!\d\.)(?:{pattern})(?!\.\d)(?:(?![^\W_])|(?=T\d))", re.ASCII)
 
 
-# Where two matches overlap, the one that starts first wins, then the one listed first.
+# Where two matches would overlap, the format listed first wins.
 FORMATS = (
     Format("email", re.compile(_EMAIL, re.ASCII), _email),
     Format("iban", _standing_alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
@@ -159,10 +159,8 @@ FORMATS = (
     ),
     Format(
         "phone",
-        _standing_alone(
-            r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
-            r"|\+[1-9](?:[ .()-]{0,2}\d){7,14}"
-        ),
+        _standing_alone(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"),
         _phone,
     ),
+    Format("phone", _standing_alone(r"\+[1-9](?:[ .()-]{0,2}\d){7,14}"), _phone),
 )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import whole_text
 from kerbside.llm.feistel import Feistel
-from kerbside.llm.personal_formats import FORMATS
+from kerbside.llm.personal_formats import FORMATS, Format
 
 # Every format has one of these characters, and reaches no farther than `_REACH` from it.
 _TELLTALE = "[0-9@]"
@@ -51,19 +51,36 @@ def pseudonymise(documents: DataFrame, key: bytes, *, reverse: bool = False) ->
 def replace_values(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and the kind, start and length of each."""
     pieces, replaced, read, written = [], [], 0, 0
-    for start, end, kind, pseudonym in sorted(_valid_values(text, cipher), key=lambda hit: hit[0]):
-        if start >= read:
-            pieces += [text[read:start], pseudonym]
-            replaced.append((kind, written + start - read, len(pseudonym)))
-            read, written = end, written + start - read + len(pseudonym)
+    for start, end, kind, pseudonym in sorted(_valid_values(text, cipher)):
+        pieces += [text[read:start], pseudonym]
+        replaced.append((kind, written + start - read, len(pseudonym)))
+        read, written = end, written + start - read + len(pseudonym)
     return "".join([*pieces, text[read:]]), replaced
 
 
 def _valid_values(text: str, cipher: Feistel) -> Iterator[tuple[int, int, str, str]]:
-    for run in _TELLTALE_RUNS.finditer(text):
-        for kind, pattern, find_pseudonym in FORMATS:
-            position = max(run.start() - _REACH, 0)
-            while match := pattern.search(text, position, run.end() + _REACH):
-                if pseudonym := find_pseudonym(match.group(), cipher):
-                    yield *match.span(), kind, pseudonym
-                position = match.end() if pseudonym else match.start() + 1
+    """Each format searches only the stretches that the formats before it have left."""
+    runs = _TELLTALE_RUNS.finditer(text)
+    stretches = [(max(run.start() - _REACH, 0), run.end() + _REACH) for run in runs]
+    for layout in FORMATS:
+        left = []
+        for first, last in stretches:
+            for start, end, pseudonym in _search(layout, text, first, last, cipher):
+                yield start, end, layout.kind, pseudonym
+                left.append((first, start))
+                first = end
+            left.append((first, last))
+        stretches = left
+
+
+def _search(
+    layout: Format, text: str, position: int, limit: int, cipher: Feistel
+) -> Iterator[tuple[int, int, str]]:
+    while match := layout.pattern.search(text, position, limit):
+        start = match.start()
+        # An invalid match may be a valid value that has swallowed the words after it.
+        while match and not (pseudonym := layout.pseudonym(match[0], cipher)):
+            match = layout.pattern.fullmatch(text, start, start + match[0].rfind(" "))
+        if match:
+            yield start, match.end(), pseudonym
+        position = match.end() if match else start + 1
