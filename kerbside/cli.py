@@ -12,7 +12,6 @@ from kerbside.operators.json_records import audit_files
 from kerbside.plans import analysis, day_table, ingest
 from kerbside.plans.batch_run import OutputFolders, run_batch
 from kerbside.plans.dashboard import Dashboard
-from kerbside.plans.detection import run_detection
 from kerbside.plans.upsert import ViolationStore
 from kerbside.queries.catalogue import QUERIES
 from kerbside.sources.json_files import read_file_contents, read_json_files, tuned_for_small_files
@@ -41,13 +40,10 @@ _OPTIONS = {
     "input": {"help": "a JSON file or a folder of them"},
     "output": {"help": "the folder for the cleaned table and the results"},
     "tables": {"help": "the folder of input tables, such as violations.parquet"},
-    "pictures": {"help": "a camera picture or a folder of them"},
-    "model": {"help": "the object detector, as an ONNX file"},
     "delivery": {"help": "a name for these files; loading it again doubles no row"},
     "job": {"choices": _STREAMS},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of the queries below"},
     "--save": {"metavar": "PATH", "help": "write the result to this new Parquet folder"},
-    "--confidence": {"type": float, "default": 0.25, "help": "the least score of an object"},
     "--top": {"type": int, "default": 10, "help": "how many top locations to keep"},
     "--clusters": {"type": int, "default": 5, "help": "how many geographic clusters to fit"},
     "--deviations": {"type": float, "default": 3.0, "help": "deviations that make a hotspot"},
@@ -145,12 +141,6 @@ def _dashboard(spark: SparkSession, arguments: argparse.Namespace) -> None:
     shown.orderBy("panel", "sort_position").show(5 * arguments.rows, truncate=60)
 
 
-def _detect(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Write the objects in camera pictures, and each picture's list of vehicles."""
-    paths = arguments.pictures, arguments.model, arguments.output
-    run_detection(spark, *paths, min_confidence=arguments.confidence)
-
-
 def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Start or resume a streaming job on the files that its input table gains."""
     create, source = _STREAMS[arguments.job]
@@ -199,7 +189,6 @@ def _parser() -> argparse.ArgumentParser:
     add("standard", _standard, "output", "--top")
     add("advanced", _advanced, "output", "--clusters", "--deviations")
     add("dashboard", _dashboard, "output", "--top", "--rows")
-    add("detect", _detect, "pictures", "model", "output", "--confidence")
     add("stream", _stream, "job", "tables", "output", "--interval", "--rows")
     purposes = "\n".join(f"{name:32} {query.__doc__}" for name, query in QUERIES.items())
     add("query", _query, "name", "tables", "--save", "--rows", epilog=purposes)

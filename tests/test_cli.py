@@ -9,7 +9,6 @@ from kerbside.plans.upsert import ViolationStore
 from kerbside.queries.catalogue import QUERIES
 from tests.catalogue import STATEMENTS
 from tests.compare import assert_matches_sql
-from tests.pictures import bitmap, constant_detector
 from tests.rows import json_record, write_files
 
 
@@ -63,13 +62,6 @@ def test_audit(kerbside, tmp_path):
     assert "malformed" in kerbside("audit", write_files(tmp_path / "in", ["[{"]), tmp_path / "out")
 
 
-def test_detect(spark, kerbside, tmp_path):
-    (tmp_path / "1.bmp").write_bytes(bitmap(8, 8))
-    (tmp_path / "model.onnx").write_bytes(constant_detector([(50, 50, 9, 9, 5, 0.125)]))
-    kerbside("detect", tmp_path / "1.bmp", tmp_path / "model.onnx", tmp_path, "--confidence", 0.1)
-    assert spark.read.parquet(f"{tmp_path}/vehicle_pools.parquet").first().vehicle_type == "Bus"
-
-
 @pytest.mark.parametrize(("job", "column"), [("quality", "line_count"), ("vehicles", "hour_start")])
 def test_stream(kerbside, odd_tables, tmp_path, job, column):
     assert column in kerbside("stream", job, odd_tables, tmp_path)
