@@ -1,12 +1,15 @@
 """Term counts, and the BM25 inverted index of one shard of documents."""
 
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from kerbside.llm.buffers import portions, ranges, run_starts, span_hashes
 
-TERM_SLOTS = 2**17
+_SLOT_BITS = 17
+TERM_SLOTS = 2**_SLOT_BITS
 SATURATION = 1.2  # BM25's k1
 LENGTH_WEIGHT = 0.75  # BM25's b
 
@@ -26,7 +29,7 @@ class TermCounts(NamedTuple):
 
     def slots(self) -> np.ndarray:
         """Where each term is counted in corpus-wide tables, whose size is fixed."""
-        return self.terms // (2**32 // TERM_SLOTS)
+        return self.terms >> 32 - _SLOT_BITS
 
 
 class CorpusStatistics(NamedTuple):
@@ -39,20 +42,36 @@ class CorpusStatistics(NamedTuple):
 
 def count_terms(data: np.ndarray, bounds: np.ndarray) -> TermCounts:
     """Count the runs of letters and digits in each text, ignoring the case of A to Z."""
-    keys = [np.zeros(0, np.int64)]
+    keys, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for numbers, terms in _hashed_terms(data, bounds):
+        found = np.sort(numbers << 32 | terms)
+        firsts = run_starts(found)
+        keys.append(found[firsts])
+        counts.append(np.diff(firsts, append=len(found)))
+    keys = np.concatenate(keys)
+    return TermCounts(keys >> 32, keys & 0xFFFFFFFF, np.concatenate(counts))
+
+
+def smallest_terms(data: np.ndarray, bounds: np.ndarray) -> TermCounts:
+    """Only the first term of each text that `count_terms` gives, as if it occurred once."""
+    smallest = np.full(len(bounds) - 1, -1)
+    for numbers, terms in _hashed_terms(data, bounds):
+        firsts = run_starts(numbers)
+        smallest[numbers[firsts]] = np.minimum.reduceat(terms, firsts)
+    texts = np.flatnonzero(smallest >= 0)
+    return TermCounts(texts, smallest[texts], np.ones_like(texts))
+
+
+def _hashed_terms(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The text number and hash of every term, in portions that fit the processor's cache."""
     for first, last in portions(np.diff(bounds), _BYTES_AT_ONCE):
-        texts = [data[bounds[number] : bounds[number + 1]] for number in range(first, last)]
+        texts = [data[start:end] for start, end in pairwise(bounds[first : last + 1].tolist())]
         letters = np.frombuffer(b" ".join([b"", *texts, b""]).translate(_TERM_BYTES), np.uint8)
-        turns = np.flatnonzero(np.diff(letters != 0)) + 1
-        starts, ends = turns[0::2], turns[1::2]
+        turns = np.flatnonzero(np.diff(letters != 0))
+        starts, ends = turns[0::2] + 1, turns[1::2] + 1
         text_starts = bounds[first : last + 1] - bounds[first] + np.arange(last - first + 1)
         numbers = np.repeat(np.arange(first, last), np.diff(np.searchsorted(starts, text_starts)))
-        terms = span_hashes(letters, starts, ends).astype(np.uint32)
-        keys.append(np.sort(numbers << 32 | terms))
-    keys = np.concatenate(keys)
-    firsts = run_starts(keys)
-    distinct = keys[firsts]
-    return TermCounts(distinct >> 32, distinct & 0xFFFFFFFF, np.diff(firsts, append=len(keys)))
+        yield numbers, span_hashes(letters, starts, ends).astype(np.uint32)
 
 
 class InvertedIndex:

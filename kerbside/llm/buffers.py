@@ -114,15 +114,18 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     words = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     left = ends - starts
-    hashes = np.empty(len(starts), np.uint64)
-    spans, state = np.arange(len(starts)), left.astype(np.uint64) * _SPREAD_64
-    while len(spans):
-        state ^= words[starts] & _LOW_BYTES[np.minimum(left, 8)]
-        for _ in range(2):
-            state *= _SPREAD_64
-            state ^= state >> np.uint64(32)
-        hashes[spans] = state
-        longer = np.flatnonzero(left > 8)
-        spans, state = spans[longer], state[longer]
-        starts, left = starts[longer] + 8, left[longer] - 8
+    hashes = _absorb(left.astype(np.uint64) * _SPREAD_64, words[starts], left)
+    longer, read = np.flatnonzero(left > 8), 8
+    while len(longer):
+        unread = left[longer] - read
+        hashes[longer] = _absorb(hashes[longer], words[starts[longer] + read], unread)
+        longer, read = longer[unread > 8], read + 8
+    return hashes
+
+
+def _absorb(hashes: np.ndarray, words: np.ndarray, unread: np.ndarray) -> np.ndarray:
+    hashes ^= words & _LOW_BYTES.take(unread, mode="clip")
+    for _ in range(2):
+        hashes *= _SPREAD_64
+        hashes ^= hashes >> np.uint64(32)
     return hashes

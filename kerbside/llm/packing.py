@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, TermCounts, count_terms
+from kerbside.llm import bm25
+from kerbside.llm.bm25 import TERM_SLOTS, CorpusStatistics, InvertedIndex, TermCounts
 from kerbside.llm.buffers import binary_column, flatten, run_starts, slices, to_bounds
 from kerbside.llm.corpus import identified_texts
 from kerbside.llm.vocabulary import share_vocabulary
@@ -60,7 +61,7 @@ def pack_documents(
         ids, id_bounds = vocabulary().encode(data, bounds)
         ids = np.insert(ids.astype("<u4"), id_bounds[1:], separator_id)
         totals = np.diff(id_bounds) + 1
-        index = InvertedIndex(count_terms(data, bounds), len(shard), statistics)
+        index = InvertedIndex(bm25.count_terms(data, bounds), len(shard), statistics)
         pieces = fill_windows(totals.tolist(), window, lambda seed: index.scores(seed, query_terms))
         rows, starts, lengths, sequences, offsets = np.array(sorted(pieces)).T
         return pa.table(
@@ -126,7 +127,7 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     holders, occurrences, documents, loads = tallies
     for part in slices(batches, "text"):
         data, bounds = flatten(part["text"])
-        found = count_terms(data, bounds)
+        found = bm25.count_terms(data, bounds)
         slots, leading = found.slots(), _leading_slots(found, len(part))
         np.add.at(holders, slots, 1)
         np.add.at(occurrences, slots, found.counts)
@@ -142,7 +143,7 @@ def _deal(
     """Lay the slots' loads end to end and cut them into shards, so that a hot slot fills many."""
     slot_starts = to_bounds(slot_loads)
     for part in slices(batches, "text"):
-        leading = _leading_slots(count_terms(*flatten(part["text"])), len(part))
+        leading = _leading_slots(bm25.smallest_terms(*flatten(part["text"])), len(part))
         places = slot_starts[leading] + slot_loads[leading] * part["lot"].to_numpy()
         shards = pa.array(places.astype(np.int64) // shard_bytes)
         yield part.drop_columns("lot").append_column("shard", shards)

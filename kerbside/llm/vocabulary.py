@@ -17,10 +17,13 @@ from kerbside.llm.buffers import binary_column, flatten, to_bounds
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 690_000
 _REMEMBERED_WORD_BYTES = 64
-_LATIN_WORD = re.compile(rb"[ \n][A-Za-z\x80-\xbf\xc3-\xc9]{1,63}")
-_WORD_OPENERS = b" \n.,"
+# How byte-level BPE cuts a text before it merges bytes.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Latin letters and visible ASCII after one blank, without the brackets that open special tokens.
+_LATIN_WORD = re.compile(rb"[ \n][!-;=-Z\\-~\x80-\xbf\xc3-\xc9]{1,63}")
+_PUNCTUATION = ".,;:!?#$%&*"
 
 
 class Vocabulary:
@@ -46,14 +49,14 @@ class Vocabulary:
         self._tokens = pa.array([*tokens, b""], pa.large_binary())
         self._remembered: dict[bytes, bytes] = {}
 
-        # tiktoken applies the same merges four times as fast. It gets only words of Latin letters,
+        # tiktoken applies the same merges four times as fast. It gets only words in Latin script,
         # about which the Unicode tables of the two libraries cannot disagree.
         merged = ["".join(merge).replace(" ", "") for merge in settings["model"]["merges"]]
         by_rank = [ids[token] for token in dict.fromkeys([*letters, *merged])]
         self._id_by_rank = np.array(by_rank, self.id_type)
         self._latin = tiktoken.Encoding(
             "latin",
-            pat_str=r" ?\p{L}+| ?[^\s\p{L}]+|\s",
+            pat_str=_SPLIT_PATTERN,
             mergeable_ranks={tokens[number]: rank for rank, number in enumerate(by_rank)},
             special_tokens={},
         )
@@ -106,8 +109,8 @@ class Vocabulary:
 def word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sorted places across which no token reaches and no token is influenced.
 
-    They are the ends of the texts, and wherever a Latin, Greek or Cyrillic letter is followed by a
-    space, a line feed, a full stop or a comma.
+    They are the ends of the texts; before a space, a line feed or punctuation that follows a Latin,
+    Greek or Cyrillic letter; and before a space or a line feed that follows visible ASCII.
     """
     folded = data | np.uint8(0x20)
     ends_letter = (folded >= ord("a")) & (folded <= ord("z"))
@@ -116,9 +119,11 @@ def word_edges(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     ends_letter[1:] |= (lead >= 0xC3) & (lead <= 0xC9) & ~is_sign
     ends_letter[1:] |= (lead == 0xD0) | (lead == 0xD1) | (lead == 0xCE) & (trail >= 0xB1)
     is_edge = np.zeros(len(data) + 1, bool)
-    for opener in _WORD_OPENERS:
-        is_edge[:-1] |= data == opener
+    for mark in _PUNCTUATION.encode():
+        is_edge[:-1] |= data == mark
     is_edge[1:] &= ends_letter
+    ends_visible = ends_letter[:-1] | (lead > ord(" ")) & (lead <= ord("~"))
+    is_edge[1:-1] |= ends_visible & ((trail == ord(" ")) | (trail == ord("\n")))
     is_edge[bounds] = True
     return np.flatnonzero(is_edge)
 
@@ -154,7 +159,7 @@ def _splits_at_word_edges(settings: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            re.fullmatch(r"[<\[][^\s.,]*", token["content"])
+            re.fullmatch(rf"[<\[][^\s{_PUNCTUATION}]*", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in settings["added_tokens"]
         )
