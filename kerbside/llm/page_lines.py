@@ -194,7 +194,7 @@ def _naming_words(attributes: str) -> set[str]:
 
 def _read_block(block: list[tuple[str, _Element]], best_rank: int) -> Line | None:
     kept = [
-        (html.unescape(_OVERLONG_REFERENCE.sub("�", text)), element.is_link)
+        (html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)), element.is_link)
         for text, element in block
         if not element.is_furniture and element.article_rank == best_rank
     ]

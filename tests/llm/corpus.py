@@ -46,7 +46,7 @@ def odd_texts() -> list[str | None]:
         " \t\r\n\x0b\x0c",
         "x",
         "Two Words",
-        "ÉCOLE İstanbul STRASSE ǅ no break space \x00 \x1c",
+        "ÉCOLE İstanbul STRASSE ǅ no\u00a0break space \x00 \x1c",
         "日本語のテキスト、区切りなし。🙂🙃" * 40,
         "it's <|endoftext|>  we'll\n\n<|endoftext|>'ve 3.14,×.÷, Привет, мир. αβγ, ς.",
         "a" * 700,

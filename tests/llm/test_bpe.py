@@ -72,7 +72,7 @@ def test_decoding_odd_ids(spark, tokenizer):
     broken = tokenizer.encode("🙂").ids[:1]
     ids = pa.array([None, [], [*broken, 50256], [64, None, -5, 99_999, 65]], pa.list_(pa.int32()))
     encoded = spark.createDataFrame(pa.table({"n": range(4), "token_ids": ids, "text": [0] * 4}))
-    expected = ["", "", "�<|endoftext|>", "ab"]
+    expected = ["", "", "\ufffd<|endoftext|>", "ab"]
     assert_same_rows(decode_documents(encoded), list(enumerate(expected)))
 
 
