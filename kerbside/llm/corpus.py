@@ -1,22 +1,19 @@
-"""The tables of a corpus, and steps that several operators take on them."""
+"""The tables of a corpus, and steps that several operators take on them.
+
+The tables are ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
+``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.sources.tables import table_path
 
-CORPUS_TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>",
-}
-
 _LOTS = 2**48
 
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """The named table of the corpus, which has at least the columns in `CORPUS_TABLES`."""
+    """The named table of the corpus in this folder."""
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -7,6 +7,7 @@ article begins and dives to nothing where it ends.
 
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,12 +15,22 @@ from pyspark.sql import functions as F
 
 from kerbside.llm.buffers import slices
 from kerbside.llm.corpus import whole_text
-from kerbside.llm.page_lines import strip_markup
+from kerbside.llm.page_lines import Line, strip_markup
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
 
-_MIN_SHARE_OF_LONGEST = 0.3
+_MIN_SHARE_OF_BEST = 0.3
+_HEADLINE_FACTOR = 3
+_HEADLINE_REACH = 6  # lines before a surge
+
+
+class _Run(NamedTuple):
+    start: int
+    end: int
+    size: int
+    has_headline: bool
+    longest: Line
 
 
 def extract_main_text(
@@ -45,19 +56,19 @@ def extract_main_text(
 def main_text(page: str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
     """The blocks from the article's first surge to its last dive, parted by empty lines.
 
-    Pictures and adverts may interrupt an article, so it reaches over all dense runs that are not
-    much shorter than the longest. Character references are decoded, and white space within a block
-    becomes one space.
+    The article is the dense run with the most text, a headline counting much in its favour. Adverts
+    may interrupt it, so it reaches over the other runs of its container, and over those of like
+    containers beside it that are not much shorter. Character references are decoded, and white
+    space within a block becomes one space.
     """
     lines = strip_markup(page)
-    lengths = [line.length for line in lines]
-    runs = list(dense_runs(lengths, window_lines, surge_chars))
+    spans = dense_runs([line.length for line in lines], window_lines, surge_chars)
+    runs = [_measure_run(lines, surge, dive) for surge, dive in spans]
     if not runs:
         return ""
-    sizes = [sum(lengths[surge:dive]) for surge, dive in runs]
-    least = _MIN_SHARE_OF_LONGEST * max(sizes)
-    runs = [run for run, size in zip(runs, sizes) if size >= least]
-    return "\n\n".join(line.text for line in lines[runs[0][0] : runs[-1][1]] if line.text)
+    best = max(runs, key=lambda run: run.size * (_HEADLINE_FACTOR if run.has_headline else 1))
+    parts = [run for run in runs if _continues(run, best)]
+    return "\n\n".join(line.text for line in lines[parts[0].start : parts[-1].end] if line.text)
 
 
 def dense_runs(
@@ -79,3 +90,20 @@ def dense_runs(
             foot, surged = number + 1, False
         elif total >= threshold:
             surged = True
+
+
+def _measure_run(lines: list[Line], surge: int, dive: int) -> _Run:
+    """A run without a headline of its own reaches back to one that stands shortly before it."""
+    nearby = range(max(surge - _HEADLINE_REACH, 0), dive)
+    headlines = [number for number in nearby if lines[number].is_headline]
+    start = min([surge, *headlines[-1:]])
+    longest = max(lines[surge:dive], key=lambda line: line.length)
+    size = sum(line.length for line in lines[surge:dive])
+    return _Run(start, dive, size, bool(headlines), longest)
+
+
+def _continues(run: _Run, article: _Run) -> bool:
+    if run.longest.container == article.longest.container:
+        return True
+    is_alike = run.longest.series == article.longest.series
+    return is_alike and run.size >= _MIN_SHARE_OF_BEST * article.size

@@ -49,10 +49,17 @@ _MAX_LINK_SHARE = 0.7
 
 
 class Line(NamedTuple):
-    """A block's ``text``, and the ``length`` of it that speaks for an article."""
+    """A block's ``text``, and the ``length`` of it that speaks for an article.
+
+    ``container`` numbers the innermost container that holds it together with other blocks, and
+    ``series`` is equal for containers that stand side by side and are named alike.
+    """
 
     text: str
     length: int
+    is_headline: bool = False
+    container: int = 0
+    series: tuple = ()
 
 
 GAP = Line("", 0)
@@ -80,9 +87,10 @@ def strip_markup(page: str) -> list[Line]:
 class _Element:
     """An element. Once the page is read, its flags also hold what it inherits."""
 
-    def __init__(self, tag: str, parent: "_Element | None", words: set[str]):
-        self.tag, self.parent = tag, parent
-        self.is_link = tag == "a"
+    def __init__(self, number: int, tag: str, parent: "_Element | None", words: set[str]):
+        self.number, self.tag, self.parent, self.container = number, tag, parent, self
+        self.series = (parent and parent.number, tag, frozenset(words))
+        self.is_link, self.is_headline = tag == "a", tag == "h1"
         self.article_rank = 2 if tag == "article" else int(tag == "main")
         self.has_headline = tag in ("h1", "main")
         self.is_header = tag == "header" or "header" in words
@@ -95,7 +103,7 @@ class _Reader:
     """Gathers a page's blocks, each a list of texts with the elements that they stand in."""
 
     def __init__(self):
-        self._elements = [_Element("", None, set())]
+        self._elements = [_Element(0, "", None, set())]
         self._current = self._elements[0]
         self._open_tags: Counter[str] = Counter()
         self._blocks: list[list[tuple[str, _Element]] | _Element] = []
@@ -124,7 +132,7 @@ class _Reader:
             return
         is_named = attributes and tag not in ("html", "body", "main")
         words = _naming_words(attributes) if is_named else set()
-        self._current = _Element(tag, self._current, words)
+        self._current = _Element(len(self._elements), tag, self._current, words)
         self._elements.append(self._current)
         self._open_tags[tag] += 1
         if tag in _CONTAINERS:
@@ -171,6 +179,9 @@ class _Reader:
             element.parent.has_headline |= element.has_headline
         for element in elements:
             parent = element.parent
+            if element.blocks < 2 or element.tag not in _CONTAINERS and element.tag != "td":
+                element.container = parent.container
+            element.is_headline |= parent.is_headline
             element.is_link |= parent.is_link and element.tag not in _PARAGRAPHS
             element.article_rank = max(element.article_rank, parent.article_rank)
             element.is_furniture |= element.is_header and not element.article_rank
@@ -202,5 +213,8 @@ def _read_block(block: list[tuple[str, _Element]], best_rank: int) -> Line | Non
     if not text:
         return None
     linked = sum(len(piece.strip()) for piece, is_link in kept if is_link)
-    is_menu = not best_rank and linked > _MAX_LINK_SHARE * len(text)
-    return GAP if is_menu else Line(text, max(len(text) - linked, 1))
+    _, element = block[0]
+    if linked > _MAX_LINK_SHARE * len(text) and not (best_rank or element.is_headline):
+        return GAP
+    length, container = max(len(text) - linked, 1), element.container
+    return Line(text, length, element.is_headline, container.number, container.series)

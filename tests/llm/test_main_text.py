@@ -33,6 +33,11 @@ PAGES = {
         <div><div>{body()}</div></div><div><div><p>{BLURB}</p></div><div>{MENU}</div></div>""",
     "blocks side by side": f"""<div>{MENU}</div><div>{BLURB}</div><div>{body()}</div>
         <div>{BLURB}</div><div>(c) Nobody</div>""",
+    "with long unmarked comments": f"""<div>{MENU}</div><div>{body()}</div>
+        <div>{f"<div><p>A reader</p><p>{BLURB * 12}</p></div>" * 5}</div>""",
+    "headline set apart": f"""<div>{MENU}</div><div><div><h1>{HEADLINE}</h1></div>
+        <div><p>{"<p>".join(PARAGRAPHS)}</div></div>""",
+    "in sections": f"<section>{body(interruption='</section><section>')}</section>",
     "in a table": f"<table><tr><td>{MENU}<td>{body()}<td>{MENU}</table>",
     "paragraphs as boxes": f"<div>{MENU}</div><div>{body('<div>{}</div>')}</div>",
     "parted by breaks": f"<div>{body('{}<br> <BR/>')}</div>",
