@@ -1,6 +1,7 @@
 """The nearest of a few centres, as plain arithmetic that Spark compiles."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,19 +9,22 @@ from pyspark.sql import functions as F
 Centre = Sequence[float | str]
 
 
-def squared_distance(features: Sequence[str], centre: Centre) -> Column:
-    """From a row's feature columns to a centre, whose coordinates are numbers or SQL."""
+def distance(features: Sequence[str], centre: Centre) -> Column:
+    """From a row's feature columns to a centre, whose coordinates are numbers or SQL.
+
+    Nothing is squared on the way, so absurdly large coordinates still compare rightly.
+    """
     values = [value if isinstance(value, str) else f"double('{value}')" for value in centre]
-    offsets = [f"`{name}` - {value}" for name, value in zip(features, values, strict=True)]
-    return F.expr(" + ".join(f"pow({offset}, 2)" for offset in offsets))
+    offsets = [f"abs(`{name}` - {value})" for name, value in zip(features, values, strict=True)]
+    return F.expr(reduce("hypot({}, {})".format, offsets))
 
 
 def nearest_centre(features: Sequence[str], centres: Sequence[Centre]) -> dict[str, Column]:
-    """The columns ``prediction`` and ``squared_distance``, for ``withColumns``.
+    """The columns ``prediction`` and ``centre_distance``, for ``withColumns``.
 
     Ties go to the earlier centre, and a centre with null coordinates is never chosen.
     """
-    distances = F.array(*[squared_distance(features, centre) for centre in centres])
+    distances = F.array(*[distance(features, centre) for centre in centres])
     least = F.array_min(distances)
     number = (F.array_position(distances, least) - 1).cast("int")
-    return {"prediction": number, "squared_distance": least}
+    return {"prediction": number, "centre_distance": least}

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.centres import nearest_centre
 from kerbside.functions.grid import has_finite_point
 from kerbside.models import kmeans
 from kerbside.models.many_kmeans import fit_many
@@ -17,39 +17,35 @@ DENSITY_SCHEMA = (
 )
 
 
-def fit_geo_clusters(violations: DataFrame, k: int = 5, *, seed: int = 1) -> kmeans.Fit | None:
-    """Cluster the violations with finite coordinates; None if there are fewer than ``k``."""
-    return kmeans.fit_kmeans(violations.where(has_finite_point()), POINT, k, seed=seed, min_rows=k)
-
-
 def cluster_density(violations: DataFrame, k: int = 5, *, seed: int = 1) -> DataFrame:
-    """The size and centre of each cluster, largest first; empty without a fit."""
-    fit = fit_geo_clusters(violations, k, seed=seed)
-    clusters = sorted(fit.clusters if fit else [], key=lambda cluster: -cluster.size)
-    rows = [(cluster.prediction, cluster.size, *cluster.centre) for cluster in clusters]
+    """The size and centre of each cluster, largest first; empty below ``k`` finite points.
+
+    This table is the whole model: store it, and pass it to `with_cluster` to assign new rows.
+    """
+    finite = violations.where(has_finite_point())
+    clusters = kmeans.fit_kmeans(finite, POINT, k, seed=seed, min_rows=k)
+    rows = [(number, cluster.size, *cluster.centre) for number, cluster in enumerate(clusters)]
+    rows.sort(key=lambda row: -row[1])
     return literal_table(violations.sparkSession, rows, DENSITY_SCHEMA)
 
 
-def with_cluster(violations: DataFrame, model: KMeansModel | None) -> DataFrame:
+def with_cluster(violations: DataFrame, model: DataFrame) -> DataFrame:
     """The rows with finite coordinates, each with its nearest centre and the distance to it.
 
-    Without a model there are no rows.
+    ``model`` is a result of `cluster_density`. If that is empty, there are no rows.
     """
-    if model is None:
-        empty = violations.limit(0).withColumn("prediction", F.lit(None).cast("int"))
-        added = ("centre_latitude", "centre_longitude", "centre_distance")
-        return empty.withColumns(dict.fromkeys(added, F.lit(None).cast("double")))
-    latitudes, longitudes = zip(*kmeans.centres_of(model))
-    return (
-        kmeans.assign(violations.where(has_finite_point()), POINT, model)
-        .withColumns(
-            {
-                "centre_latitude": F.get(F.lit(list(latitudes)), "prediction"),
-                "centre_longitude": F.get(F.lit(list(longitudes)), "prediction"),
-                "centre_distance": F.sqrt("squared_distance"),
-            }
-        )
-        .drop("squared_distance")
+    centres = [(row.centre_latitude, row.centre_longitude) for row in sorted(model.collect())]
+    if not centres:
+        violations, centres = violations.limit(0), [(0.0, 0.0)]
+    nearest = nearest_centre(POINT, centres)
+    latitudes, longitudes = zip(*centres)
+    return violations.where(has_finite_point()).withColumns(
+        {
+            "prediction": nearest["prediction"],
+            "centre_latitude": F.get(F.lit(list(latitudes)), nearest["prediction"]),
+            "centre_longitude": F.get(F.lit(list(longitudes)), nearest["prediction"]),
+            "centre_distance": nearest["centre_distance"],
+        }
     )
 
 

@@ -1,20 +1,16 @@
 """One k-means model, fitted by MLlib so that the same rows always give the same clusters.
 
-MLlib reads its input again and again. So nearby rows are first pooled at their mean, which changes
-nothing unless a pool lies across the border of a cluster. The model is then checked against every
-single row. Only if it has not settled on those is it fitted again, on finer pools and at last on
-the distinct points themselves.
+The source is read once, into distinct points weighted by their number of rows. The fit and the
+final count both run on all of those.
 """
 
-import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import dataclass, replace
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.centres import nearest_centre
@@ -22,154 +18,99 @@ from kerbside.operators.counts import count_by
 from kerbside.schema import TOTAL
 from kerbside.sources.workspace import checkpoint
 
-log = logging.getLogger(__name__)
+Point = tuple[float, ...]
 
 # A fit has settled when moving every centre to its mean would save less than this part of the cost.
 SETTLED_GAIN = 0.002
+MAX_PASSES = 100
 
-# The width of a pool and MLlib's settings, its defaults first. Their two seeding steps can be used
-# up by far outliers, which leaves clusters empty, and their tolerance is in absolute units.
-_ATTEMPTS = (
-    (1e-2, {"initSteps": 2, "maxIter": 20, "tol": 1e-4}),
-    (1e-4, {"initSteps": 5, "maxIter": 100, "tol": 1e-6}),
-    (0.0, {"initSteps": 12, "maxIter": 200, "tol": 0.0}),
-)
-
-# Splitting a cluster usually saves at least this part of its cost. A centre that saves less than
-# that part of the worst cluster's cost is wasted.
-_WASTED_SHARE = 0.1
-_MAX_SEEDINGS = 8
-
-# About how many portions of equal weight MLlib's seeding gets to choose from.
-_PORTIONS = 20_000
-
-_POOLS_PER_PARTITION = 200_000
-_MAX_PARTITIONS = 50_000
+_POINTS_PER_PARTITION = 200_000
+_SQUARABLE_BITS = 490  # weighted sums of squares of smaller numbers stay finite
 
 
 @dataclass(frozen=True)
 class Cluster:
-    """A non-empty cluster: its centre, and the size, mean and cost of the rows nearest to it."""
-
-    prediction: int
-    centre: tuple[float, ...]
-    size: int
-    mean: tuple[float, ...]
-    cost: float
-
+    """A non-empty cluster: its centre, and figures of the rows that are nearest to it.
 
-@dataclass(frozen=True)
-class Fit:
-    """A fitted model and its clusters on the training rows."""
-
-    model: KMeansModel
-    clusters: list[Cluster]
+    ``spread`` is the root of their mean squared distance to the centre.
+    """
 
-    @property
-    def cost(self) -> float:
-        """The summed squared distance of all rows to their centres."""
-        return sum(cluster.cost for cluster in self.clusters)
+    centre: Point
+    size: float
+    mean: Point
+    farthest: Point
+    spread: float
 
 
 def fit_kmeans(
-    rows: DataFrame, features: Sequence[str], k: int, *, seed: int = 1, min_rows: int = 1
-) -> Fit | None:
-    """Fit ``k`` clusters to rows with finite features; None with fewer than ``min_rows`` rows."""
-    points = rows.select(*features)
-    for width, settings in _ATTEMPTS:
-        pools = checkpoint(_pooled(points, width))
-        pool_count, row_count = pools.agg(F.count("*"), F.sum(TOTAL)).first()
-        if not pool_count or row_count < min_rows:
-            return None
-        if width and pool_count <= k:
-            continue
-        learner = KMeans(k=k, seed=seed, weightCol=TOTAL, solver="row", **settings)
-        vectors = _as_vectors(_in_portions(pools, row_count), features, pool_count)
-        fit = _best_fit(learner, vectors, points)
-        if len(fit.clusters) == min(k, pool_count) and _has_settled(fit):
-            break
-    else:
-        log.warning("k-means did not settle on %d clusters; keeping its last state", k)
-    return fit
-
-
-def centres_of(model: KMeansModel) -> list[tuple[float, ...]]:
-    """The model's centres as plain numbers, by prediction."""
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
-
-
-def assign(rows: DataFrame, features: Sequence[str], model: KMeansModel) -> DataFrame:
-    """Add each row's ``prediction`` and its ``squared_distance`` to that centre."""
-    return rows.withColumns(nearest_centre(features, centres_of(model)))
-
-
-def _pooled(points: DataFrame, width: float) -> DataFrame:
-    """The mean and the number of the points in each cube of this width; equal points for 0."""
-    if not width:
-        return count_by(points, *points.columns)
-    cube = [F.rint(F.col(name) / width) for name in points.columns]
-    pools = points.groupBy(*cube).agg(*map(_steady_mean, points.columns), F.count("*").alias(TOTAL))
-    return pools.select(*points.columns, TOTAL)
-
-
-def _steady_mean(name: str) -> Column:
-    """The mean without its last bits, which depend on the order of rows, and without overflow."""
-    rounded = F.rint(F.avg(name) * 2**24) / 2**24
-    return F.least(F.greatest(rounded, F.min(name)), F.max(name)).alias(name)
-
-
-def _in_portions(pools: DataFrame, row_count: int) -> DataFrame:
-    """Split heavy pools, because MLlib's seeding ignores weights and would favour stray points."""
-    portions = F.ceil(F.col(TOTAL) / math.ceil(row_count / _PORTIONS))
-    shares = F.array_repeat(F.col(TOTAL) / portions, portions.cast("int"))
-    return pools.withColumn(TOTAL, F.explode(shares))
-
-
-def _as_vectors(pools: DataFrame, features: Sequence[str], pool_count: int) -> DataFrame:
+    rows: DataFrame, features: Sequence[str], k: int, *, seed: int = 1, min_rows: float = 0
+) -> list[Cluster]:
+    """``k`` clusters of rows with finite features, or one per distinct point if those are fewer.
+
+    There are none with fewer than ``min_rows`` rows. Raises if the fit does not settle.
+    """
+    points = checkpoint(count_by(rows, *features))
+    magnitude = F.array_max(F.array(*map(F.abs, features)))
+    distinct, total, largest = points.agg(F.count("*"), F.sum(TOTAL), F.max(magnitude)).first()
+    if not distinct or total < min_rows:
+        return []
+
+    # The unit is 1 unless squares would overflow. As a power of two it changes no digit.
+    unit = 2.0 ** max(math.frexp(largest)[1] - _SQUARABLE_BITS, 0)
+    points = points.withColumns({name: F.col(name) / unit for name in features})
+    learner = KMeans(k=k, seed=seed, weightCol=TOTAL, solver="row")
+    model = learner.fit(_as_vectors(points, features, distinct))
+    centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+
+    # MLlib stops at a fixed tolerance, and far outliers can leave it short of clusters.
+    for _ in range(MAX_PASSES):
+        clusters = _clusters(points, features, centres)
+        if len(clusters) == min(k, distinct) and _has_settled(clusters):
+            return [_in_units(cluster, unit) for cluster in clusters]
+        clusters.sort(key=lambda cluster: -cluster.spread)
+        centres = [*(each.mean for each in clusters), *(each.farthest for each in clusters)][:k]
+    raise RuntimeError(f"k-means did not settle on {k} clusters in {MAX_PASSES} passes")
+
+
+def _as_vectors(points: DataFrame, features: Sequence[str], count: int) -> DataFrame:
     """MLlib's input. Its seeding depends on the layout, so only the values decide that."""
-    partitions = min(math.ceil(pool_count / _POOLS_PER_PARTITION), _MAX_PARTITIONS)
-    laid_out = pools.repartition(partitions, *features).sortWithinPartitions(*pools.columns)
+    partitions = math.ceil(count / _POINTS_PER_PARTITION)
+    laid_out = points.repartition(partitions, *features).sortWithinPartitions(*features)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     return checkpoint(assembler.transform(laid_out).select("features", TOTAL))
 
 
-def _best_fit(learner: KMeans, vectors: DataFrame, points: DataFrame) -> Fit:
-    """Fit, and go on to the next seed for as long as a centre is wasted."""
-    fits, first_seed = [], learner.getSeed()
-    for seed in range(first_seed, first_seed + _MAX_SEEDINGS):
-        model = learner.fit(vectors, {learner.seed: seed})
-        fits.append(Fit(model, _clusters(points, model)))
-        if not _wastes_a_centre(fits[-1]):
-            break
-    return min(fits, key=lambda fit: fit.cost)
-
-
-def _clusters(points: DataFrame, model: KMeansModel) -> list[Cluster]:
+def _clusters(points: DataFrame, features: Sequence[str], centres: list[Point]) -> list[Cluster]:
+    weight, distance = F.col(TOTAL), F.col("centre_distance")
+    size = F.sum(weight)
     summary = (
-        assign(points, points.columns, model)
+        points.withColumns(nearest_centre(features, centres))
         .groupBy("prediction")
-        .agg(F.count("*"), F.array(*map(F.avg, points.columns)), F.sum("squared_distance"))
+        .agg(
+            size,
+            F.array(*[F.sum(weight * F.col(name)) / size for name in features]),
+            F.max(F.array(distance, *features)),
+            F.sqrt(F.sum(weight * distance * distance) / size),
+        )
     )
-    centres = centres_of(model)
     return [
-        Cluster(number, centres[number], size, tuple(mean), cost)
-        for number, size, mean, cost in sorted(summary.collect())  # at most k rows
+        Cluster(centres[number], rows, tuple(mean), tuple(farthest[1:]), spread)
+        for number, rows, mean, farthest, spread in sorted(summary.collect())  # at most k rows
     ]
 
 
-def _has_settled(fit: Fit) -> bool:
+def _has_settled(clusters: list[Cluster]) -> bool:
     gain = 0.0
-    for cluster in fit.clusters:
+    for cluster in clusters:
         shift = math.dist(cluster.centre, cluster.mean)
         if shift > 1e-9 * math.hypot(*cluster.centre):  # anything less is rounding in the sums
             gain += cluster.size * shift * shift
-    return gain <= SETTLED_GAIN * fit.cost
+    return gain <= SETTLED_GAIN * sum(each.size * each.spread * each.spread for each in clusters)
 
 
-def _wastes_a_centre(fit: Fit) -> bool:
-    """Whether merging two clusters would cost less than splitting the worst one should save."""
-    negligible = _WASTED_SHARE * max(cluster.cost for cluster in fit.clusters)
-    return any(
-        math.dist(a.mean, b.mean) < math.sqrt(negligible * (1 / a.size + 1 / b.size))
-        for a, b in combinations(fit.clusters, 2)
-    )
+def _in_units(cluster: Cluster, unit: float) -> Cluster:
+    points = {
+        name: tuple(unit * value for value in getattr(cluster, name))
+        for name in ("centre", "mean", "farthest")
+    }
+    return replace(cluster, spread=unit * cluster.spread, **points)

@@ -5,7 +5,6 @@ and again. Here every pass of Lloyd's algorithm serves all models that are still
 centres stay in a DataFrame, so neither the number of groups nor the size of one is limited.
 """
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +12,13 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.centres import nearest_centre
 from kerbside.functions.grid import has_finite_point
-from kerbside.models.kmeans import SETTLED_GAIN
+from kerbside.models.kmeans import MAX_PASSES, SETTLED_GAIN
 from kerbside.models.seeding import seed_centres
 from kerbside.operators.counts import count_by, union_all
 from kerbside.operators.skew import join_lookup
 from kerbside.schema import POINT, TOTAL
 from kerbside.sources.workspace import checkpoint
 
-log = logging.getLogger(__name__)
-
 
 def fit_many(
     violations: DataFrame, group: Column, ks: Sequence[int], *, seed: int = 1
@@ -33,11 +30,14 @@ def fit_many(
     return clusters.where(F.col("group_violations") >= F.col("k"))
 
 
-def refine(points: DataFrame, models: DataFrame, max_k: int, *, max_passes: int = 100) -> DataFrame:
+def refine(
+    points: DataFrame, models: DataFrame, max_k: int, *, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Move the ``centres`` of each model (``group``, ``k``) until they settle on all its points.
 
     ``points`` are read once per pass and should be a checkpoint. Returns one row per cluster, with
     its centre and ``violation_count``, and its model's ``group_violations`` and ``total_cost``.
+    Raises if a model still moves after ``max_passes``.
     """
     settled, moving = [], checkpoint(models)
     for _ in range(max_passes):
@@ -48,8 +48,7 @@ def refine(points: DataFrame, models: DataFrame, max_k: int, *, max_passes: int
             break
         moving = unsettled.select("group", "k", _next_centres().alias("centres"))
     else:
-        log.warning("some k-means models still moved after %d passes", max_passes)
-        settled.append(unsettled)
+        raise RuntimeError(f"some k-means models did not settle in {max_passes} passes")
 
     return (
         union_all(settled)
@@ -68,7 +67,7 @@ def refine(points: DataFrame, models: DataFrame, max_k: int, *, max_passes: int
 
 def _lloyd_pass(points: DataFrame, models: DataFrame, max_k: int) -> DataFrame:
     """Per model, its non-empty ``clusters`` under its centres, and whether it has settled."""
-    weight, distance = F.col(TOTAL), F.col("squared_distance")
+    weight, distance = F.col(TOTAL), F.col("centre_distance")
     size = F.sum(weight)
     axes = {f"{name}s": F.col("centres")[name] for name in POINT}
     candidates = [[f"get({axis}, {index})" for axis in axes] for index in range(max_k)]
@@ -80,7 +79,7 @@ def _lloyd_pass(points: DataFrame, models: DataFrame, max_k: int) -> DataFrame:
         .groupBy("group", "k", "prediction")
         .agg(
             size.alias("size"),
-            F.sum(weight * distance).alias("cost"),
+            F.sum(weight * distance * distance).alias("cost"),
             _point(lambda name: F.first(centre[name])).alias("centre"),
             shift_to_mean.alias("shift"),
             _point(lambda name: F.max_by(name, distance)).alias("farthest"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
-from kerbside.functions.centres import squared_distance
+from kerbside.functions.centres import distance, nearest_centre
 from kerbside.models import kmeans
 from kerbside.operators.counts import window_counts_by
 from kerbside.schema import TOTAL, UNKNOWN
@@ -29,17 +29,14 @@ def location_rhythm_clusters(
         .where(F.col(TOTAL) >= min_violations)
         .withColumns({window: F.col(window) / F.col(TOTAL) for window in windows})
     )
-    fit = kmeans.fit_kmeans(profiles, windows, k, seed=seed)
-    if fit is None:
+    clusters = kmeans.fit_kmeans(profiles.select(*windows), windows, k, seed=seed)
+    if not clusters:
         return literal_table(violations.sparkSession, [], _SCHEMA)
 
-    means = F.map_from_arrays(
-        F.lit([cluster.prediction for cluster in fit.clusters]),
-        F.lit([list(cluster.mean) for cluster in fit.clusters]),
-    )
-    distance = squared_distance(windows, [f"mean[{index}]" for index in range(len(windows))])
+    means = F.lit([list(cluster.mean) for cluster in clusters])
+    to_mean = distance(windows, [f"mean[{index}]" for index in range(len(windows))])
     return (
-        kmeans.assign(profiles, windows, fit.model)
+        profiles.withColumns(nearest_centre(windows, [cluster.centre for cluster in clusters]))
         .withColumn("mean", means[F.col("prediction")])
-        .select("location", TOTAL, "prediction", F.sqrt(distance).alias("profile_distance"))
+        .select("location", TOTAL, "prediction", to_mean.alias("profile_distance"))
     )

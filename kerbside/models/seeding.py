@@ -1,83 +1,42 @@
-"""Starting centres for many k-means models, from a bounded sample of each group's points."""
+"""Starting centres for many k-means models at once, drawn from all points by k-means++."""
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.centres import nearest_centre
+from kerbside.operators.skew import join_lookup
 from kerbside.schema import POINT, TOTAL
-
-# Tasks receive this module's functions as code, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-CENTRES_TYPE = "array<struct<latitude: double, longitude: double>>"
-
-_SAMPLE_SIZE = 4_096
-_RESTARTS = 8
-_MAX_STEPS = 50
+from kerbside.sources.workspace import checkpoint
 
 
 def seed_centres(points: DataFrame, ks: Sequence[int], seed: int) -> DataFrame:
     """One row per text ``group`` and ``k``, with up to k ``centres``.
 
-    A group's points are dealt into piles. From each pile one is drawn, with a chance in proportion
-    to its count, to stand for all of it. Hashes do the dealing and drawing, so neither the order
-    nor the partitioning of the rows matters.
+    Each pass over ``points``, which should be a checkpoint, draws one more centre for every group.
+    A point's chance is in proportion to its count and its squared distance from the centres so far.
+    A model takes the first k of them.
     """
-    hashed = F.xxhash64(*POINT, F.lit(seed))
-    uniform = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52
-    sample = (
-        points.withColumn("draw", -F.log(uniform) / F.col(TOTAL))
-        .groupBy("group", F.pmod(hashed, _SAMPLE_SIZE).alias("pile"))
-        .agg(*[F.min_by(name, "draw").alias(name) for name in POINT], F.sum(TOTAL).alias(TOTAL))
-    )
-
-    def seed_group(table: pa.Table) -> pa.Table:
-        table = table.sort_by("pile")
-        coordinates = np.column_stack([table[name].to_numpy() for name in POINT])
-        weights = table[TOTAL].to_numpy().astype(float)
-        models = []
-        for k in ks:
-            centres = _best_centres(coordinates, weights, k, np.random.default_rng(seed))
-            centres = [dict(zip(POINT, centre)) for centre in centres.tolist()]
-            models.append({"group": table["group"][0].as_py(), "k": k, "centres": centres})
-        return pa.Table.from_pylist(models)
-
-    schema = f"group string, k bigint, centres {CENTRES_TYPE}"
-    return sample.groupBy("group").applyInArrow(seed_group, schema)
-
-
-def _best_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    if len(points) <= k:
-        return points
-    scale = np.abs(points).max()  # keeps squares finite for any finite coordinates
-    attempts = [_settle(points / scale, weights, k, random) for _ in range(_RESTARTS)]
-    return scale * min(attempts, key=lambda attempt: attempt[0])[1]
-
-
-def _settle(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of k-means++ followed by Lloyd's steps."""
-    chosen, pull = [], np.full(len(points), np.inf)
-    for _ in range(k):
-        odds = weights * pull if chosen else weights
-        chosen.append(np.argmax(odds / random.exponential(size=len(points))))
-        pull = np.minimum(pull, np.square(points - points[chosen[-1]]).sum(axis=1))
-
-    centres, members = points[chosen], None
-    for _ in range(_MAX_STEPS):
-        distances = sum(np.subtract.outer(*axis) ** 2 for axis in zip(points.T, centres.T))
-        previous, members = members, distances.argmin(axis=1)
-        if np.array_equal(members, previous):
-            break
-        shares = (members[:, None] == np.arange(k)) * weights[:, None]
-        sizes = shares.sum(axis=0)[:, None]
-        np.divide(shares.T @ points, sizes, out=centres, where=sizes > 0)
-    return weights @ distances.min(axis=1), centres
+    drawn = checkpoint(points.groupBy("group").agg(F.array(_draw(F.lit(1), seed)).alias("centres")))
+    for count in range(1, max(ks)):
+        so_far = [[f"get(centres, {index}).{name}" for name in POINT] for index in range(count)]
+        distance = nearest_centre(POINT, so_far)["centre_distance"]
+        centres = F.array_append(F.first("centres"), _draw(distance, seed + count))
+        drawn = checkpoint(
+            join_lookup(points, drawn, ["group"])
+            .groupBy("group")
+            .agg(F.array_compact(centres).alias("centres"))
+        )
+    models = drawn.withColumn("k", F.explode(F.lit(list(ks))))
+    return models.withColumn("centres", F.slice("centres", 1, F.col("k")))
+
+
+def _draw(distance: Column, seed: int) -> Column:
+    """Aggregate to the point that wins a race of exponential clocks; null if all distances are 0.
+
+    Hashes set the clocks, so neither the order nor the partitioning of the rows matters.
+    """
+    uniform = (F.shiftrightunsigned(F.xxhash64(*POINT, F.lit(seed)), 12) + 0.5) / 2**52
+    log_time = F.log(-F.log(uniform)) - F.log(TOTAL) - 2 * F.log(distance)
+    return F.min_by(F.struct(*POINT), log_time)

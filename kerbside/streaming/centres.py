@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbside.functions import clock
 from kerbside.functions.centres import nearest_centre
 from kerbside.functions.grid import has_valid_point
-from kerbside.models.seeding import seed_centres
+from kerbside.models.kmeans import fit_kmeans
 from kerbside.operators.cleaning import clean
 from kerbside.operators.counts import count_by
 from kerbside.schema import POINT, TOTAL
@@ -80,8 +80,8 @@ class MovingCentres(StreamJob):
         return parts[-1]
 
     def _seeded(self, points: DataFrame) -> dict[int, _Centre]:
-        seeds = seed_centres(points.withColumn("group", F.lit("")), [self._k], seed=1)
-        return {number: _Centre(*seed) for number, seed in enumerate(seeds.first()["centres"])}
+        clusters = fit_kmeans(points, POINT, self._k)
+        return {number: _Centre(*cluster.centre) for number, cluster in enumerate(clusters)}
 
     def _revived(self, centres: dict[int, _Centre], points: DataFrame) -> dict[int, _Centre]:
         """Put one missing or faded centre on the point that the others serve worst."""
@@ -89,7 +89,7 @@ class MovingCentres(StreamJob):
         free = [n for n in range(self._k) if n not in centres or centres[n].weight < least]
         if not free:
             return centres
-        cost = F.col(TOTAL) * F.col("squared_distance")
+        cost = F.col(TOTAL) * F.col("centre_distance") ** 2
         worst = _assigned(centres, points).where(cost > 0).orderBy(cost.desc(), *POINT).first()
         return centres | {free[0]: _Centre(worst.latitude, worst.longitude)} if worst else centres
 

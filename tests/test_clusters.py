@@ -86,13 +86,18 @@ def test_ever_farther_outliers_leave_no_cluster_empty(density):
     cost_of_local_optimum(finite_points(rows), density(rows), 5)
 
 
-def test_coordinates_too_large_to_square_fail_nothing_and_still_count(density):
-    rows = located([*around_towns([20] * 5), (1.7e308, 1.7e308), (1.7e308, 1.7e308), (-1e300, 0.0)])
-    assert sum(cluster.violation_count for cluster in density(rows)) == len(rows)
+@pytest.mark.parametrize(
+    "absurd", [[(1e200, 0.0)], [(1.7e308, 1.7e308), (1.7e308, 1.7e308), (-1e300, 0.0)]]
+)
+def test_coordinates_too_large_to_square_leave_five_clusters_and_still_count(frame, absurd):
+    rows = frame(located([*around_towns([20] * 5), *absurd]))
+    for fit in (geo_clusters.cluster_density, geo_clusters.clusters_by_type):
+        sizes = [cluster.violation_count for cluster in fit(rows).collect()]
+        assert len(sizes) == 5 and sum(sizes) == 100 + len(absurd) and min(sizes) == 1
 
 
 @pytest.mark.parametrize("spread", [0.02, 0.00002])
-def test_clusters_may_be_smaller_than_a_pool(density, spread):
+def test_clusters_may_be_only_metres_wide(density, spread):
     rows = located(np.random.default_rng(3).uniform(10, 10 + spread, (300, 2)).tolist())
     cost_of_local_optimum(finite_points(rows), density(rows), 5)
 
@@ -148,6 +153,8 @@ def test_a_centre_that_attracts_no_point_starts_again(spark, frame):
     far_off = "transform(array(0D, 1e3, 2e3), x -> struct(x AS latitude, x AS longitude))"
     start = spark.range(1).selectExpr("'' AS group", "3 AS k", f"{far_off} AS centres")
     cost_of_local_optimum(finite_points(rows), many_kmeans.refine(points, start, 3).collect(), 3)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        many_kmeans.refine(points, start, 3, max_passes=1)
 
 
 def test_rhythm_clusters(spark, tables):
