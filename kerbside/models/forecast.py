@@ -1,20 +1,20 @@
-"""Daily violations forecast for every location.
+"""Daily violations forecast for every location, learned from all earlier days.
 
-A location's expected count is its own level times a weekday factor that all locations share. Two
-things would mislead a plain average as the level. A failing signal gives one day a burst, so days
-are clipped to what is plausible for the location. And cameras are put up and taken down, so the
-level is averaged over every day on which it may last have changed, each weighted by its Poisson
-likelihood.
+A location's expected count is its own level times a weekday factor that all locations share. Every
+day counts towards them, but not equally. Its weight halves with age, and a burst, as from a failing
+signal, weighs the less the further it exceeds what is plausible for the location. Cameras are also
+put up and taken down, so the level is averaged over every day on which it may last have changed,
+each weighted by its Poisson likelihood.
 """
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.operators.counts import count_by
+from kerbside.operators.skew import join_lookup
 from kerbside.schema import TOTAL
 from kerbside.sources.workspace import checkpoint
 
@@ -26,85 +26,102 @@ _WEEKDAY_PRIOR = 10.0
 
 
 def forecast_daily_counts(
-    violations: DataFrame, start: dt.date, days: int = 14, *, lookback_weeks: int = 4
+    violations: DataFrame, start: dt.date, days: int = 14, *, half_life_days: float = 28.0
 ) -> DataFrame:
     """``predicted_violations`` for ``days`` days from ``start``, at each location seen before.
 
-    Rows from ``start`` on play no part in the forecast. They are its ``actual_violations``.
+    Rows from ``start`` on play no part in the forecast. They are its ``actual_violations``. A day
+    on which no location reported anything counts as unobserved, not as quiet.
     """
-    lookback, day = 7 * lookback_weeks, F.col("day")
+    day = F.col("day")
     dated = violations.withColumn("day", F.datediff(clock.date_of("timestamp"), F.lit(start)))
-    histories = checkpoint(
-        dated.groupBy("location")
-        .agg(
-            F.bool_or(day < 0).alias("is_known"),
-            _daily_counts(range(-1, -lookback - 1, -1)).alias("counts"),
-            _daily_counts(range(days)).alias("actuals"),
-        )
-        .where("is_known")
-        .transform(_clipped)
-    )
-    factors = F.lit(_weekday_factors(histories))
+    daily = checkpoint(count_by(dated, "location", "day"))
+    past = _with_trust(daily.where(day < 0))
+    fading = F.pow(0.5, -day / half_life_days)
+    calendar = checkpoint(count_by(past.withColumn(TOTAL, F.col("trust") * F.col(TOTAL)), "day"))
+    factor = F.lit(_weekday_factors(calendar, fading))[F.pmod(day, 7)]
     return (
-        _levels(histories, factors, lookback)
-        .join(histories, "location")
-        .select("location", "level", F.posexplode("actuals").alias("day", "actual_violations"))
+        _levels(past, calendar, fading, factor)
+        .withColumn("day", F.explode(F.lit(list(range(days)))))
+        .join(daily.where(day.between(0, days - 1)), ["location", "day"], "left")
         .select(
             "location",
             F.date_add(F.lit(start), day).alias("forecast_date"),
-            (F.col("level") * factors[day % 7]).alias("predicted_violations"),
-            "actual_violations",
+            (F.col("level") * factor).alias("predicted_violations"),
+            F.coalesce(TOTAL, F.lit(0)).alias("actual_violations"),
         )
     )
 
 
-def _daily_counts(days: Iterable[int]) -> Column:
-    return F.array(*[F.expr(f"count_if(day = {day})") for day in days])
-
+def _with_trust(days: DataFrame) -> DataFrame:
+    """Add ``trust``: 1 for a count that is plausible beside the location's median, else less."""
+    usual = F.median(TOTAL).over(Window.partitionBy("location"))
+    plausible = 1.5 * usual + 3 * F.sqrt(usual)
+    return days.withColumn("trust", F.least(plausible / F.col(TOTAL), F.lit(1.0)) ** 2)
 
-def _clipped(histories: DataFrame) -> DataFrame:
-    """Limit the ``counts`` to what is plausible beside the median day with any violations."""
-    middle, usual = (F.size("active") / 2).cast("int"), F.col("usual")
-    median = (F.get("active", middle) + F.get(F.reverse("active"), middle)) / 2
-    return (
-        histories.withColumn("active", F.sort_array(F.array_remove("counts", 0)))
-        .withColumn("usual", median)
-        .withColumn("plausible", 1.5 * usual + 3 * F.sqrt(usual))
-        .withColumn("counts", F.transform("counts", lambda count: F.least(count, "plausible")))
-        .select(*histories.columns)
-    )
 
-
-def _past_days(histories: DataFrame) -> DataFrame:
-    """One row per location and day of its history. ``age`` is 1 for the day before the forecast."""
-    days = histories.select("location", F.posexplode("counts").alias("age", TOTAL))
-    return days.withColumn("age", F.col("age") + 1).withColumn("weekday", F.pmod(-F.col("age"), 7))
-
-
-def _weekday_factors(histories: DataFrame) -> list[float]:
+def _weekday_factors(calendar: DataFrame, fading: Column) -> list[float]:
     """Each weekday's volume relative to the mean, from the first forecast day onwards."""
-    totals = dict(count_by(_past_days(histories), "weekday").collect())
-    volumes = [totals.get(weekday, 0.0) + _WEEKDAY_PRIOR for weekday in range(7)]
-    return [7 * volume / sum(volumes) for volume in volumes]
-
-
-def _levels(histories: DataFrame, factors: Column, lookback: int) -> DataFrame:
-    """Per location, the expected count of an average day from now on."""
-    days = _past_days(histories.repartition("location"))
+    sums = calendar.groupBy(F.pmod("day", 7)).agg(F.sum(fading * F.col(TOTAL)), F.sum(fading))
+    volumes, weights = [0.0] * 7, [0.0] * 7
+    for weekday, volume, weight in sums.collect():
+        volumes[weekday], weights[weekday] = volume, weight
+    mean = sum(volumes) / (sum(weights) or 1)
+    return [
+        (volume + _WEEKDAY_PRIOR) / (mean * weight + _WEEKDAY_PRIOR)
+        for volume, weight in zip(volumes, weights)
+    ]
+
+
+def _levels(past: DataFrame, calendar: DataFrame, fading: Column, factor: Column) -> DataFrame:
+    """Per location, the expected count of an average day from now on.
+
+    A day's *exposure* is the weighted count that a level of 1 would give it. Summed over the
+    calendar, it stands in for the quiet days, which have no rows.
+    """
+    exposure, count = fading * factor, fading * F.col("trust") * F.col(TOTAL)
+    backwards = Window.orderBy(F.desc("day"))  # over one row per day
+    exposures = calendar.select(
+        "day",
+        F.sum(exposure).over(backwards).alias("exposure_since"),
+        (F.row_number().over(backwards) == 1).alias("is_last_day"),
+        F.sum(exposure).over(Window.partitionBy()).alias("exposure_ever"),
+    )
     whole = Window.partitionBy("location")
-    count = F.sum(TOTAL).over(whole.orderBy("age"))
-    exposure = F.sum(factors[F.col("weekday")]).over(whole.orderBy("age"))
-
-    before = _log_likelihood(F.sum(TOTAL).over(whole) - count, lookback - exposure)
-    change = F.when(F.col("age") < lookback, before - _CHANGE_PENALTY).otherwise(0.0)
-    score = _log_likelihood(count, exposure) + change
-    changes = days.select("location", (count / exposure).alias("rate"), score.alias("score"))
+    since = whole.orderBy(F.desc("day"))
+    doubted = exposure * (1 - F.col("trust"))
+    sums = join_lookup(past, checkpoint(exposures), ["day"]).select(
+        "location",
+        "is_last_day",
+        (F.row_number().over(since) == 1).alias("is_latest"),
+        count.alias("own_count"),
+        (exposure - doubted).alias("own_exposure"),
+        F.sum(count).over(since).alias("count"),
+        (F.col("exposure_since") - F.sum(doubted).over(since)).alias("exposure"),
+        F.sum(count).over(whole).alias("all_count"),
+        (F.col("exposure_ever") - F.sum(doubted).over(whole)).alias("all_exposure"),
+    )
 
+    # The level may have changed just before a day with violations, just after it, or never.
+    stretches = f"""stack(3,
+        count, exposure, {_CHANGE_PENALTY}D,
+        count - own_count, exposure - own_exposure, if(is_last_day, NULL, {_CHANGE_PENALTY}D),
+        all_count, all_exposure, if(is_latest, 0D, NULL)) AS (count, exposure, penalty)"""
+    count, exposure = F.col("count"), F.col("exposure")
+    before = _log_likelihood(F.col("all_count") - count, F.col("all_exposure") - exposure)
+    score = _log_likelihood(count, exposure) + before - F.col("penalty")
+    changes = sums.selectExpr("location", "all_count", "all_exposure", stretches).select(
+        "location", _rate(count, exposure).alias("rate"), score.alias("score")
+    )
     weighted = changes.withColumn("odds", F.exp(F.col("score") - F.max("score").over(whole)))
     level = F.sum(F.col("rate") * F.col("odds")) / F.sum("odds")
     return weighted.groupBy("location").agg(level.alias("level"))
 
 
+def _rate(count: Column, exposure: Column) -> Column:
+    return F.when((count > 0) & (exposure > 1e-9), count / exposure).otherwise(0.0)
+
+
 def _log_likelihood(count: Column, exposure: Column) -> Column:
     """The Poisson log-likelihood of a stretch of days at its best rate, less constant terms."""
-    return F.when(count > 0, count * F.log(count / exposure)).otherwise(0.0)
+    return F.coalesce(count * F.log(_rate(count, exposure)), F.lit(0.0))

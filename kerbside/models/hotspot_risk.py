@@ -1,4 +1,4 @@
-"""The chance that a map cell is a hotspot next week, learned from its last four weeks."""
+"""The chance that a map cell is a hotspot in a given week, learned from all weeks before it."""
 
 import datetime as dt
 
@@ -13,92 +13,92 @@ from kerbside.functions.outliers import THREE_SIGMA, OutlierRule
 from kerbside.operators import hotspots
 from kerbside.operators.counts import count_by
 from kerbside.operators.features import time_feature
+from kerbside.operators.skew import join_lookup
 from kerbside.schema import TOTAL
-from kerbside.sources.tables import literal_table
 from kerbside.sources.workspace import checkpoint
 
 _LAGS = 4
-_FEATURES = ("last_load", "mean_load", "least_load", "recent_hot_weeks")
-_SCHEMA = (
-    "geo_grid_cell string, week_start date, last_week_violations bigint, "
-    "recent_hot_weeks bigint, hotspot_risk double"
-)
-
-# A week with less than this share of a typical row's week is put down to wrong clocks.
-_STRAY_WEEK_SHARE = 0.05
+_FEATURES = ("last_load", "mean_load", "least_load", "hot_share")
 
 # Beyond this load a cell is as hot as it gets, so that a few giants do not steer the fit.
 _FULL_LOAD = 2.0
 
 
-def observed_weeks(violations: DataFrame) -> tuple[dt.date, dt.date] | None:
-    """The Mondays of the first and last week of real observation; None without located rows."""
-    weeks = count_by(violations.where(grid.has_point()), time_feature("week_start"))
-    typical = weeks.agg(F.percentile(TOTAL, 0.5, F.col(TOTAL))).scalar()
-    real = weeks.where(F.col(TOTAL) >= _STRAY_WEEK_SHARE * typical)
-    first, last = real.agg(F.min("week_start"), F.max("week_start")).first()
-    return None if first is None else (first, last)
-
-
-def next_week_hotspot_risk(violations: DataFrame, rule: OutlierRule = THREE_SIGMA) -> DataFrame:
-    """The ``hotspot_risk`` in the week after the last observed one, per recently occupied cell.
+def hotspot_risk(
+    violations: DataFrame, week: dt.date, rule: OutlierRule = THREE_SIGMA
+) -> DataFrame:
+    """The ``hotspot_risk`` in the week from the Monday ``week``, per recently occupied cell.
 
-    Every earlier week with four weeks behind it is a training example for a logistic regression.
-    With no such week, the risk is the share of the last four weeks in which the cell was hot.
+    A logistic regression predicts a week from the four before it. It learns from every earlier week
+    that has any rows, however few. If those show only one outcome, ``is_fitted`` is false and the
+    risk is the share of the recent weeks in which the cell was hot.
     """
-    span = observed_weeks(violations)
-    if span is None:
-        return literal_table(violations.sparkSession, [], _SCHEMA)
-    first, last = span
-    coming = last + dt.timedelta(weeks=1)
-    time = F.col("timestamp")
-    observed = violations.where((time >= clock.midnight(first)) & (time < clock.midnight(coming)))
-    histories = checkpoint(_cell_histories(observed, rule).where(F.col("week_start") <= coming))
-
-    examples = histories.where(F.col("week_start").between(first + dt.timedelta(weeks=_LAGS), last))
-    scored = _with_risk(histories.where(F.col("week_start") == coming), examples)
-    return scored.select(
-        grid.cell_label(), "week_start", "last_week_violations", "recent_hot_weeks", "hotspot_risk"
+    if week.weekday():
+        raise ValueError(f"a week starts on a Monday, not on {week:%A} {week}")
+    past = violations.where(F.col("timestamp") < clock.midnight(week))
+    cells = checkpoint(hotspots.cell_counts(past, time_feature("week_start")))
+    histories = checkpoint(_cell_histories(cells, rule))
+    coming = histories.where(F.col("week_start") == week)
+    return _with_risk(coming, histories.where("is_observed")).select(
+        grid.cell_label(),
+        "week_start",
+        "last_week_violations",
+        "recent_hot_weeks",
+        "hotspot_risk",
+        "is_fitted",
     )
 
 
-def _cell_histories(violations: DataFrame, rule: OutlierRule) -> DataFrame:
-    """Per cell and week: whether it ``is_hot``, and features of the weeks before.
+def _lagged(rows: DataFrame) -> DataFrame:
+    """Each row under its own week, with ``lag`` 0, and under those that look back on it."""
+    lagged = rows.withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(_LAGS))))
+    return lagged.withColumn("week_start", F.date_add("week_start", F.col("lag") * 7))
+
 
-    A week's *load* is the root of the cell's count as a share of that week's cutoff. Loads are kept
-    to two decimals, so that the many cells with like histories become one weighted example.
+def _cell_histories(cells: DataFrame, rule: OutlierRule) -> DataFrame:
+    """Per cell and week: whether it ``is_hot``, and features of the observed weeks before.
+
+    A week's *load* is the root of the cell's count as a share of that week's cutoff. Features are
+    kept to two decimals, so that the many cells with like histories become one weighted example.
     """
-    cells = hotspots.cell_counts(violations, time_feature("week_start"))
     lag, is_hot = F.col("lag"), hotspots.is_hot()
+    calendar = (
+        _lagged(cells.select("week_start").distinct())
+        .groupBy("week_start")
+        .agg(F.bool_or(lag == 0).alias("is_observed"), F.count_if(lag > 0).alias("weeks_behind"))
+    )
     share_of_cutoff = F.col(TOTAL) / F.greatest("cutoff", F.lit(1))
     load = F.when(lag > 0, F.least(F.sqrt(share_of_cutoff), F.lit(_FULL_LOAD)))
-    occupied_weeks = F.count_if(lag > 0)
-    loads = {
-        "last_load": F.max(F.when(lag == 1, load)),
-        "mean_load": F.sum(load) / _LAGS,
-        "least_load": F.when(occupied_weeks == _LAGS, F.min(load)),
-    }
-    return (
-        hotspots.with_cutoff(cells, ["week_start"], rule)
-        .repartition(*CELL)
-        .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(_LAGS))))
-        .groupBy(*CELL, F.date_add("week_start", lag * 7).alias("week_start"))
+    histories = (
+        _lagged(hotspots.with_cutoff(cells, ["week_start"], rule).repartition(*CELL))
+        .groupBy(*CELL, "week_start")
         .agg(
             F.count_if((lag == 0) & is_hot).alias("is_hot"),
             F.count_if((lag > 0) & is_hot).alias("recent_hot_weeks"),
             F.sum(F.when(lag == 1, F.col(TOTAL)).otherwise(0)).alias("last_week_violations"),
-            occupied_weeks.alias("occupied_weeks"),
-            *[value.alias(name) for name, value in loads.items()],
+            F.count_if(lag > 0).alias("occupied_weeks"),
+            F.max(F.when(lag == 1, load)).alias("last_load"),
+            F.sum(load).alias("all_load"),
+            F.min(load).alias("least_load"),
         )
         .where(F.col("occupied_weeks") > 0)
-        .withColumns({name: F.rint(F.coalesce(name, F.lit(0.0)) * 100) / 100 for name in loads})
+    )
+    behind = F.col("weeks_behind")
+    features = {
+        "last_load": F.col("last_load"),
+        "mean_load": F.col("all_load") / behind,
+        "least_load": F.when(F.col("occupied_weeks") == behind, F.col("least_load")),
+        "hot_share": F.col("recent_hot_weeks") / behind,
+    }
+    return join_lookup(histories, checkpoint(calendar), ["week_start"], census=cells).withColumns(
+        {name: F.rint(F.coalesce(value, F.lit(0)) * 100) / 100 for name, value in features.items()}
     )
 
 
 def _with_risk(cells: DataFrame, examples: DataFrame) -> DataFrame:
     weighted = checkpoint(count_by(examples, *_FEATURES, "is_hot"))
     if weighted.agg(F.count_distinct("is_hot")).first()[0] < 2:
-        return cells.withColumn("hotspot_risk", F.col("recent_hot_weeks") / _LAGS)
+        return cells.withColumns({"hotspot_risk": F.col("hot_share"), "is_fitted": F.lit(False)})
     assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
     # With so few features, Newton's method needs a fraction of the passes of a gradient method.
     learner = GeneralizedLinearRegression(
@@ -106,4 +106,5 @@ def _with_risk(cells: DataFrame, examples: DataFrame) -> DataFrame:
     )
     model = learner.fit(assembler.transform(weighted))
     terms = [F.col(name) * slope for name, slope in zip(_FEATURES, model.coefficients.tolist())]
-    return cells.withColumn("hotspot_risk", 1 / (1 + F.exp(-sum(terms, model.intercept))))
+    risk = 1 / (1 + F.exp(-sum(terms, model.intercept)))
+    return cells.withColumns({"hotspot_risk": risk, "is_fitted": F.lit(True)})

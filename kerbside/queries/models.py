@@ -2,20 +2,18 @@
 
 import datetime as dt
 
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import midnight
 from kerbside.models import forecast, geo_clusters, hotspot_risk, rhythm, severity
 from kerbside.operators.cleaning import clean
+from kerbside.queries.periods import HISTORY_END, HOLDOUT_START
 from kerbside.schema import POINT
+from kerbside.sources.results import write_table
 from kerbside.sources.tables import read_table, read_tables
 from kerbside.sources.workspace import new_workspace
 
-# Predictive models learn from the time before this day and are judged on the time from it on.
-HOLDOUT_START = dt.date(2025, 2, 17)
-
 
 def kmeans_cluster_density(spark: SparkSession, tables: str) -> DataFrame:
     """Five geographic clusters, with their centres and the number of violations in each."""
@@ -25,11 +23,7 @@ def kmeans_cluster_density(spark: SparkSession, tables: str) -> DataFrame:
 def kmeans_score_new_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Each new record's cluster, by a model that was learned from the history, saved and loaded."""
     history, raw = read_tables(spark, tables, "violations", "raw_violations")
-    model = None
-    if fit := geo_clusters.fit_geo_clusters(history):
-        path = new_workspace(spark, "cluster-model")
-        fit.model.save(path)
-        model = KMeansModel.load(path)
+    model = write_table(geo_clusters.cluster_density(history), new_workspace(spark, "clusters"))
     records = clean(raw).select("record_id", "violation_id", *POINT).distinct()
     return geo_clusters.with_cluster(records, model)
 
@@ -69,6 +63,8 @@ def location_count_forecast(
     return forecast.forecast_daily_counts(violations, holdout_start, days)
 
 
-def next_week_hotspot_risk(spark: SparkSession, tables: str) -> DataFrame:
+def next_week_hotspot_risk(
+    spark: SparkSession, tables: str, *, week: dt.date = HISTORY_END
+) -> DataFrame:
     """Per recently occupied map cell, the chance of being a hotspot in the coming week."""
-    return hotspot_risk.next_week_hotspot_risk(read_table(spark, tables, "violations"))
+    return hotspot_risk.hotspot_risk(read_table(spark, tables, "violations"), week)

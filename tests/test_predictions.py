@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import midnight
 from kerbside.models import forecast, hotspot_risk, severity
 from kerbside.operators.hotspots import significant_hotspots
-from kerbside.queries import models
+from kerbside.queries import models, periods
 from kerbside.sources.tables import read_table
 from tests import odd_rows
 from tests.compare import assert_same_rows
 from tests.rows import at, read_rows, violation
 
-HOLDOUT = pd.Timestamp(models.HOLDOUT_START)
+HOLDOUT = pd.Timestamp(periods.HOLDOUT_START)
 
 
 def squared_error(predicted, actual):
@@ -109,29 +109,41 @@ def test_forecast_follows_lasting_changes_but_not_bursts(frame):
     assert levels == pytest.approx({name: counts[-1] for name, counts in history.items()}, abs=1)
 
 
-def test_risk_tells_chronic_from_passing_hotspots_and_quiet_cells(frame):
+def test_forecast_learns_from_days_of_any_age(frame):
+    def level(early_count):
+        counts = [early_count] * 30 + [10] * 40
+        rows = [violation(timestamp=at(days=day)) for day, n in enumerate(counts) for _ in range(n)]
+        days = forecast.forecast_daily_counts(frame(rows), at(days=70).date(), days=7)
+        return days.agg(F.avg("predicted_violations")).first()[0]
+
+    assert 9 < level(8) < 9.8 and level(10) == pytest.approx(10)
+
+
+@pytest.mark.parametrize("busy_factor", [1, 26])
+def test_risk_tells_chronic_from_passing_hotspots_however_busy_one_week_is(frame, busy_factor):
     dice = random.Random(3)
-    rows = [violation(timestamp=at(weeks=600)), violation(latitude=None)]
+    rows = [violation(timestamp=at(weeks=week)) for week in (-1_300, 600)]
     for week in range(10):
         counts = {cell: dice.randint(1, 3) for cell in range(80)} | {0: 60, 10 + week: 60}
         for cell, count in counts.items():
+            count *= busy_factor if week == 2 else 1
             rows += [violation(timestamp=at(weeks=week), latitude=float(cell))] * count
-    found = hotspot_risk.next_week_hotspot_risk(frame(rows)).toPandas().set_index("geo_grid_cell")
-    assert set(found.week_start) == {at(weeks=10).date()}
+    risks = hotspot_risk.hotspot_risk(frame([*rows, violation(latitude=None)]), at(weeks=10).date())
+    found = risks.toPandas().set_index("geo_grid_cell")
+    assert set(found.week_start) == {at(weeks=10).date()} and found.is_fitted.all()
     assert found.hotspot_risk["0.0_20.0"] > 0.5 > found.hotspot_risk.drop("0.0_20.0").max()
 
 
 def test_risk_beats_repeating_last_weeks_hotspots(spark, sample_tables):
     violations, time = read_table(spark, sample_tables, "violations"), F.col("timestamp")
-    _, held_out = hotspot_risk.observed_weeks(violations)
     week = dt.timedelta(weeks=1)
+    held_out = periods.HISTORY_END - week
 
     def hot_in(monday):
         rows = violations.where((time >= midnight(monday)) & (time < midnight(monday + week)))
         return [row.geo_grid_cell for row in significant_hotspots(rows).collect()]
 
-    found = hotspot_risk.next_week_hotspot_risk(violations.where(time < midnight(held_out)))
-    cells = found.toPandas()
+    cells = models.next_week_hotspot_risk(spark, sample_tables, week=held_out).toPandas()
     assert set(cells.week_start) == {held_out}
     was_hot, is_hot = (cells.geo_grid_cell.isin(hot_in(day)) for day in (held_out - week, held_out))
     assert squared_error(cells.hotspot_risk, is_hot) < squared_error(was_hot * 1.0, is_hot)
@@ -144,5 +156,6 @@ def test_risk_is_a_probability_on_odd_rows(spark, odd_tables):
 
 
 def test_with_too_short_a_history_risk_is_the_share_of_hot_weeks(frame):
-    rows = frame([violation(), violation(timestamp=at(weeks=1))])
-    assert hotspot_risk.next_week_hotspot_risk(rows).first().hotspot_risk == 0.5
+    rows = frame([violation(), violation(timestamp=at(weeks=1), latitude=11.0)])
+    risks = hotspot_risk.hotspot_risk(rows, at(weeks=2).date())
+    assert_same_rows(risks.select("hotspot_risk", "is_fitted"), [(0.5, False)] * 2)
