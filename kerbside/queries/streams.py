@@ -24,7 +24,7 @@ def stream_ingest_files(spark: SparkSession, tables: str) -> DataFrame:
     """The cleaned table that grows as the uploads land in a watched folder."""
     folder = new_workspace(spark, "stream-ingest")
     watched, cleaned = f"{folder}/landing", f"{folder}/cleaned"
-    landing.restore_files(read_table(spark, tables, "violation_files"), watched)
+    landing.restore_files(read_table(spark, tables, "violation_files"), watched, watched=True)
     ingest.ingest_arriving_files(spark, watched, cleaned, f"{folder}/checkpoint")
     return spark.read.schema(CLEANED).parquet(cleaned)
 
@@ -93,9 +93,7 @@ STREAM_LATEST_VIOLATIONS_SQL = LATEST_DELIVERIES_SQL
 def stream_location_surges(spark: SparkSession, tables: str) -> DataFrame:
     """Alerts for locations with five or more live violations within a sliding hour."""
     job = LocationSurges(spark, new_workspace(spark, "stream-surges"))
-    # The files of a stored table need not be in order of arrival, so the backlog is taken whole,
-    # before the watermark has moved.
-    return job.catch_up(stream_table(spark, tables, "raw_violations", batch_bytes=None))
+    return job.catch_up(stream_table(spark, tables, "raw_violations"))
 
 
 STREAM_LOCATION_SURGES_SQL = f"""

@@ -46,11 +46,13 @@ class BatchTable:
     def add(self, number: int, rows: DataFrame) -> None:
         """Store ``rows``, merged among themselves already, as the batch with this number.
 
-        The newest batch may be given again, as a stream does after a stop, and replaces itself.
+        The newest batch may be given again, as a stream does after a stop, and stays as it is.
         """
         stored = self.batch_count()
         if number not in (stored - 1, stored):
             raise ValueError(f"{self._path} holds {stored} batches and cannot take batch {number}")
+        if number < stored:
+            return
         absorbed = self._cover(number + 1 - self._span(number), number)
         merged = self._combine([*map(self._read_folder, absorbed), rows])
         writer = merged.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

@@ -11,28 +11,33 @@ from pyspark.sql import functions as F
 from kerbside.sources import folders
 
 # File systems limit the size of a folder, and Spark lists many folders in parallel.
-_SUBFOLDERS = 100
+_IDS_PER_SUBFOLDER = 1_000
 
 
-def restore_files(uploads: DataFrame, folder: str) -> int:
+def restore_files(uploads: DataFrame, folder: str, *, watched: bool = False) -> int:
     """Write each ``content`` to ``<folder>/<subfolder>/<file_id>.json``, and count the files.
 
     The tasks write the files themselves, because Spark's writers can neither name a file nor leave
-    out its final line break. A file appears whole under its fixed name or not at all, so a retried
-    task changes nothing and a stream may watch the folder meanwhile.
+    out its final line break. Names are fixed, so a retried task changes nothing. In a folder that
+    is ``watched`` by a stream, each file is renamed into place once it is whole, which costs a copy
+    on an object store.
     """
     uri = folders.qualified(uploads.sparkSession, folder).replace("s3a://", "s3://", 1)
     file_system, path = FileSystem.from_uri(uri)
-    for subfolder in range(_SUBFOLDERS):
-        file_system.create_dir(f"{path}/{subfolder}")
+    file_system.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draft = f"{path}/.draft-{uuid.uuid4().hex}"
         for batch in batches:
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(draft) as file:
+            file_ids = batch["file_id"].to_pylist()
+            for subfolder in {file_id // _IDS_PER_SUBFOLDER for file_id in file_ids}:
+                file_system.create_dir(f"{path}/{subfolder}")
+            for file_id, content in zip(file_ids, batch["content"]):
+                name = f"{path}/{file_id // _IDS_PER_SUBFOLDER}/{file_id}.json"
+                with file_system.open_output_stream(draft if watched else name) as file:
                     file.write(content.as_buffer() if content.is_valid else b"")
-                file_system.move(draft, f"{path}/{file_id % _SUBFOLDERS}/{file_id}.json")
+                if watched:
+                    file_system.move(draft, name)
             yield pa.record_batch({"files": [batch.num_rows]})
 
     written = uploads.select("file_id", "content").mapInArrow(write, "files bigint")

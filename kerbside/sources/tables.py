@@ -28,15 +28,11 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, *, batch_bytes: int | None = 64 * 2**30
+    spark: SparkSession, folder: str, name: str, *, batch_bytes: int = 64 * 2**30
 ) -> DataFrame:
-    """The files of an input table as a stream, ``batch_bytes`` at a time.
-
-    With ``batch_bytes=None`` each micro-batch takes all files that are waiting.
-    """
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**FILES_OF_ANY_AGE)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    """The files of an input table as a stream, ``batch_bytes`` at a time."""
+    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, **FILES_OF_ANY_AGE)
     # Written as a glob, the path may be one file as well as a folder of files.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -1,25 +1,27 @@
 """Live alerts for locations that collect many violations within a sliding hour."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.operators.cleaning import clean
-from kerbside.operators.counts import union_all
+from kerbside.operators.counts import count_by, union_all
 from kerbside.schema import TOTAL, UNKNOWN
+from kerbside.sources import folders
+from kerbside.sources.tables import literal_table
 from kerbside.streaming.runner import StreamJob
 
+_RECORDS = "record_id bigint, second bigint, location string"
+
 
 class LocationSurges(StreamJob):
     """Hours, starting at any quarter hour, with ``min_violations`` or more at one known location.
 
     Only *live* records count: those that arrive within ``live_seconds`` of the violation, each
-    ``record_id`` once. As deliveries are read in order of arrival, give or take
-    ``disorder_seconds``, no live record can fall behind the watermark, which keeps the state to the
-    last few hours. An alert is stored as soon as it is due, and raised as its count grows.
+    ``record_id`` once. Each micro-batch adds its live records to a table with one folder per day,
+    and counts the hours around them again from there. No state is held in memory, and no record is
+    lost in whatever order files are read. An alert is stored as soon as it is due, and raised as
+    its count grows.
     """
 
     schema = f"location string, window_start timestamp, {TOTAL} bigint"
@@ -31,24 +33,32 @@ class LocationSurges(StreamJob):
         *,
         min_violations: int = 5,
         live_seconds: int = clock.HOUR,
-        disorder_seconds: int = clock.HOUR,
     ) -> None:
         super().__init__(spark, folder)
         self._min_violations = min_violations
         self._live_seconds = live_seconds
-        self._watermark_delay = f"{live_seconds + disorder_seconds + 1} seconds"
+        self._records = f"{folder}/live_records"
 
     def prepare(self, source: DataFrame) -> DataFrame:
         delay_micros = F.unix_micros("received_at") - F.unix_micros("timestamp")
         is_live = delay_micros.between(0, self._live_seconds * 1_000_000)
-        # Filtering comes first, or one wrong clock would move the watermark years ahead.
         live = clean(source).where(is_live & (F.col("location") != UNKNOWN))
+        second, day = F.unix_seconds("timestamp"), clock.epoch_day("timestamp")
+        return live.select("record_id", second.alias("second"), "location", day.alias("day"))
+
+    def summarise(self, batch: DataFrame) -> DataFrame:
+        days, first, last = self._keep(batch)
+        if not days:
+            return literal_table(self.spark, [], self.schema)
+        paths = {f"{self._records}/day={day + step}" for day in days for step in (-1, 0, 1)}
+        stored = [path for path in sorted(paths) if folders.exists(self.spark, path)]
+        is_near = F.col("second").between(first - clock.HOUR, last + clock.HOUR)
+        nearby = self.spark.read.schema(_RECORDS).parquet(*stored).where(is_near).distinct()
+
+        # Hours that the batch does not touch may be counted short here; `merge` keeps the greatest.
+        hour = F.window(F.timestamp_seconds("second"), "1 hour", "15 minutes")
         return (
-            _without_nearby_copies(live.select("record_id", "timestamp", "location"))
-            .withWatermark("timestamp", self._watermark_delay)
-            .dropDuplicates(["record_id", "timestamp"])
-            .groupBy("location", F.window("timestamp", "1 hour", "15 minutes"))
-            .agg(F.count("*").alias(TOTAL))
+            count_by(nearby, "location", hour)
             .where(F.col(TOTAL) >= self._min_violations)
             .select("location", F.col("window.start").alias("window_start"), TOTAL)
         )
@@ -56,17 +66,11 @@ class LocationSurges(StreamJob):
     def merge(self, parts: list[DataFrame]) -> DataFrame:
         return union_all(parts).groupBy("location", "window_start").agg(F.max(TOTAL).alias(TOTAL))
 
+    def _keep(self, batch: DataFrame) -> tuple[list[int], int, int]:
+        """Store a batch's records, and give their days and their first and last second.
 
-def _without_nearby_copies(rows: DataFrame) -> DataFrame:
-    """Merge equal rows that are read together.
-
-    On a stream, ``dropDuplicates`` shuffles every copy first, so a sender that is stuck resending
-    one record would flood a single task.
-    """
-
-    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from copies.aggregate([]).to_batches()
-
-    return rows.mapInArrow(merge_copies, rows.schema)
+        A replayed batch only adds copies, which count once like any others.
+        """
+        records = batch.distinct().hint("rebalance", "day").sortWithinPartitions("day", "second")
+        records.write.partitionBy("day").mode("append").parquet(self._records)
+        return batch.agg(F.collect_set("day"), F.min("second"), F.max("second")).first()

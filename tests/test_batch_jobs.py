@@ -68,11 +68,12 @@ def test_rejected_rows_are_stored_whole(frame, tmp_path):
     assert [tuple(row) for row in stored.collect()] == [(*raw.first(), "missing_id")]
 
 
-def test_uploads_are_restored_byte_for_byte(frame, tmp_path):
-    contents = {1: "[\r\n]", 2: None, 3: "Café"}
+@pytest.mark.parametrize("watched", [False, True])
+def test_uploads_are_restored_byte_for_byte(frame, tmp_path, watched):
+    contents = {1: "[\r\n]", 2: None, -30_000: "Café"}
     rows = [{"file_id": number, "content": content} for number, content in contents.items()]
     folder = tmp_path / "landing zone"
-    assert landing.restore_files(frame(rows, "violation_files"), str(folder)) == 3
+    assert landing.restore_files(frame(rows, "violation_files"), str(folder), watched=watched) == 3
     assert {file.name: file.read_bytes() for file in folder.rglob("*.*")} == {
         f"{number}.json": (content or "").encode() for number, content in contents.items()
     }

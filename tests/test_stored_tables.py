@@ -34,6 +34,17 @@ def test_batches_are_folded_into_few_folders(spark, tmp_path):
         assert len(table.live_paths()) == (number + 1).bit_count()
 
 
+def test_a_replay_loses_nothing_after_superseded_folders_are_emptied(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", union_all, fan_in=2)
+    table.add(0, spark.range(0, 1))
+    superseded = data_files(tmp_path)
+    table.add(1, spark.range(1, 2))
+    for file in superseded:
+        file.unlink()
+    table.add(1, spark.range(1, 2))
+    assert_same_rows(table.read(), [(0,), (1,)])
+
+
 def test_an_unfinished_batch_does_not_count_and_none_can_be_skipped(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint", union_all)
     table.add(0, spark.range(1))
