@@ -15,6 +15,11 @@ _BYTE_ORDER_MARK = "\ufeff"
 # Text that no delivery can contain.
 _MARK = f"end{secrets.token_hex(8)}"
 
+# The fields that stay text, in which ``from_json`` would turn 1e3 into 1000.0.
+_LABEL_KEYS = ("Violation_ID", "Location", "Violation_Type", "Vehicle_Type")
+_BARE_LABEL = rf'"(?:{"|".join(_LABEL_KEYS)})"\s*:\s*[-\d\[{{]'
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
+
 
 def is_blank(text: Column) -> Column:
     """Whether the text is null or only JSON white space."""
@@ -24,19 +29,28 @@ def is_blank(text: Column) -> Column:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the eight text fields of each ``payload``, and whether it ``is_record``.
 
-    A record is exactly one well-formed JSON object. All fields of any other line are null.
+    A record is exactly one well-formed JSON object. All fields of any other line are null. A label
+    that is sent as a number, array or object keeps its text as written, as it does in a file.
     """
     parsed = _with_records(lines, _in_brackets(F.col("payload")), "_records")
     record = F.when(F.size("_records") == 1, F.get("_records", 0))
-    fields = {field: record[key] for field, key in zip(FIELDS, JSON_KEYS)}
-    return parsed.withColumns({"is_record": record.isNotNull(), **fields}).drop("_records")
+    has_bare_label = record.isNotNull() & F.col("payload").rlike(_BARE_LABEL)
+    members = evaluated_once(F.when(has_bare_label, _members(F.col("payload"))))
+    values = {key: record[key] for key in JSON_KEYS}
+    values |= {key: F.coalesce(_as_written("_members", key), record[key]) for key in _LABEL_KEYS}
+    return (
+        parsed.withColumn("_members", members)
+        .withColumns({"is_record": record.isNotNull(), **dict(zip(FIELDS, values.values()))})
+        .drop("_records", "_members")
+    )
 
 
-def audit_files(uploads: DataFrame) -> DataFrame:
+def audit_files(uploads: DataFrame, *carried: str) -> DataFrame:
     """Per ``file_id``, the state of its ``content`` and how many records it yields.
 
     The status is ``empty``, ``malformed``, ``trailing`` (more follows the first JSON value and is
-    never read, as in a line-delimited file) or ``ok``. A sound file is parsed only once.
+    never read, as in a line-delimited file) or ``ok``. A sound file is parsed only once. The
+    columns named in ``carried`` pass through.
     """
     content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
     is_array = content.rlike(r"\A[ \t\r\n]*\[")
@@ -47,6 +61,7 @@ def audit_files(uploads: DataFrame) -> DataFrame:
     first_value = F.when(is_whole, F.col("whole")).otherwise(_leading_records(content))
     files = parsed.select(
         "file_id",
+        *carried,
         is_blank(content).alias("is_empty"),
         is_whole.alias("is_whole"),
         first_value.alias("records"),
@@ -62,12 +77,39 @@ def audit_files(uploads: DataFrame) -> DataFrame:
     kept = F.filter("records", _is_kept)
     return files.select(
         "file_id",
+        *carried,
         status.alias("status"),
         F.when(is_sound, F.size("records")).otherwise(0).cast("long").alias("records_read"),
         F.when(is_sound, F.size(kept)).otherwise(0).cast("long").alias("records_kept"),
     )
 
 
+def _members(text: Column) -> Column:
+    """The ``"key": value`` texts of a well-formed object, cut at its own braces and commas."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        place = state["place"] + F.length(token)
+        is_cut = token.isin("{", ",", "}") & (F.greatest(depth, state["depth"]) == 1)
+        cuts = F.when(is_cut, F.array_append(state["cuts"], place)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def cut(state: Column) -> Column:
+        cuts = state["cuts"]
+        ends = F.slice(cuts, 2, F.size(cuts))
+        return F.transform(ends, lambda end, n: F.substring(text, cuts[n] + 1, end - cuts[n] - 1))
+
+    start = F.expr("struct(0 AS depth, 0 AS place, cast(array() AS array<int>) AS cuts)")
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_TOKEN), 0), start, read, cut)
+
+
+def _as_written(members: str, key: str) -> Column:
+    """The text of the key's last value, if that is a number, an array or an object."""
+    own = F.filter(members, lambda member: member.rlike(rf'\A\s*"{key}"'))
+    last = F.try_element_at(own, F.lit(-1))
+    return F.nullif(F.regexp_extract(last, r"(?s)\A[^:]*:\s*(?=[-\d\[{])(.*\S)", 1), F.lit(""))
+
+
 def _is_kept(record: Column) -> Column:
     fields = record["Violation_ID"], record["Violation_Type"], record["Timestamp"]
     return rejection_reasons(*fields) == ""

@@ -3,7 +3,6 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,7 @@ from kerbside.operators import cleaning, json_records
 from kerbside.operators.quality import quality_counters
 from kerbside.schema import FIELDS
 from kerbside.sources import json_files
-from kerbside.sources.results import write_table
+from kerbside.sources.results import run_together, write_table
 
 log = logging.getLogger(__name__)
 
@@ -41,18 +40,16 @@ def ingest_json_lines(
     """Replace the cleaned table with the records of line-delimited files.
 
     Lines that are neither blank nor a JSON object replace the text files at ``quarantine_path``,
-    unchanged, from where they can be repaired and ingested. The input is read and parsed once.
+    unchanged, from where they can be repaired and ingested. Each output has its own scan of the
+    input, so nothing is held on the executors.
     """
     lines = json_records.parse_lines(json_files.read_lines(spark, input_path))
-    payload = F.col("payload")
-    broken = F.when(~F.col("is_record") & ~json_records.is_blank(payload), payload)
-    parsed = lines.select(*FIELDS, "is_record", broken.alias("broken"))
-    parsed.persist(StorageLevel.DISK_ONLY)
-    try:
-        report = write_cleaned(parsed.where("is_record"), cleaned_path)
-        parsed.select("broken").dropna().write.mode("overwrite").text(quarantine_path)
-    finally:
-        parsed.unpersist()
+    broken = lines.where(~F.col("is_record") & ~json_records.is_blank(F.col("payload")))
+    report, _ = run_together(
+        spark,
+        lambda: write_cleaned(lines.where("is_record"), cleaned_path),
+        lambda: broken.select("payload").write.mode("overwrite").text(quarantine_path),
+    )
     return report
 
 

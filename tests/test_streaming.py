@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from kerbside.plans import ingest
 from kerbside.queries import shared_sql, streams
 from kerbside.queries.stacking import stack
 from kerbside.sources.tables import read_table, stream_table
@@ -50,8 +51,8 @@ def stop_after_storing(job, source):
 def interrupted(spark, tmp_path):
     """Runs a job over the odd rows in three parts, with a stop in the second, and returns it."""
 
-    def run(job_type, name, *, newest_first=True):
-        rows = odd_rows.tables()[name][:: -1 if newest_first else 1]
+    def run(job_type, name):
+        rows = odd_rows.tables()[name][::-1]
         third = len(rows) // 3
         feed, restart = Feed(spark, tmp_path, name), partial(job_type, spark, f"{tmp_path}/job")
         restart().catch_up(feed.add(rows[:third]))
@@ -68,6 +69,25 @@ def test_standard_results(interrupted, odd_tables):
     assert_matches_sql(stacked, odd_tables, streams.STREAM_STANDARD_ANALYSIS_SQL)
 
 
+def test_a_record_keeps_its_json_text_by_file_by_line_and_by_stream(spark, tmp_path):
+    place = '{"a": 1.50, "b": [ "}\\",", {"Location": 1} ]}'
+    record = (
+        f'{{"Violation_ID": 1e3, "Timestamp": "2025-01-06 00:00:00", "Location" : {place} ,'
+        '"Vehicle_Type": 7, "Vehicle_Type": "🚗", "Violation_Type":12.50, "x": {"Location": 2}}'
+    )
+    folder = write_files(tmp_path / "in", [record])
+    ingest.ingest_json_files(spark, folder, f"{tmp_path}/by_file")
+    ingest.ingest_json_lines(spark, folder, f"{tmp_path}/by_line", f"{tmp_path}/quarantine")
+    for cleaned in ("by_file", "by_line"):
+        expected = ("1e3", at(), place, "12.50", "🚗", None, None, None)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{cleaned}"), [expected])
+
+    job = counters.StandardResults(spark, f"{tmp_path}/job")
+    job.catch_up(Feed(spark, tmp_path, "violation_lines").add([{"payload": record}]))
+    assert_same_rows(job.results()["top_10_locations"], [(place, 1)])
+    assert_same_rows(job.results()["type_counts"], [("12.50", 1)])
+
+
 def test_quality_counters(interrupted, odd_tables):
     job = interrupted(counters.QualityCounters, "violation_lines")
     assert_matches_sql(job.read(), odd_tables, streams.STREAM_QUALITY_COUNTERS_SQL)
@@ -95,20 +115,23 @@ def test_detected_vehicles(spark, interrupted, odd_tables):
 
 
 def test_location_surges(interrupted, odd_tables):
-    job = interrupted(LocationSurges, "raw_violations", newest_first=False)
+    job = interrupted(LocationSurges, "raw_violations")
     assert_matches_sql(job.read(), odd_tables, streams.STREAM_LOCATION_SURGES_SQL)
 
 
-def test_surges_ignore_resends_and_wrong_clocks_and_forget_old_hours(spark, tmp_path):
+def test_surges_ignore_resends_and_wrong_clocks_and_count_what_is_read_weeks_late(spark, tmp_path):
     feed, job = Feed(spark, tmp_path), LocationSurges(spark, f"{tmp_path}/job", min_violations=2)
     wrong_clock = delivery(9, timestamp="2036-01-01 00:00:00")
-    assert job.catch_up(feed.add([delivery(1), delivery(1), wrong_clock])).isEmpty()
+    next_month = delivery(3, timestamp=str(at(days=30)), received_at=at(days=30))
+    assert job.catch_up(feed.add([delivery(1), delivery(1), wrong_clock, next_month])).isEmpty()
 
-    next_day = delivery(3, timestamp=str(at(days=1)), received_at=at(days=1))
-    query = job.start(feed.add([delivery(1), delivery(2), next_day]))
+    day_before = delivery(2, timestamp=str(at(minutes=-1)))
+    query = job.start(feed.add([day_before, day_before]))
     query.awaitTermination()
-    assert_same_rows(job.read(), [("Mill Road", at(minutes=-15 * back), 2) for back in range(4)])
-    assert sorted(state.numRowsTotal for state in query.lastProgress.stateOperators) == [1, 4]
+    alerts = [("Mill Road", at(minutes=minutes), 2) for minutes in (-45, -30, -15)]
+    assert_same_rows(job.read(), alerts)
+    assert query.lastProgress.stateOperators == []
+    assert_same_rows(job.catch_up(feed.add([delivery(1)])), alerts)
 
 
 def test_arriving_files_are_taken_once_however_old_they_are(spark, tmp_path, odd_tables):
