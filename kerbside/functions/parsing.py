@@ -17,6 +17,11 @@ def blank_to_null(text: Column | str) -> Column:
     return F.nullif(F.trim(text), F.lit(""))
 
 
+def loose_spelling(text: Column | str) -> Column:
+    """The text in a form that compares equal whatever its case, white space and Unicode form."""
+    return F.collate(F.trim(F.regexp_replace(text, r"[\s\xA0]+", " ")), "UNICODE_CI")
+
+
 def parse_timestamp(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """The UTC time written ``2025-03-05 10:00:00`` or ``2025-03-05T10:00:00Z``.
 

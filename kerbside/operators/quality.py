@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions import clock
 from kerbside.functions.grid import has_point
-from kerbside.functions.parsing import blank_to_null
+from kerbside.functions.parsing import blank_to_null, loose_spelling
 from kerbside.operators.cleaning import PARSERS, is_complete, normalise
 from kerbside.operators.counts import count_by
 from kerbside.operators.ranking import busiest_first
@@ -61,8 +61,7 @@ def label_variants(violations: DataFrame) -> DataFrame:
     every count. Only the distinct spellings of one label meet in a window.
     """
     labels = violations.unpivot([], _LABELS, "field_name", "spelling").dropna()
-    spaced = F.trim(F.regexp_replace("spelling", r"[\s\xA0]+", " "))
-    alike = Window.partitionBy("field_name", F.collate(spaced, "UNICODE_CI"))
+    alike = Window.partitionBy("field_name", loose_spelling("spelling"))
     commonest_first = alike.orderBy(*busiest_first("spelling"))
     return (
         count_by(labels, "field_name", "spelling")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions import grid, sphere
+from kerbside.functions.parsing import loose_spelling
 from kerbside.operators.counts import count_by, location_counts
 from kerbside.operators.proximity import CROWD, nearest_candidates
 from kerbside.operators.ranking import busiest, weighted_median, with_running_total
@@ -105,35 +106,47 @@ def coordinate_faults(
 
     A point is ``missing``, ``not_finite``, ``zero`` (as from a receiver without a fix), ``swapped``
     or else ``out_of_range``. It is swapped if it lies within ``far_m`` of its site only when
-    latitude and longitude change places.
+    latitude and longitude change places. Only counts of distinct points meet the register.
     """
-    mirrored = sphere.great_circle_m("longitude", "latitude", "site.latitude", "site.longitude")
-    fits_mirrored = (F.abs("longitude") <= 90) & (F.abs("latitude") <= 180) & (mirrored <= far_m)
-    fault = (
+    evident = (
         F.when(~grid.has_point(), "missing")
         .when(~grid.has_finite_point(), "not_finite")
         .when((F.col("latitude") == 0) & (F.col("longitude") == 0), "zero")
+    )
+    point = [F.when(evident.isNull(), F.col(name)).alias(name) for name in POINT]
+    spots = count_by(violations, "location", evident.alias("evident"), *point)
+
+    mirrored = sphere.great_circle_m("longitude", "latitude", "site.latitude", "site.longitude")
+    fits_mirrored = (F.abs("longitude") <= 90) & (F.abs("latitude") <= 180) & (mirrored <= far_m)
+    fault = (
+        F.when(F.isnotnull("evident"), F.col("evident"))
         .when(fits_mirrored & (_distance_to("site") > far_m), "swapped")
         .when(~grid.has_valid_point(), "out_of_range")
     )
-    placed = join_lookup(violations, _registered_points(sites), ["location"], "left")
+    placed = join_lookup(spots, _registered_points(sites), ["location"], "left", census=violations)
     return count_by(placed, "location", fault.alias("fault")).where(F.isnotnull("fault"))
 
 
 def unregistered_sites(violations: DataFrame, sites: DataFrame) -> DataFrame:
     """Known locations that the register lacks, each with the valid point most often reported there.
 
-    They are found from the location column alone, and only their rows are counted by point.
+    ``registered_spelling`` names the site, if any, from which one differs only in case, white space
+    or Unicode form. They are found from the location column alone, and only their rows are counted
+    by point.
     """
     named = location_counts(violations.where(F.col("location") != UNKNOWN)).drop(TOTAL)
     missing = checkpoint(named.join(sites, "location", "left_anti"))
     rows = _invalid_points_as_null(join_lookup(violations, missing, ["location"], "left_semi"))
+    spellings = sites.groupBy(loose_spelling("location").alias("spelling")).agg(
+        F.min("location").alias("registered_spelling")
+    )
     return (
         count_by(rows, "location", *POINT)
         .withColumn("point", F.when(grid.has_point(), F.struct(*POINT)))
         .groupBy("location")
         .agg(F.sum(TOTAL).alias(TOTAL), busiest("point").alias("usual"))
-        .select("location", TOTAL, "usual.*")
+        .join(spellings, loose_spelling("location") == F.col("spelling"), "left")
+        .select("location", TOTAL, "usual.*", "registered_spelling")
     )
 
 

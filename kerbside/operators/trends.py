@@ -4,6 +4,8 @@ The windows here run over counts per day or per time slot, so the calendar bound
 however many rows a type or a location has.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,14 +52,19 @@ def location_daily_spikes(violations: DataFrame, rule: OutlierRule = THREE_SIGMA
     )
 
 
-def location_outages(violations: DataFrame, *, min_expected: float = 10.0) -> DataFrame:
+def location_outages(
+    violations: DataFrame, start: dt.date, end: dt.date, *, min_expected: float = 10.0
+) -> DataFrame:
     """Stretches of whole days in which a known location was silent though it should not have been.
 
+    Only days from ``start`` up to ``end`` open or close an outage, so a wrong clock does neither.
     ``expected_violations`` is the location's usual share of what all locations reported meanwhile,
-    so quiet days and stray dates raise no alarm. By chance alone a location stays silent with a
-    probability of e to the minus that number. ``next_seen`` is null if it never reported again.
+    so quiet days raise no alarm. By chance alone a location stays silent with a probability of e to
+    the minus that number. ``next_seen`` is null if it did not report again in the period.
     """
-    days = checkpoint(count_by(violations, "location", time_feature("violation_date")))
+    time = F.col("timestamp")
+    observed = violations.where((time >= clock.midnight(start)) & (time < clock.midnight(end)))
+    days = checkpoint(count_by(observed, "location", time_feature("violation_date")))
     later_days = Window.orderBy(F.desc("violation_date"))
     calendar = count_by(days, "violation_date").select(
         "violation_date",

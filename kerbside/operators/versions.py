@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.counts import count_by, union_all
-from kerbside.operators.json_records import is_blank
+from kerbside.operators.json_records import audit_files
 from kerbside.operators.ranking import top_per_group
 from kerbside.operators.skew import join_lookup
 from kerbside.schema import FIELDS, TOTAL
@@ -39,13 +39,12 @@ def repeated_ids(violations: DataFrame) -> DataFrame:
 def resent_files(uploads: DataFrame) -> DataFrame:
     """Uploads with the same content as an earlier one, whose records are therefore counted again.
 
-    Only a digest of each file is shuffled. Blank files hold no records and are left out.
+    ``records_kept`` is how many those are; files that yield none are left out. Each file is read
+    once, and only its digest is shuffled.
     """
-    files = checkpoint(
-        uploads.where(~is_blank(F.col("content"))).select(
-            "file_id", "received_at", F.sha2("content", 256).alias("digest")
-        )
-    )
+    digested = uploads.withColumn("digest", F.sha2("content", 256))
+    audit = audit_files(digested, "received_at", "digest")
+    files = checkpoint(audit.drop("status", "records_read")).where(F.col("records_kept") > 0)
     originals = checkpoint(
         files.groupBy("digest")
         .agg(F.min(F.struct("received_at", "file_id")).alias("first"), F.count("*").alias("copies"))

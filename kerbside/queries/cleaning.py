@@ -83,14 +83,14 @@ JSON_FILE_AUDIT_SQL = rf"""
 
 
 def resent_files(spark: SparkSession, tables: str) -> DataFrame:
-    """Uploads that repeat an earlier one, each with the id of the original."""
+    """Uploads that repeat an earlier one, with its id and the number of records counted again."""
     return versions.resent_files(read_table(spark, tables, "violation_files"))
 
 
-RESENT_FILES_SQL = rf"""
-    SELECT file_id, {sql.utc("received_at")} AS received_at,
+RESENT_FILES_SQL = f"""
+    SELECT file_id, {sql.utc("received_at")} AS received_at, records_kept,
         first(file_id) OVER (PARTITION BY content ORDER BY received_at, file_id) AS original_file_id
-    FROM violation_files WHERE trim(content, e' \t\r\n') <> ''
+    FROM violation_files JOIN ({JSON_FILE_AUDIT_SQL}) USING (file_id) WHERE records_kept > 0
     QUALIFY file_id <> original_file_id"""
 
 
@@ -122,7 +122,7 @@ def label_variants(spark: SparkSession, tables: str) -> DataFrame:
     return quality.label_variants(read_table(spark, tables, "violations"))
 
 
-LABEL_VARIANTS_SQL = r"""
+LABEL_VARIANTS_SQL = f"""
     SELECT field_name, spelling, count(*) AS total_violations,
         first(spelling) OVER alike AS usual_spelling, max(count(*)) OVER alike AS usual_violations
     FROM (
@@ -130,8 +130,7 @@ LABEL_VARIANTS_SQL = r"""
         INTO NAME field_name VALUE spelling)
     GROUP BY field_name, spelling
     WINDOW alike AS (
-        PARTITION BY field_name,
-            lower(nfc_normalize(trim(regexp_replace(spelling, '[\s\xA0]+', ' ', 'g'))))
+        PARTITION BY field_name, {sql.loose_spelling("spelling")}
         ORDER BY count(*) DESC, spelling)
     QUALIFY spelling <> usual_spelling"""
 

@@ -29,6 +29,11 @@ def spelled(column: str) -> str:
         ELSE {column}::VARCHAR END"""
 
 
+def loose_spelling(column: str) -> str:
+    """Text without its differences in case, white space and Unicode form."""
+    return rf"lower(nfc_normalize(trim(regexp_replace({column}, '[\s\xA0]+', ' ', 'g'))))"
+
+
 def metres(a: str, b: str) -> str:
     """The great-circle distance between the points of two relations."""
     return f"""2 * 6371000 * asin(least(1, sqrt(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import sites
-from kerbside.queries.shared_sql import VALID_POINT, metres
+from kerbside.queries.shared_sql import VALID_POINT, loose_spelling, metres
 from kerbside.sources.tables import read_tables
 
 
@@ -83,13 +83,17 @@ COORDINATE_FAULTS_SQL = f"""
 
 
 def unregistered_sites(spark: SparkSession, tables: str) -> DataFrame:
-    """Locations that violations name but the register lacks, with a position to enter for each."""
+    """Locations that the register lacks, with a position to enter or the spelling to correct to."""
     return sites.unregistered_sites(*read_tables(spark, tables, "violations", "sites"))
 
 
 UNREGISTERED_SITES_SQL = f"""
-    SELECT location, count(*) AS total_violations, usual.latitude, usual.longitude
+    SELECT location, count(*) AS total_violations, usual.latitude, usual.longitude,
+        registered_spelling
     FROM violations ANTI JOIN sites USING (location)
+    LEFT JOIN (
+        SELECT {loose_spelling("location")} AS spelling, min(location) AS registered_spelling
+        FROM sites GROUP BY ALL) ON spelling = {loose_spelling("location")}
     LEFT JOIN (
         SELECT location, latitude, longitude FROM violations WHERE {VALID_POINT} GROUP BY 1, 2, 3
         QUALIFY row_number() OVER (

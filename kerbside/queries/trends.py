@@ -1,8 +1,11 @@
 """The stored violations over days and weeks."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import trends
+from kerbside.queries.periods import HISTORY_END, HISTORY_START
 from kerbside.queries.shared_sql import VIOLATIONS, rated
 from kerbside.sources.tables import read_table
 
@@ -38,13 +41,17 @@ LOCATION_DAILY_SPIKES_SQL = f"""
     WHERE is_hot AND cell_count > 10 AND stddev_violations > 0"""
 
 
-def location_outages(spark: SparkSession, tables: str) -> DataFrame:
+def location_outages(
+    spark: SparkSession, tables: str, *, start: dt.date = HISTORY_START, end: dt.date = HISTORY_END
+) -> DataFrame:
     """Days on which a location reported nothing against all odds, as when its camera is down."""
-    return trends.location_outages(read_table(spark, tables, "violations"))
+    return trends.location_outages(read_table(spark, tables, "violations"), start, end)
 
 
 LOCATION_OUTAGES_SQL = f"""
-    WITH days AS MATERIALIZED {_LOCATION_DAYS},
+    WITH days AS MATERIALIZED (
+        FROM {_LOCATION_DAYS}
+        WHERE violation_date >= '{HISTORY_START}' AND violation_date < '{HISTORY_END}'),
     silences AS (
         SELECT location, violation_date AS last_seen,
             lead(violation_date) OVER (PARTITION BY location ORDER BY violation_date) AS next_seen,
@@ -54,7 +61,7 @@ LOCATION_OUTAGES_SQL = f"""
         SELECT location, last_seen, next_seen, own_rows * (
             SELECT sum(total_violations) FROM days
             WHERE violation_date > last_seen AND violation_date < coalesce(next_seen, 'infinity')
-        ) / (SELECT count(*) FROM violations) AS expected_violations
+        ) / (SELECT sum(total_violations) FROM days) AS expected_violations
         FROM silences)
     WHERE expected_violations >= 10"""
 

@@ -60,13 +60,14 @@ def test_outages_are_silences_while_other_locations_report(frame):
     days = {
         "steady": [*range(30), -9_000],
         "repaired": [*range(10), *range(20, 30)],
-        "removed": range(15),
+        "removed": [*range(15), 4_100],  # and once in 2036
+        "put up late": [-9_130, *range(15, 30)],  # and once in 2000
     }
     rows = [violation(location=name, timestamp=at(days=day)) for name in days for day in days[name]]
     rare = [violation(location="rare", timestamp=at(days=day)) for day in (0, 29)]
-    outages = trends.location_outages(frame(rows * 3 + rare)).drop("expected_violations")
+    outages = trends.location_outages(frame(rows * 3 + rare), at().date(), at(days=30).date())
     assert_same_rows(
-        outages,
+        outages.drop("expected_violations"),
         [
             ("repaired", at(days=9).date(), at(days=20).date()),
             ("removed", at(days=14).date(), None),

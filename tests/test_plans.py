@@ -55,3 +55,8 @@ def test_the_hotspot_threshold_reuses_the_cell_counts(spark, odd_tables):
 
 def test_leaders_are_picked_before_the_shuffle_too(plan):
     assert steps(plan("top_locations_per_type")).count("WindowGroupLimit") == 2
+
+
+def test_faulty_points_are_counted_before_they_meet_the_register(plan):
+    heavy = [step for step in steps(plan("coordinate_faults")) if re.search("Join|Aggregate", step)]
+    assert heavy[:3] == ["HashAggregate", "HashAggregate", "BroadcastHashJoin"]
