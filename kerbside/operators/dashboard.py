@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import weekday_position
@@ -13,6 +13,8 @@ from kerbside.schema import TOTAL
 
 NOT_AVAILABLE = "N/A"
 
+_DISPLAY_ORDER = ("sort_key", "label")
+
 
 def _by_count(_label: str) -> Column:
     return -F.col(TOTAL)
@@ -25,10 +27,16 @@ class Panel:
     label: str
     sort_key: Callable[[str], Column] = _by_count
     is_chart: bool = True
+    label_type: str = "string"
+
+    @property
+    def schema(self) -> str:
+        """The columns of the result that the panel shows."""
+        return f"{self.label} {self.label_type}, {TOTAL} bigint"
 
 
 PANELS = {
-    "hourly": Panel("violation_hour", sort_key=F.col),
+    "hourly": Panel("violation_hour", sort_key=F.col, label_type="int"),
     "dayofweek": Panel("violation_dayofweek", sort_key=weekday_position),
     "types": Panel("violation_type"),
     "locations": Panel("location"),
@@ -56,23 +64,26 @@ def headline(type_counts: DataFrame, top_locations: DataFrame) -> DataFrame:
 def panel_rows(results: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the given `PANELS`, numbered in display order, with each chart's axis limit.
 
-    The hotspot table grows with the map, so the numbering is a distributed running total.
+    A chart has few bars and is numbered in one window. The hotspot table grows with the map, so its
+    numbering is a distributed running total.
     """
-    rows = union_all([_panel(name, result) for name, result in results.items()])
-    numbered = with_running_total(rows, ["panel"], ["sort_key", "label"], F.lit(1))
-    charts = [name for name, panel in PANELS.items() if panel.is_chart]
-    axes = (
-        rows.where(F.col("panel").isin(charts))
-        .groupBy("panel")
-        .agg(axis_upper(F.max(TOTAL)).alias("axis_upper"))
-    )
-    return numbered.join(F.broadcast(axes), "panel", "left").select(  # one row per chart
-        "panel",
-        "label",
-        F.col("running_total").cast("int").alias("sort_position"),
-        TOTAL,
-        "axis_upper",
-    )
+    charts, numbered = [], []
+    for name, result in results.items():
+        if PANELS[name].is_chart:
+            charts.append(_panel(name, result))
+        else:
+            table = with_running_total(_panel(name, result), ["panel"], _DISPLAY_ORDER, F.lit(1))
+            numbered.append(_shown(table, F.col("running_total"), F.lit(None)))
+    if charts:
+        chart = Window.partitionBy("panel")
+        position = F.row_number().over(chart.orderBy(*_DISPLAY_ORDER))
+        numbered.append(_shown(union_all(charts), position, axis_upper(F.max(TOTAL).over(chart))))
+    return union_all(numbered)
+
+
+def _shown(rows: DataFrame, position: Column, axis: Column) -> DataFrame:
+    position, axis = position.cast("int").alias("sort_position"), axis.cast("double")
+    return rows.select("panel", "label", position, TOTAL, axis.alias("axis_upper"))
 
 
 def _panel(name: str, result: DataFrame) -> DataFrame:

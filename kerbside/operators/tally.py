@@ -51,8 +51,9 @@ def merge(tallies: Sequence[DataFrame]) -> DataFrame:
 def standard_results(summary: DataFrame, top_n: int = 10) -> dict[str, DataFrame]:
     """The four standard tables by name, each in the order in which it is stored."""
     rhythm = _facet(summary, "rhythm")
+    hours = counts.hourly_counts(rhythm).coalesce(1)  # at most 24 rows
     return {
-        "hourly_counts": counts.hourly_counts(rhythm).orderBy("violation_hour"),
+        "hourly_counts": hours.sortWithinPartitions("violation_hour"),
         "dayofweek_counts": counts.dayofweek_counts(rhythm),
         "type_counts": counts.type_counts(rhythm).orderBy(*busiest_first("violation_type")),
         top_locations_name(top_n): counts.top_locations(_facet(summary, "location"), top_n),

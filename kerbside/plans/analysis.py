@@ -53,6 +53,13 @@ def run_advanced_analysis(
     return by_time | by_cell | by_cluster
 
 
+def write_dashboard_results(violations: DataFrame, results_folder: str) -> dict[str, DataFrame]:
+    """Replace just the five results that the dashboard reads, from one scan."""
+    summary = checkpoint(tally.tally(violations, with_cells=True))
+    hot = {"significant_hotspots": tally.hotspot_result(summary)}
+    return write_results(tally.standard_results(summary) | hot, results_folder)
+
+
 def write_time_results(violations: DataFrame, results_folder: str) -> dict[str, DataFrame]:
     """Replace the crosstab and the day-type counts, both from one count by hour of the week."""
     hour_of_week = clock.hour_of_week("timestamp").alias("timestamp")

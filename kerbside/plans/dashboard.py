@@ -38,11 +38,9 @@ class Dashboard:
             "locations": (self.standard_folder, top_locations_name(self.top_n)),
             "hotspots": (self.advanced_folder, "significant_hotspots"),
         }[panel]
-        label = dashboard.PANELS[panel].label
-        stored = load_result(self.spark, folder, name, label, TOTAL)
-        if stored is None:
-            return literal_table(self.spark, [], f"{label} string, {TOTAL} bigint")
-        return stored
+        schema = dashboard.PANELS[panel].schema
+        stored = load_result(self.spark, folder, name, schema)
+        return literal_table(self.spark, [], schema) if stored is None else stored
 
     def _load(self, *panels: str) -> list[DataFrame]:
         return run_together(self.spark, *[partial(self.table, panel) for panel in panels])

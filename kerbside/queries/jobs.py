@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.functions.outliers import THREE_SIGMA
 from kerbside.plans import analysis, ingest
 from kerbside.plans.batch_run import OutputFolders, run_batch
 from kerbside.plans.dashboard import Dashboard
@@ -16,7 +15,6 @@ from kerbside.queries.patterns import (
 )
 from kerbside.queries.stacking import sizes, stack
 from kerbside.sources import landing
-from kerbside.sources.results import run_together
 from kerbside.sources.tables import read_cleaned, read_table, table_path
 from kerbside.sources.workspace import new_workspace
 
@@ -124,12 +122,7 @@ DASHBOARD_KPIS_SQL = f"""
 def dashboard_charts(spark: SparkSession, tables: str) -> DataFrame:
     """The dashboard's ordered chart series, axis limits and hotspot table, from stored results."""
     folder = new_workspace(spark, "dashboard")
-    violations = read_table(spark, tables, "violations")
-    run_together(
-        spark,
-        lambda: analysis.run_standard_analysis(spark, table_path(tables, "violations"), folder),
-        lambda: analysis.write_grid_results(violations, folder, THREE_SIGMA),
-    )
+    analysis.write_dashboard_results(read_table(spark, tables, "violations"), folder)
     return Dashboard(spark, folder, folder).panels()
 
 

@@ -10,7 +10,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerbside.schema import TOTAL
 from kerbside.sources.tables import table_path
 from kerbside.sources.workspace import checkpoint
 
@@ -44,15 +46,16 @@ def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     return [job.result() for job in running]
 
 
-def load_result(spark: SparkSession, folder: str, name: str, *columns: str) -> DataFrame | None:
-    """A snapshot of a stored result, or None, with a warning, if it is missing or unreadable.
+def load_result(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame | None:
+    """A snapshot of a stored count, or None, with a warning, if it is missing or unreadable.
 
-    The table is read through here, so that a damaged file shows now and not in a later query, and
-    a job that overwrites the result afterwards does not disturb the reader.
+    The table is read through here, so that a damaged or foreign file shows now and not in a later
+    query, and a job that overwrites the result afterwards does not disturb the reader.
     """
     path = table_path(folder, name)
+    counted = F.coalesce(TOTAL, F.raise_error(f"a row has no {TOTAL}"))
     try:
-        return checkpoint(spark.read.parquet(path).select(*(columns or ["*"])))
+        return checkpoint(spark.read.schema(schema).parquet(path).withColumn(TOTAL, counted))
     except (PySparkException, Py4JJavaError) as error:
         log.warning("result %s is not available: %s", path, str(error).splitlines()[0])
         return None
