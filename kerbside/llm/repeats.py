@@ -46,6 +46,7 @@ CROWD_BYTES = 2**26
 
 _BLOCKS_PER_BUCKET = 4
 _DOCUMENT_BYTES = 64  # what a document adds to a block besides its text
+_PLACE_BYTES = 128  # what each place of a stretch adds to a shard
 _UNIQUE, _UNBRANCHED = -1, 0  # any other verdict on an anchor is the number of its shards
 
 _REPORTS = (
@@ -177,20 +178,22 @@ def _one_row_per_id(block: pa.Table) -> pa.Table:
 
 
 def _report(block: pa.Table, min_length: int, buckets: int) -> pa.Table:
-    """Each distinct anchor of a block once, with a bound on the text of the stretches it opens."""
+    """Each distinct anchor of a block once, with a bound on the load of the stretches it opens."""
     data, bounds = flatten(_one_row_per_id(block)["text"])
     segments = find_segments(data, bounds, min_length)
     order = np.argsort(segments.keys)
     firsts = run_starts(segments.keys[order])
     keys = segments.keys[order[firsts]]
     behind = np.add.reduceat((bounds[segments.texts + 1] - segments.firsts)[order], firsts)
+    counts = np.diff(firsts, append=len(order))
+    load = np.minimum(behind, len(data)) + _PLACE_BYTES * counts
     reports = _lists_by(
         "bucket",
         keys % buckets,
         keys=keys,
         contexts=_agreed(left_contexts(segments, data, bounds)[order], firsts),
-        recurs=np.diff(firsts, append=len(order)) > 1,
-        kilobytes=np.minimum(np.minimum(behind, len(data)) // 1024 + 1, 2**15 - 1).astype(np.int16),
+        recurs=counts > 1,
+        kilobytes=np.minimum(load // 1024 + 1, 2**15 - 1).astype(np.int16),
     )
     return reports.add_column(1, "block", pa.repeat(block["block"][0], len(reports)))
 
