@@ -77,8 +77,8 @@ def _points_in_cells(violations: DataFrame, reach: float) -> DataFrame:
     """Distinct points with their ``position`` and their ``cell``, whose diagonal is the reach."""
     side = reach / math.sqrt(3)
     cell = _SPACE.node(*[F.floor(F.col("position")[axis] / side) for axis in sphere.AXES])
-    points = count_by(violations.where(grid.has_valid_point()), *POINT)
-    return checkpoint(points.withColumn("position", sphere.position()).withColumn("cell", cell))
+    points = checkpoint(count_by(violations.where(grid.has_valid_point()), *POINT))
+    return points.withColumn("position", sphere.position()).withColumn("cell", cell)
 
 
 def _mark_core_points(
