@@ -47,6 +47,10 @@ _FURNITURE_WORDS = set(
 )
 _MAX_LINK_SHARE = 0.7
 
+# How surely an element says that the article is within it.
+_MARKS = {"main": 1, "article": 2}
+_IN_ARTICLE = _MARKS["article"]
+
 
 class Line(NamedTuple):
     """A block's ``text``, and the ``length`` of it that speaks for an article.
@@ -91,7 +95,7 @@ class _Element:
         self.number, self.tag, self.parent, self.container = number, tag, parent, self
         self.series = (parent and parent.number, tag, frozenset(words))
         self.is_link, self.is_headline = tag == "a", tag == "h1"
-        self.article_rank = 2 if tag == "article" else int(tag == "main")
+        self.mark = _MARKS.get(tag, 0)
         self.has_headline = tag in ("h1", "main")
         self.is_header = tag == "header" or "header" in words
         self.is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
@@ -128,7 +132,7 @@ class _Reader:
             self.close("p")
         if tag in _ENDED_BY_SIBLING and self._current.tag == tag:
             self.close(tag)
-        if tag in _VOID or attributes.endswith(("\"/", "'/", " /")) or attributes == "/":
+        if tag in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
         is_named = attributes and tag not in ("html", "body", "main")
         words = _naming_words(attributes) if is_named else set()
@@ -153,15 +157,17 @@ class _Reader:
     def finish(self) -> list[Line]:
         self._end_block()
         self._settle_flags()
-        readable = (element for element in self._elements if not element.is_furniture)
-        best_rank = max((element.article_rank for element in readable if element.size), default=0)
+        # A mark on a small element without a headline, such as a teaser, is not believed.
+        quarter = self._elements[0].size / 4
+        believed = (each for each in self._elements if each.has_headline or each.size > quarter)
+        best_mark = max((each.mark for each in believed if not each.is_furniture), default=0)
         lines = []
         for block in self._blocks:
             if isinstance(block, _Element):
-                within_article = 0 < best_rank == block.parent.article_rank
+                within_article = best_mark == block.parent.mark == _IN_ARTICLE
                 if not (within_article or block.parent.is_furniture):
                     lines += [GAP] * (2 if block.blocks > 1 else 1)
-            elif line := _read_block(block, best_rank):
+            elif line := _read_block(block, best_mark):
                 lines.append(line)
         return lines
 
@@ -183,8 +189,9 @@ class _Reader:
                 element.container = parent.container
             element.is_headline |= parent.is_headline
             element.is_link |= parent.is_link and element.tag not in _PARAGRAPHS
-            element.article_rank = max(element.article_rank, parent.article_rank)
-            element.is_furniture |= element.is_header and not element.article_rank
+            is_reply = element.mark == parent.mark == _IN_ARTICLE
+            element.mark = max(element.mark, parent.mark)
+            element.is_furniture |= is_reply or element.is_header and not element.mark
             # A frame around the headline and most of the text is no furniture, whatever its name.
             is_frame = element.has_headline and 2 * element.size > root.size
             element.is_furniture = parent.is_furniture or element.is_furniture and not is_frame
@@ -203,18 +210,19 @@ def _naming_words(attributes: str) -> set[str]:
     return words
 
 
-def _read_block(block: list[tuple[str, _Element]], best_rank: int) -> Line | None:
+def _read_block(block: list[tuple[str, _Element]], best_mark: int) -> Line | None:
     kept = [
         (html.unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)), element.is_link)
         for text, element in block
-        if not element.is_furniture and element.article_rank == best_rank
+        if not element.is_furniture and element.mark >= best_mark
     ]
     text = " ".join("".join(piece for piece, _ in kept).split())
     if not text:
         return None
     linked = sum(len(piece.strip()) for piece, is_link in kept if is_link)
     _, element = block[0]
-    if linked > _MAX_LINK_SHARE * len(text) and not (best_rank or element.is_headline):
+    may_be_menu = best_mark != _IN_ARTICLE and not element.is_headline
+    if may_be_menu and linked > _MAX_LINK_SHARE * len(text):
         return GAP
     length, container = max(len(text) - linked, 1), element.container
     return Line(text, length, element.is_headline, container.number, container.series)

@@ -37,6 +37,8 @@ PAGES = {
         <div>{f"<div><p>A reader</p><p>{BLURB * 12}</p></div>" * 5}</div>""",
     "headline set apart": f"""<div>{MENU}</div><div><div><h1>{HEADLINE}</h1></div>
         <div><p>{"<p>".join(PARAGRAPHS)}</div></div>""",
+    "beside marked teasers": f"<div>{body()}</div>" + f"<article>{BLURB}</article>" * 3,
+    "with nested replies": f"<article>{body()}{f'<article>{BLURB}</article>' * 3}</article>",
     "in sections": f"<section>{body(interruption='</section><section>')}</section>",
     "in a table": f"<table><tr><td>{MENU}<td>{body()}<td>{MENU}</table>",
     "paragraphs as boxes": f"<div>{MENU}</div><div>{body('<div>{}</div>')}</div>",
