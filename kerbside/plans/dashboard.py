@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.operators import dashboard
 from kerbside.operators.tally import top_locations_name
-from kerbside.schema import TOTAL
 from kerbside.sources.results import load_result, run_together
 from kerbside.sources.tables import literal_table
 
