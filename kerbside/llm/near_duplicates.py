@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.components import connected_components
@@ -31,11 +31,14 @@ def shingle_fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFr
     words = identified_texts(documents).select(
         "doc_id", F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words")
     )
-    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    hashes = F.transform(
-        F.when(F.size("words") > 0, starts),
-        lambda start: F.xxhash64(F.concat_ws(" ", F.slice("words", start, shingle_words))),
-    )
+
+    def shingle_hash(start: Column) -> Column:
+        # Within a lambda, `slice` would copy all words of the text for every shingle.
+        shingle = [F.get("words", start + offset) for offset in range(shingle_words)]
+        return F.xxhash64(F.concat_ws(" ", *shingle))
+
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - shingle_words, F.lit(0)))
+    hashes = F.transform(F.when(F.size("words") > 0, starts), shingle_hash)
     votes = words.select("doc_id", F.explode_outer(hashes).alias("hash"), F.lit(1).alias("weight"))
     return count_votes(votes, ["doc_id"])
 
