@@ -1,7 +1,5 @@
 """Connected components of any graph, by contracting it part by part."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,29 +10,28 @@ from kerbside.operators.skew import join_lookup
 from kerbside.sources.workspace import checkpoint
 
 
-def connected_components(links: DataFrame, *, links_per_task: int = 500_000) -> DataFrame:
+def connected_components(links: DataFrame, *, links_per_task: int = 250_000) -> DataFrame:
     """For each ``node`` in the two ``bigint`` columns of ``links``, a node of its ``component``.
 
-    The links are cut into even parts, in which a node's links stay together unless they are too
-    many. Each task contracts its part to pieces. A node that lies in several pieces links them,
-    and those links are the next, smaller graph. Pieces are named in a new random order each time,
-    so even a chain shrinks by a constant factor per level.
+    The links are dealt into parts of about ``links_per_task``, and each task contracts its part to
+    pieces. A node that lies in several pieces links them, and those links are the next, smaller
+    graph. Pieces are named in a new random order each time, so even a chain shrinks by a constant
+    factor per level.
     """
     links, levels = checkpoint(links.toDF("one", "other")), []
     while count := links.count():
-        arcs = links.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("one", "other"))
-        lots = {f"{end}_lot": F.xxhash64(end, F.lit(len(levels))) for end in arcs.columns}
         parts = -(-count // links_per_task)
         level = checkpoint(
-            arcs.withColumns(lots)
-            .repartitionByRange(parts, *lots)
-            .mapInArrow(_contract, "node bigint, piece bigint")
+            _deal(links.coalesce(parts), parts, links_per_task, seed=len(levels))
+            .groupBy("part")
+            .applyInArrow(_contract, "node bigint, piece bigint")
             .groupBy("node")
             .agg(F.min("piece").alias("component"), F.collect_set("piece").alias("pieces"))
+            .coalesce(parts)
         )
         levels.append(level.select("node", "component"))
         joined = level.select(F.col("component").alias("one"), F.explode("pieces").alias("other"))
-        links = checkpoint(joined.where(F.col("one") != F.col("other")).distinct())
+        links = checkpoint(joined.where(F.col("one") != F.col("other")).distinct().coalesce(parts))
 
     components = levels.pop() if levels else links.toDF("node", "component")
     for level in reversed(levels):
@@ -45,13 +42,24 @@ def connected_components(links: DataFrame, *, links_per_task: int = 500_000) ->
     return components
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if not (batches := list(batches)):
-        return
-    one, other, one_lot, other_lot = map(np.asarray, pa.Table.from_batches(batches).columns)
-    ends = np.append(one, other)
+def _deal(links: DataFrame, parts: int, links_per_task: int, seed: int) -> DataFrame:
+    """Each link from both ends, in the ``part`` of that end. A hub's links fill several parts."""
+    arcs = links.select(F.stack(F.lit(2), "one", "other", "other", "one").alias("one", "other"))
+    degrees = arcs.groupBy("one").agg(F.ceil(F.count("*") / links_per_task).alias("salts"))
+    hubs = checkpoint(degrees.where(F.col("salts") > 1).coalesce(parts))
+    salt = F.coalesce(F.pmod("other_lot", "salts"), F.lit(0))
+    return (
+        join_lookup(arcs, hubs, ["one"], "left")
+        .withColumns({f"{end}_lot": F.xxhash64(end, F.lit(seed)) for end in arcs.columns})
+        .withColumn("part", F.pmod(F.xxhash64("one_lot", salt), F.lit(parts)))
+    )
+
+
+def _contract(arcs: pa.Table) -> pa.Table:
+    ends = np.append(arcs["one"], arcs["other"])
+    lots = np.append(arcs["one_lot"], arcs["other_lot"])
     nodes, firsts, numbers = np.unique(ends, return_index=True, return_inverse=True)
-    by_lot = np.argsort(np.append(one_lot, other_lot)[firsts])
+    by_lot = np.argsort(lots[firsts])
     nodes, numbers = nodes[by_lot], np.argsort(by_lot)[numbers]
     least = least_connected(len(nodes), *numbers.reshape(2, -1))
-    yield pa.record_batch({"node": nodes, "piece": nodes[least]})
+    return pa.table({"node": nodes, "piece": nodes[least]})
