@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -25,8 +26,9 @@ class Forest(NamedTuple):
 
     def share_of_votes(self, features: Column) -> Column:
         """The share of trees that put an array of features into class 1."""
-        nodes = F.from_json(F.lit(json.dumps(self.nodes)), _NODES)
+        return with_constant(self.nodes, _NODES, lambda nodes: self._vote(nodes, features))
 
+    def _vote(self, nodes: Column, features: Column) -> Column:
         def descend(number: Column, _: Column) -> Column:
             node = nodes[number]
             is_low = features[node["feature"]] <= node["threshold"]
@@ -39,6 +41,11 @@ class Forest(NamedTuple):
         return F.aggregate(F.lit(self.roots), F.lit(0.0), add_vote) / len(self.roots)
 
 
+def with_constant(value: list, data_type: str, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a large constant, which the plan holds once however often ``body`` uses it."""
+    return F.transform(F.array(F.from_json(F.lit(json.dumps(value)), data_type)), body)[0]
+
+
 def fit_forest(examples: DataFrame, trees: int, depth: int, seed: int) -> Forest:
     """Fit on ``features``, an array of doubles, and ``label``, 0 or 1.
 

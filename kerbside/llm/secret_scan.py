@@ -5,6 +5,7 @@ characters that keys are made of. Most are hashes, identifiers, placeholders or
 forest, trained on findings that someone has labelled, removes those.
 """
 
+import zlib
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.corpus import bounded_sample, whole_text
-from kerbside.llm.forest import Forest, fit_forest
+from kerbside.llm.forest import Forest, fit_forest, with_constant
 from kerbside.sources.workspace import checkpoint
 
 CONTEXT_CHARS = 48
@@ -22,7 +23,7 @@ _CANDIDATE = (
     rf"""{_ASSIGNMENT}(?!//)[^\s"'`,;=][^\s"'`,;]{{5,}}(?<![.)])"""
     r"|(?<![\w+/-])[\w+/-]{16,}+"
 )
-_SHORTEST_WORD, _LONGEST_WORD = 3, 8
+_WORD_LENGTHS = range(3, 9)
 
 # Words that speak for or against a secret, beside a candidate or in the path of its document.
 _CREDENTIAL_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
@@ -42,7 +43,7 @@ class SecretModel(NamedTuple):
 def common_words(documents: DataFrame, size: int = 20_000) -> list[str]:
     """A dictionary: the ``size`` most frequent words of three to eight letters from a to z."""
     words = documents.select(F.explode(F.split(F.lower(whole_text()), "[^a-z]+")).alias("word"))
-    counts = words.where(F.length("word").between(_SHORTEST_WORD, _LONGEST_WORD)).groupBy("word")
+    counts = words.where(F.length("word").isin(*_WORD_LENGTHS)).groupBy("word")
     return [row.word for row in counts.count().orderBy(F.desc("count"), "word").take(size)]
 
 
@@ -115,9 +116,9 @@ def fit_secret_model(
 
 def score_candidates(candidates: DataFrame, model: SecretModel) -> DataFrame:
     """Set each candidate's ``score``: the share of trees that take it for a secret."""
-    # Passing through a one-element array computes the features once, not at every node.
-    features = F.array(_features(model.dictionary))
-    return candidates.withColumn("score", F.transform(features, model.forest.share_of_votes)[0])
+    # In a one-element array the features are computed once, not at every node or in every filter.
+    scores = F.transform(F.array(_features(model.dictionary)), model.forest.share_of_votes)
+    return candidates.withColumn("score", F.explode(scores))
 
 
 def scan_secrets(
@@ -171,16 +172,29 @@ def _features(dictionary: Sequence[str]) -> Column:
 
 def _covered_letters(dictionary: Sequence[str]) -> Column:
     """How many characters of ``value`` lie within some word of the dictionary."""
-    words = [word.lower() for word in dictionary if word.isascii() and word.isalpha()]
-    listed = ", ".join(f"'{word}'" for word in ["", *words])
-    ends = f"""transform(sequence(0, length(run)), start -> start + coalesce(array_max(filter(
-        sequence({_SHORTEST_WORD}, {_LONGEST_WORD}),
-        size -> start + size <= length(run) AND substr(run, start + 1, size) IN ({listed}))), 0))"""
-    covered = f"""aggregate({ends}, named_struct('place', 0, 'reach', 0, 'covered', 0),
-        (seen, stop) -> named_struct(
-            'place', seen.place + 1,
-            'reach', greatest(seen.reach, stop),
-            'covered', seen.covered + int(greatest(seen.reach, stop) > seen.place))).covered"""
+    # As one constant hash table the words cost the planner nothing, unlike a long IN list.
+    buckets = [[] for _ in range(len(dictionary) + 1)]
+    for word in map(str.lower, dictionary):
+        buckets[zlib.crc32(word.encode()) % len(buckets)].append(word)
+    return with_constant(buckets, "array<array<string>>", _covered_by)
+
+
+def _covered_by(buckets: Column) -> Column:
+    def is_word(letters: Column) -> Column:
+        return F.array_contains(buckets[(F.crc32(letters) % F.size(buckets)).cast("int")], letters)
+
+    def add_run(total: Column, run: Column) -> Column:
+        def read(seen: Column, place: Column) -> Column:
+            pieces = [F.substring(run, place, size) for size in _WORD_LENGTHS]
+            ends = [F.when(is_word(piece), place + F.length(piece)) for piece in pieces]
+            reach = F.greatest(seen["reach"], *ends)
+            covered = seen["covered"] + (seen["reach"] >= place).cast("int")
+            return F.struct(reach.alias("reach"), covered.alias("covered"))
+
+        # Each step notes how far the words so far reach, and counts the letter before it.
+        start = F.struct(F.lit(0).alias("reach"), total.alias("covered"))
+        return F.aggregate(F.sequence(F.lit(1), F.length(run) + 1), start, read)["covered"]
+
     # Finding a place in a text takes time in proportion to it, so long runs are read in parts.
-    runs = "regexp_extract_all(lower(value), '[a-z]{1,256}', 0)"
-    return F.expr(f"aggregate({runs}, 0, (total, run) -> total + {covered})")
+    runs = F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{1,256}"), 0)
+    return F.aggregate(runs, F.lit(0), add_run)
