@@ -33,6 +33,7 @@ from kerbside.llm.vocabulary import Vocabulary, share_vocabulary, word_edges
 
 Batches = Iterator[pa.RecordBatch]
 
+_ENCODED = "doc_id bigint, token_ids array<int>, shared_bytes bigint"
 _HASHED_BYTES = 16
 _BYTES_AT_ONCE = 2**21
 _IDS_AT_ONCE = 2**19
@@ -40,14 +41,21 @@ _INSIDE_TOKEN = -1
 
 
 def encode_documents(
-    documents: DataFrame, tokenizer_path: str | None = None, *, chunk_bytes: int = 512
+    documents: DataFrame,
+    tokenizer_path: str | None = None,
+    *,
+    chunk_bytes: int = 512,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``doc_id``, the ``token_ids`` of its whole text, and the bytes of it in ``shared_bytes``.
 
     The ids are exactly those of the ``tokenizers`` library without added special tokens,
     truncation or padding. ``chunk_bytes``, the mean length of a chunk, changes only how much work
-    is shared. Null and empty texts have no ids. Rows without ``doc_id`` are left out; all others
-    are encoded, also when they repeat.
+    is shared. ``round_trip`` adds the ``text`` that `decode_documents` would give, without the
+    second Python process per task that chaining the two takes.
+
+    Null and empty texts have no ids. Rows without ``doc_id`` are left out; all others are encoded,
+    also when they repeat.
     """
     vocabulary = share_vocabulary(documents.sparkSession, tokenizer_path)
     texts = identified_texts(documents)
@@ -77,8 +85,8 @@ def encode_documents(
         .agg(F.collect_list(F.struct("digest", "ids")).alias("shared"))
     )
     return packed.join(deliveries, "doc_id", "left").mapInArrow(
-        lambda batches: _assemble(batches, vocabulary(), chunk_bytes),
-        "doc_id bigint, token_ids array<int>, shared_bytes bigint",
+        lambda batches: _assemble(batches, vocabulary(), chunk_bytes, round_trip),
+        f"{_ENCODED}, text string" if round_trip else _ENCODED,
     )
 
 
@@ -93,10 +101,8 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str | None = None) -> D
     def decode(batches: Batches) -> Batches:
         for batch in batches:
             for start, end in portions(list_lengths(batch["token_ids"]), _IDS_AT_ONCE):
-                part = batch.slice(start, end - start)
-                ids = pc.list_flatten(part["token_ids"]).fill_null(-1).to_numpy()
-                texts = vocabulary().decode(ids, to_bounds(list_lengths(part["token_ids"])))
-                yield part.drop_columns("token_ids").append_column("text", pa.array(texts))
+                part = _with_text(batch.slice(start, end - start), vocabulary())
+                yield part.drop_columns("token_ids")
 
     rows = encoded.drop("text").withColumn("token_ids", F.coalesce("token_ids", F.array()))
     others = StructType([*rows.drop("token_ids").schema])
@@ -186,7 +192,7 @@ def _encode_duties(batches: Batches, vocabulary: Vocabulary, chunk_bytes: int) -
             yield pa.record_batch({"digest": list(encoded), "ids": list(encoded.values())})
 
 
-def _assemble(batches: Batches, vocabulary: Vocabulary, chunk_bytes: int) -> Batches:
+def _assemble(batches: Batches, vocabulary: Vocabulary, chunk_bytes: int, decode: bool) -> Batches:
     for part, chunks in _unpack(batches, chunk_bytes):
         digests, ids = pc.list_flatten(part["shared"]).flatten()
         shared = dict(zip(digests.to_pylist(), ids.to_pylist()))
@@ -200,13 +206,20 @@ def _assemble(batches: Batches, vocabulary: Vocabulary, chunk_bytes: int) -> Bat
 
         starts = np.flatnonzero(token_at != _INSIDE_TOKEN)
         received = np.diff(chunks.edges) * [digest in shared for digest in chunks.digests]
-        yield pa.record_batch(
+        rows = pa.record_batch(
             {
                 "doc_id": part["doc_id"],
                 "token_ids": list_column(token_at[starts], np.searchsorted(starts, chunks.bounds)),
                 "shared_bytes": np.bincount(chunks.text_numbers, received, len(part)).astype(int),
             }
         )
+        yield _with_text(rows, vocabulary) if decode else rows
+
+
+def _with_text(rows: pa.RecordBatch, vocabulary: Vocabulary) -> pa.RecordBatch:
+    ids = pc.list_flatten(rows["token_ids"]).fill_null(-1).to_numpy()
+    texts = vocabulary.decode(ids, to_bounds(list_lengths(rows["token_ids"])))
+    return rows.append_column("text", pa.array(texts))
 
 
 def _encode(chunks: Mapping[bytes, bytes], vocabulary: Vocabulary) -> dict[bytes, bytes]:

@@ -97,11 +97,9 @@ def pseudonymised_texts(spark: SparkSession, tables: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     listed = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    encoded = bpe.encode_documents(read_corpus(spark, tables)).select(
+    return bpe.encode_documents(read_corpus(spark, tables), round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
-        "token_ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    decoded = bpe.decode_documents(encoded)
-    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
