@@ -1,7 +1,7 @@
 """From delivered JSON to the cleaned table that every analysis reads."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.operators import cleaning, json_records
 from kerbside.operators.quality import quality_counters
 from kerbside.schema import FIELDS
-from kerbside.sources import json_files
+from kerbside.sources import folders, json_files
 from kerbside.sources.results import run_together, write_table
 
 log = logging.getLogger(__name__)
@@ -24,14 +24,26 @@ class IngestReport:
     rows_dropped: int = 0
     valid_coord_count: int = 0
 
+    def __add__(self, other: "IngestReport") -> "IngestReport":
+        return IngestReport(*map(sum, zip(astuple(self), astuple(other))))
 
-def ingest_json_files(spark: SparkSession, input_path: str, cleaned_path: str) -> IngestReport:
+
+def ingest_json_files(
+    spark: SparkSession, input_path: str, cleaned_path: str, *, group_files: int = 1_000_000
+) -> IngestReport:
     """Replace the cleaned table with the records of a JSON file or a folder of them.
 
     A missing input raises before anything is written. No file or value can fail the job.
+
+    Spark holds the list of a scan's files in memory, so they are read ``group_files`` at a time.
+    The table is whole once the job returns; after a stop, run it again.
     """
+    report = IngestReport()
     with json_files.tuned_for_small_files(spark):
-        return write_cleaned(json_files.read_json_files(spark, input_path), cleaned_path)
+        for number, paths in enumerate(folders.file_groups(spark, input_path, group_files)):
+            records = json_files.read_json_files(spark, paths)
+            report += write_cleaned(records, cleaned_path, "append" if number else "overwrite")
+    return report
 
 
 def ingest_json_lines(
@@ -53,11 +65,11 @@ def ingest_json_lines(
     return report
 
 
-def write_cleaned(raw: DataFrame, cleaned_path: str) -> IngestReport:
+def write_cleaned(raw: DataFrame, cleaned_path: str, mode: str = "overwrite") -> IngestReport:
     """Clean and store all-text records. The counters come from the same pass as the write."""
     counters = Observation()
     typed = cleaning.normalise(raw.select(*FIELDS)).observe(counters, *quality_counters())
-    typed.where(cleaning.is_complete()).write.mode("overwrite").parquet(cleaned_path)
+    typed.where(cleaning.is_complete()).write.mode(mode).parquet(cleaned_path)
     report = IngestReport(**counters.get)
     log.info("wrote %s: %s", cleaned_path, report)
     return report

@@ -1,7 +1,12 @@
 """Read-only questions about paths, answered by the file system that Spark itself would use."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI; one without a scheme lies on the cluster's default file system."""
@@ -15,6 +20,45 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_groups(spark: SparkSession, path: str, max_files: int) -> Iterator[list[str]]:
+    """Paths for a reader that cover the files below ``path`` once, at most ``max_files`` at a time.
+
+    Subfolders stay whole where they fit, and only one group is held at a time. There is always a
+    group: a glob or a missing path is passed on as it is, for the reader to expand or refuse.
+    """
+    if max_files < 1:
+        raise ValueError("a group must have room for a file")
+    if not exists(spark, path):
+        yield [path]
+        return
+    group, room = [], max_files
+    for part, files in _parts(*_locate(spark, path), max_files):
+        if files > room:
+            yield group
+            group, room = [], max_files
+        group.append(_GLOB_CHARACTER.sub(r"\\\g<0>", part))
+        room -= files
+    yield group
+
+
+def _parts(file_system, location, max_files: int) -> Iterator[tuple[str, int]]:
+    """The largest subtrees of at most ``max_files`` and their sizes, but for what Spark hides."""
+    files = file_system.getContentSummary(location).getFileCount()
+    if files <= max_files:
+        yield location.toString(), files
+        return
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        entry = entries.next()
+        child = entry.getPath()
+        if child.getName().startswith(("_", ".")):
+            continue
+        if entry.isFile():
+            yield child.toString(), 1
+        else:
+            yield from _parts(file_system, child, max_files)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

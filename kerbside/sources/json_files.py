@@ -21,7 +21,7 @@ _WHOLE_FILES = {
 }
 
 
-def read_json_files(spark: SparkSession, path: str) -> DataFrame:
+def read_json_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """The all-text records of files that each hold one object or one array of objects.
 
     Only a file's first JSON value counts, and a malformed file gives nothing; see

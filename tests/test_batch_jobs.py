@@ -12,7 +12,7 @@ from kerbside.plans.dashboard import Dashboard
 from kerbside.plans.ingest import IngestReport
 from kerbside.queries.stacking import sizes
 from kerbside.schema import JSON_KEYS, POINT
-from kerbside.sources import landing
+from kerbside.sources import folders, landing
 from kerbside.sources.tables import table_path
 from tests.compare import assert_same_rows
 from tests.rows import at, delivery, json_record, located, violation, write_files
@@ -45,6 +45,22 @@ def test_bad_files_and_values_never_fail_the_ingest(spark, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").count() == 3
 
 
+@pytest.mark.parametrize(("group_files", "least_groups"), [(1, 6), (3, 2), (100, 1)])
+def test_files_are_read_in_groups_and_each_exactly_once(spark, tmp_path, group_files, least_groups):
+    names = ["loose", "odd [1] {a,b}*", "day 1/a", "day 1/b", "day 1/late/c", "day [2]/a"]
+    for name in [*names, ".draft", "_temporary/a"]:
+        file = tmp_path / "in" / f"{name}.json"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(json_record(Violation_ID=name))
+    source, table = f"{tmp_path}/in", f"{tmp_path}/out"
+    assert len(list(folders.file_groups(spark, source, group_files))) >= least_groups
+
+    ingest.ingest_json_files(spark, f"{source}/loo*.json", table)
+    report = ingest.ingest_json_files(spark, source, table, group_files=group_files)
+    assert report == IngestReport(6, final_count=6, rows_dropped=0, valid_coord_count=6)
+    assert_same_rows(spark.read.parquet(table).select("violation_id"), [(name,) for name in names])
+
+
 def test_a_missing_input_fails_and_leaves_the_cleaned_table_alone(spark, uploads, tmp_path):
     output = OutputFolders.under(str(tmp_path))
     ingest.ingest_json_files(spark, uploads, output.cleaned)
