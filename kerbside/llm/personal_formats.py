@@ -7,6 +7,7 @@ It permutes the value and not its spelling, and writes the result with the origi
 import re
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
+from ipaddress import AddressValueError, IPv6Address
 from string import ascii_lowercase, digits
 from typing import NamedTuple
 
@@ -17,9 +18,14 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _MONTHS = (
     "January February March April May June July August September October November December".split()
 )
-_MONTH = "|".join(_MONTHS)
+_SHORT_MONTHS = [name[:3] for name in _MONTHS]
+_MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)})\.?)"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+# The days of a month whose English ordinal does not end in "th".
+_ORDINALS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
 _EMAIL = r"(?<![\w%+-])[\w%+-][\w.%+-]{0,63}@(?:[^\W_][\w-]{0,62}\.){1,8}[A-Za-z]{2,}"
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
+_HEXTETS = {width: range(16 ** (width - 1), 16**width) for width in range(1, 5)}
 # The areas, groups and serial numbers that United States social security numbers are issued with.
 _SOCIAL_SECURITY = ([*range(1, 666), *range(667, 900)], range(1, 100), range(1, 10_000))
 
@@ -76,6 +82,21 @@ def _ip_address(text: str, cipher: Feistel) -> str | None:
     return ".".join(map(str, cipher.permute_choices(octets, choices, "ip")))
 
 
+def _ipv6_address(text: str, cipher: Feistel) -> str | None:
+    """The first group, which names the range, stays. So do zeros, which may be left unwritten."""
+    try:
+        IPv6Address(text)
+    except AddressValueError:
+        return None
+    groups = text.split(":")
+    places = [place for place, group in enumerate(groups) if place and group.strip("0")]
+    values = [int(groups[place], 16) for place in places]
+    choices = [_HEXTETS[len(f"{value:x}")] for value in values]
+    for place, value in zip(places, cipher.permute_choices(values, choices, "ipv6")):
+        groups[place] = f"{value:0{len(groups[place])}{'X' if text.isupper() else 'x'}}"
+    return ":".join(groups) if places else None
+
+
 def _date(text: str, cipher: Feistel) -> str | None:
     """With slashes the month comes first, unless it cannot; the pseudonym then cannot either."""
     fields = re.findall(r"\w+", text)
@@ -86,7 +107,8 @@ def _date(text: str, cipher: Feistel) -> str | None:
     else:
         order = "dmy"
     year, month, day = (fields[order.index(part)] for part in "ymd")
-    month_number = _MONTHS.index(month) + 1 if month.isalpha() else int(month)
+    day, is_ordinal = day.rstrip(ascii_lowercase), not day.isdigit()
+    month_number = _SHORT_MONTHS.index(month[:3]) + 1 if month.isalpha() else int(month)
     try:
         value = date(int(year), month_number, int(day))
     except ValueError:
@@ -100,8 +122,10 @@ def _date(text: str, cipher: Feistel) -> str | None:
         if value.day >= least_day:
             break
     width = 2 if len(month) == len(day) == 2 or day.startswith("0") else 1
-    month = _MONTHS[value.month - 1] if month.isalpha() else f"{value.month:0{width}}"
-    written = {"y": str(value.year), "m": month, "d": f"{value.day:0{width}}"}
+    names = _MONTHS if month in _MONTHS and "-" not in text else _SHORT_MONTHS
+    month = names[value.month - 1] if month.isalpha() else f"{value.month:0{width}}"
+    ending = _ORDINALS.get(value.day, "th") if is_ordinal else ""
+    written = {"y": str(value.year), "m": month, "d": f"{value.day:0{width}}{ending}"}
     parts = iter(order)
     return re.sub(r"\w+", lambda _: written[next(parts)], text)
 
@@ -141,6 +165,11 @@ def _standing_alone(pattern: str) -> re.Pattern:
 # Where two matches would overlap, the format listed first wins.
 FORMATS = (
     Format("email", re.compile(_EMAIL, re.ASCII), _email),
+    Format(
+        "ip_address",
+        _standing_alone(r"(?i:(?:[23][\da-f]{3}|fe80)(?:::?[\da-f]{1,4}){1,7})"),
+        _ipv6_address,
+    ),
     Format("iban", _standing_alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     Format(
         "card",
@@ -153,7 +182,7 @@ FORMATS = (
         "date",
         _standing_alone(
             r"\d{4}([-/])\d\d\1\d\d|\d\d?([./-])\d\d?\2\d{4}"
-            rf"|(?:{_MONTH}) \d\d?,? \d{{4}}|\d\d? (?:{_MONTH}) \d{{4}}"
+            rf"|(?:{_MONTH} {_DAY},? |{_DAY} {_MONTH},? |\d\d?-{_MONTH}-)\d{{4}}"
         ),
         _date,
     ),

@@ -27,7 +27,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "length":
 def pseudonymise(documents: DataFrame, key: bytes, *, reverse: bool = False) -> DataFrame:
     """Rewrite ``text``, and list the ``kind``, ``start`` and ``length`` of what was ``replaced``.
 
-    Card numbers, IBANs, social security and phone numbers, IPv4 and e-mail addresses and dates
+    Card numbers, IBANs, social security and phone numbers, IP and e-mail addresses and dates
     become other valid values, written the same way. What fails validation, such as a wrong check
     digit or 30 February, stays. With ``reverse`` the same key brings the values back.
 

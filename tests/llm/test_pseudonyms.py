@@ -2,6 +2,7 @@
 
 import datetime as dt
 import re
+from ipaddress import IPv6Address
 
 import pytest
 
@@ -75,14 +76,35 @@ def test_one_value_stays_linked_across_spellings():
     assert digits("+1 (202) 555-0143") == digits("+12025550143") == "1" + digits("202-555-0143")
     day = dt.datetime(1990, 3, 15)
     layouts = ["%Y-%m-%d", "%Y-%m-%dT%H:%M", "%d.%m.%Y", "%m/%d/%Y", "%B %d, %Y", "%d %B %Y"]
+    layouts += ["%b %d, %Y", "%b. %d %Y", "%d %b %Y", "%d-%b-%Y"]
     images = {dt.datetime.strptime(replaced(day.strftime(layout)), layout) for layout in layouts}
     assert len(images) == 1 and day not in images
 
 
+def test_an_ordinal_day_gets_the_ending_of_its_pseudonym():
+    def ordinal(day):
+        endings = {} if 11 <= day.day <= 13 else {1: "st", 2: "nd", 3: "rd"}
+        return f"{day:%B} {day.day}{endings.get(day.day % 10, 'th')}, {day.year}"
+
+    for offset in range(200):
+        day = dt.date(1990, 1, 1) + dt.timedelta(offset)
+        assert replaced(ordinal(day)) == ordinal(dt.date.fromisoformat(replaced(day.isoformat())))
+
+
+def test_an_ipv6_address_stays_linked_across_spellings():
+    address = IPv6Address("2001:db8:85a3::8a2e:370:7")
+    spellings = [address.compressed, address.exploded, address.compressed.upper()]
+    images = [replaced(spelling) for spelling in spellings]
+    assert len({address, *map(IPv6Address, images)}) == 2 and IPv6Address(images[0]) != address
+    assert list(map(len, images)) == list(map(len, spellings))
+    assert [replaced(image, reverse=True) for image in images] == spellings
+
+
 def test_what_fails_validation_stays():
     text = (
         "4111111111111112, GB83 WEST 1234 5698 7654 32, 666-45-6789, 256.1.1.1, 1.2.3.4.5, "
-        "2023-02-30, 1066-10-14, version 2.0, x4111111111111111, 3.4111111111111111, a@b, +12"
+        "2023-02-30, 1066-10-14, version 2.0, x4111111111111111, 3.4111111111111111, a@b, +12, "
+        "Feb 30th, 2023, 2024:10:30:15, 2001::1::2, 2000::0"
     )
     assert replace_values(text, Feistel(KEY)) == (text, [])
 
