@@ -55,7 +55,8 @@ def encode_documents(
     second Python process per task that chaining the two takes.
 
     Null and empty texts have no ids. Rows without ``doc_id`` are left out; all others are encoded,
-    also when they repeat.
+    however long and also when they repeat. Other columns are ignored, and an empty table gives no
+    rows.
     """
     vocabulary = share_vocabulary(documents.sparkSession, tokenizer_path)
     texts = identified_texts(documents)

@@ -42,6 +42,7 @@ def fingerprint_documents(
     Terms are runs of letters and digits, in lower case. Each distinct term votes once, with its
     weight from `term_weights`; an unknown one counts as rare. A text without terms, also a null
     one, has fingerprint zero. Rows with equal keys, null or not, vote together as one document.
+    A tied bit is zero. Other columns are ignored, and an empty table gives no rows.
     """
     hashes = F.array_distinct(F.transform(_terms(), lambda term: F.xxhash64(term)))
     own_keys = [f"key_{number}" for number in range(len(keys))]

@@ -39,7 +39,8 @@ def extract_main_text(
     """``page_id``, ``url``, the `main_text` of the whole ``html`` as ``text``, and its ``n_chars``.
 
     Every row gives one row, also if it repeats or lacks an id or address. A page that is null,
-    empty or all furniture has the empty text. Nothing is shuffled.
+    empty or all furniture has the empty text. Of equally dense runs the first is the article. Other
+    columns are ignored, and an empty table gives no rows. Nothing is shuffled.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -50,6 +50,7 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Equal
     fingerprints are searched for once, so a group of copies costs no more than its rows.
+    Texts of any length vote whole. Other columns are ignored, and an empty table gives no rows.
     """
     fingerprints = checkpoint(shingle_fingerprints(documents, shingle_words))
     links = close_pairs(fingerprints, max_distance).drop("distance")

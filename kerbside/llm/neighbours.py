@@ -33,6 +33,7 @@ def build_index(
 
     Rows without an id take no part, nor do vectors that are null, empty or zero or that hold a null
     or non-finite number. Of the rows that share an id, the greatest vector counts.
+    Other columns are ignored. An empty table gives an empty index, in which nothing is found.
     """
     vectors = _usable(embeddings)
     shards = max(-(-vectors.count() // shard_size), 1)

@@ -48,6 +48,7 @@ def pack_documents(
 
     A null or empty text is just the separator. Rows without ``doc_id`` are left out; all others
     are packed, also when they repeat. Sequence ids are unique but not consecutive.
+    A long text fills many sequences. Other columns are ignored, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a sequence must have room for a token")

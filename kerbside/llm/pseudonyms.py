@@ -33,6 +33,7 @@ def pseudonymise(documents: DataFrame, key: bytes, *, reverse: bool = False) ->
 
     Places count characters of the new text from zero. Every row gives one row with its other
     columns unchanged, except an earlier ``replaced``. A null text stays null, with an empty list.
+    Long texts are searched to their end, repeated rows stay equal, and an empty table stays empty.
     """
     cipher = Feistel(key, reverse=reverse)
 

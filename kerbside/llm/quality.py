@@ -57,7 +57,7 @@ def quality_score(model: ByteNetwork, text: str = "text") -> Column:
     """The probability that the text is of good quality, from all of its bytes however many.
 
     Every row is scored by itself, so equal texts score alike. Null and empty texts get the score
-    of a chunk of padding.
+    of a chunk of padding. No other column is read, and an empty table gives no rows.
     """
 
     @F.arrow_udf("double")

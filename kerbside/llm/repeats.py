@@ -82,7 +82,8 @@ def remove_repeats(
 
     A null text is empty. Rows without ``doc_id`` are left out, and rows that share one are a single
     document with the greatest of their texts. ``block_bytes`` and ``crowd_bytes`` size the tasks
-    and do not change the result.
+    and do not change the result; a text longer than a block is searched whole. Columns that are not
+    carried are ignored, and an empty table gives no rows.
     """
     blocks, count = _deal_blocks(documents, carry, block_bytes)
     found = _search(blocks, count, min_length, crowd_bytes, _Shard.later_occurrences)

@@ -127,7 +127,7 @@ def scan_secrets(
     """The secrets in the whole texts: ``doc_id``, ``path``, ``start``, ``length`` and ``score``.
 
     A ``preview`` shows at most the first quarter of each, so that the report leaks none. Odd rows
-    are read as by `find_candidates`.
+    are read as by `find_candidates`. Other columns are ignored, and an empty table gives no rows.
     """
     scored = score_candidates(find_candidates(documents, path), model)
     shown = F.least(F.lit(4), (F.length("value") / 4).cast("int"))
