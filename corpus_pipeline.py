@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, all documents that the stage before it kept, and the folder of input
-tables. All but the last give the columns of ``documents`` and drop any others.
+tables. All but the last give the columns of ``documents`` and drop any others. Every stage reads
+whole texts, however long, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
