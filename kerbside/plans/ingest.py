@@ -57,11 +57,12 @@ def ingest_json_lines(
     """
     lines = json_records.parse_lines(json_files.read_lines(spark, input_path))
     broken = lines.where(~F.col("is_record") & ~json_records.is_blank(F.col("payload")))
-    report, _ = run_together(
-        spark,
-        lambda: write_cleaned(lines.where("is_record"), cleaned_path),
-        lambda: broken.select("payload").write.mode("overwrite").text(quarantine_path),
-    )
+    with json_files.tuned_for_small_files(spark):
+        report, _ = run_together(
+            spark,
+            lambda: write_cleaned(lines.where("is_record"), cleaned_path),
+            lambda: broken.select("payload").write.mode("overwrite").text(quarantine_path),
+        )
     return report
 
 
