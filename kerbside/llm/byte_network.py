@@ -3,6 +3,9 @@
 A text is covered by overlapping chunks. Each filter slides over a chunk and keeps its strongest
 response; a hidden layer reads those maxima; and the mean and maximum of that layer over all chunks
 give one probability. The mean sees how much of a text is bad, the maximum whether any of it is.
+
+Beside the bytes under it, a filter sees their *echo*: for how long the chunk has been repeating
+itself at that place. From bytes alone, stuttering would have to be learned for every word anew.
 """
 
 from collections.abc import Sequence
@@ -20,6 +23,8 @@ HIDDEN_UNITS = 32
 
 _POSITIONS = CHUNK_BYTES - FILTER_BYTES + 1
 _PADDING = 0xFF  # never occurs in UTF-8
+_ECHO_GRADES = np.array([length.bit_length() for length in range(_POSITIONS)], np.uint8)
+_HASH_FACTOR = np.uint32(0x9E3779B9)
 _CHUNKS_AT_ONCE = 1024
 _BATCH_TEXTS = 32
 _CROPPED_SHARE = 0.25
@@ -28,7 +33,10 @@ _WEIGHT_DECAY = 0.05
 
 
 class ByteNetwork(NamedTuple):
-    """The weights. ``filters[i, b]`` is what byte ``b`` at offset ``i`` adds to each filter."""
+    """The weights. ``filters[i, b]`` is what byte ``b`` at offset ``i`` adds to each filter.
+
+    After the offsets comes one more table, of what each grade of echo adds.
+    """
 
     filters: np.ndarray
     hidden: np.ndarray
@@ -42,7 +50,7 @@ class Scorer:
 
     def __init__(self, network: ByteNetwork):
         self._network = network
-        even, odd = network.filters[0::2], network.filters[1::2]
+        even, odd = network.filters[0:FILTER_BYTES:2], network.filters[1:FILTER_BYTES:2]
         self._pair_filters = (even[:, :, None] + odd[:, None, :]).reshape(-1, 2**16, FILTERS)
 
     def probabilities(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -55,11 +63,11 @@ class Scorer:
         return _combine(self._network, pooled, counts)[-1]
 
     def _strongest(self, chunks: np.ndarray) -> np.ndarray:
-        pairs = chunks[:-1].astype(np.intp) << 8 | chunks[1:]
+        pairs, echoes = chunks[:-1].astype(np.intp) << 8 | chunks[1:], echo_grades(chunks)
         strongest = np.full((chunks.shape[1], FILTERS), -np.inf, np.float32)
         for position in range(_POSITIONS):
-            response = self._pair_filters[0].take(pairs[position], axis=0)
-            for step in range(1, FILTER_BYTES // 2):
+            response = self._network.filters[FILTER_BYTES].take(echoes[position], axis=0)
+            for step in range(FILTER_BYTES // 2):
                 response += self._pair_filters[step].take(pairs[position + 2 * step], axis=0)
             np.maximum(strongest, response, out=strongest)
         return strongest
@@ -74,12 +82,14 @@ def train(texts: Sequence[bytes], labels: Sequence[int], steps: int, seed: int)
     random = np.random.default_rng(seed)
     labels = np.asarray(labels, float)
     network = ByteNetwork(
-        filters=random.normal(0, 0.1, (FILTER_BYTES, 256, FILTERS)).astype(np.float32),
+        filters=random.normal(0, 0.1, (FILTER_BYTES + 1, 256, FILTERS)).astype(np.float32),
         hidden=random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
         hidden_bias=np.full(HIDDEN_UNITS, 0.1),
         output=np.zeros(2 * HIDDEN_UNITS),
         output_bias=np.log([(labels.sum() + 1) / ((1 - labels).sum() + 1)]),
     )
+    # Each filter starts out responding in proportion to the echo, so near grades learn together.
+    network.filters[FILTER_BYTES] = np.outer(np.arange(256), random.normal(0, 0.15, FILTERS))
     if len(np.unique(labels)) < 2:
         return network
 
@@ -102,8 +112,9 @@ def gradients(network: ByteNetwork, texts: Sequence[bytes], labels: np.ndarray)
     """The slope of the texts' mean cross entropy along each weight."""
     data = np.frombuffer(b"".join(texts), np.uint8)
     starts, ends, counts = _cover(to_bounds([len(text) for text in texts]))
-    chunks = _read_chunks(data, starts, ends).astype(np.intp)
-    pooled, peaks = _peaks(network.filters, chunks)
+    chunks = _read_chunks(data, starts, ends)
+    inputs = [*_under_filters(chunks), echo_grades(chunks)]
+    pooled, peaks = _peaks(network.filters, inputs)
     hidden, summary, probabilities = _combine(network, pooled, counts)
 
     by_logit = (probabilities - labels) / len(labels)
@@ -116,10 +127,10 @@ def gradients(network: ByteNetwork, texts: Sequence[bytes], labels: np.ndarray)
     by_pooled = (by_hidden @ network.hidden.T).ravel()
 
     by_filters = np.empty(network.filters.shape)
-    for offset in range(FILTER_BYTES):
-        byte = chunks[peaks + offset, np.arange(len(starts))[:, None]]
-        cell = (byte * FILTERS + np.arange(FILTERS)).ravel()
-        by_filters[offset] = np.bincount(cell, by_pooled, 256 * FILTERS).reshape(256, FILTERS)
+    for by_table, symbols in zip(by_filters, inputs):
+        at_peak = symbols[peaks, np.arange(len(starts))[:, None]].astype(np.intp)
+        cell = (at_peak * FILTERS + np.arange(FILTERS)).ravel()
+        by_table[:] = np.bincount(cell, by_pooled, 256 * FILTERS).reshape(256, FILTERS)
     return ByteNetwork(
         filters=by_filters,
         hidden=pooled.T @ by_hidden,
@@ -129,12 +140,35 @@ def gradients(network: ByteNetwork, texts: Sequence[bytes], labels: np.ndarray)
     )
 
 
-def _peaks(filters: np.ndarray, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def echo_grades(chunks: np.ndarray) -> np.ndarray:
+    """For each position of each chunk (a column), how long it has been repeating earlier ones.
+
+    A position repeats if the bytes under a filter there hash like those at an earlier position.
+    The grade is the bit length of the number of such positions in a row that end with this one.
+    """
+    hashes = np.zeros((_POSITIONS, chunks.shape[1]), np.uint32)
+    for byte in _under_filters(chunks):
+        hashes = (hashes + byte) * _HASH_FACTOR
+    positions = np.arange(_POSITIONS, dtype=np.uint8)[:, None]
+    ordered = np.sort(np.ascontiguousarray((hashes >> 8 << 8 | positions).T))
+    columns, ranks = np.nonzero(np.diff(ordered >> 8) == 0)
+    is_new = np.ones(hashes.shape, bool)
+    is_new[ordered[columns, ranks + 1] & 0xFF, columns] = False
+    is_new |= chunks[FILTER_BYTES - 1 :] == _PADDING
+    return _ECHO_GRADES[positions - np.maximum.accumulate(positions * is_new)]
+
+
+def _under_filters(chunks: np.ndarray) -> list[np.ndarray]:
+    """For each offset within a filter, the byte that it meets at each position of each chunk."""
+    return [chunks[offset : offset + _POSITIONS] for offset in range(FILTER_BYTES)]
+
+
+def _peaks(filters: np.ndarray, inputs: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Each filter's strongest response in each chunk, and the position where it gives it."""
-    responses = np.zeros((_POSITIONS, chunks.shape[1], FILTERS), filters.dtype)
+    responses = np.zeros((*inputs[0].shape, FILTERS), filters.dtype)
     for position, response in enumerate(responses):
-        for table, row in zip(filters, chunks[position:]):
-            response += table.take(row, axis=0)
+        for table, symbols in zip(filters, inputs):
+            response += table.take(symbols[position], axis=0)
     pooled, positions = responses.max(axis=0), np.arange(_POSITIONS, dtype=np.uint8)
     return pooled, ((responses == pooled).view(np.uint8) * positions[:, None, None]).max(axis=0)
 

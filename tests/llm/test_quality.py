@@ -33,7 +33,7 @@ def test_held_out_documents_are_judged_rightly(spark, sample_tables):
     assert list(scored.held_out) == [zlib.crc32(b"%d" % n) % 3 == 1 for n in scored.doc_id]
     assert (scored.predicted == (scored.score >= 0.5)).all()
     accepted = scored[scored.held_out].groupby("quality").predicted.mean()
-    assert accepted[1] > 0.97 and accepted[0] < 0.2
+    assert accepted[1] > 0.97 and accepted[0] < 0.1
 
 
 def test_held_out_labels_and_other_columns_change_no_score(spark, make_corpus):
@@ -53,6 +53,28 @@ def test_junk_counts_wherever_it_stands_in_a_long_text(network):
     assert clean > 0.5 and max(spoilt) < clean - 0.2
 
 
+def test_stuttering_is_recognised_in_words_that_no_example_stutters():
+    def stutter(seed):
+        return "".join(f"{word} " * 25 for word in prose(seed, 6).split())
+
+    examples = [prose(number, 150) for number in range(40)] + [stutter(n) for n in range(40, 44)]
+    network = byte_network.train([text.encode() for text in examples], [1] * 40 + [0] * 4, 150, 0)
+    assert scores(network, [stutter(number) for number in range(100, 150)]).max() < 0.5
+    assert scores(network, [prose(number, 150) for number in range(100, 150)]).min() > 0.5
+
+
+def test_echoes_match_a_search_of_the_chunk():
+    size, width = byte_network.CHUNK_BYTES, byte_network.FILTER_BYTES
+    for text in [text.encode()[:size] for text in odd_texts() if text]:
+        expected, run = [], 0
+        for start in range(size - width + 1):
+            window = text[start : start + width]
+            run = run + 1 if len(window) == width and text.index(window) < start else 0
+            expected.append(run.bit_length())
+        chunk = np.frombuffer(text.ljust(size, b"\xff"), np.uint8)[:, None]
+        assert byte_network.echo_grades(chunk).ravel().tolist() == expected
+
+
 def test_every_odd_row_gets_a_score_and_equal_texts_the_same(table, network):
     rows = numbered(odd_texts()) * 2 + [{"doc_id": None, "text": JUNK}]
     found = table(rows).select("text", quality.quality_score(network)).collect()
