@@ -23,7 +23,37 @@ _MONTH = rf"(?:{'|'.join(_MONTHS)}|(?:{'|'.join(_SHORT_MONTHS)})\.?)"
 _DAY = r"\d\d?(?:st|nd|rd|th)?"
 # The days of a month whose English ordinal does not end in "th".
 _ORDINALS = {1: "st", 2: "nd", 3: "rd", 21: "st", 22: "nd", 23: "rd", 31: "st"}
-_EMAIL = r"(?<![\w%+-])[\w%+-][\w.%+-]{0,63}@(?:[^\W_][\w-]{0,62}\.){1,8}[A-Za-z]{2,}"
+# The months in French, German and Spanish, and what stands before and after them in a date.
+_OTHER_MONTHS = (
+    (
+        "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+        " ",
+        " ",
+    ),
+    (
+        "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+        ". ",
+        " ",
+    ),
+    (
+        "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+        " de ",
+        " de ",
+    ),
+)
+# The letters that Latin-1 adds to ASCII, and those of them that it has in both cases.
+_ACCENTED = "À-ÖØ-öø-ÿ"
+_ACCENTED_LOWERCASE = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ"
+_CLASS_OF = {
+    character: characters
+    for characters in (digits, ascii_lowercase, _ACCENTED_LOWERCASE, "ßÿ")
+    for character in characters
+}
+_WORD = rf"\w{_ACCENTED}"
+_EMAIL = (
+    rf"(?<![{_WORD}%+-])[{_WORD}%+-][{_WORD}.%+-]{{0,63}}"
+    rf"@(?:(?!_)[{_WORD}][{_WORD}-]{{0,62}}\.){{1,8}}[A-Za-z]{{2,}}"
+)
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _HEXTETS = {width: range(16 ** (width - 1), 16**width) for width in range(1, 5)}
 # The areas, groups and serial numbers that United States social security numbers are issued with.
@@ -109,18 +139,10 @@ def _date(text: str, cipher: Feistel) -> str | None:
     year, month, day = (fields[order.index(part)] for part in "ymd")
     day, is_ordinal = day.rstrip(ascii_lowercase), not day.isdigit()
     month_number = _SHORT_MONTHS.index(month[:3]) + 1 if month.isalpha() else int(month)
-    try:
-        value = date(int(year), month_number, int(day))
-    except ValueError:
-        return None
-    if not FIRST_DAY <= value <= LAST_DAY:
+    least_day = 13 if "/" in text and order == "dmy" else 1
+    if not (value := _other_day(int(year), month_number, int(day), cipher, least_day)):
         return None
 
-    days, least_day = (LAST_DAY - FIRST_DAY).days + 1, 13 if "/" in text and order == "dmy" else 1
-    while True:
-        value = FIRST_DAY + timedelta(cipher.permute((value - FIRST_DAY).days, days, "date"))
-        if value.day >= least_day:
-            break
     width = 2 if len(month) == len(day) == 2 or day.startswith("0") else 1
     names = _MONTHS if month in _MONTHS and "-" not in text else _SHORT_MONTHS
     month = names[value.month - 1] if month.isalpha() else f"{value.month:0{width}}"
@@ -130,6 +152,36 @@ def _date(text: str, cipher: Feistel) -> str | None:
     return re.sub(r"\w+", lambda _: written[next(parts)], text)
 
 
+def _worded_date(months: str, before: str, after: str) -> Format:
+    """Dates written as the day, one of the ``months`` between two fixed texts, and the year."""
+    names = months.split()
+    pattern = _standing_alone(rf"(\d\d?){re.escape(before)}({'|'.join(names)}){after}(\d{{4}})")
+
+    def pseudonym(text: str, cipher: Feistel) -> str | None:
+        day, month, year = pattern.fullmatch(text).groups()
+        if not (value := _other_day(int(year), names.index(month) + 1, int(day), cipher)):
+            return None
+        width = 2 if day.startswith("0") else 1
+        return f"{value.day:0{width}}{before}{names[value.month - 1]}{after}{value.year}"
+
+    return Format("date", pattern, pseudonym)
+
+
+def _other_day(year: int, month: int, day: int, cipher: Feistel, least_day: int = 1) -> date | None:
+    """The image of a valid date, among those from ``least_day`` of a month onwards."""
+    try:
+        value = date(year, month, day)
+    except ValueError:
+        return None
+    if not FIRST_DAY <= value <= LAST_DAY:
+        return None
+    days = (LAST_DAY - FIRST_DAY).days + 1
+    while True:
+        value = FIRST_DAY + timedelta(cipher.permute((value - FIRST_DAY).days, days, "date"))
+        if value.day >= least_day:
+            return value
+
+
 def _characters(text: str) -> str:
     return "".join(filter(str.isalnum, text))
 
@@ -137,7 +189,7 @@ def _characters(text: str) -> str:
 def _alike(text: str, cipher: Feistel, tweak: str) -> str:
     """Permute the digits and lower-case letters of a text, each within its own class."""
     characters = _characters(text)
-    choices = [digits if character.isdigit() else ascii_lowercase for character in characters]
+    choices = [_CLASS_OF[character] for character in characters]
     return "".join(cipher.permute_choices(characters, choices, tweak))
 
 
@@ -186,6 +238,7 @@ FORMATS = (
         ),
         _date,
     ),
+    *(_worded_date(*language) for language in _OTHER_MONTHS),
     Format(
         "phone",
         _standing_alone(r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"),

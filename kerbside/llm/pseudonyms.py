@@ -20,6 +20,10 @@ _TELLTALE = "[0-9@]"
 _REACH = 600
 _TELLTALE_RUNS = re.compile(rf"{_TELLTALE}(?:.{{0,{2 * _REACH}}}{_TELLTALE})*", re.DOTALL)
 
+# The no-break and thin spaces, and the hyphens and dashes, that typeset text has within numbers.
+_TYPESET_SPACE = re.compile("[\u00a0\u2007\u2009\u202f]")
+_TYPESET_HYPHEN = re.compile("[\u2010\u2011\u2012]")
+
 _REPLACED = "array<struct<kind: string, start: int, length: int>>"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "length": pa.int32()}))
 
@@ -52,8 +56,10 @@ def pseudonymise(documents: DataFrame, key: bytes, *, reverse: bool = False) ->
 def replace_values(text: str, cipher: Feistel) -> tuple[str, list[tuple[str, int, int]]]:
     """The text with pseudonyms, and the kind, start and length of each."""
     pieces, replaced, read, written = [], [], 0, 0
-    for start, end, kind, pseudonym in sorted(_valid_values(text, cipher)):
-        pieces += [text[read:start], pseudonym]
+    plain = _TYPESET_HYPHEN.sub("-", _TYPESET_SPACE.sub(" ", text))
+    for start, end, kind, pseudonym in sorted(_valid_values(plain, cipher)):
+        separators = (text[place] for place in range(start, end) if plain[place] in " -")
+        pieces += [text[read:start], re.sub("[ -]", lambda _: next(separators), pseudonym)]
         replaced.append((kind, written + start - read, len(pseudonym)))
         read, written = end, written + start - read + len(pseudonym)
     return "".join([*pieces, text[read:]]), replaced

@@ -19,11 +19,13 @@ VALUES = [
     ("card", "4111111111111111"),
     ("card", "5500-0000-0000-0004"),
     ("card", "3782 822463 10005"),
+    ("card", "4111\u00a01111\u202f1111 1111"),
     ("iban", "GB82 WEST 1234 5698 7654 32"),
     ("iban", "DE89370400440532013000"),
     ("social_security", "123-45-6789"),
     ("phone", "+1 (202) 555-0143"),
     ("phone", "202.555.0143"),
+    ("phone", "202\u2011555\u20110143"),
     ("phone", "+44 20 7946 0958"),
     ("ip_address", "203.0.113.42"),
     ("email", "Pat.Doe_7+x@mail2.example.com"),
@@ -81,6 +83,27 @@ def test_one_value_stays_linked_across_spellings():
     assert len(images) == 1 and day not in images
 
 
+@pytest.mark.parametrize("address", ["josé@example.com", "JÖRG.Weiß@bücher.example.org"])
+def test_no_part_of_an_address_with_accents_stays(address):
+    text = f"連絡先{address}まで"
+    result, spans = replace_values(text, Feistel(KEY))
+    assert spans == [("email", 3, len(address))] and result[3:6] != address[:3]
+    assert replaced(result, reverse=True) == text
+
+
+@pytest.mark.parametrize("written", ["15 août 1990", "15. August 1990", "15 de agosto de 1990"])
+def test_a_date_stays_linked_across_languages(written):
+    image = dt.date.fromisoformat(replaced("1990-08-15"))
+    assert re.findall(r"\d+", replaced(written)) == [str(image.day), str(image.year)]
+    # Each pseudonym is a date of that language again, and a chain of them meets every month.
+    months = set()
+    for _ in range(200):
+        earlier, written = written, replaced(written)
+        assert written != earlier and replaced(written, reverse=True) == earlier
+        months.add(re.sub(r"\d", "", written))
+    assert len(months) == 12
+
+
 def test_an_ordinal_day_gets_the_ending_of_its_pseudonym():
     def ordinal(day):
         endings = {} if 11 <= day.day <= 13 else {1: "st", 2: "nd", 3: "rd"}
@@ -104,7 +127,7 @@ def test_what_fails_validation_stays():
     text = (
         "4111111111111112, GB83 WEST 1234 5698 7654 32, 666-45-6789, 256.1.1.1, 1.2.3.4.5, "
         "2023-02-30, 1066-10-14, version 2.0, x4111111111111111, 3.4111111111111111, a@b, +12, "
-        "Feb 30th, 2023, 2024:10:30:15, 2001::1::2, 2000::0"
+        "Feb 30th, 2023, 2024:10:30:15, 2001::1::2, 2000::0, 30 février 2023, 31. Juni 2023"
     )
     assert replace_values(text, Feistel(KEY)) == (text, [])
 
