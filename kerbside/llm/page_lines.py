@@ -47,7 +47,10 @@ _FURNITURE_WORDS = set(
 )
 _MAX_LINK_SHARE = 0.7
 
-# How surely an element says that the article is within it.
+# Words that tell an article's own header from that of the site.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
+
+# How surely an element says, by its tag or its role, that the article is within it.
 _MARKS = {"main": 1, "article": 2}
 _IN_ARTICLE = _MARKS["article"]
 
@@ -91,13 +94,14 @@ def strip_markup(page: str) -> list[Line]:
 class _Element:
     """An element. Once the page is read, its flags also hold what it inherits."""
 
-    def __init__(self, number: int, tag: str, parent: "_Element | None", words: set[str]):
+    def __init__(self, number: int, tag: str, parent: "_Element | None", attributes: str = ""):
+        words, role = _names(attributes)
         self.number, self.tag, self.parent, self.container = number, tag, parent, self
         self.series = (parent and parent.number, tag, frozenset(words))
         self.is_link, self.is_headline = tag == "a", tag == "h1"
-        self.mark = _MARKS.get(tag, 0)
-        self.has_headline = tag in ("h1", "main")
-        self.is_header = tag == "header" or "header" in words
+        self.mark = _MARKS.get(tag) or _MARKS.get(role, 0)
+        self.has_headline = tag in ("h1", "main") or role == "main"
+        self.is_header = (tag == "header" or "header" in words) and _ARTICLE_WORDS.isdisjoint(words)
         self.is_furniture = tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
         self.is_furniture |= "hidden" in words
         self.size = self.blocks = 0
@@ -107,7 +111,7 @@ class _Reader:
     """Gathers a page's blocks, each a list of texts with the elements that they stand in."""
 
     def __init__(self):
-        self._elements = [_Element(0, "", None, set())]
+        self._elements = [_Element(0, "", None)]
         self._current = self._elements[0]
         self._open_tags: Counter[str] = Counter()
         self._blocks: list[list[tuple[str, _Element]] | _Element] = []
@@ -134,9 +138,8 @@ class _Reader:
             self.close(tag)
         if tag in _VOID or attributes.endswith(('"/', "'/", " /")) or attributes == "/":
             return
-        is_named = attributes and tag not in ("html", "body", "main")
-        words = _naming_words(attributes) if is_named else set()
-        self._current = _Element(len(self._elements), tag, self._current, words)
+        telling = "" if tag in ("html", "body", "main") else attributes
+        self._current = _Element(len(self._elements), tag, self._current, telling)
         self._elements.append(self._current)
         self._open_tags[tag] += 1
         if tag in _CONTAINERS:
@@ -197,17 +200,19 @@ class _Reader:
             element.is_furniture = parent.is_furniture or element.is_furniture and not is_frame
 
 
-def _naming_words(attributes: str) -> set[str]:
-    """The words of an element's class, id and role, and ``hidden`` if it is not shown."""
-    words = set()
+def _names(attributes: str) -> tuple[set[str], str]:
+    """The words of an element's class, id and role, with ``hidden`` if not shown; and its role."""
+    words, role = set(), ""
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
+        if name == "role":
+            role = value.strip("\"' ").lower()
         if name in ("class", "id", "role"):
             own = re.sub(r"\b(?:category|has|no|tag|with)-[\w-]+", "", value)
             words.update(word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", own))
         elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value):
             words.add("hidden")
-    return words
+    return words, role
 
 
 def _read_block(block: list[tuple[str, _Element]], best_mark: int) -> Line | None:

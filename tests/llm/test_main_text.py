@@ -29,6 +29,10 @@ PAGES = {
     "marked by names": f"""<div id=cookieNotice>{BLURB}</div><div class="post has-sidebar">
         {body(interruption=f'<div class="ad-slot"><div><div>{BLURB}</div></div></div>')}
         <div class='comments'>{f"<article><p>{BLURB}</p></article>" * 20}</div></div>""",
+    "marked by roles": f"""<div><h1>Site</h1><p>{BLURB * 20}</div><div role="main">{body()}</div>
+        <p>{BLURB}</p>""",
+    "with a header of its own": f"""<div class="site-header"><h1>Site</h1></div><div><header
+        class="entry-header"><h1>{HEADLINE}</h1></header><p>{"<p>".join(PARAGRAPHS)}</div>""",
     "not marked": f"""<div><div>{MENU}</div><div><p>{BLURB}</p></div></div>
         <div><div>{body()}</div></div><div><div><p>{BLURB}</p></div><div>{MENU}</div></div>""",
     "blocks side by side": f"""<div>{MENU}</div><div>{BLURB}</div><div>{body()}</div>
