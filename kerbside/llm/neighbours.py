@@ -1,11 +1,20 @@
 """Approximate nearest neighbours by inner product, over shards of robust-pruned graphs."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.buffers import list_column, list_lengths, list_values, ranges, to_bounds
+from kerbside.llm.buffers import (
+    list_column,
+    list_lengths,
+    list_values,
+    ranges,
+    run_starts,
+    to_bounds,
+)
 from kerbside.llm.pruned_graph import beam_search, build_graph
 from kerbside.operators.ranking import top_per_group
 from kerbside.sources.workspace import checkpoint
@@ -15,6 +24,7 @@ _INDEX = (
     "embedding array<double>, vec_ids array<bigint>, edges array<int>"
 )
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_QUERIES_AT_ONCE = 2048
 
 
 def build_index(
@@ -58,23 +68,35 @@ def build_index(
 
 
 def search_index(
-    index: DataFrame, queries: DataFrame, k: int = 20, *, beam: int = 96, block_size: int = 8192
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    *,
+    beam: int = 96,
+    block_size: int = 32_768,
+    rack_shards: int = 8,
 ) -> DataFrame:
     """The ``k`` best found for each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
-    ``queries`` are read as `build_index` reads its rows. Each block of about ``block_size`` of them
-    searches each shard with a ``beam`` of that many nodes. What is found is scored again by the
-    exact inner product in double precision, and ties go to the smaller id. A query meets only
-    vectors of its own length, and never the row with its own id.
+    ``queries`` are read as `build_index` reads its rows. Each searches each shard with a ``beam``
+    of that many nodes. What is found is scored again by the exact inner product in double
+    precision, and ties go to the smaller id. A query meets only vectors of its own length, and
+    never the row with its own id.
+
+    A task holds a block of about ``block_size`` queries and a *rack* of up to ``rack_shards``
+    shards, and passes on only each query's ``k`` best in the rack. Larger ones take more memory
+    and shuffle less; neither changes the result.
     """
     queries = _usable(queries)
     shards = (index.select(F.max("shard")).first()[0] or 0) + 1
     blocks = max(-(-queries.count() // block_size), 1)
-    keys = ["shard", "block", "dimensions"]
-    graphs = index.withColumn("block", _each_of(blocks))
-    asked = queries.withColumn("block", _dealt(blocks)).withColumn("shard", _each_of(shards))
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    racks = max(-(-shards // rack_shards), min(shards, 2 * cores // blocks))
+    keys = ["rack", "block", "dimensions"]
+    graphs = index.withColumn("rack", F.col("shard") % racks).withColumn("block", _each_of(blocks))
+    asked = queries.withColumn("block", _dealt(blocks)).withColumn("rack", _each_of(racks))
     hits = graphs.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(
-        lambda graph, block: _search_shard(graph, block, k, max(beam, k + 1)),
+        lambda rack, block: _search_rack(rack, block, k, max(beam, k + 1)),
         "query_id bigint, vec_id bigint, score double",
     )
     best = top_per_group(hits, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
@@ -100,11 +122,25 @@ def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count - 1)))
 
 
-def _search_shard(graph: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
-    if not len(graph) or not len(block):
+def _search_rack(rack: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Table:
+    if not len(rack) or not len(block):
         return _HITS.empty_table()
-    graph = graph.sort_by("node")
-    points, (query_ids, queries) = _to_matrix(graph["embedding"]), _one_vector_per_id(block)
+    rack = rack.sort_by([("shard", "ascending"), ("node", "ascending")])
+    borders = [*run_starts(rack["shard"].to_numpy()).tolist(), len(rack)]
+    graphs = [rack[start:end] for start, end in pairwise(borders)]
+    query_ids, queries = _one_vector_per_id(block)
+    best = []
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = slice(first, first + _QUERIES_AT_ONCE)
+        hits = [_search_shard(graph, query_ids[some], queries[some], k, beam) for graph in graphs]
+        best.append(pa.table(_best(*map(np.concatenate, zip(*hits)), k), schema=_HITS))
+    return pa.concat_tables(best)
+
+
+def _search_shard(
+    graph: pa.Table, query_ids: np.ndarray, queries: np.ndarray, k: int, beam: int
+) -> list[np.ndarray]:
+    points = _to_matrix(graph["embedding"])
     found = beam_search(points, _to_matrix(graph["edges"]), queries, beam)
     asking, places = np.nonzero(found >= 0)
     nodes = found[asking, places]
@@ -115,11 +151,17 @@ def _search_shard(graph: pa.Table, block: pa.Table, k: int, beam: int) -> pa.Tab
     copies = list_lengths(graph["vec_ids"])
     counts = np.minimum(copies, k + 1)[nodes]
     vec_ids = list_values(graph["vec_ids"])[ranges(to_bounds(copies)[nodes], counts)]
-    query_ids, scores = np.repeat(query_ids[asking], counts), np.repeat(scores, counts)
+    return _best(np.repeat(query_ids[asking], counts), vec_ids, np.repeat(scores, counts), k)
+
+
+def _best(
+    query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int
+) -> list[np.ndarray]:
+    """The same three columns, for each query's ``k`` best hits on other rows."""
     order = np.lexsort((vec_ids, -scores, query_ids))
     order = order[vec_ids[order] != query_ids[order]]
     best = order[np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order]) < k]
-    return pa.table([query_ids[best], vec_ids[best], scores[best]], schema=_HITS)
+    return [query_ids[best], vec_ids[best], scores[best]]
 
 
 def _one_vector_per_id(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

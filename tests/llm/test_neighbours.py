@@ -52,6 +52,20 @@ def test_recall_over_several_shards_and_query_blocks(table, kind):
     assert recall(found, vectors) > 0.95
 
 
+def test_the_sizes_of_racks_and_blocks_do_not_change_the_result(table):
+    vectors = np.random.default_rng(1).integers(1, 4, (2_100, 4)).astype(np.float32)
+    embeddings = table(as_rows(vectors), "embeddings")
+    index = build_index(embeddings, shard_size=30)
+    products = vectors.astype(float) @ vectors.T - np.diag([np.inf] * len(vectors))
+    expected = [
+        (query, rank + 1, other, products[query, other].item())
+        for query, others in enumerate(np.argsort(-products, kind="stable")[:, :3].tolist())
+        for rank, other in enumerate(others)
+    ]
+    for sizes in ({"rack_shards": 1, "block_size": 1_100}, {"rack_shards": 50}):
+        assert_same_rows(search_index(index, embeddings, 3, **sizes), expected)
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, make_corpus):
     vectors = [
         (0, [1.0, 0.0]),
