@@ -5,12 +5,15 @@ tables. All but the last give the columns of ``documents`` and drop any others.
 whole texts, however long, and makes an empty table of an empty one.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm import near_duplicates, packing, pseudonyms, quality, repeats
 from kerbside.llm.corpus import read_corpus
 from kerbside.llm.queries import pseudonym_key, quality_model
+from kerbside.sources.folders import exists
 from kerbside.sources.workspace import new_workspace
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -53,15 +56,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each one's result in the shared folder."""
-    folder = new_workspace(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, *, folder: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each one's result in ``folder``.
+
+    That is a new place in the shared folder unless one is named. Given the folder of a run that
+    stopped, on the same input and with the same key, this one goes on after its last whole stage.
+    """
+    folder = folder or new_workspace(spark, "corpus")
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _whole_or_unused(spark, f"{folder}/{name}")
+        if not exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
+def _whole_or_unused(spark: SparkSession, folder: str) -> str:
+    """The first attempt at a stage that was finished or never begun. Broken ones are left alone."""
+    paths = (f"{folder}/attempt-{number}" for number in count(1))
+    return next(at for at in paths if exists(spark, f"{at}/_SUCCESS") or not exists(spark, at))
+
+
 def _rewritten(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")).select(*DOCUMENT_COLUMNS)

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kerbside.llm import queries
@@ -59,6 +60,28 @@ def test_stages_take_odd_rows_and_give_documents(spark, table, make_corpus, stag
     assert found == sorted(((n, dict(texts)[n] or "") for n in kept_ids), key=repr)
 
 
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(
+    spark, make_corpus, tmp_path, monkeypatch
+):
+    calls = []
+
+    def copy(spark, docs, tables):
+        calls.append("copy")
+        return docs
+
+    def stop_once(spark, docs, tables):
+        calls.append("stop_once")
+        is_stopped = F.lit(calls.count("stop_once") == 1) & (F.col("text") == "c")
+        return docs.select(F.when(is_stopped, F.raise_error("stopped")).otherwise(docs.text))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy), ("stop_once", stop_once)])
+    tables, folder = make_corpus(documents=numbered(["a", "b", "c"])), str(tmp_path / "stages")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, tables, folder=folder)
+    texts = [text for text, in corpus_pipeline.run(spark, tables, folder=folder).collect()]
+    assert sorted(texts) == ["a", "b", "c"] and calls == ["copy", "stop_once", "stop_once"]
+
+
 def test_the_last_stage_packs_every_odd_row(spark, table, make_corpus):
     rows = numbered(odd_texts())
     pieces = corpus_pipeline.pack(spark, table(rows), make_corpus())
