@@ -225,7 +225,8 @@ FORMATS = (
     Format("iban", _standing_alone(r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?"), _iban),
     Format(
         "card",
-        _standing_alone(r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"),
+        # One in ten numbers passes the check, so the groups must not begin inside another number.
+        _standing_alone(r"\d{13,19}|(?<!\d[-/])\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"),
         _card,
     ),
     Format("ip_address", _standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
