@@ -64,20 +64,23 @@ def headline(type_counts: DataFrame, top_locations: DataFrame) -> DataFrame:
 def panel_rows(results: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the given `PANELS`, numbered in display order, with each chart's axis limit.
 
-    A chart has few bars and is numbered in one window. The hotspot table grows with the map, so its
-    numbering is a distributed running total.
+    A chart has few bars and is numbered in one window. The hotspot table grows with the map: once
+    it fills several partitions, its numbering is a distributed running total. The results should be
+    stored tables or checkpoints, whose partitions are known without reading them.
     """
-    charts, numbered = [], []
+    short, numbered = [], []
     for name, result in results.items():
-        if PANELS[name].is_chart:
-            charts.append(_panel(name, result))
+        if PANELS[name].is_chart or result.rdd.getNumPartitions() <= 1:
+            short.append(_panel(name, result))
         else:
             table = with_running_total(_panel(name, result), ["panel"], _DISPLAY_ORDER, F.lit(1))
             numbered.append(_shown(table, F.col("running_total"), F.lit(None)))
-    if charts:
-        chart = Window.partitionBy("panel")
-        position = F.row_number().over(chart.orderBy(*_DISPLAY_ORDER))
-        numbered.append(_shown(union_all(charts), position, axis_upper(F.max(TOTAL).over(chart))))
+    if short:
+        panel = Window.partitionBy("panel")
+        position = F.row_number().over(panel.orderBy(*_DISPLAY_ORDER))
+        is_chart = F.col("panel").isin([name for name in PANELS if PANELS[name].is_chart])
+        axis = F.when(is_chart, axis_upper(F.max(TOTAL).over(panel)))
+        numbered.append(_shown(union_all(short).coalesce(1), position, axis))
     return union_all(numbered)
 
 

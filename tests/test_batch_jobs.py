@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
+from kerbside.operators.dashboard import panel_rows
 from kerbside.plans import analysis, batch_run, ingest
 from kerbside.plans.batch_run import OutputFolders, run_batch
 from kerbside.plans.dashboard import Dashboard
@@ -156,6 +157,17 @@ def test_a_dashboard_without_results_shows_nothing(spark, tmp_path):
     assert dashboard.panels().collect() == []
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_the_hotspot_table_is_numbered_alike_in_any_number_of_partitions(spark, partitions):
+    cells = spark.range(10, 50, numPartitions=partitions)
+    stored = cells.selectExpr("string(id) AS geo_grid_cell", "id % 3 AS total_violations")
+    in_order = sorted(range(10, 50), key=lambda cell: -(cell % 3))
+    assert_same_rows(
+        panel_rows({"hotspots": stored}),
+        [("hotspots", str(cell), place, cell % 3, None) for place, cell in enumerate(in_order, 1)],
+    )
+
+
 def test_an_unreadable_result_empties_only_its_own_panel(spark, cleaned, tmp_path, caplog):
     folder = tmp_path / "out"
     rows = [violation(timestamp=at(days=4, hours=9))] * 10 + [violation(timestamp=at(hours=10))]
