@@ -17,7 +17,8 @@ _MARK = f"end{secrets.token_hex(8)}"
 
 # The fields that stay text, in which ``from_json`` would turn 1e3 into 1000.0.
 _LABEL_KEYS = ("Violation_ID", "Location", "Violation_Type", "Vehicle_Type")
-_BARE_LABEL = rf'"(?:{"|".join(_LABEL_KEYS)})"\s*:\s*[-\d\[{{]'
+# Any key that is spelt with an escape may be one of them.
+_BARE_LABEL = rf'(?:"(?:{"|".join(_LABEL_KEYS)})|\\u\w++)"\s*:\s*[-\d\[{{]'
 _JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
 
 
@@ -105,8 +106,11 @@ def _members(text: Column) -> Column:
 
 def _as_written(members: str, key: str) -> Column:
     """The text of the key's last value, if that is a number, an array or an object."""
-    own = F.filter(members, lambda member: member.rlike(rf'\A\s*"{key}"'))
-    last = F.try_element_at(own, F.lit(-1))
+
+    def is_own(member: Column) -> Column:
+        return F.array_contains(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), key)
+
+    last = F.try_element_at(F.filter(members, is_own), F.lit(-1))
     return F.nullif(F.regexp_extract(last, r"(?s)\A[^:]*:\s*(?=[-\d\[{])(.*\S)", 1), F.lit(""))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.schema import FIELDS, JSON_RECORD, STANDARD_JSON
-from kerbside.sources.tables import FILES_OF_ANY_AGE
+from kerbside.sources.tables import max_file_age
 
 # In permissive mode a damaged file would yield some of its records, with fields missing.
 _WHOLE_FILES = {
@@ -33,8 +33,9 @@ def read_json_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 def watch_json_files(spark: SparkSession, path: str, *, batch_files: int = 100_000) -> DataFrame:
     """`read_json_files` as a stream that takes each file once, ``batch_files`` at a time."""
-    reader = spark.readStream.schema(JSON_RECORD).options(**_WHOLE_FILES, **FILES_OF_ANY_AGE)
-    return reader.option("maxFilesPerTrigger", batch_files).json(path).toDF(*FIELDS)
+    reader = spark.readStream.schema(JSON_RECORD).options(**_WHOLE_FILES)
+    reader = reader.options(maxFilesPerTrigger=batch_files, maxFileAge=max_file_age(spark))
+    return reader.json(path).toDF(*FIELDS)
 
 
 def read_file_contents(spark: SparkSession, path: str) -> DataFrame:

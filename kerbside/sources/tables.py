@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbside.schema import INPUT_TABLES
 
-# By default a file stream passes over any file that is dated a week before the newest one, as a
-# late upload is when it is moved into the folder with its time stamp.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+FILE_AGE_SETTING = "kerbside.stream.maxFileAge"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -32,11 +30,20 @@ def stream_table(
 ) -> DataFrame:
     """The files of an input table as a stream, ``batch_bytes`` at a time."""
     reader = spark.readStream.schema(INPUT_TABLES[name])
-    reader = reader.options(maxBytesPerTrigger=batch_bytes, **FILES_OF_ANY_AGE)
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge=max_file_age(spark))
     # Written as a glob, the path may be one file as well as a folder of files.
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def max_file_age(spark: SparkSession) -> str:
+    """How far behind the newest file a stream forgets the files it took, and passes over new ones.
+
+    Spark's own week would lose a late upload that is moved into the folder with its time stamp, so
+    there is no limit unless `FILE_AGE_SETTING` names one, such as ``90d``.
+    """
+    return spark.conf.get(FILE_AGE_SETTING, "36500d")
+
+
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     """A cleaned table with whatever columns it has, named in lower case. Fails if it is missing."""
     table = spark.read.parquet(path)

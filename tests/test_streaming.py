@@ -10,14 +10,14 @@ from pyspark.errors import StreamingQueryException
 from kerbside.plans import ingest
 from kerbside.queries import shared_sql, streams
 from kerbside.queries.stacking import stack
-from kerbside.sources.tables import read_table, stream_table
+from kerbside.sources.tables import FILE_AGE_SETTING, read_table, stream_table
 from kerbside.streaming import counters
 from kerbside.streaming.centres import MovingCentres
 from kerbside.streaming.ingest import LatestViolations, ingest_arriving_files
 from kerbside.streaming.surges import LocationSurges
 from tests import odd_rows
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.rows import at, delivery, write_files, write_rows
+from tests.rows import at, delivery, json_record, write_files, write_rows
 
 
 class Feed:
@@ -69,12 +69,14 @@ def test_standard_results(interrupted, odd_tables):
     assert_matches_sql(stacked, odd_tables, streams.STREAM_STANDARD_ANALYSIS_SQL)
 
 
-def test_a_record_keeps_its_json_text_by_file_by_line_and_by_stream(spark, tmp_path):
+@pytest.mark.parametrize("spelling", ["tion", r"\u0074ion"])
+def test_a_record_keeps_its_json_text_by_file_by_line_and_by_stream(spark, tmp_path, spelling):
     place = '{"a": 1.50, "b": [ "}\\",", {"Location": 1} ]}'
     record = (
         f'{{"Violation_ID": 1e3, "Timestamp": "2025-01-06 00:00:00", "Location" : {place} ,'
         '"Vehicle_Type": 7, "Vehicle_Type": "🚗", "Violation_Type":12.50, "x": {"Location": 2}}'
     )
+    place, record = (text.replace("tion", spelling) for text in (place, record))
     folder = write_files(tmp_path / "in", [record])
     ingest.ingest_json_files(spark, folder, f"{tmp_path}/by_file")
     ingest.ingest_json_lines(spark, folder, f"{tmp_path}/by_line", f"{tmp_path}/quarantine")
@@ -148,6 +150,16 @@ def test_arriving_files_are_taken_once_however_old_they_are(spark, tmp_path, odd
     assert_matches_sql(spark.read.parquet(cleaned), odd_tables, streams.STREAM_INGEST_FILES_SQL)
 
 
+def test_a_stream_passes_over_files_beyond_a_stated_age(spark, tmp_path, settings):
+    settings({FILE_AGE_SETTING: "90d"})
+    watched, cleaned = tmp_path / "watched", f"{tmp_path}/cleaned"
+    for number, day in enumerate([200, 150, 100]):
+        write_files(watched, [json_record(Location=f"Day {day}")])
+        os.utime(watched / f"{number}.json", (day * 86_400, day * 86_400))
+        ingest_arriving_files(spark, str(watched), cleaned, f"{tmp_path}/progress")
+    assert_same_rows(spark.read.parquet(cleaned).select("location"), [("Day 200",), ("Day 150",)])
+
+
 def arrivals(day, *latitudes):
     return [delivery(latitude=str(degrees), received_at=at(days=day)) for degrees in latitudes]
 
