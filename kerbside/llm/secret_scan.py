@@ -19,15 +19,20 @@ from kerbside.sources.workspace import checkpoint
 CONTEXT_CHARS = 48
 
 _ASSIGNMENT = r"""[=:][ \t]{0,3}["']?"""
+# Base 64 that is wrapped over several lines is one candidate, so its heading speaks for all of it.
+_WRAPPED_LINES = r"(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]++(?=={0,2}\r?\n))*+"
 _CANDIDATE = (
     rf"""{_ASSIGNMENT}(?!//)[^\s"'`,;=][^\s"'`,;]{{5,}}(?<![.)])"""
-    r"|(?<![\w+/-])[\w+/-]{16,}+"
+    rf"|(?<![\w+/-])[\w+/-]{{16,}}+{_WRAPPED_LINES}"
 )
 _WORD_LENGTHS = range(3, 9)
 
 # Words that speak for or against a secret, beside a candidate or in the path of its document.
 _CREDENTIAL_WORDS = "auth|bearer|credential|key|pass|pwd|secret|token"
-_HARMLESS_WORDS = "checksum|commit|digest|etag|hash|integrity|md5|revision|sha|uuid|version"
+_HARMLESS_WORDS = (
+    "base64,|certificate|checksum|commit|digest|etag|hash|integrity|md5|public.?key|revision|sha|"
+    "ssh-ed25519|ssh-rsa|uuid|version"
+)
 _PLACEHOLDER_WORDS = "change.?me|dummy|example|fake|placeholder|redacted|sample|todo|xxxx|your"
 _SETTINGS_PATHS = r"\.env|\.ini|\.properties|\.ya?ml|conf|credential|deploy|secret|settings"
 _SAMPLE_PATHS = r"\.lock|\.md|docs?/|example|fixture|mock|sample|test|vendor"
@@ -163,9 +168,15 @@ def _features(dictionary: Sequence[str]) -> Column:
         named(_CREDENTIAL_WORDS),
         named(_HARMLESS_WORDS),
         F.col("before").rlike(f"{_ASSIGNMENT}$"),
+        F.col("before").rlike(r"://\S*$"),  # within a link
+        F.col("before").rlike(r"://[^\s/]*:$") & value.contains("@"),  # as the link's password
         F.concat_ws(" ", "before", "after").rlike(f"(?i){_PLACEHOLDER_WORDS}"),
     ]
-    wording = [_covered_letters(dictionary) / length, value.rlike(f"(?i){_PLACEHOLDER_WORDS}")]
+    wording = [
+        _covered_letters(dictionary) / length,
+        value.rlike(f"(?i){_PLACEHOLDER_WORDS}"),
+        value.rlike(r"^[a-z_]+[.(\[][A-Za-z_]"),  # code that fetches a value from elsewhere
+    ]
     features = [length, *transitions, *classes, *wording, *path, *neighbours]
     return F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
 

@@ -79,6 +79,13 @@ def test_candidates_carry_their_place_and_surroundings(table):
     )
 
 
+@pytest.mark.parametrize("lines", [2, 5_000])
+def test_wrapped_lines_are_one_candidate_under_their_heading(table, lines):
+    block = ("Ab1+" * 16 + "\n") * lines + "Ab"
+    found = secret_scan.find_candidates(table([{"doc_id": 1, "text": f"KEY\n{block}==\nEND"}]))
+    assert_same_rows(found.select("before", "value", "after"), [("KEY\n", block, "==\nEND")])
+
+
 def test_without_labelled_findings_no_candidate_is_removed(table):
     documents = table([planted(doc_id)[0] for doc_id in range(5)])
     findings = secret_scan.find_candidates(table([])).withColumn("is_secret", F.lit(True))
