@@ -10,8 +10,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 _ROW_BYTES = 64
+_LONG_SPAN_BYTES = 256
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], dtype=np.uint64)
 # The odd numbers nearest to 2**32 and 2**64 divided by the golden ratio, which spread bits well.
 _SPREAD_32 = 0x9E3779B9
@@ -110,12 +112,16 @@ def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span, read eight bytes at a time."""
+    """A 64-bit hash of each span: of all short ones in step, and of the long ones one by one."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     words = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
     left = ends - starts
     hashes = _absorb(left.astype(np.uint64) * _SPREAD_64, words[starts], left)
     longer, read = np.flatnonzero(left > 8), 8
+    is_long = left[longer] > _LONG_SPAN_BYTES
+    for span in longer[is_long].tolist():
+        hashes[span] = xxhash.xxh3_64_intdigest(padded[starts[span] : ends[span]])
+    longer = longer[~is_long]
     while len(longer):
         unread = left[longer] - read
         hashes[longer] = _absorb(hashes[longer], words[starts[longer] + read], unread)

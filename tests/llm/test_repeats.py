@@ -66,6 +66,12 @@ def test_tangled_repeats_across_many_blocks(table, min_length, crowd_bytes):
     assert sorted(found.collect()) == list(brute_force(rows, min_length))
 
 
+def test_repeats_whose_anchors_are_hundreds_of_bytes_long(table):
+    rows = numbered(tangled_texts(0, 40, 800))
+    found = remove_repeats(table(rows), 800, block_bytes=30_000)
+    assert sorted(found.collect()) == list(brute_force(rows, 800))
+
+
 def test_a_passage_in_every_document_stays_only_in_the_first(table, as_if_large):
     rows = numbered([prose(n, 20) + prose("hot") + prose(f"end {n}", 20) for n in range(300)])
     found = remove_repeats(table(rows), block_bytes=20_000, crowd_bytes=40_000)
