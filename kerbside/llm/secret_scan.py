@@ -173,7 +173,7 @@ def _features(dictionary: Sequence[str]) -> Column:
         F.concat_ws(" ", "before", "after").rlike(f"(?i){_PLACEHOLDER_WORDS}"),
     ]
     wording = [
-        _covered_letters(dictionary) / length,
+        covered_letters(dictionary) / length,
         value.rlike(f"(?i){_PLACEHOLDER_WORDS}"),
         value.rlike(r"^[a-z_]+[.(\[][A-Za-z_]"),  # code that fetches a value from elsewhere
     ]
@@ -181,7 +181,7 @@ def _features(dictionary: Sequence[str]) -> Column:
     return F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
 
 
-def _covered_letters(dictionary: Sequence[str]) -> Column:
+def covered_letters(dictionary: Sequence[str]) -> Column:
     """How many characters of ``value`` lie within some word of the dictionary."""
     # As one constant hash table the words cost the planner nothing, unlike a long IN list.
     buckets = [[] for _ in range(len(dictionary) + 1)]
@@ -194,18 +194,19 @@ def _covered_by(buckets: Column) -> Column:
     def is_word(letters: Column) -> Column:
         return F.array_contains(buckets[(F.crc32(letters) % F.size(buckets)).cast("int")], letters)
 
+    def read(seen: Column, coming: Column) -> Column:
+        pieces = [F.substring(coming, 1, size) for size in _WORD_LENGTHS]
+        lengths = [F.when(is_word(piece), F.length(piece)) for piece in pieces]
+        ahead = F.greatest(seen["ahead"] - 1, *lengths)
+        covered = seen["covered"] + (seen["ahead"] > 0).cast("int")
+        return F.struct(ahead.alias("ahead"), covered.alias("covered"))
+
     def add_run(total: Column, run: Column) -> Column:
-        def read(seen: Column, place: Column) -> Column:
-            pieces = [F.substring(run, place, size) for size in _WORD_LENGTHS]
-            ends = [F.when(is_word(piece), place + F.length(piece)) for piece in pieces]
-            reach = F.greatest(seen["reach"], *ends)
-            covered = seen["covered"] + (seen["reach"] >= place).cast("int")
-            return F.struct(reach.alias("reach"), covered.alias("covered"))
-
-        # Each step notes how far the words so far reach, and counts the letter before it.
-        start = F.struct(F.lit(0).alias("reach"), total.alias("covered"))
-        return F.aggregate(F.sequence(F.lit(1), F.length(run) + 1), start, read)["covered"]
-
-    # Finding a place in a text takes time in proportion to it, so long runs are read in parts.
+        # Each step notes how far ahead the words so far reach, and counts the letter before it.
+        places = F.regexp_extract_all(run, F.lit(f"(?=(.{{0,{max(_WORD_LENGTHS)}}}))"), 1)
+        start = F.struct(F.lit(0).alias("ahead"), total.alias("covered"))
+        return F.aggregate(places, start, read)["covered"]
+
+    # Every place in a run becomes a string of its own, so long runs are read in parts.
     runs = F.regexp_extract_all(F.lower("value"), F.lit("[a-z]{1,256}"), 0)
     return F.aggregate(runs, F.lit(0), add_run)

@@ -86,6 +86,12 @@ def test_wrapped_lines_are_one_candidate_under_their_heading(table, lines):
     assert_same_rows(found.select("before", "value", "after"), [("KEY\n", block, "==\nEND")])
 
 
+def test_dictionary_coverage_counts_each_letter_of_overlapping_words_once(table):
+    covered = {"": 0, "zzz": 0, "Order": 5, "gardenumber": 11, "xwindow_7orderx": 11, "ord-er": 0}
+    values = table([{"value": value} for value in covered])
+    assert_same_rows(values.select("value", secret_scan.covered_letters(WORDS)), covered.items())
+
+
 def test_without_labelled_findings_no_candidate_is_removed(table):
     documents = table([planted(doc_id)[0] for doc_id in range(5)])
     findings = secret_scan.find_candidates(table([])).withColumn("is_secret", F.lit(True))
