@@ -1,8 +1,11 @@
 """Read-only questions about paths, answered by the file system that Spark itself would use."""
 
 import re
+import string
 from collections.abc import Iterator
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -14,6 +17,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def arrow_location(spark: SparkSession, path: str) -> tuple[FileSystem, str]:
+    """The file system by which Python tasks reach the path, and the path within it."""
+    uri = qualified(spark, path).replace("s3a://", "s3://", 1)
+    return FileSystem.from_uri(quote(uri, safe=string.punctuation))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.schema import FIELDS, JSON_RECORD, STANDARD_JSON
+from kerbside.sources.bundles import SEPARATOR, Bundles
 from kerbside.sources.tables import max_file_age
 
 # In permissive mode a damaged file would yield some of its records, with fields missing.
@@ -19,6 +20,8 @@ _WHOLE_FILES = {
     "mode": "DROPMALFORMED",
     "recursiveFileLookup": "true",
 }
+# Each upload in a bundle is one "line", which the parser treats just as it does a whole file.
+_BUNDLED_FILES = {**_WHOLE_FILES, "multiLine": "false", "lineSep": SEPARATOR}
 
 
 def read_json_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -38,6 +41,15 @@ def watch_json_files(spark: SparkSession, path: str, *, batch_files: int = 100_0
     return reader.json(path).toDF(*FIELDS)
 
 
+def watch_bundles(bundles: Bundles, *, batch_files: int = 1_000) -> DataFrame:
+    """`watch_json_files` for bundled uploads, ``batch_files`` copies of each kind at a time."""
+    spark = bundles.spark
+    reader = spark.readStream.schema(JSON_RECORD).options(**_BUNDLED_FILES)
+    reader = reader.options(maxFilesPerTrigger=batch_files, maxFileAge=max_file_age(spark))
+    single = watch_json_files(spark, bundles.single, batch_files=batch_files)
+    return reader.json(bundles.packed).toDF(*FIELDS).union(single)
+
+
 def read_file_contents(spark: SparkSession, path: str) -> DataFrame:
     """One row per file that is not empty: its path as ``file_id`` and its text as ``content``."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)

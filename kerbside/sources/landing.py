@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,8 +21,7 @@ def restore_files(uploads: DataFrame, folder: str, *, watched: bool = False) ->
     is ``watched`` by a stream, each file is renamed into place once it is whole, which costs a copy
     on an object store.
     """
-    uri = folders.qualified(uploads.sparkSession, folder).replace("s3a://", "s3://", 1)
-    file_system, path = FileSystem.from_uri(uri)
+    file_system, path = folders.arrow_location(uploads.sparkSession, folder)
     file_system.create_dir(path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

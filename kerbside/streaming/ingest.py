@@ -1,12 +1,15 @@
 """Cleaned tables kept current from arriving files and deliveries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from kerbside.operators.cleaning import clean
 from kerbside.operators.counts import union_all
 from kerbside.operators.versions import latest_deliveries
 from kerbside.schema import CLEANED, FIELDS
-from kerbside.sources import json_files
+from kerbside.sources import folders, json_files
+from kerbside.sources.arrivals import Arrivals
+from kerbside.sources.bundles import Bundles
 from kerbside.streaming.runner import StreamJob, start_stream
 
 
@@ -22,11 +25,41 @@ def ingest_arriving_files(
 
     Returns when the stream ends; see `start_stream` for the interval. Spark's file sink logs the
     files of each finished batch, and readers see no others.
+
+    Tasks find the new files and bundle them within the checkpoint, where the stream reads them, so
+    a file may wait for two intervals. Spark's file source watches the input itself if that cannot
+    be bundled, and a checkpoint always goes on in the way it began.
     """
-    records = clean(json_files.watch_json_files(spark, input_path))
-    writer = records.writeStream.format("parquet").option("path", cleaned_path)
+
+    def start(records: DataFrame) -> StreamingQuery:
+        writer = clean(records).writeStream.format("parquet").option("path", cleaned_path)
+        return start_stream(writer, checkpoint, interval)
+
+    bundles = Bundles(spark, input_path, f"{checkpoint}/uploads")
     with json_files.tuned_for_small_files(spark):
-        start_stream(writer, checkpoint, interval).awaitTermination()
+        if not _takes_bundles(checkpoint, bundles):
+            start(json_files.watch_json_files(spark, input_path)).awaitTermination()
+            return
+        arrivals = Arrivals(bundles)
+        arrivals.take_new()
+        query = start(json_files.watch_bundles(bundles))
+        try:
+            while interval and not query.awaitTermination(_pause_seconds(spark, interval)):
+                arrivals.take_new()
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+
+def _takes_bundles(checkpoint: str, bundles: Bundles) -> bool:
+    if folders.exists(bundles.spark, bundles.single):
+        return True
+    return not folders.exists(bundles.spark, f"{checkpoint}/metadata") and bundles.create()
+
+
+def _pause_seconds(spark: SparkSession, interval: str) -> float:
+    trigger = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(interval.strip())
+    return max(trigger.intervalMs(), 1) / 1_000
 
 
 class LatestViolations(StreamJob):

@@ -82,6 +82,19 @@ def settings(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def files_on_driver(spark):
+    """Runs a job and says how many files Spark listed for the driver meanwhile."""
+    listed = spark._jvm.org.apache.spark.metrics.source.HiveCatalogMetrics.METRIC_FILES_DISCOVERED()
+
+    def count(job, *arguments):
+        before = listed.getCount()
+        job(spark, *arguments)
+        return listed.getCount() - before
+
+    return count
+
+
 @pytest.fixture
 def as_if_large(settings):
     """Takes the paths of large data: nothing fits a broadcast, keys are hot, partitions many."""
