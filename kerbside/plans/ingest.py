@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbside.operators import cleaning, json_records
 from kerbside.operators.quality import quality_counters
 from kerbside.schema import FIELDS
-from kerbside.sources import folders, json_files
+from kerbside.sources import json_files
 from kerbside.sources.results import run_together, write_table
 
 log = logging.getLogger(__name__)
@@ -35,13 +35,15 @@ def ingest_json_files(
 
     A missing input raises before anything is written. No file or value can fail the job.
 
-    Spark holds the list of a scan's files in memory, so they are read ``group_files`` at a time.
+    Tasks list and bundle the files; see `json_files.scan_json_files`, also for ``group_files``.
     The table is whole once the job returns; after a stop, run it again.
     """
+    if group_files < 1:
+        raise ValueError("a group must have room for a file")
     report = IngestReport()
     with json_files.tuned_for_small_files(spark):
-        for number, paths in enumerate(folders.file_groups(spark, input_path, group_files)):
-            records = json_files.read_json_files(spark, paths)
+        parts = json_files.scan_json_files(spark, input_path, group_files)
+        for number, records in enumerate(parts):
             report += write_cleaned(records, cleaned_path, "append" if number else "overwrite")
     return report
 

@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_empty(spark: SparkSession, folder: str) -> bool:
+    """Whether an existing folder holds nothing."""
+    file_system, location = _locate(spark, folder)
+    return not file_system.listStatusIterator(location).hasNext()
+
+
 def file_groups(spark: SparkSession, path: str, max_files: int) -> Iterator[list[str]]:
     """Paths for a reader that cover the files below ``path`` once, at most ``max_files`` at a time.
 

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.schema import FIELDS, JSON_RECORD, STANDARD_JSON
+from kerbside.sources import folders
 from kerbside.sources.bundles import SEPARATOR, Bundles
+from kerbside.sources.listing import listed_files
 from kerbside.sources.tables import max_file_age
+from kerbside.sources.workspace import has_shared_folder, new_workspace
 
 # In permissive mode a damaged file would yield some of its records, with fields missing.
 _WHOLE_FILES = {
@@ -34,6 +37,27 @@ def read_json_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema(JSON_RECORD).options(**_WHOLE_FILES).json(path).toDF(*FIELDS)
 
 
+def scan_json_files(spark: SparkSession, path: str, group_files: int) -> Iterator[DataFrame]:
+    """The records of `read_json_files` in one or more parts, for folders of very many files.
+
+    Tasks list the files and bundle them in the shared folder. Whatever cannot be bundled is listed
+    for the driver, and so is read ``group_files`` files at a time.
+    """
+    if has_shared_folder(spark):
+        bundles = Bundles(spark, path, new_workspace(spark, "uploads"))
+        if bundles.create():
+            with listed_files(spark, path) as files:
+                if (assigned := bundles.assign(files)) is not None:
+                    bundles.write(assigned)
+            reader = spark.read.schema(JSON_RECORD).options(**_BUNDLED_FILES)
+            yield reader.json(bundles.packed).toDF(*FIELDS)
+            if folders.is_empty(spark, bundles.single):
+                return
+            path = bundles.single
+    for paths in folders.file_groups(spark, path, group_files):
+        yield read_json_files(spark, paths)
+
+
 def watch_json_files(spark: SparkSession, path: str, *, batch_files: int = 100_000) -> DataFrame:
     """`read_json_files` as a stream that takes each file once, ``batch_files`` at a time."""
     reader = spark.readStream.schema(JSON_RECORD).options(**_WHOLE_FILES)

@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether `shared_folder` has a folder to give."""
+    try:
+        return bool(shared_folder(spark))
+    except RuntimeError:
+        return False
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 

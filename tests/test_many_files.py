@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from kerbside.operators.cleaning import clean
+from kerbside.plans.batch_run import OutputFolders, run_batch
 from kerbside.schema import CLEANED
 from kerbside.sources.bundles import Bundles
 from kerbside.sources.json_files import read_json_files, watch_json_files
@@ -130,3 +131,10 @@ def test_a_running_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, p
             for query in spark.streams.active:
                 query.stop()
         stream.result(timeout=60)
+
+
+def test_a_batch_run_keeps_the_list_of_uploads_off_the_driver(spark, tmp_path, files_on_driver):
+    uploads = write_files(tmp_path / "in", records(MANY))
+    output = OutputFolders.under(str(tmp_path))
+    assert 0 < files_on_driver(run_batch, uploads, output) < len(MANY) / 10
+    assert stored_ids(spark, output.cleaned) == list(MANY)
