@@ -4,16 +4,14 @@ Spark's readers bring the name, size and place of every file to the driver, and
 several times. Here tasks list the uploads and copy them, unchanged, into bundles of thousands, so
 the driver learns only of the bundles.
 
-An upload that cannot share a bundle is copied by itself: one that is large, holds the separator,
-or is compressed other than by gzip.
+An upload that cannot share a bundle is copied by itself: one that is large, compressed, in UTF-16
+or UTF-32, or holds the separator.
 """
 
 import gzip
 import hashlib
-import io
 import math
 import uuid
-import zlib
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -94,21 +92,17 @@ class Bundles:
         skip_missing = self.spark.conf.get("spark.sql.files.ignoreMissingFiles").lower() == "true"
         separator = SEPARATOR.encode()
 
-        def shareable_text(path: str, codec: str) -> bytes | None:
+        def shareable_text(path: str) -> bytes | None:
             with source.open_input_file(path) as file:
-                if codec not in ("", ".gz") or file.size() > _LARGEST_UPLOAD_BYTES:
+                if file.size() > _LARGEST_UPLOAD_BYTES:
                     return None
                 text = file.read()
-            if codec:
-                try:
-                    text = gzip.open(io.BytesIO(text)).read(_LARGEST_UPLOAD_BYTES + 1)
-                except (OSError, EOFError, zlib.error):
-                    return None
-            return None if len(text) > _LARGEST_UPLOAD_BYTES or separator in text else text
+            # JSON in UTF-16 or UTF-32 has a zero among its first four bytes.
+            return None if separator in text or b"\0" in text[:4] else text
 
         def copy(path: str, bundle: gzip.GzipFile) -> None:
             codec = next(filter(path.endswith, _CODEC_SUFFIXES), "")
-            if (text := shareable_text(path, codec)) is not None:
+            if not codec and (text := shareable_text(path)) is not None:
                 bundle.write(separator + text)
                 return
             name = f"{single}/{batch}-{hashlib.sha256(path.encode()).hexdigest()}.json{codec}"

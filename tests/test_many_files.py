@@ -9,9 +9,10 @@ import pytest
 
 from kerbside.operators.cleaning import clean
 from kerbside.plans.batch_run import OutputFolders, run_batch
+from kerbside.plans.ingest import IngestReport, ingest_json_files, write_cleaned
 from kerbside.schema import CLEANED
 from kerbside.sources.bundles import Bundles
-from kerbside.sources.json_files import read_json_files, watch_json_files
+from kerbside.sources.json_files import read_json_files, scan_json_files, watch_json_files
 from kerbside.streaming.ingest import ingest_arriving_files
 from kerbside.streaming.runner import start_stream
 from tests.rows import json_record, write_files
@@ -55,6 +56,8 @@ def awkward_uploads(tmp_path_factory):
         "utf-32.json": json_record().encode("utf-32"),
         "bad bytes.json": json_record().encode().replace(b"Mill", b"\xff"),
         "bare.json": bare,
+        "bare.json.gz": gzip.compress(bare),
+        "bare utf-16.json": json_record(Severity=3).encode("utf-16"),
         "marked.json": b"\xef\xbb\xbf" + bare,
         "a/b [1]/_day=2/é%20": record("deep"),
         **{name: record("hidden") for name in (".a", "_a", "_b/a.json", "a.json._COPYING_")},
@@ -138,3 +141,27 @@ def test_a_batch_run_keeps_the_list_of_uploads_off_the_driver(spark, tmp_path, f
     output = OutputFolders.under(str(tmp_path))
     assert 0 < files_on_driver(run_batch, uploads, output) < len(MANY) / 10
     assert stored_ids(spark, output.cleaned) == list(MANY)
+
+
+def test_an_ingest_keeps_the_list_of_uploads_off_the_driver(
+    spark, tmp_path, places, files_on_driver
+):
+    for subfolder in range(40):
+        write_files(tmp_path / f"in/{subfolder}", records(MANY[subfolder::40]))
+    assert 0 < files_on_driver(ingest_json_files, *places[:2]) < len(MANY) / 10
+    assert stored_ids(spark, places[1]) == list(MANY)
+
+
+def test_an_ingest_reads_and_counts_bundles_like_whole_files(spark, awkward_uploads, tmp_path):
+    report = ingest_json_files(spark, awkward_uploads, f"{tmp_path}/out")
+    assert report == write_cleaned(read_json_files(spark, awkward_uploads), f"{tmp_path}/direct")
+    assert_read_like_whole_files(spark, f"{tmp_path}/out", awkward_uploads)
+
+
+def test_a_store_that_only_spark_reaches_is_read_in_groups(spark, tmp_path):
+    write_files(tmp_path / "in", records(range(5)))
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.uploads.link./a", tmp_path.as_uri())
+    uploads, table = "viewfs://uploads/a/in", f"{tmp_path}/out"
+    assert [part.count() for part in scan_json_files(spark, uploads, 2)] == [2, 2, 1]
+    assert ingest_json_files(spark, uploads, table, group_files=2) == IngestReport(5, 5, 0, 5)
+    assert stored_ids(spark, table) == list(range(5))
