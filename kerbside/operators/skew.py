@@ -23,6 +23,7 @@ def join_lookup(
     how: str = "inner",
     *,
     census: DataFrame | None = None,
+    optional: bool = False,
 ) -> DataFrame:
     """``rows.join(lookup, keys, how)`` for a ``lookup`` with few rows per key.
 
@@ -33,12 +34,19 @@ def join_lookup(
     Deciding reads ``lookup`` once and perhaps the keys of ``rows``, so both should be cheap to
     read: stored tables or checkpoints. Where ``rows`` is not, pass as ``census`` a cheaper frame
     in which the same keys are frequent.
+
+    A ``left_semi`` join that only thins out ``rows`` for a later step may be marked ``optional``.
+    If the lookup is too large to broadcast, all rows then pass, neither sampled nor shuffled.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
+    if optional and how != "left_semi":
+        raise ValueError(f"only a left_semi join can be optional, got {how!r}")
     keys = list(keys)
     if measure_bytes(lookup) <= _setting(rows, BROADCAST_BYTES_SETTING):
         return rows.join(F.broadcast(lookup), keys, how)
+    if optional:
+        return rows
 
     hot_hashes = _hot_key_hashes(rows if census is None else census, keys)
     if not hot_hashes:

@@ -60,15 +60,19 @@ def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     return _newest(deliveries, "received_at", "record_id")
 
 
-def with_merge_action(changes: DataFrame, stored: DataFrame) -> DataFrame:
+def with_merge_action(
+    changes: DataFrame, stored: DataFrame, *, delivered: DataFrame | None = None
+) -> DataFrame:
     """Mark each change, one per id, as ``updated`` if ``stored`` has its id, else ``inserted``.
 
-    Only the ids of the stored table are read, and only those that changed are shuffled when the
-    changes are few.
+    Only the ids of the stored table are read, once, and only those that changed are shuffled when
+    the changes are few. Each task drops its repeats first, so a hot id needs no salt. Where
+    ``changes`` is costly to read twice, pass as ``delivered`` a cheaper frame with all its ids.
     """
-    known = join_lookup(stored.select(*_ID), changes.select(*_ID), _ID, "left_semi").distinct()
-    marked = changes.join(known.withColumn("merge_action", F.lit("updated")), _ID, "left")
-    return marked.fillna({"merge_action": "inserted"})
+    changed = (changes if delivered is None else delivered).select(*_ID)
+    ids = join_lookup(stored.select(*_ID), changed, _ID, "left_semi", optional=True)
+    known = ids.withColumn("merge_action", F.lit("updated")).dropDuplicates(_ID)
+    return changes.join(known, _ID, "left").fillna({"merge_action": "inserted"})
 
 
 def overlay(parts: Sequence[DataFrame]) -> DataFrame:

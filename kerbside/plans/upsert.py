@@ -30,8 +30,11 @@ class ViolationStore:
 
         Stored files are never changed, so a stop loses nothing and merging again completes it.
         """
-        winners = checkpoint(versions.latest_deliveries(deliveries).select(*FIELDS))
-        self._table.add(self._table.batch_count(), versions.with_merge_action(winners, self.read()))
+        # With no checkpoint between them, picking and marking the winners share one shuffle by id.
+        delivered = checkpoint(deliveries.select(*FIELDS, "received_at", "record_id"))
+        winners = versions.latest_deliveries(delivered).select(*FIELDS)
+        changes = versions.with_merge_action(winners, self.read(), delivered=delivered)
+        self._table.add(self._table.batch_count(), changes)
 
     def read(self) -> DataFrame:
         """The table after its last complete merge."""

@@ -95,6 +95,23 @@ def files_on_driver(spark):
     return count
 
 
+@pytest.fixture
+def metered(spark):
+    """Gives the same rows, and an accumulator of how many of them Spark has read."""
+
+    def meter(rows):
+        read = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                read.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), read
+
+    return meter
+
+
 @pytest.fixture
 def as_if_large(settings):
     """Takes the paths of large data: nothing fits a broadcast, keys are hot, partitions many."""

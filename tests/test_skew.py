@@ -44,6 +44,15 @@ def test_a_lookup_is_broadcast_only_up_to_the_limit(rows, lookup, as_if_large, s
     assert "Broadcast" not in plan_of(skew.join_lookup(rows, lookup, ["key"]))
 
 
+def test_an_optional_join_is_made_only_by_broadcast(rows, lookup, settings):
+    thinned = skew.join_lookup(rows, lookup, ["key"], "left_semi", optional=True)
+    assert_same_rows(thinned, rows.join(lookup, "key", "left_semi"))
+    settings({skew.BROADCAST_BYTES_SETTING: -1})
+    assert_same_rows(skew.join_lookup(rows, lookup, ["key"], "left_semi", optional=True), rows)
+    with pytest.raises(ValueError, match="left_anti"):
+        skew.join_lookup(rows, lookup, ["key"], "left_anti", optional=True)
+
+
 def test_measured_size_includes_nested_text(spark):
     nested = spark.range(10).selectExpr("map(id, array(struct(repeat('x', 1000) AS text))) AS note")
     assert 10_000 < skew.measure_bytes(nested) < 12_000

@@ -1,18 +1,20 @@
 """Tables that are kept up to date lose and double nothing when a job stops or runs twice."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from kerbside.operators import versions
 from kerbside.operators.cleaning import clean
 from kerbside.operators.counts import union_all
 from kerbside.plans import day_table, incremental
 from kerbside.plans.upsert import ViolationStore
 from kerbside.sources import workspace
 from kerbside.sources.batch_table import BatchTable
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.rows import at, delivery, violation
 
 
@@ -83,6 +85,44 @@ def test_upserts_survive_stops_and_repeats(spark, frame, tmp_path):
     )
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_an_upsert_copes_with_null_blank_and_hot_ids(request, spark, frame, tmp_path, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    untouched = [None, None, "", " a", *["idle"] * 40]
+    rows = [delivery(number, violation_id="hot", severity=str(number)) for number in range(40)]
+    rows += [delivery(40 + n, violation_id=key) for n, key in enumerate([None, " ", " a"])] * 2
+    store = ViolationStore(spark, f"{tmp_path}/store")
+    store.initialise(frame([violation(violation_id=key) for key in untouched + ["hot"] * 40]))
+    for batch in (rows, []):
+        store.merge(clean(frame(batch, "raw_violations")))
+        assert_same_rows(
+            store.read().select("violation_id", "severity", "merge_action"),
+            [("hot", 39, "updated"), ("a", 3, "inserted"), *((k, 3, "kept") for k in untouched)],
+        )
+
+
+def test_a_large_merge_reads_the_stored_ids_once(frame, metered, as_if_large):
+    stored, read = metered(frame([violation(violation_id=key) for key in "a" * 40 + "b"]))
+    marked = versions.with_merge_action(frame([violation(violation_id=k) for k in "ac"]), stored)
+    assert_same_rows(
+        marked.select("violation_id", "merge_action"), [("a", "updated"), ("c", "inserted")]
+    )
+    assert read.value == 41
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_a_merge_shuffles_each_side_once(request, spark, frame, tmp_path, monkeypatch, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+    store, plans = ViolationStore(spark, f"{tmp_path}/store"), []
+    store.initialise(frame([violation()]))
+    monkeypatch.setattr(BatchTable, "add", lambda self, number, rows: plans.append(plan_of(rows)))
+    store.merge(clean(frame([delivery()], "raw_violations")))
+    assert len(re.findall(r"^\(\d+\) Exchange", plans[0], re.MULTILINE)) == 2
+    assert ("BroadcastHashJoin LeftSemi" in plans[0]) != large
+
+
 def test_late_records_touch_no_stored_file_and_load_once(spark, frame, tmp_path):
     def on_days(*days):
         return frame([violation(timestamp=at(days=day)) for day in days])
