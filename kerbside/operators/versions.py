@@ -79,7 +79,8 @@ def overlay(parts: Sequence[DataFrame]) -> DataFrame:
     """Lay sets of changes over a table: an id's newest change replaces all its earlier rows.
 
     ``parts`` are the table, which may repeat ids, and then the changes of `with_merge_action`,
-    oldest first. Only the few updates are looked up, because an insert has no earlier rows.
+    oldest first. Only the few updates are looked up, because an insert has no earlier rows. Their
+    ids are picked out once, and then both measured and joined.
     """
     table, *changes = parts
     newest = changes[0]
@@ -87,7 +88,7 @@ def overlay(parts: Sequence[DataFrame]) -> DataFrame:
         numbered = [part.withColumn("_part", F.lit(index)) for index, part in enumerate(changes)]
         newest = _newest(union_all(numbered), "_part").drop("_part")
     updated = union_all(changes).where(F.col("merge_action") == "updated").select(*_ID)
-    return join_lookup(table, updated, _ID, "left_anti").unionByName(newest)
+    return join_lookup(table, checkpoint(updated), _ID, "left_anti").unionByName(newest)
 
 
 def _newest(rows: DataFrame, *age: str) -> DataFrame:

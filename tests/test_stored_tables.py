@@ -123,6 +123,19 @@ def test_a_merge_shuffles_each_side_once(request, spark, frame, tmp_path, monkey
     assert ("BroadcastHashJoin LeftSemi" in plans[0]) != large
 
 
+def test_changes_are_read_once_for_their_updates_and_once_for_their_rows(frame, metered):
+    def marked(keys, action):
+        rows = frame([violation(violation_id=key) for key in keys])
+        return rows.select("violation_id", F.lit(action).alias("merge_action"))
+
+    changes, read = metered(marked("b", "updated").union(marked("cd", "inserted")))
+    assert_same_rows(
+        versions.overlay([marked([None, *"abb"], "kept"), changes]),
+        [(None, "kept"), ("a", "kept"), ("b", "updated"), ("c", "inserted"), ("d", "inserted")],
+    )
+    assert read.value == 2 * 3
+
+
 def test_late_records_touch_no_stored_file_and_load_once(spark, frame, tmp_path):
     def on_days(*days):
         return frame([violation(timestamp=at(days=day)) for day in days])
