Shuffle violations once when looking for bursts

Symptom: violation_bursts shuffled nearly every row twice, 83 MB for a 0.05 GB table.
Evidence: Counting by location, ten-minute slot and type only shrank 1,300,000 rows to 1,089,990 wider ones (44 MB), and 1,087,947 of them were then shuffled again by location (38 MB).
Fix: Shuffle narrow rows once by location and day, drop those too far apart to be in a burst, and pass on one span per run and type; crowded days are salted, and tables with undated rows keep the slot counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 207 -> 176 s, shuffle 0.84 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.26 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 270 -> 206 MB; at 6 GB of input CPU 550 -> 430 s, shuffle 5.18 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.56 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 372 -> 377 MB; with hot keys, at 1 GB of input CPU 181 -> 193 s, shuffle 0.72 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.25 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 270 -> 203 MB.

@@ -1,8 +1,8 @@
-"""A join that stays balanced when one key holds a large share of all rows."""
+"""Joins and windows that stay balanced when one key holds a large share of all rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
@@ -60,6 +60,15 @@ def join_lookup(
     return rows.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def hot_key_salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A further key that splits the rows of each hot key by input partition; null for the rest.
+
+    Finding the hot keys reads the keys of ``rows`` once.
+    """
+    is_hot = F.xxhash64(*keys).isin(_hot_key_hashes(rows, list(keys)))
+    return F.when(is_hot, F.spark_partition_id() % _SALTS)
+
+
 def measure_bytes(frame: DataFrame) -> int:
     """The size of the frame's rows in memory, found by reading them."""
     row = " + ".join(_size(f"`{field.name}`", field.dataType) for field in frame.schema)

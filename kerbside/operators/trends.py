@@ -1,7 +1,8 @@
 """How violations develop over days and weeks.
 
-The windows here run over counts per day or per time slot, so the calendar bounds their size
-however many rows a type or a location has.
+The windows here run over counts per day or per span of time, so the calendar bounds their size
+however many rows a type or a location has. Only the search for bursts puts single rows in order,
+one period of one location at a time, and it splits a period that is crowded.
 """
 
 import datetime as dt
@@ -14,10 +15,12 @@ from kerbside.functions.outliers import THREE_SIGMA, OutlierRule
 from kerbside.operators.counts import count_by
 from kerbside.operators.features import time_feature
 from kerbside.operators.ranking import busiest_first, top_per_group
-from kerbside.operators.skew import join_lookup
+from kerbside.operators.skew import hot_key_salt, join_lookup
 from kerbside.schema import TOTAL, UNKNOWN
 from kerbside.sources.workspace import checkpoint
 
+_GAPS_PER_PERIOD = 144  # a day, at a gap of ten minutes
+
 
 def daily_type_trend(violations: DataFrame) -> DataFrame:
     """Per type and day: the count, its 7-day average, its weekly change and a running total."""
@@ -128,16 +131,12 @@ def violation_bursts(
 ) -> DataFrame:
     """Runs of violations at one known location, each at most ``max_gap_seconds`` after the last.
 
-    Time is cut into slots as long as the gap. A run cannot break inside a slot, so only one span
-    of time per slot and type needs to be put in order, however many violations it holds.
+    Rows are shuffled once, by location and period, where most turn out to lie too far apart. The
+    rest are summed up to a few spans of time, and only those are joined up across periods.
     """
     gap_micros = max_gap_seconds * 1_000_000
-    micros = F.unix_micros("timestamp")
-    spans = (
-        violations.where(F.col("location") != UNKNOWN)
-        .groupBy("location", micros - F.pmod(micros, max(gap_micros, 1)), "violation_type")
-        .agg(F.min(micros).alias("first"), F.max(micros).alias("last"), F.count("*").alias(TOTAL))
-    )
+    known = violations.where(F.col("location") != UNKNOWN)
+    spans = _busy_spans(known, gap_micros, min_violations)
     timeline = Window.partitionBy("location").orderBy("first", "violation_type")
     latest_before = F.max("last").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     gaps = {
@@ -161,3 +160,37 @@ def violation_bursts(
         .where(F.col(TOTAL) >= min_violations)
         .drop("run")
     )
+
+
+def _busy_spans(violations: DataFrame, gap_micros: int, min_violations: int) -> DataFrame:
+    """Counts per location and type over spans, ``first`` to ``last``, in which no run breaks.
+
+    Every row of a run of ``min_violations`` is counted. Most other rows are left out.
+    """
+    micros, period, slot_micros = F.col("micros"), F.col("period"), max(gap_micros, 1)
+    span = F.min(micros).alias("first"), F.max(micros).alias("last"), F.count("*").alias(TOTAL)
+    rows = violations.withColumn("micros", F.unix_micros("timestamp"))
+    if violations.where(F.isnull("timestamp")).count():
+        # Undated rows can fill up their location's first run, however short, so all rows must stay.
+        slot = micros - F.pmod(micros, slot_micros)
+        return rows.groupBy("location", slot, "violation_type").agg(*span)
+
+    length = slot_micros * _GAPS_PER_PERIOD
+    rows = rows.withColumn("period", micros - F.pmod(micros, length))
+    rows = rows.withColumn("salt", hot_key_salt(rows, ["location", "period"]))
+    in_order = Window.partitionBy("location", "period", "salt").orderBy("micros")
+
+    # A row of a long enough run has half of it close by on one side. The period's borders stand in
+    # for the rows beyond them. Salted rows do not see all their neighbours, so they all stay.
+    half = min_violations // 2
+    before = micros - F.coalesce(F.lag(micros, half).over(in_order), period)
+    after = F.coalesce(F.lead(micros, half).over(in_order), period + length) - micros
+    return (
+        rows.withColumn("has_company", F.least(before, after) <= half * gap_micros)
+        .where(F.col("has_company") | F.isnotnull("salt"))
+        .withColumn("follows_a_gap", micros - F.lag(micros).over(in_order) > gap_micros)
+        .withColumn("run", F.count_if("follows_a_gap").over(in_order))
+        .groupBy("location", "period", "salt", "run", "violation_type")
+        .agg(*span)
+        .drop("period", "salt", "run")
+    )

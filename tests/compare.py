@@ -4,6 +4,7 @@ import contextlib
 import datetime as dt
 import io
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -59,6 +60,13 @@ def plan_of(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> list[int]:
+    """Run a plan without joins, and give the rows that each of its shuffles moved, in order."""
+    result.collect()
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_of(result))
+    return [int(float(count)) for count in reversed(counts)]
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

@@ -1,10 +1,14 @@
 """The borderline cases of counts, hotspots and trends, worked out by hand."""
 
+import random
+
 import pytest
 
 from kerbside.functions.outliers import OutlierRule
 from kerbside.operators import counts, detections, hotspots, trends
-from tests.compare import assert_same_rows
+from kerbside.queries.trends import VIOLATION_BURSTS_SQL
+from kerbside.sources.tables import read_table
+from tests.compare import assert_matches_sql, assert_same_rows, shuffled_rows
 from tests.rows import at, located, violation
 
 
@@ -56,6 +60,46 @@ def test_a_burst_crosses_midnight_and_ends_at_the_first_longer_gap(frame):
     )
 
 
+@pytest.mark.parametrize("large", [False, True])
+@pytest.mark.parametrize(("gap", "least"), [(600, 5), (600, 4), (600, 1), (300, 2), (0, 3)])
+def test_bursts_are_whole_across_days_and_crowds(request, spark, make_tables, large, gap, least):
+    if large:
+        request.getfixturevalue("as_if_large")
+    dice = random.Random(1)
+    seconds = {f"midnight {n}": range(-300 * n, 3_000 - 300 * n, 600) for n in range(-3, 14)}
+    seconds["steady"] = range(0, 3 * 86_400, 600)
+    seconds["stuck clock"] = [40_000] * 200 + [40_600, 41_201]
+    seconds["scattered"] = [300 * dice.randrange(3_000) for _ in range(900)]
+    rows = [
+        violation(location=name, timestamp=at(seconds=offset), violation_type=dice.choice("abc"))
+        for name in seconds
+        for offset in seconds[name]
+    ]
+    tables = make_tables(violations=rows)
+    violations = read_table(spark, tables, "violations").repartition(7)
+    bursts = trends.violation_bursts(violations, max_gap_seconds=gap, min_violations=least)
+    statement = VIOLATION_BURSTS_SQL.replace("600 SECONDS", f"{gap} SECONDS")
+    assert_matches_sql(bursts, tables, statement.replace(">= 5", f">= {least}"))
+
+
+def test_bursts_with_missing_places_types_and_times(frame):
+    rows = [violation(location=name) for name in (None, "Unknown", "")] * 5
+    rows += [violation(violation_type=None, timestamp=at(hours=9))] * 5
+    expected = [("", at(), at(), 5, 1), ("Mill Road", at(hours=9), at(hours=9), 5, 0)]
+    assert_same_rows(trends.violation_bursts(frame(rows)), expected)
+
+    rows += [violation(timestamp=None), violation(location="undated", timestamp=None)] * 5
+    rows += [violation(timestamp=at(minutes=minutes)) for minutes in (55, 62)]
+    expected += [("Mill Road", at(minutes=55), at(minutes=62), 7, 1), ("undated", None, None, 5, 1)]
+    assert_same_rows(trends.violation_bursts(frame(rows)), expected)
+
+
+def test_only_the_spans_of_bursts_are_shuffled_a_second_time(frame):
+    lone = [violation(location=str(number), timestamp=at(hours=12)) for number in range(100)]
+    run = [violation(timestamp=at(hours=3, minutes=10 * step)) for step in range(50)]
+    assert shuffled_rows(trends.violation_bursts(frame(lone + run))) == [150, 1]
+
+
 def test_outages_are_silences_while_other_locations_report(frame):
     days = {
         "steady": [*range(30), -9_000],

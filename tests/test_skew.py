@@ -79,3 +79,9 @@ def test_weighted_median_is_that_of_the_repeated_values(rows, as_if_large):
     assert dict(totals.groupBy("key").agg(weighted_median("id")).collect()) == {
         key: statistics.median(values) for key, values in repeated.items()
     }
+
+
+def test_only_the_rows_of_a_hot_key_get_a_salt(spark, as_if_large):
+    rows = spark.range(0, 200, numPartitions=4).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    salted = rows.withColumn("salt", skew.hot_key_salt(rows, ["key"])).dropna().distinct()
+    assert_same_rows(salted, [(0, salt) for salt in range(4)])
