@@ -17,13 +17,16 @@ DENSITY_SCHEMA = (
 )
 
 
-def cluster_density(violations: DataFrame, k: int = 5, *, seed: int = 1) -> DataFrame:
+def cluster_density(
+    violations: DataFrame, k: int = 5, *, seed: int = 1, counted: kmeans.PointCounts | None = None
+) -> DataFrame:
     """The size and centre of each cluster, largest first; empty below ``k`` finite points.
 
     This table is the whole model: store it, and pass it to `with_cluster` to assign new rows.
+    If the violations' points are already ``counted``, the violations are not read again.
     """
     finite = violations.where(has_finite_point())
-    clusters = kmeans.fit_kmeans(finite, POINT, k, seed=seed, min_rows=k)
+    clusters = kmeans.fit_kmeans(finite, POINT, k, seed=seed, min_rows=k, counted=counted)
     rows = [(number, cluster.size, *cluster.centre) for number, cluster in enumerate(clusters)]
     rows.sort(key=lambda row: -row[1])
     return literal_table(violations.sparkSession, rows, DENSITY_SCHEMA)

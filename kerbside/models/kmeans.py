@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from kerbside.functions.centres import nearest_centre
@@ -42,22 +42,58 @@ class Cluster:
     spread: float
 
 
+@dataclass(frozen=True)
+class PointCounts:
+    """The rows per distinct point: ``table`` has all points and ``finite`` those that a fit takes.
+
+    The finite ones are ``distinct`` in number and stand for ``total`` rows. ``largest`` is the
+    greatest magnitude among their features.
+    """
+
+    table: DataFrame
+    finite: DataFrame
+    distinct: int
+    total: float | None
+    largest: float | None
+
+
+def count_points(rows: DataFrame, features: Sequence[str]) -> PointCounts:
+    """Checkpoint the rows per distinct point, and take their totals in the same pass."""
+    magnitude = F.array_max(F.array(*map(F.abs, features)))
+    is_finite = magnitude < math.inf  # Spark sorts NaN above infinity
+    totals = Observation()
+    observed = count_by(rows, *features).observe(
+        totals,
+        F.count_if(is_finite).alias("distinct"),
+        F.sum(F.when(is_finite, F.col(TOTAL))).alias("total"),
+        F.max(F.when(is_finite, magnitude)).alias("largest"),
+    )
+    table = checkpoint(observed)
+    return PointCounts(table, table.where(is_finite), **totals.get)
+
+
 def fit_kmeans(
-    rows: DataFrame, features: Sequence[str], k: int, *, seed: int = 1, min_rows: float = 0
+    rows: DataFrame,
+    features: Sequence[str],
+    k: int,
+    *,
+    seed: int = 1,
+    min_rows: float = 0,
+    counted: PointCounts | None = None,
 ) -> list[Cluster]:
     """``k`` clusters of rows with finite features, or one per distinct point if those are fewer.
 
     There are none with fewer than ``min_rows`` rows. Raises if the fit does not settle.
+    Pass as ``counted`` what `count_points` made of the rows, and they are not read again.
     """
-    points = checkpoint(count_by(rows, *features))
-    magnitude = F.array_max(F.array(*map(F.abs, features)))
-    distinct, total, largest = points.agg(F.count("*"), F.sum(TOTAL), F.max(magnitude)).first()
-    if not distinct or total < min_rows:
+    counted = counted or count_points(rows, features)
+    distinct = counted.distinct
+    if not distinct or counted.total < min_rows:
         return []
 
     # The unit is 1 unless squares would overflow. As a power of two it changes no digit.
-    unit = 2.0 ** max(math.frexp(largest)[1] - _SQUARABLE_BITS, 0)
-    points = points.withColumns({name: F.col(name) / unit for name in features})
+    unit = 2.0 ** max(math.frexp(counted.largest)[1] - _SQUARABLE_BITS, 0)
+    points = counted.finite.withColumns({name: F.col(name) / unit for name in features})
     learner = KMeans(k=k, seed=seed, weightCol=TOTAL, solver="row")
     model = learner.fit(_as_vectors(points, features, distinct))
     centres = [tuple(centre.tolist()) for centre in model.clusterCenters()]

@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.functions import clock
+from kerbside.functions import clock, grid
 from kerbside.functions.outliers import OutlierRule
-from kerbside.models import geo_clusters
+from kerbside.models import geo_clusters, kmeans
 from kerbside.operators import counts, hotspots, tally
 from kerbside.operators.ranking import busiest_first
 from kerbside.schema import POINT
@@ -44,13 +44,12 @@ def run_advanced_analysis(
         log.warning("%s has no coordinates, so there are no geographic results", cleaned_path)
         return write_time_results(violations, results_folder)
 
-    by_time, by_cell, by_cluster = run_together(
+    by_time, by_place = run_together(
         spark,
         partial(write_time_results, violations, results_folder),
-        partial(write_grid_results, violations, results_folder, OutlierRule(deviations)),
-        partial(write_cluster_result, violations, results_folder, clusters),
+        partial(write_place_results, violations, results_folder, OutlierRule(deviations), clusters),
     )
-    return by_time | by_cell | by_cluster
+    return by_time | by_place
 
 
 def write_dashboard_results(violations: DataFrame, results_folder: str) -> dict[str, DataFrame]:
@@ -72,6 +71,19 @@ def write_time_results(violations: DataFrame, results_folder: str) -> dict[str,
     return write_results(results, results_folder)
 
 
+def write_place_results(
+    violations: DataFrame, results_folder: str, rule: OutlierRule, clusters: int
+) -> dict[str, DataFrame]:
+    """Replace the grid counts, the hotspots and the clusters, all from one count by point."""
+    points = kmeans.count_points(violations.where(grid.has_point()), POINT)
+    by_cell, by_cluster = run_together(
+        violations.sparkSession,
+        partial(write_grid_results, points.table, results_folder, rule),
+        partial(write_cluster_result, violations, results_folder, clusters, points),
+    )
+    return by_cell | by_cluster
+
+
 def write_grid_results(
     violations: DataFrame, results_folder: str, rule: OutlierRule
 ) -> dict[str, DataFrame]:
@@ -84,8 +96,11 @@ def write_grid_results(
 
 
 def write_cluster_result(
-    violations: DataFrame, results_folder: str, clusters: int
+    violations: DataFrame,
+    results_folder: str,
+    clusters: int,
+    counted: kmeans.PointCounts | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the sizes and centres of the geographic clusters."""
-    density = geo_clusters.cluster_density(violations, clusters)
+    density = geo_clusters.cluster_density(violations, clusters, counted=counted)
     return write_results({"kmeans_cluster_density": density}, results_folder)

@@ -1,11 +1,14 @@
 """What the batch jobs store, and how they fail. Damaged input in here is made up for the tests."""
 
 import logging
+import math
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from kerbside.models.geo_clusters import cluster_density
+from kerbside.operators import hotspots
 from kerbside.operators.dashboard import panel_rows
 from kerbside.plans import analysis, batch_run, ingest
 from kerbside.plans.batch_run import OutputFolders, run_batch
@@ -126,6 +129,27 @@ def test_advanced_results_follow_their_parameters_and_never_go_stale(spark, clea
         assert spark.read.parquet(table_path(folder, name)).isEmpty()
 
 
+def test_the_advanced_analysis_reads_once_for_times_and_once_for_places(
+    spark, frame, metered, tmp_path, monkeypatch
+):
+    rows, read = metered(frame(located((float(cell), 0.0) for cell in range(20))))
+    monkeypatch.setattr(analysis, "read_cleaned", lambda *_: rows)
+    analysis.run_advanced_analysis(spark, "cleaned", f"{tmp_path}/out")
+    assert read.value == 2 * 20
+
+
+@pytest.mark.parametrize("ordinary", [0, 30])
+def test_shared_points_give_the_results_of_the_rows(spark, cleaned, tmp_path, ordinary):
+    odd = [(None, 1.0), (1.0, None), (None, None), (math.nan, 1.0), (1.0, -math.inf), (-0.0, 0.0)]
+    path = cleaned(located([*odd, *((step / 2_000, 1.0) for step in range(ordinary))] * 2))
+    rows = spark.read.parquet(path)
+    results = analysis.run_advanced_analysis(spark, path, f"{tmp_path}/out")
+    assert_same_rows(results["geo_grid_counts"], hotspots.geo_grid_counts(rows))
+    assert_same_rows(results["significant_hotspots"], hotspots.significant_hotspots(rows))
+    assert results["kmeans_cluster_density"].collect() == cluster_density(rows).collect()
+    assert results["kmeans_cluster_density"].count() == (5 if ordinary else 0)
+
+
 def test_a_table_without_coordinates_gives_only_the_time_results(spark, frame, tmp_path):
     frame([violation()]).toDF(*JSON_KEYS).drop(*POINT).write.parquet(f"{tmp_path}/cleaned")
     analysis.run_advanced_analysis(spark, f"{tmp_path}/cleaned", f"{tmp_path}/out")
